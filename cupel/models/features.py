@@ -1,0 +1,43 @@
+"""The text features that the review models share."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.text import WORD_PATTERN, words
+
+TERMS = "_terms"
+TERM_VECTOR = "_term_vector"
+
+# Words, and single marks such as "!" or an emoji, which carry tone too.
+TOKEN_PATTERN = WORD_PATTERN + r"|[^\p{L}\p{N}\s]"
+START = "<start>"
+
+
+def with_terms(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the tokens of the whole of ``text`` and each pair of neighbours, such as "not good".
+
+    Every text begins with a start token, so the list is never null or empty.
+    """
+    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("’"), F.lit("'"))
+    tokens = F.col("_tokens")
+    pairs = F.zip_with(
+        tokens, F.slice(tokens, 2, F.size(tokens)), lambda left, right: F.concat_ws(" ", left, right)
+    )
+    return (
+        rows.withColumn("_tokens", F.concat(F.lit([START]), words(plain, TOKEN_PATTERN)))
+        .withColumn(TERMS, F.concat(tokens, pairs))
+        .drop("_tokens")
+    )
+
+
+def term_presence(vocabulary_size: int) -> CountVectorizer:
+    """An estimator that marks which of the commonest terms a text holds.
+
+    The vocabulary size bounds the model, and with it all that is sent to the executors.
+    """
+    return CountVectorizer(
+        inputCol=TERMS, outputCol=TERM_VECTOR, vocabSize=vocabulary_size, binary=True
+    )
