@@ -1,0 +1,26 @@
+"""Deduplication across the batches of a stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.operators.duplicates import compared_columns
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream``, in the batch where it first occurs. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate collapses copies
+    before the shuffle, and remembers the times of the first and last batch that held the row; they
+    are equal only on the first sighting.
+
+    There is no watermark, as a copy may come months later. State grows with the distinct rows.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*compared_columns(stream))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )
