@@ -17,8 +17,12 @@ def has_text(text: Column) -> Column:
 
 def words(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """The lower-cased words of ``text``, in order: runs of letters and ASCII apostrophes."""
-    # Lower-casing can turn one letter into a letter and a mark, so it must follow the split.
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word))
+    regex = F.lit(pattern)
+    word_by_word = F.transform(F.regexp_extract_all(text, regex, 0), lambda word: F.lower(word))
+    # Lower-casing the whole text is faster, and gives the same words but for two letters: one
+    # gains a combining mark, which would split its word, and one depends on what follows it.
+    is_special = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
+    return F.when(is_special, word_by_word).otherwise(F.regexp_extract_all(F.lower(text), regex, 0))
 
 
 def ascii_lower(text: Column) -> Column:

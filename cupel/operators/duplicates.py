@@ -18,18 +18,15 @@ COPIES = "copy_count"
 
 def deduplicate(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """One of each distinct row. Of rows that differ only in ``ignore``, the least stays."""
-    ignored = [name for name in rows.columns if name in ignore]
-    groups = rows.groupBy(*compared_columns(rows, ignored))
-    if not ignored:
-        # distinct() would refuse map columns.
-        return groups.agg(F.lit(None).alias("_unused")).drop("_unused")
-    if len(ignored) == 1:
-        # A plain minimum keeps the hash aggregate; that of a struct needs a sort.
-        kept = groups.agg(F.min(column(ignored[0])).alias(ignored[0]))
-    else:
-        least = F.min(F.struct(*map(column, ignored)))
-        kept = groups.agg(*(least[name].alias(name) for name in ignored))
-    return kept.select(*map(column, rows.columns))
+    # Unlike distinct(), a grouping also accepts map columns.
+    return _distinct(rows, ignore, _copies=F.count("*")).select(*map(column, rows.columns))
+
+
+def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """``deduplicate(rows, ignore)`` without the rows that ``known`` holds, in one shuffle."""
+    both = rows.unionByName(known.withColumn("_is_known", F.lit(True)), allowMissingColumns=True)
+    kept = _distinct(both, ignore, _is_known=F.max("_is_known"))
+    return kept.where(F.isnull("_is_known")).select(*map(column, rows.columns))
 
 
 def compared_columns(rows: DataFrame, ignore: Sequence[str] = ()) -> list[Column]:
@@ -66,3 +63,16 @@ def latest_versions(rows: DataFrame, key: str, order: str) -> DataFrame:
         .select(column(key), "_latest.*")
         .select(*map(column, rows.columns))
     )
+
+
+def _distinct(rows: DataFrame, ignore: Sequence[str], **measures: Column) -> DataFrame:
+    """Each distinct row with the least values of its ignored columns, and ``measures``."""
+    ignored = [name for name in rows.columns if name in ignore]
+    if len(ignored) > 1:
+        least = F.min(F.struct(*map(column, ignored)))
+        measures |= {name: least[name] for name in ignored}
+    else:
+        # A plain minimum keeps the hash aggregate; that of a struct needs a sort.
+        measures |= {name: F.min(column(name)) for name in ignored}
+    groups = rows.groupBy(*compared_columns(rows, list(measures)))
+    return groups.agg(*(measure.alias(name) for name, measure in measures.items()))

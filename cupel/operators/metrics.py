@@ -54,16 +54,16 @@ def metrics_of_split(
 ) -> DataFrame:
     """What ``quality_metrics`` gives for ``rows``, worked out from their stored split.
 
-    Only quarantine is shuffled. Copies among the passing rows follow from three row counts, which
-    columnar files answer from their footers.
+    Surplus copies are all rows, less the clean rows, less the distinct rows of quarantine. So only
+    quarantine is shuffled, and no column of the other two is read.
     """
     reasons = F.split(REASON, REASON_SEPARATOR)
     failures = {name: F.array_contains(reasons, name) for name in rule_names}
+    distinct_failing = _per_distinct_row(quarantine, failures, [*ignore, REASON])
     parts = stack_layers(
-        failing=_per_distinct_row(quarantine, failures, [*ignore, REASON]),
         given=rows.select(F.lit(1).alias("_surplus")),
-        kept=clean.select(F.lit(-1).alias("_surplus")),
-        held=quarantine.select(F.lit(-1).alias("_surplus")),
+        clean=clean.select(F.lit(-1).alias("_surplus")),
+        failing=distinct_failing.withColumn("_surplus", F.lit(-1)),
     )
     return _metric_rows(parts, rule_names)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.plans.lake import Lake
+from cupel.plans.stamps import stamp_text
 from cupel.sources.csv_files import MalformedCsvError, malformed_line_message, read_strict
 from cupel.sources.csv_lines import PLACE, REJECT_REASON, parse_lines
 from cupel.sources.scratch import materialize
@@ -29,8 +30,9 @@ class Intake(NamedTuple):
 def append_load(lake: Lake, records: DataFrame, note: dict | None = None) -> DataFrame:
     """Stamp ``records`` as one load, append them to bronze and return them as stored."""
     stamp = _next_stamp(lake)
-    note = {"last_stamp": stamp.isoformat(), **(note or {})}
-    return lake.bronze.append(records.withColumn(LOAD_TS, F.lit(stamp)), note)
+    text = stamp_text(stamp)
+    stamped = records.withColumn(LOAD_TS, F.lit(stamp))
+    return lake.bronze.append(stamped, {"last_stamp": text, **(note or {})}, span=(text, text))
 
 
 def ingest(lake: Lake, path: str, **csv_options: object) -> DataFrame:

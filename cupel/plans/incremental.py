@@ -10,21 +10,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from cupel.operators.duplicates import latest_versions
+from cupel.operators.duplicates import latest_versions, new_rows
 from cupel.operators.joins import join_on
 from cupel.operators.revenue import daily_revenue, restated_days
 from cupel.operators.rules import Rule
 from cupel.operators.validation import clean_rows, failing_rows, passing_rows
 from cupel.plans.lake import Lake, run_together
+from cupel.plans.stamps import stamp_literal, stamp_span
 from cupel.sources.table import BATCH, Table
 from cupel.transactions import DATE, ID, LOAD_TS
 
 PROCESSED_THROUGH = "processed_through"
 
 
-def merge_new_records(lake: Lake, bronze: DataFrame, rules: Sequence[Rule]) -> None:
+def merge_new_records(lake: Lake, bronze: Table | DataFrame, rules: Sequence[Rule]) -> None:
     """Validate the loads of ``bronze`` that the lake has not seen, and add them to it.
 
     A valid record enters silver once, under the stamp of its first arrival, so delivering a file
@@ -39,7 +39,11 @@ def merge_new_records(lake: Lake, bronze: DataFrame, rules: Sequence[Rule]) -> N
         if not lake.silver.exists():
             lake.silver.append(clean_rows(loads, rules, ignore=[LOAD_TS]), note)
         elif note:
-            lake.silver.append(_unknown_records(passing_rows(loads, rules), lake.silver.read()), note)
+            valid = passing_rows(loads, rules)
+            # One row per calendar day. It keeps untouched days of silver out of the shuffle.
+            days = F.broadcast(valid.select(DATE).distinct())
+            known = join_on(lake.silver.read(), days, [DATE], "left_semi")
+            lake.silver.append(new_rows(valid, known, ignore=[LOAD_TS]), note)
 
     def merge_quarantine() -> None:
         loads, note = pending[_bookmark(lake.quarantine)]
@@ -63,7 +67,9 @@ def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) ->
     table.replace(contested, latest_versions(candidates, ID, LOAD_TS))
 
 
-def refresh_daily_revenue(report: Table, bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def refresh_daily_revenue(
+    report: Table, bronze: Table | DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
     """Add the loads of ``bronze`` that ``report`` lacks, and return the days added or restated.
 
     Copies share a load, so revenue adds up across loads and earlier ones are not read again.
@@ -99,27 +105,10 @@ def _bookmark(table: Table) -> str | None:
     return table.note.get(PROCESSED_THROUGH)
 
 
-def _loads_after(bronze: DataFrame, bookmark: str | None) -> tuple[DataFrame, dict]:
+def _loads_after(bronze: Table | DataFrame, bookmark: str | None) -> tuple[DataFrame, dict]:
     """The loads stamped after ``bookmark``, and the note that moves it; empty if there are none."""
-    stamp_type = bronze.schema[LOAD_TS].dataType
-    loads = bronze.where(F.col(LOAD_TS) > F.lit(bookmark).cast(stamp_type)) if bookmark else bronze
-    if isinstance(stamp_type, TimestampType):
-        as_text = F.date_format(F.max(LOAD_TS), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-    else:
-        as_text = F.max(LOAD_TS).cast("string")
-    last = loads.agg(as_text).first()[0]
-    return loads, {PROCESSED_THROUGH: last} if last else {}
-
-
-def _unknown_records(valid: DataFrame, silver: DataFrame) -> DataFrame:
-    """The first arrival of each record of ``valid`` that ``silver`` doesn't hold."""
-    # One row per calendar day. It keeps the days that the increment doesn't touch out of the shuffle.
-    days = F.broadcast(valid.select(DATE).distinct())
-    known = join_on(silver, days, [DATE], "left_semi").withColumn("_is_known", F.lit(True))
-    both = valid.unionByName(known, allowMissingColumns=True)
-    return (
-        both.groupBy(*(name for name in both.columns if name not in (LOAD_TS, "_is_known")))
-        .agg(F.min(LOAD_TS).alias(LOAD_TS), F.max("_is_known").alias("_is_known"))
-        .where(F.isnull("_is_known"))
-        .select(*valid.columns)
-    )
+    if isinstance(bronze, Table):
+        bronze = bronze.read_overlapping(bookmark) if bookmark else bronze.read()
+    loads = bronze.where(F.col(LOAD_TS) > stamp_literal(bookmark, bronze)) if bookmark else bronze
+    span = stamp_span(loads)
+    return loads, {PROCESSED_THROUGH: span[1]} if span else {}

@@ -28,7 +28,7 @@ class Lake:
         self.quarantine_metrics = self.table("gold/quarantine_metrics")
 
         self.rejected_lines = self.table("audit/rejected_lines")
-        self.refused_files = self.table("audit/refused_files")
+        self.landed_files = self.table("audit/landed_files")
         self.load_verdicts = self.table("audit/load_verdicts")
         self.held_loads = self.table("audit/held_loads")
         self.removed_loads = self.table("audit/removed_loads")

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
+from cupel.operators.duplicates import deduplicate
 from cupel.operators.metrics import metrics_of_split
 from cupel.operators.rules import Rule, applicable
-from cupel.operators.validation import clean_rows, failing_rows
+from cupel.operators.validation import failing_rows, passing_rows
 from cupel.plans.lake import Lake, run_together
 from cupel.sentiment.scorer import Scorer, with_sentiment
 from cupel.sentiment.store import label_new_texts, with_stored_labels
 from cupel.sources.scratch import materialize
 from cupel.sources.table import Table
-from cupel.transactions import METRICS_TS, REVIEW, SILVER_TS, transaction_rules
+from cupel.transactions import METRICS_TS, REVIEW, SENTIMENT, SILVER_TS, transaction_rules
 
 
 class SilverOutputs(NamedTuple):
@@ -67,7 +68,7 @@ def run_of(table: Table) -> dict | None:
 
 
 class SilverRun:
-    """The three writes of one validation of ``rows``, whose labels are taken as given.
+    """The three writes of one validation of labelled ``rows``; ``scorer`` is what labelled them.
 
     The input is scanned twice and no row is shuffled more than once: passing rows to deduplicate
     them, failing rows to count their copies. Each table records the run that wrote it.
@@ -80,16 +81,19 @@ class SilverRun:
         clock: RunClock,
         rules: Sequence[Rule] | None = None,
         ignore: Sequence[str] = (),
-        origin: dict | None = None,
+        scorer: Scorer | None = None,
+        bronze_version: int | None = None,
     ):
-        self.lake, self.rows, self.clock, self.ignore = lake, rows, clock, list(ignore)
+        self.lake, self.rows, self.clock = lake, rows, clock
+        self.ignore, self.scorer = list(ignore), scorer
         self.rules = applicable(transaction_rules(clock.today) if rules is None else rules, rows)
         self.description = {
             "started": clock.started.isoformat(),
             "today": clock.today.isoformat(),
             "rules": [rule.name for rule in self.rules],
             "ignore": self.ignore,
-            **(origin or {}),
+            "scorer": scorer and scorer.name,
+            "bronze_version": bronze_version,
         }
         self._note = {"run": self.description}
 
@@ -105,12 +109,11 @@ class SilverRun:
         ignore: Sequence[str] = (),
     ) -> SilverRun:
         """Fix the input, the labels and the clock of a run. The arguments are those of ``promote``."""
-        origin = {"scorer": scorer and scorer.name}
+        version = None
         if bronze is None:
-            origin["bronze_version"] = lake.bronze.version.number
-            bronze = lake.bronze.read()
+            version, bronze = lake.bronze.version.number, lake.bronze.read()
         rows = label_reviews(lake, bronze, scorer)
-        return cls(lake, rows, clock or RunClock.now(lake.spark), rules, ignore, origin)
+        return cls(lake, rows, clock or RunClock.now(lake.spark), rules, ignore, scorer, version)
 
     def run(self, skip_written: bool = False) -> SilverOutputs:
         """Write the three tables; with ``skip_written``, only those this run has yet to write."""
@@ -129,8 +132,14 @@ class SilverRun:
         self.lake.quarantine.overwrite(failing_rows(self.rows, self.rules), self._note)
 
     def write_silver(self) -> None:
-        clean = clean_rows(self.rows, self.rules, self.ignore)
-        self.lake.silver.overwrite(clean.withColumn(SILVER_TS, F.lit(self.clock.started)), self._note)
+        passing = passing_rows(self.rows, self.rules)
+        if self.scorer and self.scorer.repeatable and REVIEW in passing.columns:
+            # Labelling after the shuffle scores a row once, however many copies it has.
+            clean = with_sentiment(deduplicate(passing.drop(SENTIMENT), self.ignore), self.scorer)
+        else:
+            clean = deduplicate(passing, self.ignore)
+        stamped = clean.withColumn(SILVER_TS, F.lit(self.clock.started))
+        self.lake.silver.overwrite(stamped, self._note)
 
     def write_metrics(self) -> None:
         """Count from the stored silver and quarantine, so the three tables cannot disagree."""

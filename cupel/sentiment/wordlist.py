@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
@@ -27,8 +27,28 @@ SCORE = "sentiment_score"
 # Lists up to this size become hash sets inside the query plan; longer ones are joined.
 MAX_INLINE_WORDS = 20_000
 
-_NEGATOR = 2
-_CODES = {"positive": 1, "negative": -1, "negator": _NEGATOR}
+KINDS = ("positive", "negative", "negator")
+
+# A starter list for English product reviews.
+ENGLISH_WORDS = {
+    "positive": (
+        "amazing best brilliant comfortable delighted durable excellent fantastic flawless good "
+        "great handy happy love loved lovely nice perfect pleased recommend reliable sturdy superb "
+        "useful wonderful"
+    ),
+    "negative": (
+        "awful bad broke broken defective disappointed disappointing faulty flimsy frayed hate "
+        "horrible junk leaked noisy poor problems refund regret snapped terrible unusable useless "
+        "waste wobbly worst"
+    ),
+    "negator": "barely can't didn't doesn't don't hardly isn't never no not wasn't without won't",
+}
+
+
+def english_word_list(spark: SparkSession) -> DataFrame:
+    """``ENGLISH_WORDS`` as a word list."""
+    entries = [(word, kind) for kind, listed in ENGLISH_WORDS.items() for word in listed.split()]
+    return spark.createDataFrame(entries, "word string, kind string")
 
 
 def word_list_scorer(word_list: DataFrame, name: str = "word_list") -> Scorer:
@@ -51,7 +71,7 @@ def with_scores(
 
 
 def _scoring(word_list: DataFrame, max_inline: int) -> Callable[..., DataFrame]:
-    listed = word_list.where(F.col("kind").isin(*_CODES)).select("word", "kind")
+    listed = word_list.where(F.col("kind").isin(*KINDS)).select("word", "kind")
     entries = listed.take(max_inline + 1)
     if len(entries) <= max_inline:
         return partial(_score_inline, entries)
@@ -59,14 +79,10 @@ def _scoring(word_list: DataFrame, max_inline: int) -> Callable[..., DataFrame]:
 
 
 def _score_inline(entries: list[Row], rows: DataFrame, text: Column, score: str) -> DataFrame:
-    def code(word: Column) -> Column:
-        matches = (
-            F.when(word.isin([entry.word for entry in entries if entry.kind == kind]), value)
-            for kind, value in _CODES.items()
-        )
-        return F.coalesce(*matches, F.lit(0))
+    def is_kind(word: Column, *kinds: str) -> Column:
+        return word.isin([entry.word for entry in entries if entry.kind in kinds])
 
-    return rows.withColumn(score, _total(F.transform(words(text), code)))
+    return rows.withColumn(score, _total(words(text), is_kind))
 
 
 def _score_by_join(listed: DataFrame, rows: DataFrame, text: Column, score: str) -> DataFrame:
@@ -78,28 +94,28 @@ def _score_by_join(listed: DataFrame, rows: DataFrame, text: Column, score: str)
         .select("_text_key", F.posexplode_outer(words(F.col("_text"))).alias("position", "word")),
         "words",
     )
-    code = F.coalesce(
-        *(F.when(F.col("kind") == kind, value) for kind, value in _CODES.items()), F.lit(0)
-    )
     # Each group holds the words of one text, so it is no larger than the row it came from.
-    in_order = F.sort_array(F.collect_list(F.struct("position", code.alias("code"))))["code"]
+    placed = F.struct("position", F.coalesce("kind", F.lit("unlisted")).alias("kind"))
     scores = (
         lookup(occurrences, listed, ["word"], "left")
         .groupBy("_text_key")
-        .agg(_total(in_order).alias("_score"))
+        .agg(_total(F.sort_array(F.collect_list(placed))["kind"], Column.isin).alias("_score"))
     )
     scored = lookup(keyed.drop("_text"), materialize(scores, "scores"), ["_text_key"], "left")
     return scored.withColumn(score, F.col("_score")).drop("_text_key", "_score")
 
 
-def _total(codes: Column) -> Column:
-    """Fold the codes of a text's words; ``reach`` is how many more words a negator affects."""
+def _total(items: Column, is_kind: Callable[..., Column]) -> Column:
+    """Fold a text's words into its score; ``reach`` is how many more words a negator affects."""
 
-    def step(state: Column, code: Column) -> Column:
-        is_negator = code == _NEGATOR
-        points = F.when(is_negator, 0).when(state["reach"] > 0, -code).otherwise(code)
-        reach = F.when(is_negator, 2).otherwise(state["reach"] - 1)
-        return F.struct((state["score"] + points).alias("score"), reach.alias("reach"))
+    def step(state: Column, word: Column) -> Column:
+        is_negated = state["reach"] > 0
+        points = F.when(is_kind(word, "positive"), 1).when(is_kind(word, "negative"), -1).otherwise(0)
+        score = state["score"] + points * F.when(is_negated, -1).otherwise(1)
+        reach = F.when(is_kind(word, "negator"), 2).otherwise(state["reach"] - 1)
+        after = F.struct(score.alias("score"), reach.alias("reach"))
+        # Most words change nothing, and cost one lookup.
+        return F.when(is_negated | is_kind(word, *KINDS), after).otherwise(state)
 
     start = F.struct(F.lit(0).alias("score"), F.lit(0).alias("reach"))
     return F.aggregate(codes, start, step, lambda state: state["score"])

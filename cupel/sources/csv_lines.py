@@ -88,9 +88,9 @@ def write_files(
     part = list(dict.fromkeys([group_by, *FILE, "part"]))
     lines = lines.withColumn("part", F.abs(F.expr(f"line_no div {lines_per_part}")))
     text, is_header = F.col("line_text"), F.col("line_no") == 1
-    standard_headers = lines.select(*part).distinct().withColumn("line_text", F.lit(None))
     headers = (
-        standard_headers.unionByName(lines.where(is_header & has_text(text)).select(*part, text))
+        lines.select(*part, F.when(is_header & text.rlike(r"[^\x00- ]"), text).alias("line_text"))
+        .distinct()
         .groupBy(*part)
         .agg(F.coalesce(F.max(text), F.lit(",".join(schema.names))).alias("line_text"))
     )

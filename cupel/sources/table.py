@@ -39,12 +39,14 @@ class Version:
 
     ``note`` is the writer's bookmark, such as the last load it has merged. It becomes visible
     together with the rows, which is what lets jobs restart without losing or repeating work.
+    ``spans`` holds the first and last stamp of the batches whose writers stated them.
     """
 
     number: int = 0
     batches: list[str] = field(default_factory=list)
     schema: dict | None = None
     note: dict = field(default_factory=dict)
+    spans: dict[str, Sequence[str]] = field(default_factory=dict)
 
 
 class Table:
@@ -93,6 +95,20 @@ class Table:
         """The rows of some of the table's batches."""
         return self._scan(batches, self.schema).drop(BATCH)
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self.read_batches(self.version.batches[-1:])
+
+    def read_overlapping(self, first: str, last: str | None = None) -> DataFrame:
+        """The table without the batches known to lie wholly before ``first`` or after ``last``."""
+        version = self.version
+        outside = {
+            batch
+            for batch, (start, end) in version.spans.items()
+            if end < first or (last is not None and start > last)
+        }
+        return self.read_batches([batch for batch in version.batches if batch not in outside])
+
     def read_with_batch(self) -> DataFrame:
         """All rows, each with the name of its batch in ``_batch``."""
         return self._scan(self.version.batches, self.schema)
@@ -103,12 +119,14 @@ class Table:
         appended = reader.load(self._folder("append-*"), basePath=self.path, **options)
         return appended.select(*map(column, self.schema.names))
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, note: dict | None = None, span: tuple[str, str] | None = None
+    ) -> DataFrame:
         """Add ``rows`` and return them as stored.
 
         Columns match by name. New ones are added, and older rows read null for them.
         """
-        return self._add(rows, "append", self.version.batches, note)
+        return self._add(rows, "append", self.version.batches, note, span)
 
     def replace(self, batches: Sequence[str], rows: DataFrame, note: dict | None = None) -> None:
         """Swap ``batches`` for ``rows`` in one step, leaving all other batches untouched."""
@@ -125,7 +143,7 @@ class Table:
             schema = self.schema
             if added := _widen(schema, rows.schema).names[len(schema) :]:
                 raise SchemaConflictError(f"{self.path} has no column {', '.join(added)}")
-        self._publish([self._write(rows, "rewrite")], schema.jsonValue(), note or {})
+        self._publish([self._write(rows, "rewrite")], schema.jsonValue(), note or {}, {})
         return self.read()
 
     def compact(self) -> None:
@@ -135,12 +153,12 @@ class Table:
     def clear(self) -> None:
         """Make the table count as never written."""
         if self.exists():
-            self._publish([], None, {})
+            self._publish([], None, {}, {})
 
     def restore(self, version: int) -> None:
         """Make an earlier version the newest again."""
         earlier = self._version_at(version)
-        self._publish(earlier.batches, earlier.schema, earlier.note)
+        self._publish(earlier.batches, earlier.schema, earlier.note, earlier.spans)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or unfinished writes, for the owner's retention job."""
@@ -148,10 +166,18 @@ class Table:
         names = [name for name in self._files.names(self.path) if name.startswith(f"{BATCH}=")]
         return [folder for name in names if (folder := f"{self.path}/{name}") not in live]
 
-    def _add(self, rows: DataFrame, kind: str, kept: list[str], note: dict | None) -> DataFrame:
+    def _add(
+        self,
+        rows: DataFrame,
+        kind: str,
+        kept: list[str],
+        note: dict | None,
+        span: tuple[str, str] | None = None,
+    ) -> DataFrame:
         schema = _widen(self.schema, rows.schema) if self.exists() else rows.schema
         batch = self._write(rows, kind)
-        self._publish([*kept, batch], schema.jsonValue(), self.note | (note or {}))
+        spans = self.version.spans | ({batch: span} if span else {})
+        self._publish([*kept, batch], schema.jsonValue(), self.note | (note or {}), spans)
         return self._scan([batch], schema).drop(BATCH)
 
     def _write(self, rows: DataFrame, kind: str) -> str:
@@ -161,8 +187,9 @@ class Table:
         )
         return batch
 
-    def _publish(self, batches: list[str], schema: dict | None, note: dict) -> None:
-        version = Version(self.version.number + 1, batches, schema, note)
+    def _publish(self, batches: list[str], schema: dict | None, note: dict, spans: dict) -> None:
+        live_spans = {batch: spans[batch] for batch in batches if batch in spans}
+        version = Version(self.version.number + 1, batches, schema, note, live_spans)
         self._files.create_json(self._file(version.number), asdict(version))
         self._last_seen = version
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.operators.joins import join_on
+from cupel.operators.joins import broadcast_if_small
 from cupel.plans.bronze import append_load
 from cupel.plans.lake import Lake
 from cupel.sources.csv_lines import (
@@ -15,8 +16,8 @@ from cupel.sources.csv_lines import (
     delivered_file,
     with_malformed_field,
 )
-from cupel.streaming.runner import Batch, StreamSettings, persisted, start
-from cupel.transactions import RECORD_SCHEMA
+from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.transactions import RECORD, RECORD_SCHEMA
 
 
 def start_ingest(
@@ -24,28 +25,34 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each file under ``inbox`` to bronze exactly once, with its folder and name.
 
-    A file with a malformed line adds nothing; it is listed in ``refused_files`` and the stream goes
-    on. Each batch is one load. Files must appear whole, and all parts of a file in the same batch.
-    ``source_options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    A file with a malformed line adds nothing and the stream goes on; ``landed_files`` records what
+    became of every file. Each batch is one load. Files must appear whole, and all parts of a file
+    in the same batch. ``source_options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
     options = {**LENIENT_DIALECT, "header": True, "recursiveFileLookup": True, **source_options}
     lines = (
         lake.spark.readStream.schema(with_malformed_field(RECORD_SCHEMA))
         .options(**options)
         .csv(str(inbox))
-        .select(F.col("_metadata.file_path").alias("_path"), "*")
+        .select(F.col("_metadata.file_path").alias("path"), "*")
     )
 
     def write(batch: Batch) -> None:
-        placed = batch.rows.select(*delivered_file(F.col("_path")), *RECORD_SCHEMA.names, MALFORMED)
-        with persisted(placed) as rows:
-            batch.append_once(
-                lake.refused_files,
-                rows.where(F.col(MALFORMED).isNotNull())
-                .groupBy(*FILE)
-                .agg(F.count("*").alias("malformed_lines"), F.min(MALFORMED).alias("example_line")),
-            )
-            refused = lake.refused_files.read_batches(lake.refused_files.version.batches[-1:])
-            append_load(lake, join_on(rows, refused, FILE, "left_anti").drop(MALFORMED), batch.note)
-
-    return start(lines, settings, write, [lake.bronze])
+        files = batch.append_once(lake.landed_files, _verdicts(batch.rows))
+        accepted = broadcast_if_small(files.where(F.col("status") == "loaded").select("path", *FILE))
+        append_load(lake, batch.rows.join(accepted, "path").select(*FILE, *RECORD), batch.note)
+
+    return start(lines, settings, write, lake.bronze)
+
+
+def _verdicts(lines: DataFrame) -> DataFrame:
+    """Per path: its lines, and whether the file that it is, or is a part of, may be loaded."""
+    malformed_in_file = F.sum("malformed_lines").over(Window.partitionBy("source"))
+    return (
+        lines.groupBy("path")
+        .agg(F.count("*").alias("data_lines"), F.count(MALFORMED).alias("malformed_lines"))
+        .select(*delivered_file(F.col("path")), "*")
+        .withColumn("source", F.regexp_replace("path", r"/part=\d+/[^/]*$", ""))
+        .withColumn("status", F.when(malformed_in_file > 0, "refused").otherwise("loaded"))
+        .drop("source")
+    )

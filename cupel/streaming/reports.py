@@ -1,63 +1,64 @@
 """Reports that are brought up to date after every batch, however late its rows are.
 
-State holds a fingerprint of each distinct row, not the row. A batch's totals are added to the stored
-report, which has a few rows per calendar day.
+Beside each report lies a table with a fingerprint of every distinct row it has counted. The totals
+of a batch's new rows are added to the stored report, which has a few rows per calendar day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.columns import rows_of
 from cupel.functions.hashing import fingerprint
-from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME
+from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME, rule_counts
 from cupel.operators.revenue import daily_revenue
-from cupel.operators.rules import Rule, applicable
-from cupel.operators.validation import passing_rows, stack_layers
+from cupel.operators.rules import Rule
+from cupel.operators.validation import passing_rows
 from cupel.plans.incremental import add_to_totals
 from cupel.sources.table import Table
 from cupel.streaming.runner import Batch, StreamSettings, start
-from cupel.streaming.state import first_sightings
-from cupel.transactions import AMOUNT, DATE, ID, load_day
+from cupel.streaming.state import append_unseen
+from cupel.transactions import AMOUNT, DATE, ID, LOAD_TS, load_day
 
 
 def start_daily_revenue(
     report: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep ``report`` equal to the daily revenue of the distinct valid rows seen so far."""
-    valid = passing_rows(bronze, rules).select(
-        fingerprint(bronze.columns).alias("row"), DATE, AMOUNT, F.when(F.isnotnull(ID), 1).alias(ID)
-    )
+    id_if_any = F.when(F.isnotnull(ID), True).alias(ID)
 
     def write(batch: Batch) -> None:
-        add_to_totals(report, daily_revenue(batch.rows), [DATE], batch.note)
+        new = _remember(batch, report, DATE, AMOUNT, id_if_any)
+        add_to_totals(report, daily_revenue(new), [DATE], batch.note)
 
-    return start(first_sightings(valid), settings, write, [report])
+    return start(passing_rows(bronze, rules), settings, write, report)
 
 
 def start_daily_metrics(
     report: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep in ``report`` the failures per rule and the surplus copies of each load day."""
-    rules = applicable(rules, bronze)
-    day = load_day().alias("load_day")
-    # Surplus copies are a day's arrivals minus its first sightings.
-    events = stack_layers(
-        arrival=bronze.select(day, F.array(*(rule.fails for rule in rules)).alias("fails")),
-        first=first_sightings(bronze.select(day, fingerprint(bronze.columns).alias("row"))),
-    ).drop("row")
-    counts = {rule.name: F.count_if(F.col("fails")[index]) for index, rule in enumerate(rules)}
-    counts[DUPLICATES] = F.sum(F.when(F.col("layer") == "arrival", 1).otherwise(-1))
+    # Every arrival is first counted as a copy, and then every new distinct row is taken off.
+    every_row = Rule(DUPLICATES, F.lit(True), [], null_fails=True)
+
+    def counts(rows: DataFrame, counted: Sequence[Rule]) -> DataFrame:
+        dated = rows.withColumn("load_day", load_day())
+        return rule_counts(dated, counted, by=["load_day"]).drop("row_count")
 
     def write(batch: Batch) -> None:
-        per_day = batch.rows.groupBy("load_day").agg(F.array(*counts.values()).alias("counts"))
-        per_rule = rows_of(
-            {RULE_NAME: name, FAILED: F.col("counts")[index]} for index, name in enumerate(counts)
-        )
-        add_to_totals(report, per_day.select("load_day", per_rule), ["load_day", RULE_NAME], batch.note)
+        arrived = counts(batch.rows, [*rules, every_row])
+        new = counts(_remember(batch, report), [every_row])
+        change = arrived.unionByName(new.withColumn(FAILED, -F.col(FAILED)))
+        add_to_totals(report, change, ["load_day", RULE_NAME], batch.note)
+
+    return start(bronze, settings, write, report)
+
 
-    return start(events, settings, write, [report])
+def _remember(batch: Batch, report: Table, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns and the stamp of the batch's distinct rows that are new to ``report``."""
+    seen = Table(report.spark, f"{report.path}_seen/{batch.stream_id}", report.file_format)
+    rows = batch.rows.select(fingerprint(batch.rows.columns).alias("row"), LOAD_TS, *kept)
+    return append_unseen(batch, seen, rows)

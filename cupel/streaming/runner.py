@@ -52,23 +52,20 @@ class Batch:
     def is_in(self, table: Table) -> bool:
         return table.note.get(f"stream:{self.stream_id}", -1) >= self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        if not self.is_in(table):
-            table.append(rows, self.note)
+    def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` unless an earlier attempt did, and return them as stored."""
+        return table.read_last_batch() if self.is_in(table) else table.append(rows, self.note)
 
 
 def start(
-    stream: DataFrame,
-    settings: StreamSettings,
-    write: Callable[[Batch], None],
-    targets: list[Table],
+    stream: DataFrame, settings: StreamSettings, write: Callable[[Batch], None], target: Table
 ) -> StreamingQuery:
-    """Start calling ``write`` for each batch of ``stream`` that one of ``targets`` still lacks."""
+    """Start calling ``write`` for each batch that ``target``, which it writes last, still lacks."""
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, number: int) -> None:
         batch = Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        if all(batch.is_in(table) for table in targets):
+        if batch.is_in(target):
             # State advances only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -83,15 +80,6 @@ def start(
         return writer.start(checkpointLocation=settings.checkpoint)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several writes. Blocks of a lost executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

@@ -1,26 +1,57 @@
-"""Deduplication across the batches of a stream."""
+"""Two ways to recognise a row that an earlier batch held. Neither drops a row for being late.
+
+Copies of a bronze row share its load stamp, so they are found by reading back only the stored
+batches of the same loads; that needs no stream state. A record without its stamp can return in any
+later load, so it is looked up by fingerprint in Spark's state store.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.duplicates import compared_columns
+from cupel.functions.hashing import fingerprint
+from cupel.operators.duplicates import deduplicate, new_rows
+from cupel.plans.stamps import stamp_literal, stamp_span
+from cupel.sources.table import Table
+from cupel.streaming.runner import Batch
+from cupel.transactions import LOAD_TS
+
 
+def append_unseen(batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
+    """Append those distinct stamped ``rows`` of a batch that ``table`` lacks, and return them."""
+    if batch.is_in(table):
+        return table.read_last_batch()
+    span = stamp_span(batch.rows)
+    if span is None or not table.exists():
+        return table.append(deduplicate(rows), batch.note, span)
+    same_loads = F.col(LOAD_TS).between(*(stamp_literal(end, rows) for end in span))
+    known = table.read_overlapping(*span).where(same_loads)
+    return table.append(new_rows(rows, known), batch.note, span)
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of ``stream``, in the batch where it first occurs. Needs update mode.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate collapses copies
-    before the shuffle, and remembers the times of the first and last batch that held the row; they
-    are equal only on the first sighting.
+def mark_first_sightings(stream: DataFrame) -> DataFrame:
+    """``stream``, and a marker for each distinct row in the batch where it first occurs.
 
-    There is no watermark, as a copy may come months later. State grows with the distinct rows.
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate in update mode
+    collapses copies before the shuffle. Per fingerprint it keeps the times of the first and the
+    last batch that held the row, which are equal only on the first sighting.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*compared_columns(stream))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_first"))
-        .where("_is_first")
-        .drop("_is_first")
+    keyed = stream.select(fingerprint(stream.columns).alias("key"), F.struct("*").alias("row"))
+    markers = (
+        keyed.select("key", F.current_timestamp().alias("batch_time"))
+        .groupBy("key")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+    )
+    return keyed.unionByName(markers, allowMissingColumns=True)
+
+
+def first_sightings(marked: DataFrame) -> DataFrame:
+    """From one batch of ``mark_first_sightings``, one of each row that no earlier batch held."""
+    firsts = (
+        marked.groupBy("key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.max("is_first").alias("is_first"))
+        .where("is_first")
     )
+    return firsts.select("row.*")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.rules import Rule
-from cupel.operators.validation import REASON, failing_rows, passing_rows
+from cupel.operators.validation import failing_rows, passing_rows
 from cupel.plans.lake import Lake
-from cupel.sentiment.scorer import Scorer, with_sentiment
+from cupel.plans.silver import label_reviews
+from cupel.sentiment.scorer import Scorer
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch, StreamSettings, persisted, start
-from cupel.streaming.state import first_sightings
+from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.streaming.state import append_unseen, first_sightings, mark_first_sightings
 from cupel.transactions import LOAD_TS
 
 
@@ -26,24 +26,22 @@ def start_routing(
     scorer: Scorer | None = None,
 ) -> StreamingQuery:
     """Send every failing row of the stream to quarantine, and each passing row once to silver."""
-    if scorer is not None and not scorer.repeatable:
-        raise ValueError(f"scorer {scorer.name} could label a batch differently after a restart")
-    labelled = with_sentiment(bronze, scorer)
-    routed = failing_rows(labelled, rules).unionByName(
-        first_sightings(passing_rows(labelled, rules)), allowMissingColumns=True
-    )
 
     def write(batch: Batch) -> None:
-        with persisted(batch.rows) as rows:
-            batch.append_once(lake.quarantine, rows.where(F.isnotnull(REASON)))
-            batch.append_once(lake.silver, rows.where(F.isnull(REASON)).drop(REASON))
+        labelled = label_reviews(lake, batch.rows, scorer)
+        batch.append_once(lake.quarantine, failing_rows(labelled, rules))
+        append_unseen(batch, lake.silver, passing_rows(labelled, rules))
 
-    return start(routed, settings, write, [lake.quarantine, lake.silver])
+    return start(bronze, settings, write, lake.silver)
 
 
 def start_deduplication(
     records: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each valid record of the stream to ``records`` once, whichever loads repeat it."""
-    first_seen = first_sightings(passing_rows(bronze, rules).drop(LOAD_TS))
-    return start(first_seen, settings, lambda batch: batch.append_once(records, batch.rows), [records])
+
+    def write(batch: Batch) -> None:
+        batch.append_once(records, first_sightings(batch.rows))
+
+    marked = mark_first_sightings(passing_rows(bronze, rules).drop(LOAD_TS))
+    return start(marked, settings, write, records)
