@@ -118,7 +118,7 @@ def _total(items: Column, is_kind: Callable[..., Column]) -> Column:
         return F.when(is_negated | is_kind(word, *KINDS), after).otherwise(state)
 
     start = F.struct(F.lit(0).alias("score"), F.lit(0).alias("reach"))
-    return F.aggregate(codes, start, step, lambda state: state["score"])
+    return F.aggregate(items, start, step, lambda state: state["score"])
 
 
 def _label(score: Column) -> Column:
