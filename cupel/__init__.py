@@ -7,11 +7,14 @@ from cupel.operators.validation import split
 from cupel.plans.bronze import ingest
 from cupel.plans.gold import build_gold
 from cupel.plans.lake import Lake
+from cupel.plans.policy import Policy
 from cupel.plans.run import resume, run_stages
 from cupel.plans.silver import promote
+from cupel.plans.summary import summarize
 
 __all__ = [
     "Lake",
+    "Policy",
     "Rule",
     "RunClock",
     "build_gold",
@@ -21,4 +24,5 @@ __all__ = [
     "resume",
     "run_stages",
     "split",
+    "summarize",
 ]

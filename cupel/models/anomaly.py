@@ -73,9 +73,11 @@ class AnomalyModel:
             matches = _pattern(context, value) == F.col(f"_{name}_pattern")
             scored = scored.join(F.broadcast(known), matches, "left")
             surprises[name] = F.coalesce(f"_{name}", F.lit(unseen))
-        largest = F.greatest(
-            *(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items())
-        )
+        named = [
+            F.struct(value.alias("size"), F.lit(name).alias("name"))
+            for name, value in surprises.items()
+        ]
+        largest = F.greatest(*named)
         return scored.select(
             *map(column, silver.columns),
             (F.rint(sum(surprises.values()) * 100) / 100).alias("anomaly_score"),

@@ -1,99 +1,30 @@
-"""Models that learn from star ratings, for feeds that no person has labelled."""
+"""The rating that a review implies, learned from star ratings where no person has given labels."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column
 from cupel.functions.text import has_text
-from cupel.models.features import TERM_VECTOR, term_presence, with_terms
-from cupel.sentiment.evaluation import TRUE_LABEL, word_weights
-from cupel.sentiment.external import Model
-from cupel.sources.scratch import materialize
+from cupel.models.text import TextClassifier
 from cupel.transactions import RATING, REVIEW
 
-LOWEST, MIDDLE, HIGHEST = 1.0, 3.0, 5.0
+RATINGS = (1, 2, 3, 4, 5)
+MIDDLE_RATING = 3
 
 
 def rated_reviews(rows: DataFrame) -> DataFrame:
     """Rows with a review and a rating on the scale."""
-    return rows.where(has_text(F.col(REVIEW)) & F.col(RATING).between(1, 5))
-
-
-@dataclass(frozen=True)
-class RatingModel:
-    """Ridge regression of the rating on a review's words and word pairs.
-
-    With nothing to train on there is no ``regression``, and every review implies three stars.
-    """
-
-    regression: PipelineModel | None
-
-    @classmethod
-    def train(cls, rated: DataFrame, vocabulary_size: int = 1_000) -> RatingModel:
-        """Fit to ``rated_reviews``. Up to 4,096 terms, Spark solves this without iterating."""
-        per_text = materialize(
-            rated.groupBy(REVIEW).agg(F.avg(RATING).alias("label"), F.count("*").alias("count")),
-            "ratings",
-        )
-        row_count = per_text.agg(F.sum("count")).first()[0]
-        if not row_count:
-            return cls(None)
-        stages = [
-            term_presence(vocabulary_size),
-            Normalizer(inputCol=TERM_VECTOR, outputCol="_unit_vector"),
-            LinearRegression(
-                featuresCol="_unit_vector",
-                weightCol="count",
-                predictionCol="_rating",
-                regParam=1 / row_count,
-                standardization=False,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(with_terms(per_text, F.col(REVIEW))))
-
-    def flag_mismatches(self, rated: DataFrame, max_gap: float = 2.0) -> DataFrame:
-        """Add the rating that each review implies, and whether the given one is too far from it."""
-        if self.regression is None:
-            scored = rated.withColumn("_rating", F.lit(MIDDLE))
-        else:
-            scored = self.regression.transform(with_terms(rated, F.col(REVIEW)))
-        expected = F.least(F.greatest("_rating", F.lit(LOWEST)), F.lit(HIGHEST))
-        return scored.select(
-            *map(column, rated.columns), expected.alias("expected_rating")
-        ).withColumn("is_mismatch", F.abs(F.col("expected_rating") - F.col(RATING)) > max_gap)
-
-
-def portable_sentiment_model(
-    rated: DataFrame, vocabulary_size: int = 20_000, margin: float = 1.0
-) -> Callable[[], Model]:
-    """A plain Python model for ``batch_model_scorer``, where no language model can be reached.
+    return rows.where(has_text(F.col(REVIEW)) & F.col(RATING).isin(*RATINGS))
 
-    It learns word weights from reviews rated low or high, and calls a text ``neutral`` unless the
-    weights of its words add up to more than ``margin`` either way.
-    """
-    tone = F.when(F.col(RATING) > MIDDLE, "positive").when(F.col(RATING) < MIDDLE, "negative")
-    commonest = (
-        word_weights(rated.withColumn(TRUE_LABEL, tone))
-        .orderBy((F.col("positive_reviews") + F.col("negative_reviews")).desc(), "word")
-        .select("word", "weight")
-    )
-    weights = dict(commonest.take(vocabulary_size))
-    find_words = re.compile(r"(?:[^\W\d_]+|')+").findall
 
-    def label(text: str) -> str:
-        score = sum(weights.get(word, 0.0) for word in dict.fromkeys(find_words(text.lower())))
-        return "positive" if score > margin else "negative" if score < -margin else "neutral"
+def train_rating_model(rated: DataFrame) -> TextClassifier:
+    """Learn ratings from the text of ``rated_reviews``. With none, every text implies 3 stars."""
+    return TextClassifier.train(rated, REVIEW, RATING, RATINGS, default=MIDDLE_RATING)
 
-    def load_model() -> Model:
-        return lambda texts: [label(text) for text in texts]
 
-    return load_model
+def flag_mismatches(rated: DataFrame, model: TextClassifier, max_gap: float = 2.0) -> DataFrame:
+    """Add the rating that each review implies, and whether the given one is too far from it."""
+    scored = model.with_expectation(rated, F.col(REVIEW), "expected_rating")
+    gap = F.abs(F.col("expected_rating") - F.col(RATING))
+    return scored.withColumn("is_mismatch", gap > max_gap)

@@ -1,73 +1,54 @@
-"""A sentiment model trained on human labels, to stand in for a hosted one."""
+"""Sentiment models learned from the shop's own data, to stand in for a hosted one."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Callable
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column
-from cupel.models.features import TERM_VECTOR, term_presence, with_terms
-from cupel.sentiment.evaluation import TRUE_LABEL
+from cupel.models.rating import MIDDLE_RATING
+from cupel.models.text import TextClassifier
+from cupel.sentiment.evaluation import TRUE_LABEL, word_weights
+from cupel.sentiment.external import Model
 from cupel.sentiment.scorer import LABELS, Scorer
-from cupel.sources.files import Files
-from cupel.sources.scratch import materialize
-from cupel.transactions import REVIEW
+from cupel.transactions import RATING, REVIEW
 
 
-@dataclass(frozen=True)
-class SentimentModel:
-    """Naive Bayes over words and word pairs. It sees review text only.
+def train_sentiment_model(examples: DataFrame) -> TextClassifier:
+    """Learn labels from the text of ``labelled_examples``. With none, every text is neutral."""
+    return TextClassifier.train(examples, REVIEW, TRUE_LABEL, LABELS, default="neutral")
 
-    ``labels`` are those met in training. With fewer than two there is no ``classifier``, and every
-    text gets the one label, or ``neutral`` if there was nothing to train on.
-    """
-
-    labels: list[str]
-    classifier: PipelineModel | None
 
-    @classmethod
-    def train(cls, examples: DataFrame, vocabulary_size: int = 65_536) -> SentimentModel:
-        """Fit to ``labelled_examples`` by counting, so the passes over them are few and fixed."""
-        weighted = materialize(examples.groupBy(REVIEW, TRUE_LABEL).count(), "examples")
-        is_met = weighted.agg(*(F.bool_or(F.col(TRUE_LABEL) == label) for label in LABELS)).first()
-        labels = [label for label, met in zip(LABELS, is_met) if met]
-        if len(labels) < 2:
-            return cls(labels or ["neutral"], None)
-        bayes = NaiveBayes(
-            featuresCol=TERM_VECTOR,
-            weightCol="count",
-            predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=0.5,
-        )
-        index = F.array_position(F.lit(labels), F.col(TRUE_LABEL)) - 1
-        training = with_terms(weighted, F.col(REVIEW)).withColumn("label", index)
-        return cls(labels, Pipeline(stages=[term_presence(vocabulary_size), bayes]).fit(training))
+def learned_scorer(model: TextClassifier, name: str = "learned") -> Scorer:
+    """A trained model as a scorer."""
+    return Scorer(name, model.with_class, repeatable=True)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
-        labels = Files(spark, folder).read_json(f"{folder}/model.json")["labels"]
-        return cls(labels, PipelineModel.load(f"{folder}/classifier") if len(labels) > 1 else None)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a new folder. It can be loaded only once it is complete."""
-        if self.classifier is not None:
-            self.classifier.save(f"{folder}/classifier")
-        Files(spark, folder).create_json(f"{folder}/model.json", {"labels": self.labels})
+def portable_sentiment_model(
+    rated: DataFrame, vocabulary_size: int = 20_000, margin: float = 1.0
+) -> Callable[[], Model]:
+    """A plain Python model for ``batch_model_scorer``, where no language model can be reached.
 
-    def scorer(self, name: str = "learned") -> Scorer:
-        """The model as a scorer. It labels rows where they lie, without a shuffle."""
-        return Scorer(name, self._apply, repeatable=True)
-
-    def _apply(self, rows: DataFrame, text: Column, label: str) -> DataFrame:
-        if self.classifier is None:
-            return rows.withColumn(label, F.lit(self.labels[0]))
-        predicted = F.get(F.lit(self.labels), F.col("_class").cast("int"))
-        return self.classifier.transform(with_terms(rows, text)).select(
-            *map(column, rows.columns), predicted.alias(label)
-        )
+    It learns word weights from reviews rated low or high, and calls a text ``neutral`` unless the
+    weights of its words add up to more than ``margin`` either way.
+    """
+    rating = F.col(RATING)
+    tone = F.when(rating > MIDDLE_RATING, "positive").when(rating < MIDDLE_RATING, "negative")
+    commonest = (
+        word_weights(rated.withColumn(TRUE_LABEL, tone))
+        .orderBy((F.col("positive_reviews") + F.col("negative_reviews")).desc(), "word")
+        .select("word", "weight")
+    )
+    weights = dict(commonest.take(vocabulary_size))
+    find_words = re.compile(r"(?:[^\W\d_]+|')+").findall
+
+    def label(text: str) -> str:
+        score = sum(weights.get(word, 0.0) for word in dict.fromkeys(find_words(text.lower())))
+        return "positive" if score > margin else "negative" if score < -margin else "neutral"
+
+    def load_model() -> Model:
+        return lambda texts: [label(text) for text in texts]
+
+    return load_model

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import rows_of
-from cupel.operators.joins import ROWS_PER_KEY, hot_keys, lookup
+from cupel.operators.joins import hot_keys, salted_join
+from cupel.settings import MAX_ROWS_PER_KEY
 from cupel.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Per ``node`` linked to another: its ``component``, named by the least node, and its ``size``.
 
     ``links`` has two columns of one type, holding the ends of undirected edges.
@@ -27,28 +28,28 @@ def connected_components(links: DataFrame, rows_per_key: int = ROWS_PER_KEY) ->
     edge_count = edges.count()
     if edge_count == 0:
         return edges.selectExpr("a AS node", "a AS component", "0L AS size")
+    may_be_hot = edge_count > MAX_ROWS_PER_KEY.of(links.sparkSession)
 
     def hot(rows: DataFrame, key: str) -> dict[int, int]:
-        return hot_keys(rows, [key], rows_per_key) if edge_count > rows_per_key else {}
+        return hot_keys(rows, [key]) if may_be_hot else {}
 
+    a, b = F.col("a"), F.col("b")
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
-        a, b = F.col("a"), F.col("b")
         ends = edges.select(rows_of([{"node": a, "other": b}, {"node": b, "other": a}]))
-        steps.append(materialize(_choose_leaders(ends, seed=len(steps)), "leaders"))
+        steps.append(materialize(_choose_leaders(ends, step=len(steps)), "leaders"))
         edges = _stored_edges(_contract(edges, steps[-1], hot(ends, "node")))
 
     members = steps.pop()
     for earlier in reversed(steps):
         later = members.toDF("leader", "final")
-        members = lookup(earlier, later, ["leader"], "left", hot(earlier, "leader")).select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
+        led = salted_join(earlier, later, ["leader"], hot(earlier, "leader"), "left")
+        members = led.select("node", F.coalesce("final", "leader").alias("leader"))
     members = materialize(members, "members")
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(members, components, ["leader"], hot=hot(members, "leader")).drop("leader")
+    return salted_join(members, components, ["leader"], hot(members, "leader")).drop("leader")
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:
@@ -58,9 +59,11 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _choose_leaders(ends: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(ends: DataFrame, step: int) -> DataFrame:
     def place(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("name"))
+        # The first step takes the nodes' own order, which finishes stars around their least node.
+        draw = F.xxhash64(F.lit(step), name) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(name).alias("name"))
 
     first = F.min(F.least(place("node"), place("other")))
     return ends.groupBy("node").agg(first["name"].alias("leader"))
@@ -68,6 +71,6 @@ def _choose_leaders(ends: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame, hot: dict[int, int]) -> DataFrame:
     for end in ("a", "b"):
-        led = lookup(edges, leaders.toDF(end, "leader"), [end], hot=hot)
+        led = salted_join(edges, leaders.toDF(end, "leader"), [end], hot)
         edges = led.drop(end).withColumnRenamed("leader", end)
     return edges

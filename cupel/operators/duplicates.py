@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
+from cupel.functions.hashing import row_hash
+from cupel.operators.joins import lookup
+from cupel.sources.scratch import materialize
 
 COPIES = "copy_count"
 
@@ -51,16 +54,27 @@ def repeated_rows(rows: DataFrame, is_quarantined: Column) -> DataFrame:
     return count_copies(rows).where(F.col(COPIES) > 1).withColumn("dropped_count", dropped)
 
 
-def latest_versions(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Per ``key``, the row with the greatest ``order``.
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur more than once, and a few others whose hashes collide.
+
+    Most keys occur once. Ruling those out by a shuffle of 8-byte hashes leaves few rows for the
+    exact, costlier comparison that has to follow.
+    """
+    hashed = rows.withColumn("_hash", row_hash(keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return lookup(hashed, materialize(repeated, "repeated"), ["_hash"], "left_semi").drop("_hash")
+
+
+def latest_versions(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per value of ``keys``, the row with the greatest ``order``.
 
     Ties go to the greatest row in column order, null least, so arrival order never matters.
     """
-    ranked = [order, *(name for name in rows.columns if name not in (key, order))]
+    ranked = [name for name in dict.fromkeys([order, *rows.columns]) if name not in keys]
     return (
-        rows.groupBy(column(key))
+        rows.groupBy(*map(column, keys))
         .agg(F.max(F.struct(*map(column, ranked))).alias("_latest"))
-        .select(column(key), "_latest.*")
+        .select(*map(column, keys), "_latest.*")
         .select(*map(column, rows.columns))
     )
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.hashing import fingerprint
 from cupel.functions.text import has_text
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup
+from cupel.operators.duplicates import latest_versions, possibly_repeated
+from cupel.operators.joins import hot_keys, salted_join
 from cupel.sources.scratch import materialize
-from cupel.transactions import AMOUNT, CATEGORY, CUSTOMER, DATE, ID, RECORD, REVIEW
+from cupel.transactions import AMOUNT, CATEGORY, CUSTOMER, DATE, ID, LOAD_TS, RECORD, REVIEW
 
 # What senders put in place of an id, apart from blanks.
 PLACEHOLDER_ID = "N/A"
@@ -24,7 +25,7 @@ def conflicting_ids(valid: DataFrame) -> DataFrame:
 
     differing = [F.when(differs(name), name) for name in RECORD if name != ID]
     return (
-        valid.select(*RECORD)
+        possibly_repeated(valid.select(*RECORD), [ID])
         .distinct()
         .groupBy(ID)
         .agg(
@@ -45,18 +46,34 @@ def id_clusters(valid: DataFrame) -> DataFrame:
     the least id of its purchase, so n ids make n - 1 edges rather than all pairs.
     """
     required = [CUSTOMER, CATEGORY, AMOUNT, DATE]
+    purchase = [*required, REVIEW]
+    has_real_id = has_text(F.col(ID)) & (F.col(ID) != PLACEHOLDER_ID)
+    linkable = valid.where(has_real_id).dropna(subset=required).select(ID, *purchase)
     claims = materialize(
-        valid.where(has_text(F.col(ID)) & (F.col(ID) != PLACEHOLDER_ID))
-        .dropna(subset=required)
-        .select(fingerprint([*required, REVIEW]).alias("purchase"), ID),
+        possibly_repeated(linkable, purchase).select(fingerprint(purchase).alias("purchase"), ID),
         "claims",
     )
-    shared = materialize(
-        claims.groupBy("purchase")
-        .agg(F.min(ID).alias("least_id"), F.max(ID).alias("greatest_id"))
-        .where(F.col("least_id") != F.col("greatest_id"))
-        .drop("greatest_id"),
-        "shared-purchases",
+    least_ids = claims.groupBy("purchase").agg(F.min(ID).alias("least_id"))
+    links = salted_join(claims, least_ids, ["purchase"], hot_keys(claims, ["purchase"]))
+    return connected_components(links.select(ID, "least_id")).toDF(ID, "cluster_id", "cluster_size")
+
+
+def version_history(valid: DataFrame) -> DataFrame:
+    """Every state that each id has been in, with the load stamps from and until which it held.
+
+    Within a load the greatest row counts, as in an upsert. A load that only repeats the current
+    state starts no new version. The windows hold at most one row per load, however common the id.
+    """
+    in_order = Window.partitionBy(ID).orderBy(LOAD_TS)
+    state = F.struct(*(name for name in RECORD if name != ID))
+    return (
+        latest_versions(valid.select(*RECORD, LOAD_TS), [ID, LOAD_TS], LOAD_TS)
+        .withColumn("is_repeat", state.eqNullSafe(F.lag(state).over(in_order)))
+        .where(~F.col("is_repeat"))
+        .select(
+            *RECORD,
+            F.row_number().over(in_order).alias("version_no"),
+            F.col(LOAD_TS).alias("valid_from"),
+            F.lead(LOAD_TS).over(in_order).alias("valid_until"),
+        )
     )
-    links = lookup(claims, shared, ["purchase"]).select(ID, "least_id")
-    return connected_components(links).toDF(ID, "cluster_id", "cluster_size")

@@ -4,69 +4,83 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_of, column
+from cupel.functions.columns import all_of, column, total
 from cupel.functions.hashing import row_hash
+from cupel.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_KEY = 250_000
 MAX_HOT_KEYS = 10_000
 MAX_PARTS_PER_KEY = 10_000
-MAX_BROADCAST_ROWS = 200_000
 
+# What a broadcast spends on each row and on each value, beyond the value's own length.
+ROW_BYTES, VALUE_BYTES = 32, 8
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of short rows, and mark it for broadcast only if it is small.
 
-    A larger one is joined by shuffle, where adaptive execution splits skewed partitions.
-    """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     matches = all_of(column(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY
-) -> dict[int, int]:
-    """For the hashes of the heaviest keys, the number of parts to split each into.
+def lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_on`` for a ``stored`` table with one row per key, safe against skew in ``rows``.
+
+    The table is measured first. If it is small it is broadcast, and ``rows`` stay where they are.
+    Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
+    """
+    if fits_broadcast(stored):
+        return join_on(rows, F.broadcast(stored), keys, how)
+    return salted_join(rows, stored, keys, hot_keys(rows, keys), how)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the uncompressed values of ``stored`` are within ``MAX_BROADCAST_BYTES``."""
+    lengths = [F.octet_length(column(name).cast("string")) for name in stored.columns]
+    overhead = F.count("*") * (ROW_BYTES + VALUE_BYTES * len(lengths))
+    size = stored.agg(sum(map(total, lengths), overhead)).first()[0]
+    return size <= MAX_BROADCAST_BYTES.of(stored.sparkSession)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hashes of keys above ``MAX_ROWS_PER_KEY``, the number of parts to split each into.
 
     There are at most ``MAX_HOT_KEYS``. Any other key holds under 1/``MAX_HOT_KEYS`` of the rows.
     """
+    limit = MAX_ROWS_PER_KEY.of(rows.sparkSession)
     heaviest = (
         rows.groupBy(row_hash(keys).alias("key_hash"))
         .count()
-        .where(F.col("count") > rows_per_key)
+        .where(F.col("count") > limit)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return {key: min(count // rows_per_key + 1, MAX_PARTS_PER_KEY) for key, count in heaviest}
+    return {key: min(count // limit + 1, MAX_PARTS_PER_KEY) for key, count in heaviest}
 
 
-def lookup(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    hot: Mapping[int, int],
     how: str = "inner",
-    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """``join_on`` for a ``table`` of any size with one row per key, safe against skew in ``rows``.
+    """``join_on`` that spreads the ``hot_keys`` of ``rows`` over several tasks.
 
     Rows of a hot key are salted with their partition number, and the table's row for that key is
-    repeated once per salt. Unless ``hot`` is given, finding the hot keys costs a scan of ``keys``.
+    repeated once per salt. The keys must have the same types on both sides.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_on(rows, table, keys, how)
-    parts = F.broadcast(
-        rows.sparkSession.createDataFrame(list(hot.items()), "_key_hash long, _parts int")
-    )
+    listed = pa.table({"_key_hash": list(hot), "_parts": list(hot.values())})
+    parts = F.broadcast(rows.sparkSession.createDataFrame(listed))
     is_hot, part_count = row_hash(keys) == F.col("_key_hash"), F.coalesce("_parts", F.lit(1))
     salted = rows.join(parts, is_hot, "left").select(
         *map(column, rows.columns), (F.spark_partition_id() % part_count).alias("_salt")

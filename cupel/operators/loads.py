@@ -13,7 +13,7 @@ from cupel.functions.hashing import fingerprint
 from cupel.operators.duplicates import COPIES, count_copies
 from cupel.operators.rules import Rule
 from cupel.operators.validation import fails_any, stack_layers
-from cupel.transactions import AMOUNT, DATE, LOAD_TS, MONEY, load_day, load_month
+from cupel.transactions import AMOUNT, ARRIVAL, DATE, LOAD_TS, MONEY, load_day, load_month
 
 
 def load_verdicts(bronze: DataFrame, rules: Sequence[Rule], max_invalid_share: float) -> DataFrame:
@@ -34,7 +34,7 @@ def replayed_loads(bronze: DataFrame) -> DataFrame:
     Records are shuffled as fingerprints. Copies collapse first, so the window that finds a record's
     first load holds at most one row per load.
     """
-    record = fingerprint(name for name in bronze.columns if name != LOAD_TS)
+    record = fingerprint(name for name in bronze.columns if name not in ARRIVAL)
     is_old = F.col("origin") < F.col(LOAD_TS)
     most_then_earliest = F.struct((-F.col("count")).alias("rank"), "origin")
     return (
@@ -71,7 +71,8 @@ def reconcile(
     stored = stack_layers(
         silver=silver.select(LOAD_TS, AMOUNT), quarantine=quarantine.select(LOAD_TS, AMOUNT)
     ).withColumn("rows", F.lit(1))
-    layers = {name: F.col("layer") == name for name in ("bronze", "silver", "quarantine", "dropped")}
+    names = ("bronze", "silver", "quarantine", "dropped")
+    layers = {name: F.col("layer") == name for name in names}
     money = F.col(AMOUNT) * F.col("rows")
     return (
         expected.where(F.col("rows") > 0)
@@ -105,7 +106,8 @@ def arrival_lag(bronze: DataFrame) -> DataFrame:
     return (
         bronze.groupBy(load_month().alias("load_month"), F.datediff(load_day(), DATE).alias("lag"))
         .count()
-        .withColumns({"up_to_lag": counted.over(month.orderBy(lag)), "in_month": counted.over(month)})
+        .withColumn("up_to_lag", counted.over(month.orderBy(lag)))
+        .withColumn("in_month", counted.over(month))
         .groupBy("load_month")
         .agg(
             total("count", where=lag.isNull()).alias("undated_rows"),
@@ -117,3 +119,38 @@ def arrival_lag(bronze: DataFrame) -> DataFrame:
             F.max(F.when(lag >= 0, lag)).alias("max_lag_days"),
         )
     )
+
+
+def volume_alerts(bronze: DataFrame, baseline_days: int = 28, factor: int = 2) -> DataFrame:
+    """Per calendar day from the first load to the last: what arrived, and whether that is usual.
+
+    A day without rows is ``missing``. Any other is ``low`` or ``high`` if it is off by more than
+    ``factor`` from the median of the days with rows in the ``baseline_days`` before it. The
+    windows see one row per calendar day.
+    """
+    day, rows, usual = F.col("load_day"), F.col("row_count"), F.col("usual_rows")
+    by_day = Window.orderBy(F.unix_date(day))
+    until_next_load = F.sequence(day, F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day))
+    has_loads = F.col("calendar_day") == day
+    median = F.percentile(F.when(rows > 0, rows), 0.5)
+    status = (
+        F.when(rows == 0, "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("usual")
+    )
+    return (
+        bronze.groupBy(LOAD_TS)
+        .count()
+        .groupBy(load_day().alias("load_day"))
+        .agg(F.count("*").alias("load_count"), F.sum("count").alias("row_count"))
+        .withColumn("days", until_next_load)
+        .withColumn("calendar_day", F.explode("days"))
+        .select(
+            F.col("calendar_day").alias("load_day"),
+            F.when(has_loads, F.col("load_count")).otherwise(0).alias("load_count"),
+            F.when(has_loads, rows).otherwise(0).alias("row_count"),
+        )
+        .withColumn("usual_rows", median.over(by_day.rangeBetween(-baseline_days, -1)))
+        .withColumn("status", status)
+    )

@@ -169,7 +169,10 @@ def _per_distinct_row(
     return (
         rows.select("*", *(fails.alias(name) for name, fails in flags.items()))
         .groupBy(*compared_columns(rows, ignore))
-        .agg((F.count("*") - 1).alias("_surplus"), *(F.count_if(name).alias(name) for name in flags))
+        .agg(
+            (F.count("*") - 1).alias("_surplus"),
+            *(F.count_if(name).alias(name) for name in flags),
+        )
         .select("_surplus", *flags)
     )
 

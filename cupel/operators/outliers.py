@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import total
-from cupel.operators.joins import join_on
+from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
 CELL_WIDTH = 0.0001
@@ -32,6 +32,8 @@ def plausible_limits(
     Each step drops for good the rows whose logarithm lies more than ``deviations`` population
     standard deviations from the mean of the rows still kept. Only positive values take part.
     """
+    if deviations < 1:
+        raise ValueError("a cut below one deviation could leave no rows")
     amounts = materialize(
         rows.where(F.col(value) > 0).groupBy(by, value).count().withColumn("log", F.log(value)),
         "amounts",
@@ -48,10 +50,10 @@ def plausible_limits(
         unfinished = limits.where(~F.col("is_final"))
         if unfinished.isEmpty():
             break
-        kept = join_on(amounts, unfinished, [by]).where(is_inside)
+        kept = lookup(amounts, unfinished, [by]).where(is_inside)
 
     return (
-        join_on(amounts, reduce(DataFrame.unionByName, final), [by])
+        lookup(amounts, reduce(DataFrame.unionByName, final), [by])
         .groupBy(by)
         .agg(
             total("count", where=is_inside).alias("kept_rows"),
@@ -76,28 +78,31 @@ def _cells(amounts: DataFrame, by: str, width: float) -> DataFrame:
 
 
 def _clip(deviations: float) -> Callable[[pa.Table], pa.Table]:
+    """A function from one group's cells to its limits, and whether those are final."""
     # A value exactly on the cut stays; the margin keeps floating-point error from deciding that.
     reach = deviations * (1 + 1e-11)
 
     def clip(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("edge")
-        edge, rows, offsets, squares, least, greatest = (c.to_numpy() for c in cells.columns[1:])
-        centre = (edge - edge[0]) + offsets / rows
-        spread = np.where(least == greatest, 0, np.maximum(squares / rows - (offsets / rows) ** 2, 0))
+        edge, rows, offsets, squares, least, greatest = (
+            cells[name].to_numpy()
+            for name in ("edge", "rows", "offsets", "squares", "least", "greatest")
+        )
+        cell_mean = (edge - edge[0]) + offsets / rows
+        cell_variance = np.maximum(squares / rows - (offsets / rows) ** 2, 0) * (least < greatest)
         kept = np.ones(len(rows), dtype=bool)
         while True:
             lowest, highest = least[kept].min(), greatest[kept].max()
-            mean = np.average(centre[kept], weights=rows[kept])
-            variance = np.average(spread[kept] + (centre[kept] - mean) ** 2, weights=rows[kept])
+            mean = np.average(cell_mean, weights=rows * kept)
+            variance = np.average(cell_variance + (cell_mean - mean) ** 2, weights=rows * kept)
             radius = np.inf if lowest == highest else reach * np.sqrt(variance) + 1e-14
             low = max(lowest, edge[0] + mean - radius)
             high = min(highest, edge[0] + mean + radius)
             is_final = bool(low == lowest and high == highest)
-            inside = (least >= low) & (greatest <= high)
-            kept &= (greatest >= low) & (least <= high)
-            if is_final or (kept != inside).any():
-                key = cells.select([0]).slice(0, 1)
-                limits = {"low": [low], "high": [high], "is_final": [is_final]}
-                return pa.table({key.column_names[0]: key[0], **limits})
+            kept = (greatest >= low) & (least <= high)
+            is_cut_through = kept & ((least < low) | (greatest > high))
+            if is_final or is_cut_through.any():
+                group = {cells.column_names[0]: cells.column(0).slice(0, 1)}
+                return pa.table(group | {"low": [low], "high": [high], "is_final": [is_final]})
 
     return clip

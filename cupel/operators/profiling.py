@@ -34,10 +34,10 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         )
 
     values = [column(name) for name in names]
-    which = F.coalesce(*(F.when(F.grouping(value) == 0, index) for index, value in enumerate(values)))
+    if_grouped = [F.when(F.grouping(value) == 0, index) for index, value in enumerate(values)]
     return (
         rows.groupingSets([[value] for value in values], *values)
-        .agg(which.alias("_column"), F.count("*").alias("_rows"))
+        .agg(F.coalesce(*if_grouped).alias("_column"), F.count("*").alias("_rows"))
         .agg(F.array(*(profile(index, name) for index, name in enumerate(names))).alias("profiles"))
         .select(F.inline("profiles"))
     )

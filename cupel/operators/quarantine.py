@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import total
+from cupel.functions.columns import rows_of, total
+from cupel.functions.hashing import row_hash
 from cupel.operators.duplicates import deduplicate
+from cupel.operators.joins import lookup
 from cupel.operators.rules import Rule
 from cupel.operators.sampling import sample_per_group
 from cupel.operators.validation import REASON, fails_any
+from cupel.sources.scratch import materialize
 from cupel.transactions import AMOUNT, CATEGORY, CUSTOMER, DATE, ID, LOAD_TS, PAYMENT
 
 # What identifies a purchase when its id is missing.
@@ -31,37 +34,59 @@ def review_sample(quarantine: DataFrame, size: int = 20, seed: int = 42) -> Data
 
 def resend_status(bronze: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
     """Per quarantined id: when a later load brought a valid row for it, and the days until then."""
-    # One row per id and load, so a placeholder id weighs no more in the join than there are loads.
-    per_load = (
-        bronze.where(F.col(ID).isNotNull())
-        .groupBy(ID, LOAD_TS, fails_any(bronze, rules).alias("is_invalid"))
-        .count()
-    )
-    held = (
-        per_load.where("is_invalid")
+    is_invalid, first_held = F.col("is_invalid"), F.col("first_quarantined_ts")
+    rows = bronze.dropna(subset=ID).withColumn("is_invalid", fails_any(bronze, rules))
+    held = rows.where(is_invalid).groupBy(ID).agg(F.min(LOAD_TS).alias("first_quarantined_ts"))
+    resent = F.when(~is_invalid & (F.col(LOAD_TS) > first_held), F.col(LOAD_TS))
+    closed_on = F.coalesce(F.col("resolved_ts").cast("date"), F.lit(today))
+    return (
+        lookup(rows.select(ID, LOAD_TS, is_invalid), materialize(held, "held-ids"), [ID])
         .groupBy(ID)
-        .agg(F.sum("count").alias("quarantined_rows"), F.min(LOAD_TS).alias("first_quarantined_ts"))
+        .agg(
+            F.count_if(is_invalid).alias("quarantined_rows"),
+            F.min(first_held).alias("first_quarantined_ts"),
+            F.min(resent).alias("resolved_ts"),
+        )
+        .withColumn("days_open", F.datediff(closed_on, first_held.cast("date")))
     )
-    valid = per_load.where(~F.col("is_invalid")).select(ID, LOAD_TS)
-    later = F.when(F.col(LOAD_TS) > F.col("first_quarantined_ts"), F.col(LOAD_TS))
-    closed_on = F.coalesce(F.col("resolved_ts").cast("date"), F.lit(today))
+
+
+def backlog(status: DataFrame) -> DataFrame:
+    """From ``resend_status``, per day with a change: the ids opened, resolved and left open.
+
+    The running total sees one row per calendar day.
+    """
+    changes = rows_of(
+        [
+            {"load_day": F.col("first_quarantined_ts").cast("date"), "is_opening": True},
+            {"load_day": F.col("resolved_ts").cast("date"), "is_opening": False},
+        ]
+    )
+    net_change = F.col("opened_ids") - F.col("resolved_ids")
     return (
-        held.join(valid, ID, "left")
-        .groupBy(*held.columns)
-        .agg(F.min(later).alias("resolved_ts"))
-        .withColumn("days_open", F.datediff(closed_on, F.col("first_quarantined_ts").cast("date")))
+        status.select(changes)
+        .dropna()
+        .groupBy("load_day")
+        .agg(
+            F.count_if("is_opening").alias("opened_ids"),
+            F.count_if(~F.col("is_opening")).alias("resolved_ids"),
+        )
+        .withColumn("open_ids", F.sum(net_change).over(Window.orderBy("load_day")))
     )
 
 
 def missing_id_candidates(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per purchase that came without an id: the ids under which it also came in valid form.
 
-    The id is recovered if there is exactly one. Both kinds of rows meet in one grouping, so no
-    pairs of rows are formed.
+    The id is recovered if there is exactly one. A lookup by hash rules out most valid rows. The
+    rest meet those without an id in one grouping, so no pairs of rows are formed.
     """
     has_no_id = F.col(ID).isNull()
+    rows = bronze.where(has_no_id | ~fails_any(bronze, rules))
+    hashed = rows.select(*PURCHASE, ID, row_hash(PURCHASE).alias("purchase"))
+    wanted = materialize(hashed.where(has_no_id).select("purchase").distinct(), "purchases")
     return (
-        bronze.where(has_no_id | ~fails_any(bronze, rules))
+        lookup(hashed, wanted, ["purchase"], "left_semi")
         .groupBy(*PURCHASE, ID)
         .count()
         .groupBy(*PURCHASE)

@@ -1,0 +1,36 @@
+"""Checks across tables: does every key name a row that exists?"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.columns import column, total
+
+
+def reference_check(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row of counts on how ``key`` in ``child`` matches ``parent_key`` in ``parent``.
+
+    A child row has a null key, is an orphan, or is matched; it is also ambiguous if the parent
+    holds its key more than once, so that a join would repeat it. Both sides are counted per key in
+    one grouping, so a key that a third of all rows share is shuffled once per task.
+    """
+    children, parents, has_key = F.col("children"), F.col("parents"), F.col("key").isNotNull()
+    is_orphan = has_key & (parents == 0)
+    return (
+        child.select(column(key).alias("key"), F.lit(True).alias("is_child"))
+        .union(parent.select(column(parent_key), F.lit(False)))
+        .groupBy("key")
+        .agg(
+            F.count_if("is_child").alias("children"),
+            F.count_if(~F.col("is_child")).alias("parents"),
+        )
+        .agg(
+            total(children).alias("row_count"),
+            total(children, where=~has_key).alias("null_key_rows"),
+            total(children, where=is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
+            total(children, where=has_key & (parents > 1)).alias("ambiguous_rows"),
+            F.count_if(has_key & (children == 0)).alias("unused_parent_keys"),
+        )
+    )

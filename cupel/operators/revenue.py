@@ -24,7 +24,9 @@ def daily_revenue(silver: DataFrame) -> DataFrame:
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The dates that one daily revenue report adds to, or changes in, an earlier one."""
-    earlier = before.withColumnsRenamed({REVENUE: "previous_revenue", TRANSACTIONS: "previous_count"})
+    earlier = before.withColumnsRenamed(
+        {REVENUE: "previous_revenue", TRANSACTIONS: "previous_count"}
+    )
     is_added = F.col("previous_count").isNull()
     is_changed = (F.col("previous_count") != F.col(TRANSACTIONS)) | (
         F.col("previous_revenue") != F.col(REVENUE)
@@ -56,7 +58,8 @@ def revenue_trend(daily: DataFrame) -> DataFrame:
 def revenue_rollup(silver: DataFrame) -> DataFrame:
     """Revenue, transactions and distinct customers by month, category and payment method."""
     dimensions = ["revenue_month", CATEGORY, PAYMENT]
-    grains = {"payment": dimensions, "category": dimensions[:2], "month": dimensions[:1], "total": []}
+    names = ("total", "month", "category", "payment")
+    grains = {name: dimensions[:depth] for depth, name in enumerate(names)}
     per_customer = silver.groupBy(
         F.trunc(DATE, "month").alias("revenue_month"), CATEGORY, PAYMENT, CUSTOMER
     ).agg(F.sum(AMOUNT).alias(REVENUE), F.count("*").alias(TRANSACTIONS))

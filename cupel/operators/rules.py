@@ -57,7 +57,9 @@ def not_null(name: str, column_name: str) -> Rule:
 def positive(name: str, column_name: str) -> Rule:
     """Fails on null, NaN, zero and negative numbers."""
     value = column(column_name)
-    return Rule(name, (value <= 0) | F.isnan(value), [column_name], null_fails=True)
+    # Spark settles the type test while planning, so other types are never converted to test them.
+    is_nan = F.typeof(value).isin("float", "double") & F.isnan(value)
+    return Rule(name, (value <= 0) | is_nan, [column_name], null_fails=True)
 
 
 def not_future(name: str, column_name: str, today: date | Column) -> Rule:

@@ -48,19 +48,17 @@ def rolling_distinct(
     sketched once per day, and only the sketches are handed on to the days that follow.
     """
     age = F.col("age")
+
+    def estimate(days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch"))))
+
     return (
         rows.where(F.col(day).isNotNull())
         .groupBy(day)
         .agg(_distinct_sketch(counted).alias("sketch"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))))
         .groupBy(F.date_add(day, age).alias(day))
-        .agg(
-            F.min(age).alias("age"),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(name)
-                for name, days in windows.items()
-            ),
-        )
+        .agg(F.min(age).alias("age"), *(estimate(windows[name]).alias(name) for name in windows))
         .where(age == 0)
         .drop("age")
     )

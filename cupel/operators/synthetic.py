@@ -17,6 +17,7 @@ from cupel.transactions import (
     ID,
     PAYMENT,
     RATING,
+    RECORD,
     RECORD_SCHEMA,
     REVIEW,
 )
@@ -104,6 +105,12 @@ def inject_defects(clean: DataFrame, today: date, seed: int = 42) -> DataFrame:
     )
 
 
+def flawed_feed(spark: SparkSession, size: int, today: date, seed: int = 42) -> DataFrame:
+    """``size`` generated transactions with defects planted, as a delivery would hold them."""
+    clean = synthetic_transactions(spark, size, seed).select(*RECORD)
+    return inject_defects(clean, today, seed).select(*RECORD)
+
+
 def _zero_padded(number: Column, width: int) -> Column:
     digits = number.cast("string")
     return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")

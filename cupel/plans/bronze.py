@@ -3,36 +3,36 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.plans.lake import Lake
+from cupel.plans.parallel import run_together
 from cupel.plans.stamps import stamp_text
-from cupel.sources.csv_files import MalformedCsvError, malformed_line_message, read_strict
+from cupel.sources.csv_files import MalformedCsvError, naming_malformed_lines, read_strict
 from cupel.sources.csv_lines import PLACE, REJECT_REASON, parse_lines
 from cupel.sources.scratch import materialize
+from cupel.sources.table import Staged
 from cupel.transactions import LOAD_TS, RECORD, RECORD_SCHEMA
 
 logger = logging.getLogger(__name__)
 
+# The path of a CSV file or folder, or a table of records.
+Delivery = str | DataFrame
+
+LAST_STAMP = "last_stamp"
+
 
 class Intake(NamedTuple):
     """The stored rows of each accepted load, and why each other delivery was refused."""
 
     loads: list[DataFrame]
-    refused: dict[str, str]
-
-
-def append_load(lake: Lake, records: DataFrame, note: dict | None = None) -> DataFrame:
-    """Stamp ``records`` as one load, append them to bronze and return them as stored."""
-    stamp = _next_stamp(lake)
-    text = stamp_text(stamp)
-    stamped = records.withColumn(LOAD_TS, F.lit(stamp))
-    return lake.bronze.append(stamped, {"last_stamp": text, **(note or {})}, span=(text, text))
+    refused: dict[str, MalformedCsvError]
 
 
 def ingest(lake: Lake, path: str, **csv_options: object) -> DataFrame:
@@ -40,28 +40,44 @@ def ingest(lake: Lake, path: str, **csv_options: object) -> DataFrame:
 
     One malformed line raises ``MalformedCsvError`` and leaves bronze as it was.
     """
-    records = read_strict(lake.spark, path, RECORD_SCHEMA, **csv_options)
-    try:
-        return append_load(lake, records)
-    except Exception as error:
-        if message := malformed_line_message(error):
-            raise MalformedCsvError(f"{path}: {message}") from error
-        raise
-
-
-def ingest_all(lake: Lake, deliveries: Iterable[str | DataFrame], **csv_options: object) -> Intake:
-    """Load each CSV path or table as a load of its own, going on past malformed deliveries."""
-    intake = Intake([], {})
-    for delivery in deliveries:
+    with naming_malformed_lines(path):
+        return append_load(lake, read_strict(lake.spark, path, RECORD_SCHEMA, **csv_options))
+
+
+def ingest_all(lake: Lake, deliveries: Sequence[Delivery], **csv_options: object) -> Intake:
+    """Load each delivery as a load of its own, going on past malformed ones.
+
+    The loads are written side by side and become visible together. So after any other failure
+    bronze holds none of them, and the call can simply be repeated.
+    """
+
+    def attempt(delivery: Delivery, stamp: datetime) -> Staged | MalformedCsvError:
         if isinstance(delivery, DataFrame):
-            intake.loads.append(append_load(lake, delivery))
-            continue
+            return _stage(lake, delivery, stamp)
+        records = read_strict(lake.spark, delivery, RECORD_SCHEMA, **csv_options)
         try:
-            intake.loads.append(ingest(lake, delivery, **csv_options))
+            with naming_malformed_lines(delivery):
+                return _stage(lake, records, stamp)
         except MalformedCsvError as error:
             logger.warning("refused %s: it holds a malformed line", delivery)
-            intake.refused[str(delivery)] = str(error)
-    return intake
+            return error
+
+    stamps = _next_stamps(lake, len(deliveries))
+    attempts = (partial(attempt, *load) for load in zip(deliveries, stamps))
+    outcomes = list(zip(deliveries, run_together(lake.spark, *attempts)))
+    accepted = [outcome for _, outcome in outcomes if isinstance(outcome, Staged)]
+    refused = {str(path): error for path, error in outcomes if not isinstance(error, Staged)}
+    if accepted:
+        lake.bronze.append_staged(accepted, {LAST_STAMP: stamp_text(stamps[-1])})
+    return Intake([lake.bronze.read([load.batch]) for load in accepted], refused)
+
+
+def append_load(lake: Lake, records: DataFrame, note: dict | None = None) -> DataFrame:
+    """Stamp ``records`` as one load, append them to bronze and return them as stored."""
+    (stamp,) = _next_stamps(lake, 1)
+    load = _stage(lake, records, stamp)
+    lake.bronze.append_staged([load], {LAST_STAMP: stamp_text(stamp), **(note or {})})
+    return lake.bronze.read([load.batch])
 
 
 def salvage(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -86,8 +102,14 @@ def bronze_or_empty(lake: Lake) -> DataFrame:
     return nothing.withColumn(LOAD_TS, F.lit(None).cast("timestamp"))
 
 
-def _next_stamp(lake: Lake) -> datetime:
-    """Now, unless the clock has gone back: incremental jobs rely on stamps that only rise."""
-    now = datetime.now(timezone.utc)
-    last = lake.bronze.note.get("last_stamp")
-    return max(now, datetime.fromisoformat(last) + timedelta(microseconds=1)) if last else now
+def _stage(lake: Lake, records: DataFrame, stamp: datetime) -> Staged:
+    text = stamp_text(stamp)
+    return lake.bronze.stage(records.withColumn(LOAD_TS, F.lit(stamp)), span=(text, text))
+
+
+def _next_stamps(lake: Lake, count: int) -> list[datetime]:
+    """Stamps from now on, unless the clock has gone back: later jobs rely on stamps that rise."""
+    tick, first = timedelta(microseconds=1), datetime.now(timezone.utc)
+    if last := lake.bronze.note.get(LAST_STAMP):
+        first = max(first, datetime.fromisoformat(last) + tick)
+    return [first + tick * number for number in range(count)]

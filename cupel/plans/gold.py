@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from cupel.operators.quarantine import reason_counts
 from cupel.operators.revenue import daily_revenue
-from cupel.plans.lake import Lake, run_together
+from cupel.plans.lake import Lake
+from cupel.plans.parallel import run_together
 from cupel.plans.silver import run_of
 
 
@@ -23,9 +24,9 @@ class GoldOutputs(NamedTuple):
 
 def build_gold(lake: Lake) -> GoldOutputs:
     """Overwrite daily revenue and the quarantine report, and return them as stored."""
-    note = {"run": run_of(lake.silver)}
-    if run_of(lake.quarantine) != note["run"]:
-        raise UnfinishedRunError(f"the silver stage in {lake.root} stopped halfway; resume it first")
+    if run_of(lake.silver) != run_of(lake.quarantine):
+        raise UnfinishedRunError(f"the silver stage in {lake.root} stopped halfway; resume it")
+    note = _sources(lake)
     revenue, reasons = daily_revenue(lake.silver.read()), reason_counts(lake.quarantine.read())
     return GoldOutputs(
         *run_together(
@@ -34,3 +35,12 @@ def build_gold(lake: Lake) -> GoldOutputs:
             lambda: lake.quarantine_metrics.overwrite(reasons, note),
         )
     )
+
+
+def gold_is_current(lake: Lake) -> bool:
+    """Whether both reports were built from silver and quarantine as they are now."""
+    return lake.daily_revenue.note == lake.quarantine_metrics.note == _sources(lake)
+
+
+def _sources(lake: Lake) -> dict:
+    return {"silver_version": lake.silver.version, "quarantine_version": lake.quarantine.version}

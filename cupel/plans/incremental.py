@@ -7,48 +7,66 @@ note, the last stamp that the table holds; it is stored in the same step as the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.duplicates import latest_versions, new_rows
+from cupel.clock import RunClock
+from cupel.operators.duplicates import deduplicate, latest_versions, new_rows
 from cupel.operators.joins import join_on
 from cupel.operators.revenue import daily_revenue, restated_days
 from cupel.operators.rules import Rule
 from cupel.operators.validation import clean_rows, failing_rows, passing_rows
-from cupel.plans.lake import Lake, run_together
+from cupel.plans.lake import Lake
+from cupel.plans.parallel import run_together
+from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.plans.stamps import stamp_literal, stamp_span
 from cupel.sources.table import BATCH, Table
-from cupel.transactions import DATE, ID, LOAD_TS
+from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS, load_month
 
 PROCESSED_THROUGH = "processed_through"
 
 
-def merge_new_records(lake: Lake, bronze: Table | DataFrame, rules: Sequence[Rule]) -> None:
-    """Validate the loads of ``bronze`` that the lake has not seen, and add them to it.
+class ForeignTableError(RuntimeError):
+    """A job was asked to add to a table that another job has filled, which would repeat rows."""
+
+
+class Increment(NamedTuple):
+    """The loads that a table lacks, the note to store with them, and whether a write is due."""
+
+    rows: DataFrame
+    note: dict
+    is_due: bool
+
+
+def merge_new_records(
+    lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY, bronze: DataFrame | None = None
+) -> None:
+    """Validate the loads that silver and quarantine have not seen, and add them to those layers.
 
     A valid record enters silver once, under the stamp of its first arrival, so delivering a file
-    again never doubles revenue. Failing rows are added to quarantine. Loads must come whole and in
-    the order of their stamps.
+    again never doubles revenue. The loads are those of the lake's bronze layer, unless ``bronze``
+    names rows stored elsewhere. They must come whole and in the order of their stamps.
     """
-    bookmarks = {_bookmark(table) for table in (lake.silver, lake.quarantine)}
-    pending = {bookmark: _loads_after(bronze, bookmark) for bookmark in bookmarks}
+    rules, ignore = policy.rules(clock.today), [*ARRIVAL, SENTIMENT, *policy.ignore]
+
+    def labelled_loads_after(stamp: str | None) -> Increment:
+        loads = _loads_after(lake.bronze if bronze is None else bronze, stamp)
+        return loads._replace(rows=policy.label(lake, loads.rows)) if policy.scorer else loads
+
+    bookmarks = {table: bookmark(table) for table in (lake.silver, lake.quarantine)}
+    increments = {stamp: labelled_loads_after(stamp) for stamp in set(bookmarks.values())}
 
     def merge_silver() -> None:
-        loads, note = pending[_bookmark(lake.silver)]
-        if not lake.silver.exists():
-            lake.silver.append(clean_rows(loads, rules, ignore=[LOAD_TS]), note)
-        elif note:
-            valid = passing_rows(loads, rules)
-            # One row per calendar day. It keeps untouched days of silver out of the shuffle.
-            days = F.broadcast(valid.select(DATE).distinct())
-            known = join_on(lake.silver.read(), days, [DATE], "left_semi")
-            lake.silver.append(new_rows(valid, known, ignore=[LOAD_TS]), note)
+        rows, note, is_due = increments[bookmarks[lake.silver]]
+        if is_due:
+            lake.silver.append(unknown_rows(passing_rows(rows, rules), lake.silver, ignore), note)
 
     def merge_quarantine() -> None:
-        loads, note = pending[_bookmark(lake.quarantine)]
-        if note or not lake.quarantine.exists():
-            lake.quarantine.append(failing_rows(loads, rules), note)
+        rows, note, is_due = increments[bookmarks[lake.quarantine]]
+        if is_due:
+            lake.quarantine.append(failing_rows(rows, rules), note)
 
     run_together(lake.spark, merge_silver, merge_quarantine)
 
@@ -56,15 +74,17 @@ def merge_new_records(lake: Lake, bronze: Table | DataFrame, rules: Sequence[Rul
 def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) -> None:
     """Keep in ``table`` each transaction id's valid row with the latest stamp.
 
-    Increments may come in any order and more than once. Only the stored batches that hold one of
-    the increment's ids are rewritten.
+    Increments may come in any order and more than once. Rows are stored in batches by load month,
+    and only the batches that hold one of the increment's ids are rewritten.
     """
-    candidates = passing_rows(increment, rules)
-    contested = []
+    candidates, contested = passing_rows(increment, rules), []
     if table.exists():
-        contested = batches_holding(table, candidates.select(ID).distinct())
-        candidates = candidates.unionByName(table.read_batches(contested), allowMissingColumns=True)
-    table.replace(contested, latest_versions(candidates, ID, LOAD_TS))
+        # Ids meet as hashes. A collision merely rewrites a batch that could have stayed.
+        key = F.xxhash64(ID).alias("key")
+        stored = table.read_with_batch().select(key, BATCH)
+        contested = batch_names(stored.join(candidates.select(key).distinct(), "key"))
+        candidates = candidates.unionByName(table.read(contested), allowMissingColumns=True)
+    table.replace(contested, latest_versions(candidates, [ID], LOAD_TS), split_by=load_month())
 
 
 def refresh_daily_revenue(
@@ -74,10 +94,10 @@ def refresh_daily_revenue(
 
     Copies share a load, so revenue adds up across loads and earlier ones are not read again.
     """
-    loads, note = _loads_after(bronze, _bookmark(report))
-    added = daily_revenue(clean_rows(loads, rules))
+    rows, note, is_due = _loads_after(bronze, bookmark(report))
+    added = daily_revenue(clean_rows(rows, rules))
     before = report.read() if report.exists() else added.limit(0)
-    if note or not report.exists():
+    if is_due:
         add_to_totals(report, added, [DATE], note)
     return restated_days(before, report.read())
 
@@ -93,22 +113,30 @@ def add_to_totals(totals: Table, added: DataFrame, keys: Sequence[str], note: di
     totals.overwrite(both.groupBy(*keys).agg(*sums), note)
 
 
-def batches_holding(table: Table, keys: DataFrame) -> list[str]:
-    """The batches of ``table`` with a row that matches one of ``keys``. Only keys are read."""
-    matching = join_on(table.read_with_batch(), keys, keys.columns, "left_semi")
-    return [batch for (batch,) in matching.select(BATCH).distinct().collect()]
+def unknown_rows(rows: DataFrame, silver: Table, ignore: Sequence[str]) -> DataFrame:
+    """One of each of ``rows`` that ``silver`` lacks, comparing all columns but ``ignore``."""
+    if not silver.exists():
+        return deduplicate(rows, ignore)
+    # One row per calendar day, whatever the size. It keeps silver's other days out of the shuffle.
+    days = F.broadcast(rows.select(DATE).distinct())
+    return new_rows(rows, join_on(silver.read().drop(SILVER_TS), days, [DATE], "left_semi"), ignore)
+
+
+def batch_names(stored_rows: DataFrame) -> list[str]:
+    """The batches that rows of ``Table.read_with_batch`` lie in: at most those of one manifest."""
+    return [batch for (batch,) in stored_rows.select(BATCH).distinct().collect()]
 
 
-def _bookmark(table: Table) -> str | None:
-    if "run" in table.note:
-        raise ValueError(f"{table.path} is rebuilt by full runs; merge increments into another")
-    return table.note.get(PROCESSED_THROUGH)
+def bookmark(table: Table, key: str = PROCESSED_THROUGH) -> object:
+    """How far the job that keeps ``key`` in the note of ``table`` has got; None at the start."""
+    if table.exists() and key not in table.note:
+        raise ForeignTableError(f"{table.path} was filled by another job; reset it or use another")
+    return table.note.get(key)
 
 
-def _loads_after(bronze: Table | DataFrame, bookmark: str | None) -> tuple[DataFrame, dict]:
-    """The loads stamped after ``bookmark``, and the note that moves it; empty if there are none."""
+def _loads_after(bronze: Table | DataFrame, stamp: str | None) -> Increment:
     if isinstance(bronze, Table):
-        bronze = bronze.read_overlapping(bookmark) if bookmark else bronze.read()
-    loads = bronze.where(F.col(LOAD_TS) > stamp_literal(bookmark, bronze)) if bookmark else bronze
+        bronze = bronze.read(bronze.overlapping(stamp) if stamp else None)
+    loads = bronze.where(F.col(LOAD_TS) > stamp_literal(stamp, bronze)) if stamp else bronze
     span = stamp_span(loads)
-    return loads, {PROCESSED_THROUGH: span[1]} if span else {}
+    return Increment(loads, {PROCESSED_THROUGH: span and span[1]}, bool(span) or stamp is None)

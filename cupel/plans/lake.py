@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from cupel.sources.table import Table
@@ -34,6 +31,7 @@ class Lake:
         self.removed_loads = self.table("audit/removed_loads")
 
     def table(self, name: str) -> Table:
+        """Any table under the root, by its relative path."""
         return Table(self.spark, f"{self.root}/{name}", self.file_format)
 
     def labels(self, scorer_name: str) -> Table:
@@ -48,10 +46,3 @@ class Lake:
         # Bronze goes last, so a reset that is cut short still trips the guard against reruns.
         for table in reversed(self.layers()):
             table.clear()
-
-
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Submit independent Spark jobs at once, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]

@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
-from cupel.operators.joins import broadcast_if_small, join_on
+from cupel.operators.joins import lookup
 from cupel.operators.loads import load_verdicts, replayed_loads
 from cupel.operators.validation import REASON, split
 from cupel.plans.gold import GoldOutputs, build_gold
-from cupel.plans.incremental import batches_holding
-from cupel.plans.lake import Lake, run_together
-from cupel.plans.silver import SilverRun, label_reviews, promote
-from cupel.sentiment.scorer import Scorer
+from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, unknown_rows
+from cupel.plans.lake import Lake
+from cupel.plans.parallel import run_together
+from cupel.plans.policy import DEFAULT_POLICY, Policy
+from cupel.plans.silver import SilverRun, promote
 from cupel.sources.scratch import materialize
-from cupel.transactions import LOAD_TS, SILVER_TS, transaction_rules
+from cupel.sources.table import BATCH
+from cupel.transactions import ARRIVAL, LOAD_TS, SENTIMENT, SILVER_TS
 
 
 def promote_good_loads(
     lake: Lake,
     clock: RunClock,
-    scorer: Scorer | None = None,
-    *,
+    policy: Policy = DEFAULT_POLICY,
     bronze: DataFrame | None = None,
     max_invalid_share: float = 0.3,
 ) -> DataFrame:
@@ -33,50 +34,56 @@ def promote_good_loads(
     A load with more probably has an upstream fault that spoils its passing rows too, so it is
     stored whole in ``held_loads``. Returns each load's verdict and the rows it has in silver.
     """
-    bronze = lake.bronze.read() if bronze is None else bronze
-    labelled = label_reviews(lake, bronze, scorer)
-    rules = transaction_rules(clock.today)
-    verdicts = lake.load_verdicts.overwrite(load_verdicts(labelled, rules, max_invalid_share))
-    held = broadcast_if_small(verdicts.where(F.col("status") == "held").select(LOAD_TS))
+    labelled = policy.label(lake, lake.bronze.read() if bronze is None else bronze)
+    verdicts = lake.load_verdicts.overwrite(
+        load_verdicts(labelled, policy.rules(clock.today), max_invalid_share)
+    )
+    held = verdicts.where(F.col("status") == "held").select(LOAD_TS, F.lit(True).alias("_held"))
+    marked = lookup(labelled, held, [LOAD_TS], "left")
     run_together(
         lake.spark,
-        lambda: lake.held_loads.overwrite(join_on(bronze, held, [LOAD_TS], "left_semi")),
-        SilverRun(lake, join_on(labelled, held, [LOAD_TS], "left_anti"), clock, rules).run,
+        lambda: lake.held_loads.overwrite(marked.where("_held").drop("_held")),
+        SilverRun(lake, marked.where(F.isnull("_held")).drop("_held"), clock, policy).run,
     )
     published = lake.silver.read().groupBy(LOAD_TS).agg(F.count("*").alias("published_rows"))
     return verdicts.join(published, LOAD_TS, "left").fillna(0, "published_rows")
 
 
-def roll_back_replays(lake: Lake, clock: RunClock, scorer: Scorer | None = None) -> GoldOutputs:
+def roll_back_replays(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
     """Take out of bronze every load that only repeats earlier records, then rebuild the rest.
 
     The loads are recorded in ``removed_loads`` first. Only the batches holding them are rewritten.
     """
     replays = materialize(replayed_loads(lake.bronze.read()).where("is_full_replay"), "replays")
-    stamps = broadcast_if_small(replays.select(LOAD_TS))
-    if batches := batches_holding(lake.bronze, stamps):
-        note = {"bronze_version": lake.bronze.version.number}
+    stamps = replays.select(LOAD_TS)
+    stored_loads = lake.bronze.read_with_batch().select(BATCH, LOAD_TS).distinct()
+    if batches := batch_names(stored_loads.join(stamps, LOAD_TS)):
+        note = {"bronze_version": lake.bronze.version}
         if lake.removed_loads.note != note:
             lake.removed_loads.append(replays.withColumn("removed_ts", F.lit(clock.started)), note)
-        rest = join_on(lake.bronze.read_batches(batches), stamps, [LOAD_TS], "left_anti")
+        rest = lookup(lake.bronze.read(batches), stamps, [LOAD_TS], "left_anti")
         lake.bronze.replace(batches, rest)
-    promote(lake, clock, scorer)
+    promote(lake, clock, policy)
     return build_gold(lake)
 
 
-def release_matured(lake: Lake, clock: RunClock) -> DataFrame:
+def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge quarantine again as of ``clock``, move what now passes to silver, and return that.
 
     Rows that stay get their present reasons. Bronze is not read. A release that stopped between
     its two writes is completed as of its own day, so no row is lost or released twice.
     """
-    held = lake.quarantine.version
-    unfinished = lake.silver.note.get("released_from") == held.number
-    today = date.fromisoformat(lake.silver.note["released_on"]) if unfinished else clock.today
-    passing, failing = split(lake.quarantine.read().drop(REASON), transaction_rules(today))
-    if not unfinished:
-        note = {"released_from": held.number, "released_on": today.isoformat()}
-        stored = lake.silver.append(passing.withColumn(SILVER_TS, F.lit(clock.started)), note)
-        passing = stored.select(*passing.columns)
+    held = lake.quarantine.manifest
+    is_unfinished = lake.silver.note.get("released_from") == held.version
+    today = date.fromisoformat(lake.silver.note["released_on"]) if is_unfinished else clock.today
+    rows = lake.quarantine.read(held.batches).drop(REASON)
+    passing, failing = split(rows, policy.rules(today), policy.ignore)
+    if not is_unfinished:
+        if PROCESSED_THROUGH in lake.silver.note:
+            # A merged silver layer may have taken the same record from a later delivery.
+            passing = unknown_rows(passing, lake.silver, [*ARRIVAL, SENTIMENT, *policy.ignore])
+        note = {"released_from": held.version, "released_on": today.isoformat()}
+        stamped = passing.withColumn(SILVER_TS, F.lit(clock.started))
+        passing = lake.silver.append(stamped, note).drop(SILVER_TS)
     lake.quarantine.replace(held.batches, failing)
     return passing

@@ -1,26 +1,17 @@
-"""Whole runs: all stages in order, restarts after a stop, and the summary of what was stored."""
+"""Whole runs: all stages in order, and restarts after a stop."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from cupel.clock import RunClock
-from cupel.functions.columns import total
-from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME
-from cupel.operators.revenue import REVENUE
-from cupel.operators.rules import Rule
-from cupel.operators.validation import stack_layers
-from cupel.plans.bronze import Intake, bronze_or_empty, ingest_all
-from cupel.plans.gold import GoldOutputs, build_gold
+from cupel.plans.bronze import Delivery, Intake, bronze_or_empty, ingest_all
+from cupel.plans.gold import GoldOutputs, build_gold, gold_is_current
 from cupel.plans.lake import Lake
+from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.plans.silver import SilverOutputs, SilverRun, promote, run_of
-from cupel.sentiment.scorer import Scorer
-from cupel.transactions import MONEY
 
 IfLoaded = Literal["refuse", "append", "reset"]
 
@@ -37,13 +28,10 @@ class RunOutputs(NamedTuple):
 
 def run_stages(
     lake: Lake,
-    deliveries: Iterable[str | DataFrame],
+    deliveries: Sequence[Delivery],
     clock: RunClock | None = None,
-    scorer: Scorer | None = None,
-    *,
+    policy: Policy = DEFAULT_POLICY,
     if_loaded: IfLoaded = "refuse",
-    rules: Sequence[Rule] | None = None,
-    ignore: Sequence[str] = (),
 ) -> RunOutputs:
     """Load ``deliveries`` into bronze, then rebuild silver and gold.
 
@@ -52,7 +40,7 @@ def run_stages(
     """
     if if_loaded not in get_args(IfLoaded):
         raise ValueError(f"if_loaded must be one of {get_args(IfLoaded)}, not {if_loaded!r}")
-    if isinstance(deliveries, (str, DataFrame)):
+    if isinstance(deliveries, str) or not isinstance(deliveries, Sequence):
         raise TypeError("deliveries must be a list of paths or tables, one for each load")
     if if_loaded == "reset":
         lake.reset()
@@ -60,18 +48,11 @@ def run_stages(
         raise AlreadyLoadedError(f"{lake.bronze.path} exists; append to it or reset the lake")
     intake = ingest_all(lake, deliveries)
     stand_in = None if lake.bronze.exists() else bronze_or_empty(lake)
-    silver = promote(lake, clock, scorer, bronze=stand_in, rules=rules, ignore=ignore)
+    silver = promote(lake, clock, policy, bronze=stand_in)
     return RunOutputs(intake, silver, build_gold(lake))
 
 
-def resume(
-    lake: Lake,
-    today: date | None = None,
-    scorer: Scorer | None = None,
-    *,
-    rules: Sequence[Rule] | None = None,
-    ignore: Sequence[str] = (),
-) -> GoldOutputs:
+def resume(lake: Lake, today: date | None = None, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
     """Bring all later layers in line with stored bronze, without loading anything.
 
     A run that stopped between its writes goes on under its own clock, and the tables it finished
@@ -80,56 +61,17 @@ def resume(
     clock = _clock_of_last_run(lake)
     if clock is None or today not in (None, clock.today):
         clock = RunClock.now(lake.spark, today)
-    run = SilverRun.prepare(lake, clock, scorer, rules=rules, ignore=ignore)
-    run.run(skip_written=True)
-    if run_of(lake.daily_revenue) == run_of(lake.quarantine_metrics) == run.description:
+    SilverRun.prepare(lake, clock, policy).run(skip_written=True)
+    if gold_is_current(lake):
         return GoldOutputs(lake.daily_revenue.read(), lake.quarantine_metrics.read())
     return build_gold(lake)
 
 
-def summarize(lake: Lake, bronze: DataFrame | None = None) -> DataFrame:
-    """Row counts of the stored layers, one row per measure.
-
-    ``ingested`` is ``clean`` plus ``quarantined`` plus ``clean_copies_dropped``. The logged count
-    of duplicates can be higher than the last, as it includes copies that quarantine keeps.
-    """
-    duplicates = lake.dq_metrics.read().where(F.col(RULE_NAME) == DUPLICATES)
-    counts = _sums(
-        ingested=_ones(lake.bronze.read() if bronze is None else bronze),
-        clean=_ones(lake.silver.read()),
-        quarantined=_ones(lake.quarantine.read()),
-        duplicate_rows_removed=duplicates.select(FAILED),
-        daily_revenue_rows=_ones(lake.daily_revenue.read()),
-        quarantine_metrics_rows=_ones(lake.quarantine_metrics.read()),
-    ).withColumn("clean_copies_dropped", F.expr("ingested - clean - quarantined"))
-    return counts.unpivot([], None, "measure", "row_count")
-
-
-def layer_totals(lake: Lake) -> DataFrame:
-    """One row with the sizes of the layers and the reported revenue, as they are stored now."""
-    return _sums(
-        bronze_rows=_ones(lake.bronze.read()),
-        silver_rows=_ones(lake.silver.read()),
-        quarantine_rows=_ones(lake.quarantine.read()),
-        total_revenue=lake.daily_revenue.read().select(REVENUE),
-    ).withColumn(REVENUE, F.col(REVENUE).cast(MONEY))
-
-
-def _ones(rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(1))
-
-
-def _sums(**tables: DataFrame) -> DataFrame:
-    """One row with the sum of each one-column table, from a single aggregate."""
-    stacked = stack_layers(**{name: rows.toDF(name) for name, rows in tables.items()})
-    return stacked.agg(*(total(name).alias(name) for name in tables))
-
-
 def _clock_of_last_run(lake: Lake) -> RunClock | None:
     """The clock of the latest run over the present bronze that got as far as one write."""
     clocks = [
         RunClock(datetime.fromisoformat(run["started"]), date.fromisoformat(run["today"]))
         for run in (run_of(lake.quarantine), run_of(lake.silver))
-        if run and run.get("bronze_version") == lake.bronze.version.number
+        if run and run["bronze_version"] == lake.bronze.version
     ]
     return max(clocks, key=lambda clock: clock.started, default=None)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 from cupel.clock import RunClock
 from cupel.operators.duplicates import deduplicate
 from cupel.operators.metrics import metrics_of_split
-from cupel.operators.rules import Rule, applicable
+from cupel.operators.rules import applicable
 from cupel.operators.validation import failing_rows, passing_rows
-from cupel.plans.lake import Lake, run_together
-from cupel.sentiment.scorer import Scorer, with_sentiment
-from cupel.sentiment.store import label_new_texts, with_stored_labels
-from cupel.sources.scratch import materialize
+from cupel.plans.lake import Lake
+from cupel.plans.parallel import run_together
+from cupel.plans.policy import DEFAULT_POLICY, Policy
+from cupel.sentiment.scorer import with_sentiment
 from cupel.sources.table import Table
-from cupel.transactions import METRICS_TS, REVIEW, SENTIMENT, SILVER_TS, transaction_rules
+from cupel.transactions import METRICS_TS, REVIEW, SENTIMENT, SILVER_TS
 
 
 class SilverOutputs(NamedTuple):
@@ -30,28 +29,14 @@ class SilverOutputs(NamedTuple):
 def promote(
     lake: Lake,
     clock: RunClock | None = None,
-    scorer: Scorer | None = None,
-    *,
+    policy: Policy = DEFAULT_POLICY,
     bronze: DataFrame | None = None,
-    rules: Sequence[Rule] | None = None,
-    ignore: Sequence[str] = (),
 ) -> SilverOutputs:
     """Overwrite silver, quarantine and dq_metrics, and return them as stored.
 
-    The input is the lake's bronze layer unless ``bronze`` is given, and the rules are those of the
-    transaction feed unless ``rules`` is. Copies must agree in the load stamp too, so a record
-    loaded twice stays twice; put the stamp in ``ignore`` to keep only its first arrival.
+    The input is the lake's bronze layer, unless ``bronze`` names rows that are stored elsewhere.
     """
-    return SilverRun.prepare(lake, clock, scorer, bronze=bronze, rules=rules, ignore=ignore).run()
-
-
-def label_reviews(lake: Lake, rows: DataFrame, scorer: Scorer | None) -> DataFrame:
-    """``rows`` with labels that are the same in every action and in every retry of a task."""
-    if scorer is None or scorer.repeatable or REVIEW not in rows.columns:
-        return with_sentiment(rows, scorer)
-    store = lake.labels(scorer.name)
-    label_new_texts(store, rows, scorer)
-    return materialize(with_stored_labels(rows, store), "labelled")
+    return SilverRun.prepare(lake, clock, policy, bronze).run()
 
 
 def log_metrics(
@@ -63,12 +48,12 @@ def log_metrics(
 
 
 def run_of(table: Table) -> dict | None:
-    """The description of the run that wrote ``table``."""
+    """The description of the silver run that wrote ``table``."""
     return table.note.get("run")
 
 
 class SilverRun:
-    """The three writes of one validation of labelled ``rows``; ``scorer`` is what labelled them.
+    """The three writes of one validation of ``rows``, which are already labelled.
 
     The input is scanned twice and no row is shuffled more than once: passing rows to deduplicate
     them, failing rows to count their copies. Each table records the run that wrote it.
@@ -79,20 +64,17 @@ class SilverRun:
         lake: Lake,
         rows: DataFrame,
         clock: RunClock,
-        rules: Sequence[Rule] | None = None,
-        ignore: Sequence[str] = (),
-        scorer: Scorer | None = None,
+        policy: Policy = DEFAULT_POLICY,
         bronze_version: int | None = None,
     ):
-        self.lake, self.rows, self.clock = lake, rows, clock
-        self.ignore, self.scorer = list(ignore), scorer
-        self.rules = applicable(transaction_rules(clock.today) if rules is None else rules, rows)
+        self.lake, self.rows, self.clock, self.policy = lake, rows, clock, policy
+        self.rules = applicable(policy.rules(clock.today), rows)
         self.description = {
             "started": clock.started.isoformat(),
             "today": clock.today.isoformat(),
             "rules": [rule.name for rule in self.rules],
-            "ignore": self.ignore,
-            "scorer": scorer and scorer.name,
+            "ignore": list(policy.ignore),
+            "scorer": policy.scorer and policy.scorer.name,
             "bronze_version": bronze_version,
         }
         self._note = {"run": self.description}
@@ -102,18 +84,15 @@ class SilverRun:
         cls,
         lake: Lake,
         clock: RunClock | None = None,
-        scorer: Scorer | None = None,
-        *,
+        policy: Policy = DEFAULT_POLICY,
         bronze: DataFrame | None = None,
-        rules: Sequence[Rule] | None = None,
-        ignore: Sequence[str] = (),
     ) -> SilverRun:
-        """Fix the input, the labels and the clock of a run. The arguments are those of ``promote``."""
+        """Fix the input, the labels and the clock of a run, from the arguments of ``promote``."""
         version = None
         if bronze is None:
-            version, bronze = lake.bronze.version.number, lake.bronze.read()
-        rows = label_reviews(lake, bronze, scorer)
-        return cls(lake, rows, clock or RunClock.now(lake.spark), rules, ignore, scorer, version)
+            version, bronze = lake.bronze.version, lake.bronze.read()
+        clock = clock or RunClock.now(lake.spark)
+        return cls(lake, policy.label(lake, bronze), clock, policy, version)
 
     def run(self, skip_written: bool = False) -> SilverOutputs:
         """Write the three tables; with ``skip_written``, only those this run has yet to write."""
@@ -133,17 +112,18 @@ class SilverRun:
 
     def write_silver(self) -> None:
         passing = passing_rows(self.rows, self.rules)
-        if self.scorer and self.scorer.repeatable and REVIEW in passing.columns:
+        scorer, ignore = self.policy.scorer, self.policy.ignore
+        if scorer and scorer.repeatable and REVIEW in passing.columns:
             # Labelling after the shuffle scores a row once, however many copies it has.
-            clean = with_sentiment(deduplicate(passing.drop(SENTIMENT), self.ignore), self.scorer)
+            clean = with_sentiment(deduplicate(passing.drop(SENTIMENT), ignore), scorer)
         else:
-            clean = deduplicate(passing, self.ignore)
+            clean = deduplicate(passing, ignore)
         stamped = clean.withColumn(SILVER_TS, F.lit(self.clock.started))
         self.lake.silver.overwrite(stamped, self._note)
 
     def write_metrics(self) -> None:
         """Count from the stored silver and quarantine, so the three tables cannot disagree."""
         silver, quarantine = self.lake.silver.read(), self.lake.quarantine.read()
-        names = self.description["rules"]
-        metrics = metrics_of_split(self.rows, silver, quarantine, names, self.ignore)
+        names = [rule.name for rule in self.rules]
+        metrics = metrics_of_split(self.rows, silver, quarantine, names, self.policy.ignore)
         log_metrics(self.lake, metrics, self.clock, self._note)

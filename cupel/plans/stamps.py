@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from cupel.sources.table import Span
 from cupel.transactions import LOAD_TS
 
 
@@ -15,7 +16,7 @@ def stamp_text(stamp: datetime) -> str:
     return stamp.isoformat(timespec="microseconds")
 
 
-def stamp_span(rows: DataFrame) -> tuple[str, str] | None:
+def stamp_span(rows: DataFrame) -> Span | None:
     """The first and the last load stamp of ``rows``; None if there are no rows."""
     first, last = rows.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
     if first is None:

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.incremental import merge_new_records, refresh_daily_revenue, upsert_latest
 from cupel.queries import shop, sql
-from cupel.transactions import RECORD
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging bronze as it stood at three times, the last of them twice."""
-    lake, bronze, rules = shop.new_lake(spark), shop.bronze(spark, data_dir), shop.rules()
+    lake, bronze = shop.new_lake(spark), shop.bronze(spark, data_dir)
     earlier = [bronze.where(shop.loaded_before(day)) for day in (shop.YEAR_START, shop.MONTH_START)]
     for loaded_so_far in (*earlier, bronze, bronze):
-        merge_new_records(lake, loaded_so_far, rules)
+        merge_new_records(lake, shop.clock(spark), bronze=loaded_so_far)
     return lake.silver.read()
 
 
@@ -37,8 +36,7 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_VERSIONS_SQL = f"""
     SELECT * FROM bronze_transactions WHERE {sql.VALID}
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_id
-        ORDER BY _bronze_insert_ts DESC, {", ".join(f"{name} DESC NULLS LAST" for name in RECORD)}
+        PARTITION BY transaction_id ORDER BY _bronze_insert_ts DESC, {sql.GREATEST_FIRST}
     ) = 1
 """
 

@@ -29,7 +29,7 @@ LOADED_RECORDS_SQL = f"SELECT {sql.RECORD} FROM {sql.well_formed('folder')}"
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file, whether and where it would abort a load, and whether its header is right."""
+    """Per delivered file, where it would abort a load and whether its header is right."""
     return audit_files(shop.landing_lines(spark, data_dir), RECORD_SCHEMA)
 
 
@@ -65,8 +65,9 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORTED_RECORDS_SQL = rf"""
     SELECT {sql.RECORD} FROM (
-        SELECT transaction_amount, transaction_date, star_rating,
-               nullif(regexp_replace(COLUMNS('_(id|category|method|review)$'), '[\r\n]', ' ', 'g'), '')
+        SELECT transaction_amount, transaction_date, star_rating, nullif(
+            regexp_replace(COLUMNS('_(id|category|method|review)$'), '[\r\n]', ' ', 'g'), ''
+        )
         FROM bronze_transactions
     )
 """

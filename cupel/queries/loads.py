@@ -99,7 +99,35 @@ ARRIVAL_LAG_SQL = f"""
                count(*) FILTER (lag < 0) AS early_rows, count(*) FILTER (lag = 0) AS same_day_rows,
                count(*) FILTER (lag > 0) AS late_rows,
                list(lag ORDER BY lag) FILTER (lag >= 0) AS lags
-        FROM (SELECT *, ({sql.LOAD_DAY} - transaction_date)::INTEGER AS lag FROM bronze_transactions)
+        FROM (
+            SELECT *, ({sql.LOAD_DAY} - transaction_date)::INTEGER AS lag FROM bronze_transactions
+        )
         GROUP BY 1
     )
 """
+
+
+def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loads and rows, flagging outages, thin deliveries and backlogs or reruns."""
+    return loads.volume_alerts(shop.bronze(spark, data_dir))
+
+
+VOLUME_ALERTS_SQL = f"""
+    WITH loaded AS (
+        SELECT {sql.LOAD_DAY} AS load_day, count(DISTINCT _bronze_insert_ts) AS loads, count(*) AS n
+        FROM bronze_transactions GROUP BY 1
+    ),
+    calendar AS (
+        SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE
+               AS load_day
+        FROM loaded
+    )
+    SELECT load_day, coalesce(loads, 0) AS load_count, coalesce(n, 0) AS row_count,
+           median(n) OVER (
+               ORDER BY load_day
+               RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+           ) AS usual_rows,
+           CASE WHEN n IS NULL THEN 'missing' WHEN n * 2 < usual_rows THEN 'low'
+                WHEN n > usual_rows * 2 THEN 'high' ELSE 'usual' END AS status
+    FROM calendar LEFT JOIN loaded USING (load_day)
+"""

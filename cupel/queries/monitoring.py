@@ -58,7 +58,12 @@ RULE_OVERLAP_SQL = " UNION ALL ".join(
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and pass rate by category and payment method, with subtotals."""
     rules = dict(zip(("id_failures", "amount_failures", "date_failures"), shop.rules()))
-    grains = {"both": [CATEGORY, PAYMENT], "category": [CATEGORY], "payment": [PAYMENT], "total": []}
+    grains = {
+        "both": [CATEGORY, PAYMENT],
+        "category": [CATEGORY],
+        "payment": [PAYMENT],
+        "total": [],
+    }
     return metrics.scorecard(shop.bronze(spark, data_dir), rules, grains)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.models.anomaly import AnomalyModel
 from cupel.operators import profiling, sketches
+from cupel.operators.corrections import suggested_corrections
 from cupel.operators.outliers import plausible_limits
 from cupel.queries import shop, sql
 from cupel.sources.scratch import materialize
@@ -15,6 +16,7 @@ from cupel.transactions import (
     CUSTOMER,
     DATE,
     ID,
+    KNOWN_VALUES,
     PAYMENT,
     RATING,
     RECORD,
@@ -68,6 +70,30 @@ OFFENDING_VALUES_SQL = " UNION ALL ".join(
 )
 
 
+def value_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown categories and payment methods, each with the known value that it probably means."""
+    return suggested_corrections(shop.bronze(spark, data_dir), KNOWN_VALUES)
+
+
+_KNOWN = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, unnest(string_split('{_CONVENTIONS[name]}', '|')) AS choice"
+    for name in KNOWN_VALUES
+)
+CORRECTIONS_SQL = f"""
+    SELECT column_name, offending_value, row_count,
+           CASE WHEN count(*) = 1 AND min(edits) <= 2 THEN min(choice) END AS suggested_value
+    FROM (
+        -- Known values are ASCII, so any other character is one mismatch, whatever its bytes.
+        SELECT *, levenshtein(
+            regexp_replace(lower(trim(offending_value, ' ')), '[^ -~]', '?', 'g'), lower(choice)
+        ) AS edits
+        FROM ({OFFENDING_VALUES_SQL}) JOIN ({_KNOWN}) USING (column_name)
+        QUALIFY edits = min(edits) OVER (PARTITION BY column_name, offending_value)
+    )
+    GROUP BY 1, 2, 3
+"""
+
+
 def value_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month shifts in the mix of categories, payment methods and ratings."""
     bronze = shop.bronze(spark, data_dir).withColumn("load_month", load_month())
@@ -137,6 +163,6 @@ def amount_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean transaction, ranked by how unusual it is, with the aspect that stands out most."""
+    """Every clean transaction, ranked by how unusual it is, with what stands out most."""
     silver = materialize(shop.clean(spark, data_dir), "clean")
     return AnomalyModel.train(silver).rank(silver)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cupel.operators.quarantine import (
     PURCHASE,
+    backlog,
     missing_id_candidates,
     resend_status,
     review_sample,
     top_customers,
 )
 from cupel.operators.validation import failing_rows
+from cupel.plans.policy import Policy
 from cupel.plans.repair import release_matured
 from cupel.plans.silver import promote
 from cupel.queries import shop, sql
@@ -20,9 +22,10 @@ from cupel.transactions import DATE, field_rules, load_day
 
 
 def quarantine_release_matured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that were future-dated on their load day, and enter silver now that their day has come."""
+    """Rows that were future-dated when loaded, and enter silver now that their day has come."""
     lake, bronze = shop.new_lake(spark), shop.bronze(spark, data_dir)
-    promote(lake, shop.clock(spark), bronze=bronze, rules=field_rules(today=load_day()))
+    as_when_loaded = Policy(rules=lambda _: field_rules(today=load_day()))
+    promote(lake, shop.clock(spark), as_when_loaded, bronze)
     released = release_matured(lake, shop.clock(spark))
     return released.select(*bronze.columns, F.datediff(DATE, load_day()).alias("days_held"))
 
@@ -45,8 +48,8 @@ RESEND_STATUS_SQL = f"""
         FROM bronze_transactions WHERE transaction_id IS NOT NULL AND NOT {sql.VALID} GROUP BY 1
     ),
     resolved AS (
-        SELECT held.*,
-               min(_bronze_insert_ts) FILTER (_bronze_insert_ts > first_quarantined_ts) AS resolved_ts
+        SELECT held.*, min(_bronze_insert_ts) FILTER (_bronze_insert_ts > first_quarantined_ts)
+                       AS resolved_ts
         FROM held LEFT JOIN {sql.SILVER} USING (transaction_id) GROUP BY ALL
     )
     SELECT *, (coalesce(resolved_ts::DATE, DATE '2025-12-31') - first_quarantined_ts::DATE)::INTEGER
@@ -55,6 +58,24 @@ RESEND_STATUS_SQL = f"""
 """
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether resends keep up with the ids that enter quarantine."""
+    return backlog(quarantine_resolved_by_resend(spark, data_dir))
+
+
+BACKLOG_SQL = f"""
+    WITH status AS (
+        SELECT first_quarantined_ts::DATE AS opened, resolved_ts::DATE AS resolved
+        FROM ({RESEND_STATUS_SQL})
+    )
+    SELECT load_day, count(*) FILTER (opened = load_day) AS opened_ids,
+           count(*) FILTER (resolved = load_day) AS resolved_ids,
+           count(*) FILTER (resolved IS NULL OR resolved > load_day) AS open_ids
+    FROM (SELECT DISTINCT unnest([opened, resolved]) AS load_day FROM status)
+    JOIN status ON opened <= load_day GROUP BY 1
+"""
+
+
 def missing_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases without an id, matched to valid ones, to tell lost from already counted revenue."""
     return missing_id_candidates(shop.bronze(spark, data_dir), shop.rules())
@@ -75,7 +96,8 @@ def top_quarantined_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CUSTOMERS_SQL = f"""
     SELECT customer_id,
-           (row_number() OVER (ORDER BY quarantined_rows DESC, customer_id))::INTEGER AS customer_rank,
+           (row_number() OVER (ORDER BY quarantined_rows DESC, customer_id))::INTEGER
+               AS customer_rank,
            row_count, quarantined_rows, coalesce(held, 0)::DECIMAL(20, 2) AS held_amount
     FROM (
         SELECT customer_id, count(*) AS row_count,

@@ -19,7 +19,7 @@ DAILY_REVENUE_SQL = sql.daily_revenue(sql.SILVER)
 
 
 def revenue_trend_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's revenue beside its trailing week, its year to date and the empty days before it."""
+    """Each day's revenue beside its trailing week, its year to date and the gap before it."""
     return revenue.revenue_trend(daily_revenue(spark, data_dir))
 
 

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.models.rating import RatingModel, portable_sentiment_model, rated_reviews
-from cupel.models.sentiment import SentimentModel
+from cupel.models.rating import flag_mismatches, rated_reviews, train_rating_model
+from cupel.models.sentiment import learned_scorer, portable_sentiment_model, train_sentiment_model
 from cupel.operators.validation import stack_layers, with_reasons
+from cupel.plans.policy import Policy
 from cupel.plans.silver import SilverRun, promote
 from cupel.queries import shop, sql
 from cupel.sentiment import evaluation
@@ -81,7 +82,8 @@ CONFUSION_COUNTS_SQL = f"""
         FROM unnest(['positive', 'negative', 'neutral', 'mixed']) truths(true_label)
     )
     LEFT JOIN (
-        SELECT *, customer_review_sentiment AS predicted_label FROM {sql.word_labelled(sql.EXAMPLES)}
+        SELECT *, customer_review_sentiment AS predicted_label
+        FROM {sql.word_labelled(sql.EXAMPLES)}
     ) USING (true_label, predicted_label)
     GROUP BY 1, 2
 """
@@ -113,15 +115,15 @@ def sentiment_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the last half year's examples, by a stored model trained on the others."""
     examples = _examples(spark, data_dir)
     is_held_out = F.coalesce(F.col(DATE) >= shop.HALF_YEAR_START, F.lit(False))
-    model = SentimentModel.train(examples.where(~is_held_out))
+    model = train_sentiment_model(examples.where(~is_held_out))
     model.save(spark, scratch_folder(spark, "sentiment-model"))
     held_out = examples.where(is_held_out).select(ID, REVIEW, TRUE_LABEL)
-    return with_sentiment(held_out, model.scorer(), label=PREDICTED_LABEL)
+    return with_sentiment(held_out, learned_scorer(model), label=PREDICTED_LABEL)
 
 
 def silver_promote_learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row with its label and reasons, after a silver stage with a learned model."""
-    scorer = SentimentModel.train(_examples(spark, data_dir)).scorer()
+    scorer = learned_scorer(train_sentiment_model(_examples(spark, data_dir)))
     labelled = materialize(with_sentiment(shop.bronze(spark, data_dir), scorer), "labelled")
     stage = SilverRun(shop.new_lake(spark), labelled, shop.clock(spark))
     stage.run()
@@ -138,8 +140,8 @@ def sentiment_external_model(
     """
     bronze = shop.bronze(spark, data_dir)
     load_model = load_model or portable_sentiment_model(rated_reviews(bronze))
-    scorer = batch_model_scorer("external", load_model)
-    stored = promote(shop.new_lake(spark), shop.clock(spark), scorer, bronze=bronze)
+    policy = Policy(batch_model_scorer("external", load_model))
+    stored = promote(shop.new_lake(spark), shop.clock(spark), policy, bronze)
     return stack_layers(silver=stored.silver.drop(SILVER_TS), quarantine=stored.quarantine)
 
 
@@ -147,8 +149,8 @@ def rating_from_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that each review of the last half year implies, learned from the earlier loads."""
     rated = rated_reviews(shop.bronze(spark, data_dir))
     is_earlier = shop.loaded_before(shop.HALF_YEAR_START)
-    model = RatingModel.train(rated.where(is_earlier))
-    return model.flag_mismatches(rated.where(~is_earlier).select(ID, REVIEW, RATING))
+    model = train_rating_model(rated.where(is_earlier))
+    return flag_mismatches(rated.where(~is_earlier).select(ID, REVIEW, RATING), model)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

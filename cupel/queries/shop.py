@@ -12,6 +12,7 @@ from cupel.clock import RunClock
 from cupel.operators.rules import Rule
 from cupel.operators.validation import clean_rows, passing_rows
 from cupel.plans.lake import Lake
+from cupel.plans.policy import Policy
 from cupel.sentiment.scorer import Scorer
 from cupel.sentiment.wordlist import word_list_scorer
 from cupel.sources.scratch import scratch_folder
@@ -49,6 +50,11 @@ def core(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "core_transactions", RECORD_SCHEMA[:6])
 
 
+def order_book(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the wholesale order book, such as ``orders`` or ``lineitem``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def word_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's positive, negative and negating words."""
     return _read(spark, data_dir, "sentiment_words", "word string, kind string")
@@ -58,6 +64,11 @@ def word_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return word_list_scorer(word_list(spark, data_dir))
 
 
+def word_policy(spark: SparkSession, data_dir: str) -> Policy:
+    """All of the feed's rules, with reviews labelled by the shop's word list."""
+    return Policy(word_scorer(spark, data_dir))
+
+
 def rules() -> list[Rule]:
     """The rules that apply when no sentiment model is set."""
     return field_rules(TODAY)

@@ -6,6 +6,7 @@ CORE = (
 )
 RECORD = f"{CORE}, customer_review, star_rating"
 ROW = f"{RECORD}, _bronze_insert_ts"
+GREATEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in RECORD.split(", "))
 
 BAD_ID = "(transaction_id IS NULL)"
 BAD_AMOUNT = "coalesce(transaction_amount <= 0, true)"
@@ -66,7 +67,9 @@ PARSED_LINES = r"""(
 
 def well_formed(unit: str) -> str:
     """The parsed lines of each folder or file that has no malformed line."""
-    return f"(SELECT * FROM {PARSED_LINES} QUALIFY count(reject_reason) OVER (PARTITION BY {unit}) = 0)"
+    return f"""(
+        SELECT * FROM {PARSED_LINES} QUALIFY count(reject_reason) OVER (PARTITION BY {unit}) = 0
+    )"""
 
 
 def reason(rules: dict[str, str]) -> str:
@@ -79,7 +82,9 @@ def word_labelled(source: str) -> str:
     """``source`` with the score and the label that the word list gives its reviews."""
     return f"""(
         WITH given AS (SELECT * FROM {source}),
-        texts AS (SELECT DISTINCT customer_review FROM given WHERE trim(customer_review, ' ') <> ''),
+        texts AS (
+            SELECT DISTINCT customer_review FROM given WHERE trim(customer_review, ' ') <> ''
+        ),
         lists AS (SELECT customer_review, {WORDS} AS words FROM texts),
         occurrences AS (
             SELECT customer_review, unnest(words) AS word, generate_subscripts(words, 1) AS place

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.metrics import quality_metrics
+from cupel.plans.bronze import bronze_or_empty, ingest_all
 from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.lake import Lake
-from cupel.plans.run import AlreadyLoadedError, layer_totals, resume, run_stages, summarize
+from cupel.plans.run import AlreadyLoadedError, resume, run_stages
 from cupel.plans.silver import SilverRun, log_metrics, promote
+from cupel.plans.summary import layer_totals, summarize
 from cupel.queries import shop, sql
 from cupel.queries.ingestion import delivery_folders
 from cupel.sentiment.scorer import with_sentiment
@@ -22,7 +24,8 @@ _LABELLED_BRONZE = sql.word_labelled("bronze_transactions")
 
 def silver_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after validating all of bronze without a sentiment model."""
-    return promote(shop.new_lake(spark), shop.clock(spark), bronze=shop.bronze(spark, data_dir)).silver
+    bronze = shop.bronze(spark, data_dir)
+    return promote(shop.new_lake(spark), shop.clock(spark), bronze=bronze).silver
 
 
 SILVER_ROWS_SQL = f"SELECT *, NULL::VARCHAR AS customer_review_sentiment FROM {sql.SILVER}"
@@ -30,8 +33,8 @@ SILVER_ROWS_SQL = f"SELECT *, NULL::VARCHAR AS customer_review_sentiment FROM {s
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine after validating all of bronze with word-list sentiment."""
-    scorer, bronze = shop.word_scorer(spark, data_dir), shop.bronze(spark, data_dir)
-    return promote(shop.new_lake(spark), shop.clock(spark), scorer, bronze=bronze).quarantine
+    policy, bronze = shop.word_policy(spark, data_dir), shop.bronze(spark, data_dir)
+    return promote(shop.new_lake(spark), shop.clock(spark), policy, bronze).quarantine
 
 
 QUARANTINED_ROWS_SQL = f"""
@@ -91,10 +94,11 @@ DELIVERED_REVENUE_SQL = sql.daily_revenue(
 
 
 def csv_to_gold_run_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine report after one whole run from CSV files, with word-list sentiment."""
-    deliveries, scorer = delivery_folders(spark, data_dir), shop.word_scorer(spark, data_dir)
-    outputs = run_stages(shop.new_lake(spark), deliveries, shop.clock(spark), scorer)
-    return outputs.gold.quarantine_metrics
+    """The quarantine report after calling the three stages in turn, with word-list sentiment."""
+    lake = shop.new_lake(spark)
+    ingest_all(lake, delivery_folders(spark, data_dir))
+    promote(lake, shop.clock(spark), shop.word_policy(spark, data_dir), bronze_or_empty(lake))
+    return build_gold(lake).quarantine_metrics
 
 
 DELIVERED_REASON_COUNTS_SQL = sql.reason_counts(sql.word_labelled(sql.well_formed("folder")))
@@ -119,7 +123,8 @@ TOTALS_PER_RUN_SQL = f"""
     SELECT run_no, outcome,
            loads * (SELECT count(*) FROM core_transactions) AS bronze_rows,
            loads * (SELECT count(*) FROM ({CLEAN_CORE_ROWS_SQL})) AS silver_rows,
-           loads * (SELECT count(*) FROM core_transactions WHERE NOT {sql.VALID}) AS quarantine_rows,
+           loads * (SELECT count(*) FROM core_transactions WHERE NOT {sql.VALID})
+               AS quarantine_rows,
            (loads * (SELECT coalesce(sum(transaction_amount), 0) FROM ({CLEAN_CORE_ROWS_SQL})))
                ::DECIMAL(20, 2) AS total_revenue
     FROM (VALUES (1, 'completed', 1), (2, 'refused', 1), (3, 'completed', 2), (4, 'completed', 1))
@@ -164,6 +169,6 @@ RUN_SUMMARY_SQL = f"""
 
 
 def _silver_then_gold(spark: SparkSession, data_dir: str) -> GoldOutputs:
-    lake, scorer = shop.new_lake(spark), shop.word_scorer(spark, data_dir)
-    promote(lake, shop.clock(spark), scorer, bronze=shop.bronze(spark, data_dir))
+    lake, policy = shop.new_lake(spark), shop.word_policy(spark, data_dir)
+    promote(lake, shop.clock(spark), policy, shop.bronze(spark, data_dir))
     return build_gold(lake)

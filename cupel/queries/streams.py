@@ -10,10 +10,10 @@ from cupel.operators.validation import stack_layers
 from cupel.queries import shop, sql
 from cupel.queries.monitoring import DAILY_FAILURES_SQL
 from cupel.streaming.ingest import start_ingest
-from cupel.streaming.replay import replay_files, replay_rows
+from cupel.streaming.replay import replay_files, replay_loads
 from cupel.streaming.reports import start_daily_metrics, start_daily_revenue
 from cupel.streaming.validation import start_deduplication, start_routing
-from cupel.transactions import RECORD_SCHEMA, transaction_rules
+from cupel.transactions import RECORD_SCHEMA
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +23,16 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
-LOADED_FILES_SQL = f"SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed('folder, file_name')}"
+LOADED_FILES_SQL = f"""
+    SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed("folder, file_name")}
+"""
 
 
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and quarantine after all of bronze has been labelled and routed as a stream."""
-    lake, scorer = shop.new_lake(spark), shop.word_scorer(spark, data_dir)
-    job = partial(start_routing, lake, transaction_rules(shop.TODAY), scorer=scorer)
-    replay_rows(shop.bronze(spark, data_dir), job)
+    lake, policy = shop.new_lake(spark), shop.word_policy(spark, data_dir)
+    job = partial(start_routing, lake, policy=policy, today=shop.TODAY)
+    replay_loads(shop.bronze(spark, data_dir), job)
     return stack_layers(silver=lake.silver.read(), quarantine=lake.quarantine.read())
 
 
@@ -45,7 +47,8 @@ ROUTED_ROWS_SQL = sql.both_sides(
 def stream_dedup_across_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything passed on when each valid record of the stream is emitted at first sight only."""
     records = shop.new_lake(spark).table("unique_records")
-    replay_rows(shop.bronze(spark, data_dir), partial(start_deduplication, records, shop.rules()))
+    job = partial(start_deduplication, records, rules=shop.rules())
+    replay_loads(shop.bronze(spark, data_dir), job)
     return records.read()
 
 
@@ -55,14 +58,16 @@ UNIQUE_RECORDS_SQL = f"SELECT DISTINCT {sql.RECORD} FROM bronze_transactions WHE
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily revenue after the last batch, with late rows counted on their own dates."""
     report = shop.new_lake(spark).daily_revenue
-    replay_rows(shop.bronze(spark, data_dir), partial(start_daily_revenue, report, shop.rules()))
+    job = partial(start_daily_revenue, report, rules=shop.rules())
+    replay_loads(shop.bronze(spark, data_dir), job)
     return report.read()
 
 
 def stream_dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored failures per rule and surplus copies of each load day, after the last batch."""
     report = shop.new_lake(spark).table("daily_dq_metrics")
-    replay_rows(shop.bronze(spark, data_dir), partial(start_daily_metrics, report, shop.rules()))
+    job = partial(start_daily_metrics, report, rules=shop.rules())
+    replay_loads(shop.bronze(spark, data_dir), job)
     return report.read()
 
 

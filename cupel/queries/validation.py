@@ -1,13 +1,15 @@
-"""Validation and duplicate checks that store nothing."""
+"""Validation, duplicate and key checks that leave the layers as they are."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.duplicates import repeated_rows
-from cupel.operators.identity import conflicting_ids, id_clusters
+from cupel.operators.identity import conflicting_ids, id_clusters, version_history
+from cupel.operators.references import reference_check
 from cupel.operators.rules import forbidden_combination, not_future, not_null, positive
 from cupel.operators.validation import REASON, fails_any, split, stack_layers
 from cupel.queries import shop, sql
@@ -35,7 +37,7 @@ def custom_rules_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
         forbidden_combination("returned_line_open", {"l_returnflag": "R", "l_linestatus": "O"}),
         not_null("comment_not_null", "l_comment").as_optional(),
     ]
-    sides = split(spark.read.parquet(f"{data_dir}/lineitem.parquet"), rules)
+    sides = split(shop.order_book(spark, data_dir, "lineitem"), rules)
     return stack_layers(**sides._asdict()).select("layer", "l_orderkey", "l_linenumber", REASON)
 
 
@@ -51,6 +53,40 @@ LINE_ITEM_SPLIT_SQL = f"""
 """
 
 
+# The foreign keys of the order book: table and column, then the table and column they refer to.
+FOREIGN_KEYS = (
+    ("lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ("lineitem", "l_partkey", "part", "p_partkey"),
+    ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    ("orders", "o_custkey", "customer", "c_custkey"),
+)
+
+
+def foreign_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per foreign key of the order book, the rows that a join on it would lose or repeat."""
+    table = cache(partial(shop.order_book, spark, data_dir))
+    checks = {
+        key: reference_check(table(child), key, table(parent), parent_key)
+        for child, key, parent, parent_key in FOREIGN_KEYS
+    }
+    return stack_layers(**checks).withColumnRenamed("layer", "foreign_key")
+
+
+KEY_MATCHES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS foreign_key, count(*) AS row_count, count(*) - count({key}) AS null_key_rows,
+           count({key}) FILTER (n IS NULL) AS orphan_rows,
+           count(DISTINCT {key}) FILTER (n IS NULL) AS orphan_keys,
+           count(*) FILTER (n > 1) AS ambiguous_rows,
+           (SELECT count(DISTINCT {parent_key}) FROM {parent} ANTI JOIN {child} inside
+            ON {parent_key} = inside.{key}) AS unused_parent_keys
+    FROM {child}
+    LEFT JOIN (SELECT {parent_key}, count(*) AS n FROM {parent} GROUP BY 1) ON {key} = {parent_key}
+    """
+    for child, key, parent, parent_key in FOREIGN_KEYS
+)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated bronze row, its copies, and how many of them silver drops."""
     bronze = shop.bronze(spark, data_dir)
@@ -69,7 +105,9 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
     return conflicting_ids(shop.valid(spark, data_dir))
 
 
-_DIFFERING = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in RECORD)
+_DIFFERING = ", ".join(
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in RECORD
+)
 CONFLICTING_IDS_SQL = f"""
     SELECT transaction_id, count(*) AS version_count,
            concat_ws(',', {_DIFFERING}) AS differing_columns,
@@ -79,6 +117,29 @@ CONFLICTING_IDS_SQL = f"""
 """
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each transaction over time, to see what was known about it on any day."""
+    return version_history(shop.valid(spark, data_dir))
+
+
+VERSION_HISTORY_SQL = f"""
+    WITH per_load AS (
+        SELECT * FROM bronze_transactions WHERE {sql.VALID}
+        QUALIFY row_number() OVER (
+            PARTITION BY transaction_id, _bronze_insert_ts ORDER BY {sql.GREATEST_FIRST}
+        ) = 1
+    ),
+    changes AS (
+        SELECT * FROM per_load
+        QUALIFY struct_pack({sql.RECORD}) IS DISTINCT FROM lag(struct_pack({sql.RECORD}))
+                OVER (PARTITION BY transaction_id ORDER BY _bronze_insert_ts)
+    )
+    SELECT {sql.RECORD}, (row_number() OVER w)::INTEGER AS version_no,
+           _bronze_insert_ts AS valid_from, lead(_bronze_insert_ts) OVER w AS valid_until
+    FROM changes WINDOW w AS (PARTITION BY transaction_id ORDER BY _bronze_insert_ts)
+"""
+
+
 def duplicate_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that stand for one purchase, through chains of double submissions and amendments."""
     return id_clusters(shop.valid(spark, data_dir))

@@ -33,7 +33,11 @@ def expression_scorer(
     name: str, label_of: Callable[[Column], Column], repeatable: bool = False
 ) -> Scorer:
     """A scorer from a column expression, such as a call to a hosted model's SQL function."""
-    return Scorer(name, lambda rows, text, label: rows.withColumn(label, label_of(text)), repeatable)
+
+    def apply(rows: DataFrame, text: Column, label: str) -> DataFrame:
+        return rows.withColumn(label, label_of(text))
+
+    return Scorer(name, apply, repeatable)
 
 
 def with_sentiment(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,8 @@ ENGLISH_WORDS = {
 
 def english_word_list(spark: SparkSession) -> DataFrame:
     """``ENGLISH_WORDS`` as a word list."""
-    entries = [(word, kind) for kind, listed in ENGLISH_WORDS.items() for word in listed.split()]
-    return spark.createDataFrame(entries, "word string, kind string")
+    kinds = {word: kind for kind, listed in ENGLISH_WORDS.items() for word in listed.split()}
+    return spark.createDataFrame(pa.table({"word": list(kinds), "kind": list(kinds.values())}))
 
 
 def word_list_scorer(word_list: DataFrame, name: str = "word_list") -> Scorer:
@@ -110,8 +111,8 @@ def _total(items: Column, is_kind: Callable[..., Column]) -> Column:
 
     def step(state: Column, word: Column) -> Column:
         is_negated = state["reach"] > 0
-        points = F.when(is_kind(word, "positive"), 1).when(is_kind(word, "negative"), -1).otherwise(0)
-        score = state["score"] + points * F.when(is_negated, -1).otherwise(1)
+        points = F.when(is_kind(word, "positive"), 1).when(is_kind(word, "negative"), -1)
+        score = state["score"] + points.otherwise(0) * F.when(is_negated, -1).otherwise(1)
         reach = F.when(is_kind(word, "negator"), 2).otherwise(state["reach"] - 1)
         after = F.struct(score.alias("score"), reach.alias("reach"))
         # Most words change nothing, and cost one lookup.

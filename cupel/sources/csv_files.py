@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +32,16 @@ def read_strict(spark: SparkSession, path: str, schema: StructType, **options: o
     return spark.read.schema(schema).options(**defaults | options).csv(str(path))
 
 
-def malformed_line_message(error: BaseException) -> str | None:
-    """Spark's description of the line that failed a strict read; None for any other failure."""
-    if isinstance(error, (Py4JJavaError, PySparkException)):
+@contextmanager
+def naming_malformed_lines(path: str) -> Iterator[None]:
+    """Around an action on a strict read: raise ``MalformedCsvError`` if a line made it fail."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
         for line in str(error).splitlines():
             if "MALFORMED_RECORD_IN_PARSING" in line:
-                return line.partition("] ")[2]
-    return None
+                raise MalformedCsvError(f"{path}: {line.partition('] ')[2]}") from error
+        raise
 
 
 def export(rows: DataFrame, folder: str) -> None:

@@ -23,6 +23,9 @@ LENIENT_DIALECT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord":
 
 LINES_PER_PART = 500_000
 
+# Where ``write_files`` puts a part of a file. The groups are the folder and the file's name.
+PART_PATH = r"/folder=([^/]*)/part=\d+-([^/]*)/[^/]*$"
+
 
 def with_malformed_field(schema: StructType) -> StructType:
     """``schema`` and the field in which a lenient read keeps a line that doesn't fit it."""
@@ -35,13 +38,18 @@ def delivered_file(path: Column) -> list[Column]:
     These are the path's last two names, or the names under which ``write_files`` stored a part.
     """
     decoded = _unescape(path)
-    in_parts = r"/folder=([^/]*)/file_name=([^/]*)/part=\d+/[^/]*$"
-    return [
-        F.when(decoded.rlike(in_parts), _partition_value(F.regexp_extract(decoded, in_parts, group)))
-        .otherwise(F.regexp_extract(decoded, "([^/]*)/([^/]*)$", group))
-        .alias(name)
-        for group, name in enumerate(FILE, start=1)
-    ]
+
+    def name(group: int) -> Column:
+        of_part = _partition_value(F.regexp_extract(decoded, PART_PATH, group))
+        of_file = F.regexp_extract(decoded, "([^/]*)/([^/]*)$", group)
+        return F.when(decoded.rlike(PART_PATH), of_part).otherwise(of_file)
+
+    return [name(1).alias("folder"), name(2).alias("file_name")]
+
+
+def whole_file(path: Column) -> Column:
+    """``path``, made equal for all parts of a file that ``write_files`` has cut up."""
+    return F.regexp_replace(path, PART_PATH, "/$1/$2")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -85,21 +93,23 @@ def write_files(
     A long file is cut into parts, each with a header, so that no task writes more than
     ``lines_per_part`` of its lines. A part without the file's own header gets that of ``schema``.
     """
-    part = list(dict.fromkeys([group_by, *FILE, "part"]))
-    lines = lines.withColumn("part", F.abs(F.expr(f"line_no div {lines_per_part}")))
+    part = list(dict.fromkeys([group_by, "folder", "part"]))
+    number = F.abs(F.expr(f"line_no div {lines_per_part}"))
     text, is_header = F.col("line_text"), F.col("line_no") == 1
-    headers = (
-        lines.select(*part, F.when(is_header & text.rlike(r"[^\x00- ]"), text).alias("line_text"))
-        .distinct()
-        .groupBy(*part)
-        .agg(F.coalesce(F.max(text), F.lit(",".join(schema.names))).alias("line_text"))
+    in_file_order = [~is_header, F.col("line_no")]
+    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy(*in_file_order)) == 1
+    header = ",".join(schema.names)
+    # Spark takes the first line that is not blank for the header, so a blank one is filled in.
+    content = (
+        F.when(is_header & ~text.rlike(r"[^\x00- ]"), header)
+        .when(opens_part & ~is_header, F.concat(F.lit(f"{header}\n"), text))
+        .otherwise(text)
     )
     (
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.col("line_no").asc_nulls_first())
-        .select(*part, text)
+        lines.withColumn("part", F.concat_ws("-", number, "file_name"))
+        .withColumn("content", content)
+        .sortWithinPartitions(*part, *in_file_order)
+        .select(*part, "content")
         .write.partitionBy(*part)
         .text(target)
     )

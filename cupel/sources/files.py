@@ -32,13 +32,6 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def move(self, source: str, target: str) -> None:
-        """Rename ``source``, refusing to replace anything."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
-
     def read_json(self, path: str) -> dict:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,11 +40,14 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content: dict) -> None:
-        """Write a new file that readers see either whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        """Write a new file that readers see whole or not at all. An existing one is an error."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.move(draft, path)
+        if self.exists(path):
+            raise FileExistsError(path)
+        if not self._fs.rename(draft, self._path(path)):
+            raise OSError(f"could not create {path}")

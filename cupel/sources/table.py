@@ -1,11 +1,11 @@
-"""Tables of Parquet or ORC files that a failed write cannot damage.
+"""Folders of Parquet or ORC files that a failed write cannot damage.
 
 Spark's own overwrite deletes the old files before it writes the new ones, and its append accepts
-conflicting column types. Here every write goes to a new folder, and only after it has succeeded
-does a small version file name the folders that readers should see::
+conflicting column types. So Spark writes each batch of rows to a new folder, and only after that
+has succeeded does a small manifest name the folders that readers should see::
 
-    silver/_batch=rewrite-5f0c.../part-*.parquet
-    silver/_versions/00000001.json
+    silver/_batch=5f0c.../part-*.parquet
+    silver/_manifests/00000001.json
 
 Nothing is deleted and no data file is moved. A table takes one writer at a time.
 """
@@ -13,17 +13,21 @@ Nothing is deleted and no data file is moved. A table takes one writer at a time
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.functions.columns import column
 from cupel.sources.files import Files
 
 BATCH = "_batch"
 
+# The first and the last load stamp of some rows, as text that sorts by time.
+Span = tuple[str, str]
+
 
 class SchemaConflictError(ValueError):
     """A write was refused because its columns don't fit the stored table."""
@@ -34,105 +38,116 @@ class MissingTableError(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class Version:
+class Manifest:
     """What a table holds after one write.
 
-    ``note`` is the writer's bookmark, such as the last load it has merged. It becomes visible
-    together with the rows, which is what lets jobs restart without losing or repeating work.
-    ``spans`` holds the first and last stamp of the batches whose writers stated them.
+    ``batches`` maps each batch to its span, where its writer stated one, and ``appended`` lists
+    those that this write appended. ``note`` is the writer's bookmark, such as the last load it has
+    merged. It becomes visible together with the rows, so jobs can restart without repeating work.
     """
 
-    number: int = 0
-    batches: list[str] = field(default_factory=list)
+    version: int = 0
     schema: dict | None = None
+    batches: dict[str, Span | None] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
-    spans: dict[str, Sequence[str]] = field(default_factory=dict)
+
+
+class Staged(NamedTuple):
+    """A batch that is written, but that readers don't see yet."""
+
+    batch: str
+    schema: StructType
+    span: Span | None
 
 
 class Table:
     """A stored table at ``path``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.manifest_folder = f"{self.path}/_manifests"
         self.file_format = file_format
-        self.partition_by = list(partition_by)
         self._files = Files(spark, self.path)
-        self._last_seen: Version | None = None
+        self._last_seen: Manifest | None = None
 
     @property
-    def version(self) -> Version:
-        """The newest version; number 0 before the first write."""
-        if self._last_seen is None or self._files.exists(self._file(self._last_seen.number + 1)):
-            names = self._files.names(f"{self.path}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._last_seen = self._version_at(max(numbers)) if numbers else Version()
+    def manifest(self) -> Manifest:
+        """The newest manifest; its version is 0 before the first write."""
+        if self._last_seen is None or self._files.exists(self._file(self._last_seen.version + 1)):
+            names = self._files.names(self.manifest_folder)
+            versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._last_seen = self.manifest_at(max(versions)) if versions else Manifest()
         return self._last_seen
 
     @property
-    def note(self) -> dict:
-        return self.version.note
+    def version(self) -> int:
+        return self.manifest.version
 
     @property
-    def schema(self) -> StructType:
-        return self._schema_of(self.version)
-
-    def exists(self) -> bool:
-        return self.version.schema is not None
+    def note(self) -> dict:
+        return self.manifest.note
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the newest or the given version. Later writes don't change the result."""
-        chosen = self.version if version is None else self._version_at(version)
-        return self._scan(chosen.batches, self._schema_of(chosen)).drop(BATCH)
+    @property
+    def batches(self) -> list[str]:
+        return list(self.manifest.batches)
 
-    def read_batches(self, batches: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's batches."""
-        return self._scan(batches, self.schema).drop(BATCH)
+    @property
+    def schema(self) -> StructType:
+        return self._schema_of(self.manifest)
 
-    def read_last_batch(self) -> DataFrame:
-        """The rows of the latest write."""
-        return self.read_batches(self.version.batches[-1:])
+    def manifest_at(self, version: int) -> Manifest:
+        return Manifest(**self._files.read_json(self._file(version)))
 
-    def read_overlapping(self, first: str, last: str | None = None) -> DataFrame:
-        """The table without the batches known to lie wholly before ``first`` or after ``last``."""
-        version = self.version
-        outside = {
+    def exists(self) -> bool:
+        return self.manifest.schema is not None
+
+    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some batches. Later writes don't change the result."""
+        return self.read_with_batch(batches).drop(BATCH)
+
+    def read_with_batch(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """``read``, with the name of each row's batch in ``_batch``."""
+        manifest = self.manifest
+        schema = self._schema_of(manifest).add(StructField(BATCH, StringType()))
+        folders = list(map(self._folder, manifest.batches if batches is None else batches))
+        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+
+    def overlapping(self, first: str, last: str | None = None) -> list[str]:
+        """The batches that are not known to lie wholly before ``first`` or after ``last``."""
+        return [
             batch
-            for batch, (start, end) in version.spans.items()
-            if end < first or (last is not None and start > last)
-        }
-        return self.read_batches([batch for batch in version.batches if batch not in outside])
-
-    def read_with_batch(self) -> DataFrame:
-        """All rows, each with the name of its batch in ``_batch``."""
-        return self._scan(self.version.batches, self.schema)
-
-    def stream(self, **options: object) -> DataFrame:
-        """Appended rows as a stream. Overwrites and rewrites are not passed on."""
-        reader = self.spark.readStream.format(self.file_format).schema(_with_batch(self.schema))
-        appended = reader.load(self._folder("append-*"), basePath=self.path, **options)
-        return appended.select(*map(column, self.schema.names))
+            for batch, span in self.manifest.batches.items()
+            if span is None or (first <= span[1] and (last is None or span[0] <= last))
+        ]
+
+    def stage(self, rows: DataFrame, span: Span | None = None) -> Staged:
+        """Write ``rows`` for a later ``append_staged``. Several threads may stage at once."""
+        if BATCH in rows.columns:
+            raise SchemaConflictError(f"the column name {BATCH} is reserved")
+        batch = uuid.uuid4().hex
+        rows.write.save(self._folder(batch), self.file_format)
+        return Staged(batch, rows.schema, span)
+
+    def append_staged(self, staged: Sequence[Staged], note: dict | None = None) -> None:
+        """Make all the ``staged`` batches visible in one step."""
+        schema, before = self._widened(*(part.schema for part in staged)), self.manifest
+        added = {part.batch: part.span for part in staged}
+        self._publish(schema, before.batches | added, before.note | (note or {}), list(added))
 
     def append(
-        self, rows: DataFrame, note: dict | None = None, span: tuple[str, str] | None = None
+        self, rows: DataFrame, note: dict | None = None, span: Span | None = None
     ) -> DataFrame:
         """Add ``rows`` and return them as stored.
 
-        Columns match by name. New ones are added, and older rows read null for them.
+        Columns match by name. New ones are added, and older rows read null for them. A conflicting
+        type is refused before anything is written.
         """
-        return self._add(rows, "append", self.version.batches, note, span)
-
-    def replace(self, batches: Sequence[str], rows: DataFrame, note: dict | None = None) -> None:
-        """Swap ``batches`` for ``rows`` in one step, leaving all other batches untouched."""
-        replaced = set(batches)
-        kept = [batch for batch in self.version.batches if batch not in replaced]
-        self._add(rows, "rewrite", kept, note)
+        self._widened(rows.schema)
+        staged = self.stage(rows, span)
+        self.append_staged([staged], note)
+        return self.read([staged.batch])
 
     def overwrite(
         self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False
@@ -141,90 +156,72 @@ class Table:
         schema = rows.schema
         if keep_schema and self.exists():
             schema = self.schema
-            if added := _widen(schema, rows.schema).names[len(schema) :]:
+            if added := self._widened(rows.schema).names[len(schema) :]:
                 raise SchemaConflictError(f"{self.path} has no column {', '.join(added)}")
-        self._publish([self._write(rows, "rewrite")], schema.jsonValue(), note or {}, {})
+        self._publish(schema, {self.stage(rows).batch: None}, note or {})
         return self.read()
 
-    def compact(self) -> None:
-        """Rewrite many small appends as one batch."""
-        self.replace(self.version.batches, self.read())
+    def replace(
+        self, batches: Iterable[str], rows: DataFrame, split_by: Column | None = None
+    ) -> None:
+        """Swap ``batches`` for ``rows`` in one step, leaving all other batches untouched.
+
+        With ``split_by``, each of its values gets a batch that can later be replaced on its own.
+        """
+        schema = self._widened(rows.schema)
+        added = [self.stage(rows).batch] if split_by is None else self._stage_split(rows, split_by)
+        before, replaced = self.manifest, set(batches)
+        kept = {batch: span for batch, span in before.batches.items() if batch not in replaced}
+        self._publish(schema, kept | dict.fromkeys(added), before.note)
 
     def clear(self) -> None:
         """Make the table count as never written."""
         if self.exists():
-            self._publish([], None, {}, {})
+            self._publish(None, {}, {})
 
-    def restore(self, version: int) -> None:
-        """Make an earlier version the newest again."""
-        earlier = self._version_at(version)
-        self._publish(earlier.batches, earlier.schema, earlier.note, earlier.spans)
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows, for tools that read the files directly."""
+        return list(map(self._folder, self.batches))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or unfinished writes, for the owner's retention job."""
-        live = {self._folder(batch) for batch in self.version.batches}
-        names = [name for name in self._files.names(self.path) if name.startswith(f"{BATCH}=")]
-        return [folder for name in names if (folder := f"{self.path}/{name}") not in live]
-
-    def _add(
-        self,
-        rows: DataFrame,
-        kind: str,
-        kept: list[str],
-        note: dict | None,
-        span: tuple[str, str] | None = None,
-    ) -> DataFrame:
-        schema = _widen(self.schema, rows.schema) if self.exists() else rows.schema
-        batch = self._write(rows, kind)
-        spans = self.version.spans | ({batch: span} if span else {})
-        self._publish([*kept, batch], schema.jsonValue(), self.note | (note or {}), spans)
-        return self._scan([batch], schema).drop(BATCH)
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        batch = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.save(
-            self._folder(batch), format=self.file_format, partitionBy=self.partition_by or None
-        )
-        return batch
-
-    def _publish(self, batches: list[str], schema: dict | None, note: dict, spans: dict) -> None:
-        live_spans = {batch: spans[batch] for batch in batches if batch in spans}
-        version = Version(self.version.number + 1, batches, schema, note, live_spans)
-        self._files.create_json(self._file(version.number), asdict(version))
-        self._last_seen = version
-
-    def _scan(self, batches: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(_with_batch(schema))
-        rows = reader.load([self._folder(batch) for batch in batches], basePath=self.path)
-        return rows.select(*map(column, schema.names), BATCH) if self.partition_by else rows
-
-    def _schema_of(self, version: Version) -> StructType:
-        if version.schema is None:
+        return sorted(map(self._folder, set(self._written()) - set(self.batches)))
+
+    def _stage_split(self, rows: DataFrame, split_by: Column) -> list[str]:
+        prefix = uuid.uuid4().hex
+        name = F.concat_ws("-", F.lit(prefix), F.hex(F.hash(split_by)))
+        rows.withColumn(BATCH, name).write.save(self.path, self.file_format, "append", BATCH)
+        return [batch for batch in self._written() if batch.startswith(prefix)]
+
+    def _written(self) -> list[str]:
+        names = (name.partition("=") for name in self._files.names(self.path))
+        return [batch for key, _, batch in names if key == BATCH]
+
+    def _widened(self, *incoming: StructType) -> StructType:
+        """The stored columns, followed by those that are new. Shared ones must agree in type."""
+        fields = {known.name.lower(): known for known in (self.schema if self.exists() else [])}
+        for offered in (offered for schema in incoming for offered in schema):
+            known = fields.setdefault(offered.name.lower(), offered)
+            types = known.dataType.simpleString(), offered.dataType.simpleString()
+            if types[0] != types[1]:
+                raise SchemaConflictError(f"{known.name} is stored as {types[0]}, not {types[1]}")
+        return StructType(list(fields.values()))
+
+    def _publish(
+        self, schema: StructType | None, batches: dict, note: dict, appended: Sequence[str] = ()
+    ) -> None:
+        columns = None if schema is None else schema.jsonValue()
+        manifest = Manifest(self.version + 1, columns, batches, list(appended), note)
+        self._files.create_json(self._file(manifest.version), asdict(manifest))
+        self._last_seen = manifest
+
+    def _schema_of(self, manifest: Manifest) -> StructType:
+        if manifest.schema is None:
             raise MissingTableError(f"no table is stored at {self.path}")
-        return StructType.fromJson(version.schema)
-
-    def _version_at(self, number: int) -> Version:
-        return Version(**self._files.read_json(self._file(number)))
+        return StructType.fromJson(manifest.schema)
 
-    def _file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
+    def _file(self, version: int) -> str:
+        return f"{self.manifest_folder}/{version:08d}.json"
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/{BATCH}={batch}"
-
-
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(BATCH, StringType())])
-
-
-def _widen(stored: StructType, incoming: StructType) -> StructType:
-    """``stored`` followed by the columns that only ``incoming`` has. Shared ones must agree."""
-    types = {known.name.lower(): known.dataType.simpleString() for known in stored}
-    for offered in incoming:
-        offered_type = offered.dataType.simpleString()
-        stored_type = types.get(offered.name.lower(), offered_type)
-        if offered_type != stored_type:
-            raise SchemaConflictError(
-                f"column {offered.name} is stored as {stored_type}, not {offered_type}"
-            )
-    return StructType([*stored, *(new for new in incoming if new.name.lower() not in types)])

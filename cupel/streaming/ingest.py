@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.operators.joins import broadcast_if_small
+from cupel.operators.joins import lookup
 from cupel.plans.bronze import append_load
 from cupel.plans.lake import Lake
 from cupel.sources.csv_lines import (
@@ -14,6 +14,7 @@ from cupel.sources.csv_lines import (
     LENIENT_DIALECT,
     MALFORMED,
     delivered_file,
+    whole_file,
     with_malformed_field,
 )
 from cupel.streaming.runner import Batch, StreamSettings, start
@@ -26,8 +27,8 @@ def start_ingest(
     """Append each file under ``inbox`` to bronze exactly once, with its folder and name.
 
     A file with a malformed line adds nothing and the stream goes on; ``landed_files`` records what
-    became of every file. Each batch is one load. Files must appear whole, and all parts of a file
-    in the same batch. ``source_options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    became of every file with data. Each batch is one load. Files must appear whole, and all parts
+    of a file in the same batch. ``source_options``, such as ``maxBytesPerTrigger``, go to Spark.
     """
     options = {**LENIENT_DIALECT, "header": True, "recursiveFileLookup": True, **source_options}
     lines = (
@@ -39,20 +40,18 @@ def start_ingest(
 
     def write(batch: Batch) -> None:
         files = batch.append_once(lake.landed_files, _verdicts(batch.rows))
-        accepted = broadcast_if_small(files.where(F.col("status") == "loaded").select("path", *FILE))
-        append_load(lake, batch.rows.join(accepted, "path").select(*FILE, *RECORD), batch.note)
+        accepted = files.where(F.col("status") == "loaded").select("path", *FILE)
+        append_load(lake, lookup(batch.rows, accepted, ["path"]).select(*FILE, *RECORD), batch.note)
 
     return start(lines, settings, write, lake.bronze)
 
 
 def _verdicts(lines: DataFrame) -> DataFrame:
     """Per path: its lines, and whether the file that it is, or is a part of, may be loaded."""
-    malformed_in_file = F.sum("malformed_lines").over(Window.partitionBy("source"))
+    malformed_in_file = F.sum("malformed_lines").over(Window.partitionBy(whole_file(F.col("path"))))
     return (
         lines.groupBy("path")
         .agg(F.count("*").alias("data_lines"), F.count(MALFORMED).alias("malformed_lines"))
         .select(*delivered_file(F.col("path")), "*")
-        .withColumn("source", F.regexp_replace("path", r"/part=\d+/[^/]*$", ""))
         .withColumn("status", F.when(malformed_in_file > 0, "refused").otherwise("loaded"))
-        .drop("source")
     )

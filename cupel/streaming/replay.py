@@ -5,41 +5,38 @@ The job is started afresh for each wave and stops when it has caught up, as unde
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cupel.functions.hashing import draw, row_hash
+from cupel.plans.stamps import stamp_literal, stamp_span, stamp_text
 from cupel.sources.csv_files import export
 from cupel.sources.csv_lines import FILE, write_files
 from cupel.sources.files import Files
 from cupel.sources.scratch import scratch_folder
 from cupel.streaming.runner import StreamSettings
+from cupel.transactions import LOAD_TS
 
-BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 
-def replay_rows(
-    rows: DataFrame, start: Callable[[DataFrame, StreamSettings], StreamingQuery], waves: int = 3
+def replay_loads(
+    bronze: DataFrame, start: Callable[[DataFrame, StreamSettings], StreamingQuery], waves: int = 3
 ) -> None:
-    """Stream all of ``rows`` through a job. Neighbouring rows go to different waves."""
-    spark = rows.sparkSession
+    """Stream all of ``bronze`` through a job in the order of its loads, in equal spans of time."""
+    spark = bronze.sparkSession
     work = scratch_folder(spark, "replay")
-    files, staged = Files(spark, work), f"{work}/staged"
-    dealt = rows.withColumn("wave", F.monotonically_increasing_id() % waves)
-    dealt.write.partitionBy("wave").parquet(staged)
-    folders = [f"{staged}/{name}" for name in files.names(staged) if name.startswith("wave=")]
-    if not folders:
-        folders = [f"{work}/empty"]
-        rows.write.parquet(folders[0])
-    partitions = max(
-        spark.sparkContext.defaultParallelism, files.size(staged) // BYTES_PER_STATE_PARTITION
-    )
-    settings = StreamSettings(f"{work}/checkpoint", state_partitions=partitions)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(files, folders, f"{work}/inbox", lambda inbox: start(reader.parquet(inbox), settings))
+    inbox, wave_of_row, settings = f"{work}/inbox", _wave_by_stamp(bronze, waves), None
+    for wave in range(waves):
+        bronze.where(wave_of_row == wave).write.parquet(f"{inbox}/{wave}")
+        settings = settings or _settings(bronze, work, Files(spark, work).size(inbox) * waves)
+        stream = spark.readStream.schema(bronze.schema).parquet(inbox, recursiveFileLookup=True)
+        start(stream, settings).awaitTermination()
 
 
 def replay_files(
@@ -48,22 +45,28 @@ def replay_files(
     start: Callable[[str, StreamSettings], StreamingQuery],
     waves: int = 3,
 ) -> None:
-    """Let the files of a line table land, each whole, in the folder that a job watches."""
+    """Let all files of a line table land, whole and in random order, where a job watches."""
     spark = lines.sparkSession
     work = scratch_folder(spark, "replay")
-    dealt = lines.withColumn("wave", F.pmod(F.xxhash64(*FILE), F.lit(waves)))
-    folders = write_files(dealt, f"{work}/staged", schema, group_by="wave")
-    if not folders:
-        folders = [f"{work}/empty"]
-        export(spark.createDataFrame([], schema), folders[0])
-    settings = StreamSettings(f"{work}/checkpoint")
-    _deliver(Files(spark, work), folders, f"{work}/inbox", lambda inbox: start(inbox, settings))
+    inbox, wave_of_file = f"{work}/inbox", draw(row_hash(FILE), 0, "wave", 0, waves - 1)
+    for wave in range(waves):
+        if not write_files(lines.where(wave_of_file == wave), f"{inbox}/{wave}", schema):
+            # A file with only a header makes the job run, so that its tables exist afterwards.
+            export(spark.createDataFrame([], schema), f"{inbox}/{wave}/empty")
+        start(inbox, StreamSettings(f"{work}/checkpoint")).awaitTermination()
 
 
-def _deliver(
-    files: Files, folders: Sequence[str], inbox: str, start: Callable[[str], StreamingQuery]
-) -> None:
-    files.make_folder(inbox)
-    for number, folder in enumerate(folders):
-        files.move(folder, f"{inbox}/wave-{number}")
-        start(inbox).awaitTermination()
+def _wave_by_stamp(bronze: DataFrame, waves: int) -> Column:
+    wave = F.lit(0)
+    if span := stamp_span(bronze):
+        first, last = map(datetime.fromisoformat, span)
+        for number in range(1, waves):
+            cut = stamp_literal(stamp_text(first + (last - first) * number / waves), bronze)
+            wave = F.when(F.col(LOAD_TS) > cut, number).otherwise(wave)
+    return wave
+
+
+def _settings(bronze: DataFrame, work: str, expected_bytes: int) -> StreamSettings:
+    cores = bronze.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, expected_bytes // BYTES_PER_PARTITION)
+    return StreamSettings(f"{work}/checkpoint", partitions=partitions)

@@ -2,6 +2,8 @@
 
 Beside each report lies a table with a fingerprint of every distinct row it has counted. The totals
 of a batch's new rows are added to the stored report, which has a few rows per calendar day.
+
+For a stream that runs past midnight, build the rules with ``current_date()`` as their day.
 """
 
 from __future__ import annotations
@@ -19,26 +21,26 @@ from cupel.operators.rules import Rule
 from cupel.operators.validation import passing_rows
 from cupel.plans.incremental import add_to_totals
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.streaming.runner import Batch, Source, StreamSettings, start
 from cupel.streaming.state import append_unseen
 from cupel.transactions import AMOUNT, DATE, ID, LOAD_TS, load_day
 
 
 def start_daily_revenue(
-    report: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
+    report: Table, bronze: Source, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Keep ``report`` equal to the daily revenue of the distinct valid rows seen so far."""
     id_if_any = F.when(F.isnotnull(ID), True).alias(ID)
 
     def write(batch: Batch) -> None:
-        new = _remember(batch, report, DATE, AMOUNT, id_if_any)
+        new = _remember(batch, report, passing_rows(batch.rows, rules), DATE, AMOUNT, id_if_any)
         add_to_totals(report, daily_revenue(new), [DATE], batch.note)
 
-    return start(passing_rows(bronze, rules), settings, write, report)
+    return start(bronze, settings, write, report)
 
 
 def start_daily_metrics(
-    report: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
+    report: Table, bronze: Source, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Keep in ``report`` the failures per rule and the surplus copies of each load day."""
     # Every arrival is first counted as a copy, and then every new distinct row is taken off.
@@ -50,15 +52,15 @@ def start_daily_metrics(
 
     def write(batch: Batch) -> None:
         arrived = counts(batch.rows, [*rules, every_row])
-        new = counts(_remember(batch, report), [every_row])
+        new = counts(_remember(batch, report, batch.rows), [every_row])
         change = arrived.unionByName(new.withColumn(FAILED, -F.col(FAILED)))
         add_to_totals(report, change, ["load_day", RULE_NAME], batch.note)
 
     return start(bronze, settings, write, report)
 
 
-def _remember(batch: Batch, report: Table, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns and the stamp of the batch's distinct rows that are new to ``report``."""
+def _remember(batch: Batch, report: Table, rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """The stamp and the ``kept`` columns of those distinct ``rows`` that are new to ``report``."""
     seen = Table(report.spark, f"{report.path}_seen/{batch.stream_id}", report.file_format)
-    rows = batch.rows.select(fingerprint(batch.rows.columns).alias("row"), LOAD_TS, *kept)
-    return append_unseen(batch, seen, rows)
+    short_rows = rows.select(fingerprint(rows.columns).alias("row"), LOAD_TS, *kept)
+    return append_unseen(batch, seen, short_rows)

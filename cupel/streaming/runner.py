@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.sources.table import Table
+from cupel.plans.incremental import bookmark
+from cupel.sources.files import Files
+from cupel.sources.table import Span, Table
 
 # Seen rows outgrow any heap, so state lives on disk. A session's own choices take precedence.
 STATE_DEFAULTS = {
@@ -20,6 +22,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A streaming DataFrame, or a stored table whose appends are to be followed.
+Source = DataFrame | Table
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -27,13 +32,13 @@ class StreamSettings:
 
     ``checkpoint`` is a folder on shared storage; a restart with the same one carries on. With an
     ``interval`` such as ``"1 minute"`` the stream keeps running; without, it stops once it has
-    caught up. ``state_partitions`` is fixed by the first start and defaults to the session's number
-    of shuffle partitions.
+    caught up. ``partitions`` defaults to the session's number of shuffle partitions. For a job that
+    keeps state, the first start fixes it for good.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -50,36 +55,60 @@ class Batch:
         return {f"stream:{self.stream_id}": self.number}
 
     def is_in(self, table: Table) -> bool:
-        return table.note.get(f"stream:{self.stream_id}", -1) >= self.number
+        """Whether ``table`` holds this batch. One that another job has filled is refused."""
+        last = bookmark(table, f"stream:{self.stream_id}")
+        return last is not None and last >= self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append_once(
+        self, table: Table, rows: DataFrame, span: Span | None = None, **note: object
+    ) -> DataFrame:
         """Append ``rows`` unless an earlier attempt did, and return them as stored."""
-        return table.read_last_batch() if self.is_in(table) else table.append(rows, self.note)
+        if self.is_in(table):
+            return table.read(table.batches[-1:])
+        return table.append(rows, self.note | note, span)
 
 
 def start(
-    stream: DataFrame, settings: StreamSettings, write: Callable[[Batch], None], target: Table
+    source: Source, settings: StreamSettings, write: Callable[[Batch], None], target: Table
 ) -> StreamingQuery:
     """Start calling ``write`` for each batch that ``target``, which it writes last, still lacks."""
-    spark = stream.sparkSession
+    spark = target.spark
+    stream = _manifest_versions(source) if isinstance(source, Table) else source
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def handle(arrived: DataFrame, number: int) -> None:
+        rows = _appended_rows(source, arrived) if isinstance(source, Table) else arrived
         batch = Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if batch.is_in(target):
             # State advances only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            arrived.write.format("noop").mode("append").save()
         else:
             write(batch)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     chosen = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-    if settings.state_partitions:
-        chosen["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    if settings.partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(settings.partitions)
     with _session_settings(spark, chosen):
         return writer.start(checkpointLocation=settings.checkpoint)
 
 
+def _manifest_versions(table: Table) -> DataFrame:
+    """Watching manifests rather than data files keeps failed and unfinished writes out."""
+    Files(table.spark, table.path).make_folder(table.manifest_folder)
+    reader = table.spark.readStream.schema("version int")
+    return reader.json(table.manifest_folder, pathGlobFilter="*.json")
+
+
+def _appended_rows(table: Table, new_manifests: DataFrame) -> DataFrame:
+    """At first all that ``table`` holds; from then on, what the new manifests have appended."""
+    versions = sorted(version for (version,) in new_manifests.collect())
+    if 1 in versions:
+        return table.read(table.manifest_at(versions[-1]).batches)
+    manifests = map(table.manifest_at, versions)
+    return table.read([batch for manifest in manifests for batch in manifest.appended])
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

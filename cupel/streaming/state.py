@@ -15,43 +15,39 @@ from cupel.operators.duplicates import deduplicate, new_rows
 from cupel.plans.stamps import stamp_literal, stamp_span
 from cupel.sources.table import Table
 from cupel.streaming.runner import Batch
-from cupel.transactions import LOAD_TS
+from cupel.transactions import LOAD_TS, SILVER_TS
 
 
 def append_unseen(batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
     """Append those distinct stamped ``rows`` of a batch that ``table`` lacks, and return them."""
-    if batch.is_in(table):
-        return table.read_last_batch()
     span = stamp_span(batch.rows)
-    if span is None or not table.exists():
-        return table.append(deduplicate(rows), batch.note, span)
-    same_loads = F.col(LOAD_TS).between(*(stamp_literal(end, rows) for end in span))
-    known = table.read_overlapping(*span).where(same_loads)
-    return table.append(new_rows(rows, known), batch.note, span)
+    same_loads = table.overlapping(*span) if span else []
+    if not same_loads:
+        return batch.append_once(table, deduplicate(rows), span)
+    in_span = F.col(LOAD_TS).between(*(stamp_literal(end, rows) for end in span))
+    known = table.read(same_loads).where(in_span).drop(SILVER_TS)
+    return batch.append_once(table, new_rows(rows, known), span)
 
 
-def mark_first_sightings(stream: DataFrame) -> DataFrame:
-    """``stream``, and a marker for each distinct row in the batch where it first occurs.
+def with_running_counts(stream: DataFrame) -> DataFrame:
+    """The rows of ``stream``, and for each distinct row of a batch how often it has come so far.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate in update mode
-    collapses copies before the shuffle. Per fingerprint it keeps the times of the first and the
-    last batch that held the row, which are equal only on the first sighting.
+    ``dropDuplicates`` would send every copy of a row to one task, and keep whole rows in its state.
+    A count in update mode collapses copies before the shuffle, and keeps 40 bytes per row.
     """
     keyed = stream.select(fingerprint(stream.columns).alias("key"), F.struct("*").alias("row"))
-    markers = (
-        keyed.select("key", F.current_timestamp().alias("batch_time"))
-        .groupBy("key")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+    counts = keyed.groupBy("key").agg(F.count("*").alias("so_far"))
+    return keyed.unionByName(counts, allowMissingColumns=True)
+
+
+def first_sightings(counted: DataFrame) -> DataFrame:
+    """From one batch of ``with_running_counts``, one of each row that no earlier batch held."""
+    return (
+        counted.groupBy("key")
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            (F.count("row") == F.max("so_far")).alias("is_first"),
+        )
         .where("is_first")
+        .select("row.*")
     )
-    return keyed.unionByName(markers, allowMissingColumns=True)
-
-
-def first_sightings(marked: DataFrame) -> DataFrame:
-    """From one batch of ``mark_first_sightings``, one of each row that no earlier batch held."""
-    firsts = (
-        marked.groupBy("key")
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.max("is_first").alias("is_first"))
-        .where("is_first")
-    )
-    return firsts.select("row.*")

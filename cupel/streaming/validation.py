@@ -3,45 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.clock import RunClock
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
 from cupel.plans.lake import Lake
-from cupel.plans.silver import label_reviews
-from cupel.sentiment.scorer import Scorer
+from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch, StreamSettings, start
-from cupel.streaming.state import append_unseen, first_sightings, mark_first_sightings
-from cupel.transactions import LOAD_TS
+from cupel.streaming.runner import Batch, Source, StreamSettings, start
+from cupel.streaming.state import append_unseen, first_sightings, with_running_counts
+from cupel.transactions import ARRIVAL
 
 
 def start_routing(
     lake: Lake,
-    rules: Sequence[Rule],
-    bronze: DataFrame,
+    bronze: Source,
     settings: StreamSettings,
-    scorer: Scorer | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    today: date | None = None,
 ) -> StreamingQuery:
-    """Send every failing row of the stream to quarantine, and each passing row once to silver."""
+    """Send every failing row of the stream to quarantine, and each passing row once to silver.
+
+    Without ``today``, a batch is judged as of the day of its first write, even if a restart
+    finishes it on the next.
+    """
+    if policy.ignore:
+        raise ValueError("routing compares whole rows; use start_deduplication across loads")
 
     def write(batch: Batch) -> None:
-        labelled = label_reviews(lake, batch.rows, scorer)
-        batch.append_once(lake.quarantine, failing_rows(labelled, rules))
+        if batch.is_in(lake.quarantine):
+            day = date.fromisoformat(lake.quarantine.note["judged_on"])
+        else:
+            day = RunClock.now(lake.spark, today).today
+        labelled, rules = policy.label(lake, batch.rows), policy.rules(day)
+        batch.append_once(lake.quarantine, failing_rows(labelled, rules), judged_on=day.isoformat())
         append_unseen(batch, lake.silver, passing_rows(labelled, rules))
 
     return start(bronze, settings, write, lake.silver)
 
 
 def start_deduplication(
-    records: Table, rules: Sequence[Rule], bronze: DataFrame, settings: StreamSettings
+    records: Table, bronze: DataFrame, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Append each valid record of the stream to ``records`` once, whichever loads repeat it."""
 
     def write(batch: Batch) -> None:
         batch.append_once(records, first_sightings(batch.rows))
 
-    marked = mark_first_sightings(passing_rows(bronze, rules).drop(LOAD_TS))
-    return start(marked, settings, write, records)
+    counted = with_running_counts(passing_rows(bronze, rules).drop(*ARRIVAL))
+    return start(counted, settings, write, records)

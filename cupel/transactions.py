@@ -38,6 +38,9 @@ RECORD_SCHEMA = (
 )
 RECORD = tuple(RECORD_SCHEMA.names)
 
+# The columns of a bronze row that say how its record arrived; only streams add the last two.
+ARRIVAL = (LOAD_TS, "folder", "file_name")
+
 # The type of every sum of amounts.
 MONEY = DecimalType(20, 2)
 
@@ -61,6 +64,7 @@ KNOWN_CATEGORIES = (
     "Furniture",
 )
 KNOWN_PAYMENT_METHODS = ("Credit", "Debit", "Mobile", "Invoice", "Voucher")
+KNOWN_VALUES = {CATEGORY: KNOWN_CATEGORIES, PAYMENT: KNOWN_PAYMENT_METHODS}
 
 
 def field_rules(today: date | Column) -> list[Rule]:
@@ -89,8 +93,7 @@ def conventions() -> dict[str, Column]:
         ID: F.col(ID).rlike(ID_PATTERN),
         CUSTOMER: F.col(CUSTOMER).rlike(CUSTOMER_PATTERN),
         RATING: F.col(RATING).between(1, 5),
-        CATEGORY: F.col(CATEGORY).isin(*KNOWN_CATEGORIES),
-        PAYMENT: F.col(PAYMENT).isin(*KNOWN_PAYMENT_METHODS),
+        **{name: F.col(name).isin(*values) for name, values in KNOWN_VALUES.items()},
     }
 
 
