@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,6 +31,15 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row however often ``body`` uses it.
+
+    A helper column gives no such guarantee. When Spark pushes a filter past it, it copies its
+    expression to every use, and a use inside a lambda is then computed once per array element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per mapping of names to values."""
     return F.inline(

@@ -6,7 +6,7 @@ shuffled. Terms are hashed into a fixed number of features, which bounds the mod
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -48,9 +48,9 @@ class TextClassifier:
         features: int = FEATURES,
     ) -> TextClassifier:
         """Learn which of ``classes`` a text implies. Without examples, it is always ``default``."""
-        terms = _with_terms(examples.where(column(target).isin(*classes)), column(text))
         counts = materialize(
-            terms.select(column(target).alias("class"), F.explode("_terms").alias("term"))
+            examples.where(column(target).isin(*classes))
+            .select(column(target).alias("class"), F.explode(_terms(column(text))).alias("term"))
             .groupBy("class", "term")
             .count(),
             "term-counts",
@@ -87,42 +87,49 @@ class TextClassifier:
 
     def with_class(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Add the likeliest class of each text. Rows are classified where they lie."""
-        likeliest = F.array_position("_evidence", F.array_max("_evidence")).cast("int")
-        chosen = F.element_at(F.lit(self.classes), likeliest)
-        return self._weighed(rows, text).select(*map(column, rows.columns), chosen.alias(output))
+
+        def likeliest(evidence: Column) -> Column:
+            place = F.array_position(evidence, F.array_max(evidence))
+            return F.element_at(F.lit(self.classes), place.cast("int"))
+
+        return self._with_verdict(rows, text, output, likeliest)
 
     def with_expectation(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Add the mean of the numeric classes, weighted by how likely each is for the text."""
-        # Naive Bayes counts overlapping terms as independent and grows too sure of long texts.
-        damping = F.sqrt(F.size("_terms"))
-        odds = [
-            F.exp((F.col("_evidence")[index] - F.array_max("_evidence")) / damping)
-            for index in range(len(self.classes))
-        ]
-        mean = sum(value * weight for value, weight in zip(self.classes, odds)) / sum(odds)
-        bounded = F.least(F.greatest(mean, F.lit(self.classes[0])), F.lit(self.classes[-1]))
-        return self._weighed(rows, text).select(*map(column, rows.columns), bounded.alias(output))
-
-    def _weighed(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``_evidence``, each class's log-probability up to a constant."""
-        terms = _with_terms(rows, text)
-        if self.bayes is None:
-            return terms.withColumn("_evidence", F.lit([0.0]))
-        weighed = self.bayes.transform(_with_features(terms, self.bayes.numFeatures))
-        return weighed.withColumn("_evidence", vector_to_array("_evidence"))
-
-
-def _with_terms(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``_terms``: hashes of the text's tokens and of pairs of neighbours, like "not good"."""
+
+        def expectation(evidence: Column) -> Column:
+            # Naive Bayes takes overlapping terms for independent, and grows too sure of long texts.
+            damping = F.sqrt(F.size("_terms"))
+            odds = [
+                F.exp((evidence[index] - F.array_max(evidence)) / damping)
+                for index in range(len(self.classes))
+            ]
+            mean = sum(value * weight for value, weight in zip(self.classes, odds)) / sum(odds)
+            return F.least(F.greatest(mean, F.lit(self.classes[0])), F.lit(self.classes[-1]))
+
+        return self._with_verdict(rows, text, output, expectation)
+
+    def _with_verdict(
+        self, rows: DataFrame, text: Column, output: str, verdict: Callable[[Column], Column]
+    ) -> DataFrame:
+        """``verdict`` gets the evidence: an array of each class's unnormalised log-probability."""
+        weighed, evidence = rows.withColumn("_terms", _terms(text)), F.lit([0.0])
+        if self.bayes is not None:
+            weighed = self.bayes.transform(_with_features(weighed, self.bayes.numFeatures))
+            evidence = vector_to_array("_evidence")
+        return weighed.select(*map(column, rows.columns), let(evidence, verdict).alias(output))
+
+
+def _terms(text: Column) -> Column:
+    """The distinct hashes of a text's tokens, and of its pairs of neighbours like "not good"."""
+
+    def with_pairs(tokens: Column) -> Column:
+        pairs = F.transform(tokens, lambda token, index: F.hash(token, F.get(tokens, index + 1)))
+        return F.concat(tokens, pairs)
+
     plain = F.replace(F.coalesce(text, F.lit("")), F.lit("’"), F.lit("'"))
     hashes = F.transform(words(plain, TOKEN_PATTERN), lambda token: F.hash(token))
-    tokens = F.col("_tokens")
-    pairs = F.transform(tokens, lambda token, index: F.hash(token, F.get(tokens, index + 1)))
-    return (
-        rows.withColumn("_tokens", F.concat(F.lit([START]), hashes))
-        .withColumn("_terms", F.array_distinct(F.concat(tokens, pairs)))
-        .drop("_tokens")
-    )
+    return F.array_distinct(let(F.concat(F.lit([START]), hashes), with_pairs))
 
 
 def _with_features(terms: DataFrame, features: int) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,15 +65,19 @@ def plausible_limits(
 
 
 def _cells(amounts: DataFrame, by: str, width: float) -> DataFrame:
-    """Moments per cell, taken about the cell's edge so that close amounts lose no precision."""
-    edge = F.floor(F.col("log") / width) * width
-    offset = F.col("log") - edge
-    return amounts.groupBy(by, edge.alias("edge")).agg(
-        F.sum("count").alias("rows"),
-        F.sum(F.col("count") * offset).alias("offsets"),
-        F.sum(F.col("count") * offset * offset).alias("squares"),
-        F.min("log").alias("least"),
-        F.max("log").alias("greatest"),
+    """Moments per cell, taken about its least value so that close amounts lose no precision."""
+    offset = F.col("offset")
+    return (
+        amounts.withColumn("cell", F.floor(F.col("log") / width))
+        .withColumn("offset", F.col("log") - F.min("log").over(Window.partitionBy(by, "cell")))
+        .groupBy(by, "cell")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum(F.col("count") * offset).alias("offsets"),
+            F.sum(F.col("count") * offset * offset).alias("squares"),
+            F.min("log").alias("least"),
+            F.max("log").alias("greatest"),
+        )
     )
 
 
@@ -83,21 +87,20 @@ def _clip(deviations: float) -> Callable[[pa.Table], pa.Table]:
     reach = deviations * (1 + 1e-11)
 
     def clip(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("edge")
-        edge, rows, offsets, squares, least, greatest = (
-            cells[name].to_numpy()
-            for name in ("edge", "rows", "offsets", "squares", "least", "greatest")
+        cells = cells.sort_by("cell")
+        rows, offsets, squares, least, greatest = (
+            cells[name].to_numpy() for name in ("rows", "offsets", "squares", "least", "greatest")
         )
-        cell_mean = (edge - edge[0]) + offsets / rows
-        cell_variance = np.maximum(squares / rows - (offsets / rows) ** 2, 0) * (least < greatest)
+        cell_variance = np.maximum(squares / rows - (offsets / rows) ** 2, 0)
         kept = np.ones(len(rows), dtype=bool)
         while True:
             lowest, highest = least[kept].min(), greatest[kept].max()
+            cell_mean = (least - lowest) + offsets / rows
             mean = np.average(cell_mean, weights=rows * kept)
             variance = np.average(cell_variance + (cell_mean - mean) ** 2, weights=rows * kept)
             radius = np.inf if lowest == highest else reach * np.sqrt(variance) + 1e-14
-            low = max(lowest, edge[0] + mean - radius)
-            high = min(highest, edge[0] + mean + radius)
+            low = max(lowest, lowest + mean - radius)
+            high = min(highest, lowest + mean + radius)
             is_final = bool(low == lowest and high == highest)
             kept = (greatest >= low) & (least <= high)
             is_cut_through = kept & ((least < low) | (greatest > high))

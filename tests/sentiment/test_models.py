@@ -1,0 +1,87 @@
+"""Models learned from labels and from ratings. The reviews are made up for the tests."""
+
+import pytest
+
+from cupel.models.rating import flag_mismatches, rated_reviews, train_rating_model
+from cupel.models.sentiment import learned_scorer, portable_sentiment_model, train_sentiment_model
+from cupel.models.text import TextClassifier
+from cupel.sentiment.evaluation import labelled_examples
+from cupel.sentiment.scorer import with_sentiment
+from cupel.transactions import ID, REVIEW, SENTIMENT
+from tests.support.plans import plan_of
+from tests.support.rows import LABELLED, frame, keyed, sale, values
+
+VERDICTS = {
+    "is good": ("positive", 5),
+    "is not bad": ("positive", 4),
+    "is not good": (" NEGATIVE", 2),
+    "is bad": ("negative", 1),
+}
+EXAMPLES = [
+    sale(review=f"The {part} {verdict}.", label=label, stars=stars)
+    for part in ("lid", "strap", "hinge", "seal", "cable") * 4
+    for verdict, (label, stars) in VERDICTS.items()
+]
+
+
+def trained(spark, rows):
+    return train_sentiment_model(labelled_examples(frame(spark, rows, LABELLED)))
+
+
+def predictions(spark, model, texts):
+    rows = frame(spark, [sale(review=text) for text in texts])
+    return keyed(with_sentiment(rows, learned_scorer(model)), REVIEW, SENTIMENT)
+
+
+def test_negation_is_learned_and_survives_storing_the_model(spark, tmp_path):
+    held_out = {
+        "The wheel is good.": "positive",
+        "THE WHEEL IS NOT GOOD": "negative",
+        "not bad": "positive",
+        "wheel " * 5_000 + "is bad": "negative",
+        " ": None,
+        None: None,
+    }
+    model = trained(spark, [*EXAMPLES, sale(review=None, label="mixed"), sale(label="unsure")])
+    assert model.classes == ["negative", "positive"]
+    assert predictions(spark, model, held_out) == held_out
+
+    folder = str(tmp_path / "model")
+    model.save(spark, folder)
+    assert predictions(spark, TextClassifier.load(spark, folder), held_out) == held_out
+
+
+def test_a_filter_on_the_label_does_not_split_the_text_again_for_every_word(spark, lake):
+    bronze = lake.bronze.append(frame(spark, [sale()]))
+    labelled = with_sentiment(bronze, learned_scorer(trained(spark, EXAMPLES)))
+    filtered = labelled.where(labelled[SENTIMENT].eqNullSafe("negative")).select(ID)
+    splits = [plan_of(rows).count("regexp_extract_all") for rows in (labelled, filtered)]
+    assert splits[0] == splits[1]
+
+
+@pytest.mark.parametrize(("rows", "label"), [([], "neutral"), ([sale(label="mixed")], "mixed")])
+def test_with_fewer_than_two_labels_every_text_gets_the_same(spark, tmp_path, rows, label):
+    trained(spark, rows).save(spark, str(tmp_path))
+    assert predictions(spark, TextClassifier.load(spark, str(tmp_path)), ["any"]) == {"any": label}
+
+
+def test_ratings_that_contradict_their_review_are_flagged_both_ways(spark):
+    model = train_rating_model(rated_reviews(frame(spark, [*EXAMPLES, sale(stars=99)])))
+    rows = [
+        sale(f"{verdict} {stars}", review=f"The lid is {verdict}.", stars=stars)
+        for verdict in ("good", "bad")
+        for stars in (1, 5)
+    ]
+    flags = keyed(flag_mismatches(frame(spark, rows), model), ID, "is_mismatch")
+    assert flags == {"good 1": True, "good 5": False, "bad 1": False, "bad 5": True}
+
+
+def test_without_training_rows_every_review_implies_three_stars(spark):
+    model = train_rating_model(frame(spark, []))
+    assert values(flag_mismatches(frame(spark, [sale()]), model), "expected_rating") == [3.0]
+
+
+def test_portable_model_learns_words_from_ratings(spark):
+    rows = [sale(review="Lovely lid", stars=5), sale(review="Dreadful lid", stars=1)] * 10
+    model = portable_sentiment_model(frame(spark, rows))()
+    assert model(["LOVELY!", "dreadful", "a lid"]) == ["positive", "negative", "neutral"]
