@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column
+from cupel.functions.columns import column, let
 from cupel.functions.text import WORD_PATTERN, words
 from cupel.sources.files import Files
 from cupel.sources.scratch import materialize
