@@ -19,7 +19,7 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    lake, deliveries, day, policy = _lake(), _deliveries(), _day(), _policy()
+    lake, deliveries, day, policy, gate = _lake(), _deliveries(), _day(), _policy(), _gate()
 
     generate = add(commands.generate, day)
     generate.add_argument("folder", help="a folder that does not exist yet")
@@ -39,20 +39,20 @@ def build_parser() -> ArgumentParser:
         help="an option for Spark's CSV reader, such as: multiLine true",
     )
 
-    add(commands.silver, lake, day, policy).add_argument(
-        "--max-invalid-share", type=float, help="hold back loads with more invalid rows, as in 0.3"
-    )
+    add(commands.silver, lake, day, policy, gate)
     add(commands.gold, lake)
 
-    run = add(commands.run, lake, deliveries, day, policy).add_mutually_exclusive_group()
+    run = add(commands.run, lake, deliveries, day, policy, gate).add_mutually_exclusive_group()
     run.set_defaults(if_loaded="refuse")
     for choice, about in {"append": "add to bronze", "reset": "empty all layers first"}.items():
         run.add_argument(
             f"--{choice}", dest="if_loaded", action="store_const", const=choice, help=about
         )
 
-    for command in (commands.resume, commands.merge, commands.release, commands.rollback):
-        add(command, lake, day, policy)
+    add(commands.resume, lake, day, policy, gate)
+    add(commands.rollback, lake, day, policy, gate)
+    add(commands.merge, lake, day, policy)
+    add(commands.release, lake, day, policy)
 
     stream = add(commands.stream, lake, day, policy)
     stream.add_argument("inbox", help="the folder in which CSV files land")
@@ -63,6 +63,8 @@ def build_parser() -> ArgumentParser:
     train.add_argument("labelled", help="Parquet files with reviews and human labels")
     train.add_argument("folder", help="a folder that does not exist yet")
 
+    add(commands.compact, lake).add_argument("table", help="such as bronze")
+
     show = add(commands.show, lake)
     show.add_argument("table", help="such as silver or gold/daily_revenue")
     show.add_argument("--rows", type=int, default=20)
@@ -100,3 +102,11 @@ def _policy() -> ArgumentParser:
     one_of.add_argument("--model", metavar="FOLDER", help="by a model that train has stored")
     one_of.add_argument("--sql-function", metavar="NAME", help="by a function of the session")
     return options
+
+
+def _gate() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--max-invalid-share", type=float, help="hold back loads with more invalid rows, as in 0.3"
+    )
+    return options

@@ -18,7 +18,7 @@ from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.incremental import merge_new_records
 from cupel.plans.lake import Lake
 from cupel.plans.policy import Policy
-from cupel.plans.repair import promote_good_loads, release_matured, roll_back_replays
+from cupel.plans.repair import compact_small_batches, release_matured, roll_back_replays
 from cupel.plans.run import resume as resume_run
 from cupel.plans.run import run_stages
 from cupel.plans.silver import promote
@@ -65,13 +65,10 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Validate all of bronze, and overwrite silver, quarantine and dq_metrics."""
     lake, clock, policy = _judging(spark, options)
-    if options.max_invalid_share is None:
-        promote(lake, clock, policy)
-    else:
-        loads = promote_good_loads(lake, clock, policy, max_invalid_share=options.max_invalid_share)
-        _print(loads.groupBy("status").count())
+    _print(promote(lake, clock, policy).dq_metrics)
+    if policy.max_invalid_share is not None:
+        _print(lake.load_verdicts.read().groupBy("status").count())
     _print_split(lake)
-    _print(lake.dq_metrics.read())
 
 
 def gold(spark: SparkSession, options: Namespace) -> None:
@@ -141,6 +138,13 @@ def train(spark: SparkSession, options: Namespace) -> None:
     print(f"Stored a model for {', '.join(model.classes)} in {options.folder}")
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small batches of a stored table, while no other job writes to it."""
+    table = _lake(spark, options).table(options.table)
+    compact_small_batches(table)
+    print(f"{table.path} has {len(table.batches):,} batches")
+
+
 def show(spark: SparkSession, options: Namespace) -> None:
     """Print some rows of a stored table."""
     _lake(spark, options).table(options.table).read().show(options.rows, truncate=60)
@@ -161,7 +165,11 @@ def _judging(spark: SparkSession, options: Namespace) -> tuple[Lake, RunClock, P
 def _policy(spark: SparkSession, options: Namespace) -> Policy:
     entries = json.loads(Path(options.rules).read_text("utf-8")) if options.rules else []
     further = [sql_rule(**entry) for entry in entries]
-    return Policy(_scorer(spark, options), lambda today: [*transaction_rules(today), *further])
+    return Policy(
+        scorer=_scorer(spark, options),
+        rules=lambda today: [*transaction_rules(today), *further],
+        max_invalid_share=getattr(options, "max_invalid_share", None),
+    )
 
 
 def _scorer(spark: SparkSession, options: Namespace) -> Scorer | None:

@@ -73,15 +73,12 @@ class AnomalyModel:
             matches = _pattern(context, value) == F.col(f"_{name}_pattern")
             scored = scored.join(F.broadcast(known), matches, "left")
             surprises[name] = F.coalesce(f"_{name}", F.lit(unseen))
-        named = [
-            F.struct(value.alias("size"), F.lit(name).alias("name"))
-            for name, value in surprises.items()
-        ]
-        largest = F.greatest(*named)
+        largest = F.greatest(*surprises.values())
+        if_largest = [F.when(value == largest, name) for name, value in surprises.items()]
         return scored.select(
             *map(column, silver.columns),
             (F.rint(sum(surprises.values()) * 100) / 100).alias("anomaly_score"),
-            F.when(largest["size"] > 0, largest["name"]).alias("main_aspect"),
+            F.when(largest > 0, F.coalesce(*if_largest)).alias("main_aspect"),
         )
 
     def rank(self, silver: DataFrame) -> DataFrame:

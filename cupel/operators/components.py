@@ -24,32 +24,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type, holding the ends of undirected edges.
     """
-    edges = _stored_edges(links.toDF("a", "b"))
-    edge_count = edges.count()
-    if edge_count == 0:
-        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
-    may_be_hot = edge_count > MAX_ROWS_PER_KEY.of(links.sparkSession)
-
-    def hot(rows: DataFrame, key: str) -> dict[int, int]:
-        return hot_keys(rows, [key]) if may_be_hot else {}
-
     a, b = F.col("a"), F.col("b")
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
+    edges = _stored_edges(links.toDF("a", "b"))
+    steps: list[tuple[DataFrame, int]] = []
+    while edge_count := edges.count():
         ends = edges.select(rows_of([{"node": a, "other": b}, {"node": b, "other": a}]))
-        steps.append(materialize(_choose_leaders(ends, step=len(steps)), "leaders"))
-        edges = _stored_edges(_contract(edges, steps[-1], hot(ends, "node")))
+        leaders = materialize(_choose_leaders(ends, step=len(steps)), "leaders")
+        steps.append((leaders, edge_count))
+        edges = _stored_edges(_contract(edges, leaders, _hubs(ends, "node", edge_count)))
+    if not steps:
+        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
 
-    members = steps.pop()
-    for earlier in reversed(steps):
-        later = members.toDF("leader", "final")
-        led = salted_join(earlier, later, ["leader"], hot(earlier, "leader"), "left")
+    members, edge_count = steps.pop()
+    for leaders, edge_count in reversed(steps):
+        later, hubs = members.toDF("leader", "final"), _hubs(leaders, "leader", edge_count)
+        led = salted_join(leaders, later, ["leader"], hubs, "left")
         members = led.select("node", F.coalesce("final", "leader").alias("leader"))
     members = materialize(members, "members")
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return salted_join(members, components, ["leader"], hot(members, "leader")).drop("leader")
+    hubs = _hubs(members, "leader", edge_count)
+    return salted_join(members, components, ["leader"], hubs).drop("leader")
+
+
+def _hubs(rows: DataFrame, key: str, edge_count: int) -> dict[int, int]:
+    """The hot keys of ``rows``. A graph with few edges has none, so they need not be counted."""
+    return hot_keys(rows, [key]) if edge_count > MAX_ROWS_PER_KEY.of(rows.sparkSession) else {}
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:
@@ -65,12 +66,15 @@ def _choose_leaders(ends: DataFrame, step: int) -> DataFrame:
         draw = F.xxhash64(F.lit(step), name) if step else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(name).alias("name"))
 
-    first = F.min(F.least(place("node"), place("other")))
-    return ends.groupBy("node").agg(first["name"].alias("leader"))
+    leader = F.min(F.least(place("node"), place("other")))["name"]
+    if step % 3 == 2:
+        # Leaves join their only neighbour. That finishes any hub, but a lone pair just swaps names.
+        leader = F.when(F.count("*") == 1, F.min("other")).otherwise(leader)
+    return ends.groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hot: dict[int, int]) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: dict[int, int]) -> DataFrame:
     for end in ("a", "b"):
-        led = salted_join(edges, leaders.toDF(end, "leader"), [end], hot)
+        led = salted_join(edges, leaders.toDF(end, "leader"), [end], hubs)
         edges = led.drop(end).withColumnRenamed("leader", end)
     return edges

@@ -49,10 +49,8 @@ def id_clusters(valid: DataFrame) -> DataFrame:
     purchase = [*required, REVIEW]
     has_real_id = has_text(F.col(ID)) & (F.col(ID) != PLACEHOLDER_ID)
     linkable = valid.where(has_real_id).dropna(subset=required).select(ID, *purchase)
-    claims = materialize(
-        possibly_repeated(linkable, purchase).select(fingerprint(purchase).alias("purchase"), ID),
-        "claims",
-    )
+    shared = possibly_repeated(linkable, purchase).withColumn("purchase", fingerprint(purchase))
+    claims = materialize(shared.select("purchase", ID).distinct(), "claims")
     least_ids = claims.groupBy("purchase").agg(F.min(ID).alias("least_id"))
     links = salted_join(claims, least_ids, ["purchase"], hot_keys(claims, ["purchase"]))
     return connected_components(links.select(ID, "least_id")).toDF(ID, "cluster_id", "cluster_size")

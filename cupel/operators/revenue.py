@@ -18,8 +18,11 @@ TRANSACTIONS = "transaction_count"
 
 
 def daily_revenue(silver: DataFrame) -> DataFrame:
-    """Revenue and transactions per date. Undated rows form a row of their own."""
-    return silver.groupBy(DATE).agg(F.sum(AMOUNT).alias(REVENUE), F.count(ID).alias(TRANSACTIONS))
+    """Revenue and transactions per date. Undated rows form a row of their own.
+
+    Every clean row has an id, so counting rows spares reading the widest column.
+    """
+    return silver.groupBy(DATE).agg(F.sum(AMOUNT).alias(REVENUE), F.count("*").alias(TRANSACTIONS))
 
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
 from cupel.operators.duplicates import deduplicate, latest_versions, new_rows
-from cupel.operators.joins import join_on
+from cupel.operators.joins import lookup
 from cupel.operators.revenue import daily_revenue, restated_days
 from cupel.operators.rules import Rule
 from cupel.operators.validation import clean_rows, failing_rows, passing_rows
@@ -22,6 +22,7 @@ from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
 from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.plans.stamps import stamp_literal, stamp_span
+from cupel.sources.scratch import materialize
 from cupel.sources.table import BATCH, Table
 from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS, load_month
 
@@ -49,7 +50,9 @@ def merge_new_records(
     again never doubles revenue. The loads are those of the lake's bronze layer, unless ``bronze``
     names rows stored elsewhere. They must come whole and in the order of their stamps.
     """
-    rules, ignore = policy.rules(clock.today), [*ARRIVAL, SENTIMENT, *policy.ignore]
+    if policy.max_invalid_share is not None:
+        raise ValueError("a merge cannot hold back loads; use a full run")
+    rules = policy.rules(clock.today)
 
     def labelled_loads_after(stamp: str | None) -> Increment:
         loads = _loads_after(lake.bronze if bronze is None else bronze, stamp)
@@ -61,7 +64,7 @@ def merge_new_records(
     def merge_silver() -> None:
         rows, note, is_due = increments[bookmarks[lake.silver]]
         if is_due:
-            lake.silver.append(unknown_rows(passing_rows(rows, rules), lake.silver, ignore), note)
+            lake.silver.append(new_records(passing_rows(rows, rules), lake.silver, policy), note)
 
     def merge_quarantine() -> None:
         rows, note, is_due = increments[bookmarks[lake.quarantine]]
@@ -113,13 +116,14 @@ def add_to_totals(totals: Table, added: DataFrame, keys: Sequence[str], note: di
     totals.overwrite(both.groupBy(*keys).agg(*sums), note)
 
 
-def unknown_rows(rows: DataFrame, silver: Table, ignore: Sequence[str]) -> DataFrame:
-    """One of each of ``rows`` that ``silver`` lacks, comparing all columns but ``ignore``."""
+def new_records(rows: DataFrame, silver: Table, policy: Policy) -> DataFrame:
+    """The first arrival of each record of ``rows`` that ``silver`` lacks."""
+    ignore = [*ARRIVAL, SENTIMENT, *policy.ignore]
     if not silver.exists():
         return deduplicate(rows, ignore)
-    # One row per calendar day, whatever the size. It keeps silver's other days out of the shuffle.
-    days = F.broadcast(rows.select(DATE).distinct())
-    return new_rows(rows, join_on(silver.read().drop(SILVER_TS), days, [DATE], "left_semi"), ignore)
+    # Only the days that the new rows are dated on take part in the shuffle.
+    days = materialize(rows.select(DATE).distinct(), "days")
+    return new_rows(rows, lookup(silver.read().drop(SILVER_TS), days, [DATE], "left_semi"), ignore)
 
 
 def batch_names(stored_rows: DataFrame) -> list[str]:

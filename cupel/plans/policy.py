@@ -22,12 +22,14 @@ class Policy:
 
     Without a ``scorer`` all labels are null. ``rules`` gives the rules as of a day. Columns in
     ``ignore`` play no part in telling copies apart: by default a record loaded twice stays twice,
-    and with the load stamp ignored only its first arrival does.
+    and with the load stamp ignored only its first arrival does. With ``max_invalid_share``, a
+    load that has more invalid rows is held back whole; only runs over all of bronze can do that.
     """
 
     scorer: Scorer | None = None
     rules: Callable[[date], Sequence[Rule]] = transaction_rules
     ignore: Sequence[str] = ()
+    max_invalid_share: float | None = None
 
     def label(self, lake: Lake, rows: DataFrame) -> DataFrame:
         """``rows`` with labels that are the same in every action and in every retry of a task."""

@@ -1,4 +1,4 @@
-"""Jobs that keep bad loads out of the lake, take them out again, and empty quarantine."""
+"""Upkeep of a lake: undoing replayed loads, emptying quarantine, and merging small files."""
 
 from __future__ import annotations
 
@@ -9,44 +9,18 @@ from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
 from cupel.operators.joins import lookup
-from cupel.operators.loads import load_verdicts, replayed_loads
+from cupel.operators.loads import replayed_loads
 from cupel.operators.validation import REASON, split
 from cupel.plans.gold import GoldOutputs, build_gold
-from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, unknown_rows
+from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, new_records
 from cupel.plans.lake import Lake
-from cupel.plans.parallel import run_together
 from cupel.plans.policy import DEFAULT_POLICY, Policy
-from cupel.plans.silver import SilverRun, promote
+from cupel.plans.silver import promote
 from cupel.sources.scratch import materialize
-from cupel.sources.table import BATCH
-from cupel.transactions import ARRIVAL, LOAD_TS, SENTIMENT, SILVER_TS
+from cupel.sources.table import BATCH, Table
+from cupel.transactions import LOAD_TS, SILVER_TS
 
-
-def promote_good_loads(
-    lake: Lake,
-    clock: RunClock,
-    policy: Policy = DEFAULT_POLICY,
-    bronze: DataFrame | None = None,
-    max_invalid_share: float = 0.3,
-) -> DataFrame:
-    """Run the silver stage on the loads whose share of invalid rows is within the limit.
-
-    A load with more probably has an upstream fault that spoils its passing rows too, so it is
-    stored whole in ``held_loads``. Returns each load's verdict and the rows it has in silver.
-    """
-    labelled = policy.label(lake, lake.bronze.read() if bronze is None else bronze)
-    verdicts = lake.load_verdicts.overwrite(
-        load_verdicts(labelled, policy.rules(clock.today), max_invalid_share)
-    )
-    held = verdicts.where(F.col("status") == "held").select(LOAD_TS, F.lit(True).alias("_held"))
-    marked = lookup(labelled, held, [LOAD_TS], "left")
-    run_together(
-        lake.spark,
-        lambda: lake.held_loads.overwrite(marked.where("_held").drop("_held")),
-        SilverRun(lake, marked.where(F.isnull("_held")).drop("_held"), clock, policy).run,
-    )
-    published = lake.silver.read().groupBy(LOAD_TS).agg(F.count("*").alias("published_rows"))
-    return verdicts.join(published, LOAD_TS, "left").fillna(0, "published_rows")
+SMALL_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def roll_back_replays(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
@@ -81,9 +55,19 @@ def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY
     if not is_unfinished:
         if PROCESSED_THROUGH in lake.silver.note:
             # A merged silver layer may have taken the same record from a later delivery.
-            passing = unknown_rows(passing, lake.silver, [*ARRIVAL, SENTIMENT, *policy.ignore])
+            passing = new_records(passing, lake.silver, policy)
         note = {"released_from": held.version, "released_on": today.isoformat()}
         stamped = passing.withColumn(SILVER_TS, F.lit(clock.started))
         passing = lake.silver.append(stamped, note).drop(SILVER_TS)
     lake.quarantine.replace(held.batches, failing)
     return passing
+
+
+def compact_small_batches(table: Table, max_bytes: int = SMALL_BATCH_BYTES) -> None:
+    """Rewrite the small batches that frequent appends leave behind as one. No row changes."""
+    spans = table.manifest.batches
+    small = {batch: spans[batch] for batch in spans if table.size(batch) < max_bytes}
+    if len(small) > 1:
+        stamps = [stamp for span in small.values() for stamp in span or ()]
+        span = (min(stamps), max(stamps)) if all(small.values()) else None
+        table.replace(small, table.read(small), span)

@@ -12,6 +12,7 @@ from cupel.operators.duplicates import deduplicate
 from cupel.operators.metrics import metrics_of_split
 from cupel.operators.rules import applicable
 from cupel.operators.validation import failing_rows, passing_rows
+from cupel.plans.gate import hold_bad_loads
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
 from cupel.plans.policy import DEFAULT_POLICY, Policy
@@ -75,6 +76,7 @@ class SilverRun:
             "rules": [rule.name for rule in self.rules],
             "ignore": list(policy.ignore),
             "scorer": policy.scorer and policy.scorer.name,
+            "max_invalid_share": policy.max_invalid_share,
             "bronze_version": bronze_version,
         }
         self._note = {"run": self.description}
@@ -92,7 +94,10 @@ class SilverRun:
         if bronze is None:
             version, bronze = lake.bronze.version, lake.bronze.read()
         clock = clock or RunClock.now(lake.spark)
-        return cls(lake, policy.label(lake, bronze), clock, policy, version)
+        rows = policy.label(lake, bronze)
+        if policy.max_invalid_share is not None:
+            rows = hold_bad_loads(lake, rows, policy.rules(clock.today), policy.max_invalid_share)
+        return cls(lake, rows, clock, policy, version)
 
     def run(self, skip_written: bool = False) -> SilverOutputs:
         """Write the three tables; with ``skip_written``, only those this run has yet to write."""

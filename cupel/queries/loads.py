@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import loads
-from cupel.plans.repair import promote_good_loads, roll_back_replays
+from cupel.plans.gate import gate_report
+from cupel.plans.policy import Policy
+from cupel.plans.repair import roll_back_replays
 from cupel.plans.silver import promote
 from cupel.queries import shop, sql
 
 
 def load_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's verdict, after publishing only those with at most 30% invalid rows."""
-    bronze = shop.bronze(spark, data_dir)
-    return promote_good_loads(shop.new_lake(spark), shop.clock(spark), bronze=bronze)
+    lake = shop.new_lake(spark)
+    promote(lake, shop.clock(spark), Policy(max_invalid_share=0.3), shop.bronze(spark, data_dir))
+    return gate_report(lake)
 
 
 LOAD_VERDICTS_SQL = f"""

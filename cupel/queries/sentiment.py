@@ -111,12 +111,17 @@ WORD_WEIGHTS_SQL = f"""
 """
 
 
-def sentiment_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the last half year's examples, by a stored model trained on the others."""
+def sentiment_model_holdout(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
+    """Predictions for the last half year's examples, by a model trained on the others.
+
+    The model is stored for ``TextClassifier.load``, in scratch space unless a folder is given.
+    """
     examples = _examples(spark, data_dir)
     is_held_out = F.coalesce(F.col(DATE) >= shop.HALF_YEAR_START, F.lit(False))
     model = train_sentiment_model(examples.where(~is_held_out))
-    model.save(spark, scratch_folder(spark, "sentiment-model"))
+    model.save(spark, model_folder or scratch_folder(spark, "sentiment-model"))
     held_out = examples.where(is_held_out).select(ID, REVIEW, TRUE_LABEL)
     return with_sentiment(held_out, learned_scorer(model), label=PREDICTED_LABEL)
 

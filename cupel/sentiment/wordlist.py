@@ -65,7 +65,9 @@ def word_list_scorer(word_list: DataFrame, name: str = "word_list") -> Scorer:
 def with_scores(
     rows: DataFrame, word_list: DataFrame, text: str = REVIEW, max_inline: int = MAX_INLINE_WORDS
 ) -> DataFrame:
-    """Add the score as well as the label. Both are null for null, empty and all-space text."""
+    """``with_sentiment`` by a word list, which adds the score as well as the label."""
+    if text not in rows.columns:
+        return rows
     review = F.when(has_text(column(text)), column(text))
     scored = _scoring(word_list, max_inline)(rows, review, SCORE)
     return scored.withColumn(SENTIMENT, _label(F.col(SCORE)))

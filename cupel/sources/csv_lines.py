@@ -21,7 +21,7 @@ REJECT_REASON = "reject_reason"
 MALFORMED = "_malformed_line"
 LENIENT_DIALECT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
-LINES_PER_PART = 500_000
+MIN_LINES_PER_PART, MAX_LINES_PER_PART = 10_000, 1_000_000
 
 # Where ``write_files`` puts a part of a file. The groups are the folder and the file's name.
 PART_PATH = r"/folder=([^/]*)/part=\d+-([^/]*)/[^/]*$"
@@ -82,18 +82,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_files(
-    lines: DataFrame,
-    target: str,
-    schema: StructType,
-    group_by: str = "folder",
-    lines_per_part: int = LINES_PER_PART,
+    lines: DataFrame, target: str, schema: StructType, lines_per_part: int | None = None
 ) -> list[str]:
-    """Turn a line table back into CSV files; return one folder per value of ``group_by``.
+    """Turn a line table back into CSV files, and return the path of each of its folders.
 
-    A long file is cut into parts, each with a header, so that no task writes more than
-    ``lines_per_part`` of its lines. A part without the file's own header gets that of ``schema``.
+    A long file is cut into parts, each with a header, so that no task writes all of it. By default
+    a part holds half a core's share of the lines. Later parts get the header of ``schema``.
     """
-    part = list(dict.fromkeys([group_by, "folder", "part"]))
+    spark, part = lines.sparkSession, ["folder", "part"]
+    if lines_per_part is None:
+        share = lines.count() // (2 * spark.sparkContext.defaultParallelism)
+        lines_per_part = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     number = F.abs(F.expr(f"line_no div {lines_per_part}"))
     text, is_header = F.col("line_text"), F.col("line_no") == 1
     in_file_order = [~is_header, F.col("line_no")]
@@ -113,8 +112,8 @@ def write_files(
         .write.partitionBy(*part)
         .text(target)
     )
-    names = Files(lines.sparkSession, target).names(target)
-    return [f"{target}/{name}" for name in names if name.startswith(f"{group_by}=")]
+    names = Files(spark, target).names(target)
+    return [f"{target}/{name}" for name in names if name.startswith("folder=")]
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

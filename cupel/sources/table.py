@@ -162,7 +162,11 @@ class Table:
         return self.read()
 
     def replace(
-        self, batches: Iterable[str], rows: DataFrame, split_by: Column | None = None
+        self,
+        batches: Iterable[str],
+        rows: DataFrame,
+        span: Span | None = None,
+        split_by: Column | None = None,
     ) -> None:
         """Swap ``batches`` for ``rows`` in one step, leaving all other batches untouched.
 
@@ -172,13 +176,17 @@ class Table:
         added = [self.stage(rows).batch] if split_by is None else self._stage_split(rows, split_by)
         before, replaced = self.manifest, set(batches)
         kept = {batch: span for batch, span in before.batches.items() if batch not in replaced}
-        self._publish(schema, kept | dict.fromkeys(added), before.note)
+        self._publish(schema, kept | dict.fromkeys(added, span), before.note)
 
     def clear(self) -> None:
         """Make the table count as never written."""
         if self.exists():
             self._publish(None, {}, {})
 
+    def size(self, batch: str) -> int:
+        """The bytes that a batch takes up."""
+        return self._files.size(self._folder(batch))
+
     def folders(self) -> list[str]:
         """The folders that hold the table's rows, for tools that read the files directly."""
         return list(map(self._folder, self.batches))

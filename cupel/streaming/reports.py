@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,17 +23,16 @@ from cupel.plans.incremental import add_to_totals
 from cupel.sources.table import Table
 from cupel.streaming.runner import Batch, Source, StreamSettings, start
 from cupel.streaming.state import append_unseen
-from cupel.transactions import AMOUNT, DATE, ID, LOAD_TS, load_day
+from cupel.transactions import AMOUNT, DATE, LOAD_TS, load_day
 
 
 def start_daily_revenue(
     report: Table, bronze: Source, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Keep ``report`` equal to the daily revenue of the distinct valid rows seen so far."""
-    id_if_any = F.when(F.isnotnull(ID), True).alias(ID)
 
     def write(batch: Batch) -> None:
-        new = _remember(batch, report, passing_rows(batch.rows, rules), DATE, AMOUNT, id_if_any)
+        new = _remember(batch, report, passing_rows(batch.rows, rules), DATE, AMOUNT)
         add_to_totals(report, daily_revenue(new), [DATE], batch.note)
 
     return start(bronze, settings, write, report)
@@ -59,8 +58,8 @@ def start_daily_metrics(
     return start(bronze, settings, write, report)
 
 
-def _remember(batch: Batch, report: Table, rows: DataFrame, *kept: Column | str) -> DataFrame:
+def _remember(batch: Batch, report: Table, rows: DataFrame, *kept: str) -> DataFrame:
     """The stamp and the ``kept`` columns of those distinct ``rows`` that are new to ``report``."""
     seen = Table(report.spark, f"{report.path}_seen/{batch.stream_id}", report.file_format)
-    short_rows = rows.select(fingerprint(rows.columns).alias("row"), LOAD_TS, *kept)
-    return append_unseen(batch, seen, short_rows)
+    record = fingerprint(name for name in rows.columns if name != LOAD_TS)
+    return append_unseen(batch, seen, rows.select(record.alias("record"), LOAD_TS, *kept))

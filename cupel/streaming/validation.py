@@ -31,8 +31,8 @@ def start_routing(
     Without ``today``, a batch is judged as of the day of its first write, even if a restart
     finishes it on the next.
     """
-    if policy.ignore:
-        raise ValueError("routing compares whole rows; use start_deduplication across loads")
+    if policy.ignore or policy.max_invalid_share is not None:
+        raise ValueError("routing compares whole rows, and cannot hold back loads")
 
     def write(batch: Batch) -> None:
         if batch.is_in(lake.quarantine):

@@ -20,9 +20,9 @@ def test_revenue_counts_undated_rows_and_repeated_ids(spark):
     }
 
 
-def test_revenue_reads_three_columns_of_silver(spark, lake):
+def test_revenue_reads_two_columns_of_silver(spark, lake):
     plan = plan_of(daily_revenue(lake.silver.overwrite(frame(spark, [sale()]))), "formatted")
-    columns = "transaction_id:string,transaction_amount:decimal(10,2),transaction_date:date"
+    columns = "transaction_amount:decimal(10,2),transaction_date:date"
     assert f"ReadSchema: struct<{columns}>" in plan
 
 

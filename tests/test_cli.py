@@ -85,3 +85,4 @@ def test_stream_carries_on_where_it_stopped(cupel, lake, tmp_path):
         write_csv(tmp_path / "inbox" / f"{name}.csv", csv_line(name), csv_line(key=""))
         printed = cupel("stream", lake.root, tmp_path / "inbox", tmp_path / "checkpoint")
     assert "Silver holds 2 rows and quarantine 2" in printed
+    assert "has 1 batches" in cupel("compact", lake.root, "silver")
