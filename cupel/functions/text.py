@@ -36,3 +36,8 @@ def ascii_lower(text: Column) -> Column:
 def single_line(text: Column) -> Column:
     """``text`` with a space in place of each carriage return and each line feed."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
+def sql_literal(text: str) -> str:
+    """``text`` quoted for use in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import column, total
 
 
-def reference_check(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def key_matches(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row of counts on how ``key`` in ``child`` matches ``parent_key`` in ``parent``.
 
     A child row has a null key, is an orphan, or is matched; it is also ambiguous if the parent

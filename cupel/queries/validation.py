@@ -8,8 +8,8 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.duplicates import repeated_rows
+from cupel.operators.foreign_keys import key_matches
 from cupel.operators.identity import conflicting_ids, id_clusters, version_history
-from cupel.operators.references import reference_check
 from cupel.operators.rules import forbidden_combination, not_future, not_null, positive
 from cupel.operators.validation import REASON, fails_any, split, stack_layers
 from cupel.queries import shop, sql
@@ -66,7 +66,7 @@ def foreign_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key of the order book, the rows that a join on it would lose or repeat."""
     table = cache(partial(shop.order_book, spark, data_dir))
     checks = {
-        key: reference_check(table(child), key, table(parent), parent_key)
+        key: key_matches(table(child), key, table(parent), parent_key)
         for child, key, parent, parent_key in FOREIGN_KEYS
     }
     return stack_layers(**checks).withColumnRenamed("layer", "foreign_key")

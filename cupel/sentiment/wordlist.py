@@ -8,16 +8,16 @@ A word list is a table of ``word`` (lower case, unique) and ``kind``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.functions.hashing import fingerprint
-from cupel.functions.text import has_text, words
+from cupel.functions.text import has_text, sql_literal, words
 from cupel.operators.joins import lookup
 from cupel.sentiment.scorer import Scorer
 from cupel.sources.scratch import materialize
@@ -29,6 +29,7 @@ SCORE = "sentiment_score"
 MAX_INLINE_WORDS = 20_000
 
 KINDS = ("positive", "negative", "negator")
+WordsByKind = Mapping[str, Sequence[str]]
 
 # A starter list for English product reviews.
 ENGLISH_WORDS = {
@@ -74,18 +75,17 @@ def with_scores(
 
 
 def _scoring(word_list: DataFrame, max_inline: int) -> Callable[..., DataFrame]:
-    listed = word_list.where(F.col("kind").isin(*KINDS)).select("word", "kind")
+    listed = word_list.where(F.col("kind").isin(*KINDS)).select("word", "kind").dropna()
     entries = listed.take(max_inline + 1)
-    if len(entries) <= max_inline:
-        return partial(_score_inline, entries)
-    return partial(_score_by_join, listed)
+    if len(entries) > max_inline:
+        return partial(_score_by_join, listed)
+    by_kind = {kind: [entry.word for entry in entries if entry.kind == kind] for kind in KINDS}
+    return partial(_score_inline, by_kind)
 
 
-def _score_inline(entries: list[Row], rows: DataFrame, text: Column, score: str) -> DataFrame:
-    def is_kind(word: Column, *kinds: str) -> Column:
-        return word.isin([entry.word for entry in entries if entry.kind in kinds])
-
-    return rows.withColumn(score, _total(words(text), is_kind))
+def _score_inline(by_kind: WordsByKind, rows: DataFrame, text: Column, score: str) -> DataFrame:
+    with_words = rows.withColumn("_words", words(text))
+    return with_words.withColumn(score, _total("_words", by_kind)).drop("_words")
 
 
 def _score_by_join(listed: DataFrame, rows: DataFrame, text: Column, score: str) -> DataFrame:
@@ -98,30 +98,34 @@ def _score_by_join(listed: DataFrame, rows: DataFrame, text: Column, score: str)
         "words",
     )
     # Each group holds the words of one text, so it is no larger than the row it came from.
-    placed = F.struct("position", F.coalesce("kind", F.lit("unlisted")).alias("kind"))
     scores = (
         lookup(occurrences, listed, ["word"], "left")
         .groupBy("_text_key")
-        .agg(_total(F.sort_array(F.collect_list(placed))["kind"], Column.isin).alias("_score"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "kind")))["kind"].alias("kinds"))
+        .select("_text_key", _total("kinds", {kind: [kind] for kind in KINDS}).alias("_score"))
     )
     scored = lookup(keyed.drop("_text"), materialize(scores, "scores"), ["_text_key"], "left")
     return scored.withColumn(score, F.col("_score")).drop("_text_key", "_score")
 
 
-def _total(items: Column, is_kind: Callable[..., Column]) -> Column:
-    """Fold a text's words into its score; ``reach`` is how many more words a negator affects."""
+def _total(array_name: str, by_kind: WordsByKind) -> Column:
+    """Fold a text's words into its score; ``reach`` is how many more words a negator affects.
+
+    This is SQL text because a column expression would cost a call into the JVM per listed word.
+    """
 
-    def step(state: Column, word: Column) -> Column:
-        is_negated = state["reach"] > 0
-        points = F.when(is_kind(word, "positive"), 1).when(is_kind(word, "negative"), -1)
-        score = state["score"] + points.otherwise(0) * F.when(is_negated, -1).otherwise(1)
-        reach = F.when(is_kind(word, "negator"), 2).otherwise(state["reach"] - 1)
-        after = F.struct(score.alias("score"), reach.alias("reach"))
-        # Most words change nothing, and cost one lookup.
-        return F.when(is_negated | is_kind(word, *KINDS), after).otherwise(state)
+    def is_a(*kinds: str) -> str:
+        literals = [sql_literal(word) for kind in kinds for word in by_kind[kind]]
+        return f"word IN ({', '.join(literals)})" if literals else "false"
 
-    start = F.struct(F.lit(0).alias("score"), F.lit(0).alias("reach"))
-    return F.aggregate(items, start, step, lambda state: state["score"])
+    points = f"CASE WHEN {is_a('positive')} THEN 1 WHEN {is_a('negative')} THEN -1 ELSE 0 END"
+    next_state = f"""named_struct(
+        'score', state.score + {points} * if(state.reach > 0, -1, 1),
+        'reach', if({is_a("negator")}, 2, state.reach - 1)
+    )"""
+    # Most words change nothing, and cost one lookup.
+    step = f"(state, word) -> if(state.reach > 0 OR {is_a(*KINDS)}, {next_state}, state)"
+    return F.expr(f"aggregate({array_name}, named_struct('score', 0, 'reach', 0), {step}).score")
 
 
 def _label(score: Column) -> Column:

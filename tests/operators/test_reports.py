@@ -4,8 +4,8 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from cupel.operators.corrections import corrected
+from cupel.operators.foreign_keys import key_matches
 from cupel.operators.loads import reconcile, replayed_loads, volume_alerts
-from cupel.operators.references import reference_check
 from cupel.operators.revenue import daily_revenue, revenue_trend
 from cupel.transactions import DATE, LOAD_TS, field_rules
 from tests.support.plans import plan_of
@@ -69,10 +69,10 @@ def test_only_clear_misspellings_are_corrected(spark):
     assert keyed(result, "given", "value") == fixes | {None: None}
 
 
-def test_reference_check_tells_orphans_from_nulls(spark):
+def test_key_matches_tell_orphans_from_nulls(spark):
     child = frame(spark, [(key,) for key in (1, 2, 2, 9, 9, 9, None)], "key int")
     parent = frame(spark, [(key,) for key in (1, 2, 2, 3, None)], "id int")
-    assert reference_check(child, "key", parent, "id").first().asDict() == {
+    assert key_matches(child, "key", parent, "id").first().asDict() == {
         "row_count": 7,
         "null_key_rows": 1,
         "orphan_rows": 3,

@@ -1,5 +1,6 @@
 """Every query that SQL can state, held against DuckDB on typical, odd and empty tables."""
 
+import re
 from functools import partial
 
 import pytest
@@ -18,6 +19,7 @@ from cupel.queries import (
     streams,
     validation,
 )
+from tests.support.plans import plan_of
 from tests.support.sql import assert_matches_sql
 
 STATEMENTS = {
@@ -96,7 +98,9 @@ SIZE_AWARE = [
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, query, data_root, odd_shop, empty_shop):
     def check(data_dir):
-        assert_matches_sql(query(spark.newSession(), str(data_dir)), STATEMENTS[query], data_dir)
+        result = query(spark.newSession(), str(data_dir))
+        assert_matches_sql(result, STATEMENTS[query], data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     shops = (data_root / "sf0.001", odd_shop, empty_shop)
     run_together(spark, *(partial(check, data_dir) for data_dir in shops))

@@ -71,6 +71,13 @@ def test_scores_match_counting_by_hand(spark, max_inline, texts):
     assert keyed(scored, REVIEW, SCORE) == {text: score_by_hand(text) for text in texts}
 
 
+def test_odd_entries_and_column_names_do_not_disturb_scoring(spark):
+    entries = [("good", "positive"), ("x\\", "positive"), ("')", "negative"), (None, "negator")]
+    rows = frame(spark, [("good x", "bad", "Ohio")], f"{REVIEW} string, word string, state string")
+    scored = with_scores(rows, frame(spark, entries, "word string, kind string"))
+    assert values(scored, SCORE) == [1]
+
+
 def test_words_are_found_before_they_are_lower_cased(spark):
     texts = ["İyi ÜRÜN", "ΟΔΟΣ.Α", "café 𝐀b"]
     found = reviews(spark, texts).withColumn("words", words(F.col(REVIEW)))
