@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from cupel.cli.arguments import build_parser
 from cupel.operators.rules import MissingColumnError
-from cupel.plans.gold import UnfinishedRunError
 from cupel.plans.incremental import ForeignTableError
 from cupel.plans.run import AlreadyLoadedError
+from cupel.plans.silver import UnfinishedRunError
 from cupel.settings import session_builder
 from cupel.sources.csv_files import MalformedCsvError
 from cupel.sources.table import MissingTableError, SchemaConflictError
@@ -31,7 +31,9 @@ REFUSALS = (
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, in the active Spark session if there is one. Returns the exit status."""
     options = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = session_builder().config("spark.log.level", options.log_level).getOrCreate()
     try:
         options.command(spark, options)
     except REFUSALS as error:

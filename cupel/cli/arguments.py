@@ -11,6 +11,7 @@ from cupel.cli import commands
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cupel", description="Load, validate and report on transactions.")
+    parser.add_argument("--log-level", default="ERROR", help="how much Spark logs, such as INFO")
     choices = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: ArgumentParser) -> ArgumentParser:

@@ -9,6 +9,7 @@ one there, and a row's score is the sum over its aspects. The largest term expla
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +21,32 @@ from cupel.transactions import AMOUNT, CATEGORY, DATE, ID, PAYMENT, RATING, load
 # The model holds at most this many fixed-width rows, which bounds what scoring broadcasts.
 MAX_PATTERNS = 50_000
 
+# Counts cannot tell a rare price from an absurd one. So each band beyond this many from the
+# commonest adds one to the surprise.
+NEAR_BANDS = 3
 
-def _aspects() -> dict[str, tuple[Column, Column]]:
-    """Each aspect's name, with the context in which it is judged and its value."""
-    lag = F.datediff(load_day(), DATE)
-    everywhere = F.lit(0)
+
+class Aspect(NamedTuple):
+    """A ``value`` that is judged among rows of equal ``context``. Bands are values on a scale."""
+
+    context: Column
+    value: Column
+    is_band: bool = False
+
+    @property
+    def pattern(self) -> Column:
+        return F.xxhash64(self.context, self.context.isNull(), self.value)
+
+
+def _aspects() -> dict[str, Aspect]:
+    lag, everywhere = F.datediff(load_day(), DATE), F.lit(0)
     return {
-        "amount": (F.col(CATEGORY), F.floor(F.log2(AMOUNT))),
-        "category": (everywhere, F.col(CATEGORY)),
-        "payment_method": (load_month(), F.col(PAYMENT)),
-        "rating": (everywhere, F.col(RATING)),
-        "arrival_lag": (everywhere, F.signum(lag) * F.ceil(F.log10(F.abs(lag) + 1))),
-        "id_length": (everywhere, F.length(ID)),
+        "amount": Aspect(F.col(CATEGORY), F.floor(F.log2(AMOUNT)), is_band=True),
+        "category": Aspect(everywhere, F.col(CATEGORY)),
+        "payment_method": Aspect(load_month(), F.col(PAYMENT)),
+        "rating": Aspect(everywhere, F.col(RATING)),
+        "arrival_lag": Aspect(everywhere, F.signum(lag) * F.ceil(F.log10(F.abs(lag) + 1))),
+        "id_length": Aspect(everywhere, F.length(ID)),
     }
 
 
@@ -45,17 +60,27 @@ class AnomalyModel:
     def train(cls, silver: DataFrame) -> AnomalyModel:
         """Count patterns in one scan, and keep the commonest ``MAX_PATTERNS``."""
         observed = rows_of(
-            {"aspect": name, "context": F.xxhash64(context), "pattern": _pattern(context, value)}
-            for name, (context, value) in _aspects().items()
+            {
+                "aspect": name,
+                "context": F.xxhash64(aspect.context),
+                "pattern": aspect.pattern,
+                "band": aspect.value if aspect.is_band else 0,
+            }
+            for name, aspect in _aspects().items()
         )
-        commonest = F.max("count").over(Window.partitionBy("aspect", "context"))
+        in_context = Window.partitionBy("aspect", "context")
+        commonest = F.max(F.struct("count", "band")).over(in_context)
+        rarity = F.log(F.col("commonest.count") / F.col("count"))
+        remoteness = F.abs(F.col("band") - F.col("commonest.band")) - NEAR_BANDS
         patterns = (
             silver.select(observed)
-            .groupBy("aspect", "context", "pattern")
+            .groupBy("aspect", "context", "pattern", "band")
             .count()
             .orderBy(F.desc("count"), "aspect", "pattern")
             .limit(MAX_PATTERNS)
-            .select("aspect", "pattern", F.log(commonest / F.col("count")).alias("surprise"))
+            .withColumn("commonest", commonest)
+            .withColumn("surprise", rarity + F.greatest(remoteness, F.lit(0)))
+            .select("aspect", "pattern", "surprise")
         )
         return cls(materialize(patterns, "patterns"))
 
@@ -66,11 +91,11 @@ class AnomalyModel:
         """
         unseen = (self.patterns.agg(F.max("surprise")).first()[0] or 0.0) + 1.0
         scored, surprises = silver, {}
-        for name, (context, value) in _aspects().items():
+        for name, aspect in _aspects().items():
             known = self.patterns.where(F.col("aspect") == name).select(
                 F.col("pattern").alias(f"_{name}_pattern"), F.col("surprise").alias(f"_{name}")
             )
-            matches = _pattern(context, value) == F.col(f"_{name}_pattern")
+            matches = aspect.pattern == F.col(f"_{name}_pattern")
             scored = scored.join(F.broadcast(known), matches, "left")
             surprises[name] = F.coalesce(f"_{name}", F.lit(unseen))
         largest = F.greatest(*surprises.values())
@@ -85,7 +110,7 @@ class AnomalyModel:
         """``score``, with ``anomaly_rank``: 1 for the most unusual row, and equal on equal scores.
 
         Rows are never sorted. Scores are sums of a few logarithms at two decimals, so there are at
-        most some 30,000 of them, and ranks are read off their histogram.
+        most some 50,000 of them, and ranks are read off their histogram.
         """
         scored = self.score(silver)
         at_least_as_high = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
@@ -97,7 +122,3 @@ class AnomalyModel:
         return scored.join(F.broadcast(ranks), "anomaly_score", "left").select(
             *map(column, scored.columns), "anomaly_rank"
         )
-
-
-def _pattern(context: Column, value: Column) -> Column:
-    return F.xxhash64(context, context.isNull(), value)

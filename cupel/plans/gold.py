@@ -10,11 +10,7 @@ from cupel.operators.quarantine import reason_counts
 from cupel.operators.revenue import daily_revenue
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
-from cupel.plans.silver import run_of
-
-
-class UnfinishedRunError(RuntimeError):
-    """Silver and quarantine come from different runs."""
+from cupel.plans.silver import require_finished_run
 
 
 class GoldOutputs(NamedTuple):
@@ -24,8 +20,7 @@ class GoldOutputs(NamedTuple):
 
 def build_gold(lake: Lake) -> GoldOutputs:
     """Overwrite daily revenue and the quarantine report, and return them as stored."""
-    if run_of(lake.silver) != run_of(lake.quarantine):
-        raise UnfinishedRunError(f"the silver stage in {lake.root} stopped halfway; resume it")
+    require_finished_run(lake)
     note = _sources(lake)
     revenue, reasons = daily_revenue(lake.silver.read()), reason_counts(lake.quarantine.read())
     return GoldOutputs(

@@ -7,7 +7,8 @@ note, the last stamp that the table holds; it is stored in the same step as the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +28,13 @@ from cupel.sources.table import BATCH, Table
 from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS, load_month
 
 PROCESSED_THROUGH = "processed_through"
+JUDGED_ON = "judged_on"
 
 
 class ForeignTableError(RuntimeError):
     """A job was asked to add to a table that another job has filled, which would repeat rows."""
 
 
-class Increment(NamedTuple):
-    """The loads that a table lacks, the note to store with them, and whether a write is due."""
-
-    rows: DataFrame
-    note: dict
-    is_due: bool
-
-
 def merge_new_records(
     lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY, bronze: DataFrame | None = None
 ) -> None:
@@ -52,26 +46,28 @@ def merge_new_records(
     """
     if policy.max_invalid_share is not None:
         raise ValueError("a merge cannot hold back loads; use a full run")
-    rules = policy.rules(clock.today)
+    source = lake.bronze if bronze is None else bronze
 
-    def labelled_loads_after(stamp: str | None) -> Increment:
-        loads = _loads_after(lake.bronze if bronze is None else bronze, stamp)
-        return loads._replace(rows=policy.label(lake, loads.rows)) if policy.scorer else loads
+    def merge(layers: list[Table], through: str | None, today: date) -> None:
+        rows, rules = _loads(source, bookmark(layers[0]), through), policy.rules(today)
+        rows = policy.label(lake, rows) if policy.scorer else rows
+        note = {PROCESSED_THROUGH: through, JUDGED_ON: today.isoformat()}
 
-    bookmarks = {table: bookmark(table) for table in (lake.silver, lake.quarantine)}
-    increments = {stamp: labelled_loads_after(stamp) for stamp in set(bookmarks.values())}
+        def add_to(layer: Table) -> None:
+            if layer is lake.silver:
+                layer.append(new_records(passing_rows(rows, rules), layer, policy), note)
+            else:
+                layer.append(failing_rows(rows, rules), note)
 
-    def merge_silver() -> None:
-        rows, note, is_due = increments[bookmarks[lake.silver]]
-        if is_due:
-            lake.silver.append(new_records(passing_rows(rows, rules), lake.silver, policy), note)
+        run_together(lake.spark, *(partial(add_to, layer) for layer in layers))
 
-    def merge_quarantine() -> None:
-        rows, note, is_due = increments[bookmarks[lake.quarantine]]
-        if is_due:
-            lake.quarantine.append(failing_rows(rows, rules), note)
-
-    run_together(lake.spark, merge_silver, merge_quarantine)
+    behind, ahead = sorted((lake.silver, lake.quarantine), key=lambda layer: bookmark(layer) or "")
+    if bookmark(behind) != bookmark(ahead):
+        # Judged as of another day, a row could end up in both layers or in neither.
+        merge([behind], bookmark(ahead), date.fromisoformat(ahead.note[JUDGED_ON]))
+    latest = _latest_stamp(source, bookmark(ahead))
+    if latest or not (behind.exists() and ahead.exists()):
+        merge([behind, ahead], latest, clock.today)
 
 
 def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) -> None:
@@ -97,11 +93,11 @@ def refresh_daily_revenue(
 
     Copies share a load, so revenue adds up across loads and earlier ones are not read again.
     """
-    rows, note, is_due = _loads_after(bronze, bookmark(report))
-    added = daily_revenue(clean_rows(rows, rules))
+    latest = _latest_stamp(bronze, bookmark(report))
+    added = daily_revenue(clean_rows(_loads(bronze, bookmark(report), latest), rules))
     before = report.read() if report.exists() else added.limit(0)
-    if is_due:
-        add_to_totals(report, added, [DATE], note)
+    if latest or not report.exists():
+        add_to_totals(report, added, [DATE], {PROCESSED_THROUGH: latest})
     return restated_days(before, report.read())
 
 
@@ -131,16 +127,21 @@ def batch_names(stored_rows: DataFrame) -> list[str]:
     return [batch for (batch,) in stored_rows.select(BATCH).distinct().collect()]
 
 
-def bookmark(table: Table, key: str = PROCESSED_THROUGH) -> object:
+def bookmark(table: Table, key: str = PROCESSED_THROUGH) -> str | int | None:
     """How far the job that keeps ``key`` in the note of ``table`` has got; None at the start."""
     if table.exists() and key not in table.note:
         raise ForeignTableError(f"{table.path} was filled by another job; reset it or use another")
     return table.note.get(key)
 
 
-def _loads_after(bronze: Table | DataFrame, stamp: str | None) -> Increment:
+def _loads(bronze: Table | DataFrame, after: str | None, through: str | None = None) -> DataFrame:
     if isinstance(bronze, Table):
-        bronze = bronze.read(bronze.overlapping(stamp) if stamp else None)
-    loads = bronze.where(F.col(LOAD_TS) > stamp_literal(stamp, bronze)) if stamp else bronze
-    span = stamp_span(loads)
-    return Increment(loads, {PROCESSED_THROUGH: span and span[1]}, bool(span) or stamp is None)
+        bronze = bronze.read(bronze.overlapping(after) if after else None)
+    if after:
+        bronze = bronze.where(F.col(LOAD_TS) > stamp_literal(after, bronze))
+    return bronze.where(F.col(LOAD_TS) <= stamp_literal(through, bronze)) if through else bronze
+
+
+def _latest_stamp(bronze: Table | DataFrame, after: str | None) -> str | None:
+    span = stamp_span(_loads(bronze, after))
+    return span[1] if span else None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
+from cupel.operators.duplicates import new_rows
 from cupel.operators.joins import lookup
 from cupel.operators.loads import replayed_loads
 from cupel.operators.validation import REASON, split
@@ -15,7 +16,7 @@ from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, new_records
 from cupel.plans.lake import Lake
 from cupel.plans.policy import DEFAULT_POLICY, Policy
-from cupel.plans.silver import promote
+from cupel.plans.silver import promote, require_finished_run
 from cupel.sources.scratch import materialize
 from cupel.sources.table import BATCH, Table
 from cupel.transactions import LOAD_TS, SILVER_TS
@@ -47,20 +48,22 @@ def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY
     Rows that stay get their present reasons. Bronze is not read. A release that stopped between
     its two writes is completed as of its own day, so no row is lost or released twice.
     """
-    held = lake.quarantine.manifest
-    is_unfinished = lake.silver.note.get("released_from") == held.version
-    today = date.fromisoformat(lake.silver.note["released_on"]) if is_unfinished else clock.today
-    rows = lake.quarantine.read(held.batches).drop(REASON)
+    require_finished_run(lake)
+    number, last = lake.quarantine.note.get("release", 0) + 1, lake.silver.note
+    is_unfinished = last.get("release") == number
+    today = date.fromisoformat(last["released_on"]) if is_unfinished else clock.today
+    note, batches = {"release": number, "released_on": today.isoformat()}, lake.quarantine.batches
+
+    rows = lake.quarantine.read(batches).drop(REASON)
     passing, failing = split(rows, policy.rules(today), policy.ignore)
-    if not is_unfinished:
-        if PROCESSED_THROUGH in lake.silver.note:
-            # A merged silver layer may have taken the same record from a later delivery.
-            passing = new_records(passing, lake.silver, policy)
-        note = {"released_from": held.version, "released_on": today.isoformat()}
-        stamped = passing.withColumn(SILVER_TS, F.lit(clock.started))
-        passing = lake.silver.append(stamped, note).drop(SILVER_TS)
-    lake.quarantine.replace(held.batches, failing)
-    return passing
+    if PROCESSED_THROUGH in last:
+        # A merged silver layer may also have taken the same record from a later delivery.
+        passing = new_records(passing, lake.silver, policy)
+    elif is_unfinished:
+        passing = new_rows(passing, lake.silver.read().drop(SILVER_TS), policy.ignore)
+    released = lake.silver.append(passing.withColumn(SILVER_TS, F.lit(clock.started)), note)
+    lake.quarantine.replace(batches, failing, note)
+    return released.drop(SILVER_TS)
 
 
 def compact_small_batches(table: Table, max_bytes: int = SMALL_BATCH_BYTES) -> None:
@@ -70,4 +73,4 @@ def compact_small_batches(table: Table, max_bytes: int = SMALL_BATCH_BYTES) -> N
     if len(small) > 1:
         stamps = [stamp for span in small.values() for stamp in span or ()]
         span = (min(stamps), max(stamps)) if all(small.values()) else None
-        table.replace(small, table.read(small), span)
+        table.replace(small, table.read(small), span=span)

@@ -21,6 +21,10 @@ from cupel.sources.table import Table
 from cupel.transactions import METRICS_TS, REVIEW, SENTIMENT, SILVER_TS
 
 
+class UnfinishedRunError(RuntimeError):
+    """Silver and quarantine come from different runs."""
+
+
 class SilverOutputs(NamedTuple):
     silver: DataFrame
     quarantine: DataFrame
@@ -53,6 +57,11 @@ def run_of(table: Table) -> dict | None:
     return table.note.get("run")
 
 
+def require_finished_run(lake: Lake) -> None:
+    if run_of(lake.silver) != run_of(lake.quarantine):
+        raise UnfinishedRunError(f"the silver stage in {lake.root} stopped halfway; resume it")
+
+
 class SilverRun:
     """The three writes of one validation of ``rows``, which are already labelled.
 

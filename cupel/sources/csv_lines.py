@@ -95,8 +95,7 @@ def write_files(
         lines_per_part = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     number = F.abs(F.expr(f"line_no div {lines_per_part}"))
     text, is_header = F.col("line_text"), F.col("line_no") == 1
-    in_file_order = [~is_header, F.col("line_no")]
-    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy(*in_file_order)) == 1
+    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("place")) == 1
     header = ",".join(schema.names)
     # Spark takes the first line that is not blank for the header, so a blank one is filled in.
     content = (
@@ -106,8 +105,9 @@ def write_files(
     )
     (
         lines.withColumn("part", F.concat_ws("-", number, "file_name"))
+        .withColumn("place", F.when(~is_header, F.col("line_no")))
         .withColumn("content", content)
-        .sortWithinPartitions(*part, *in_file_order)
+        .sortWithinPartitions(*part, "place")
         .select(*part, "content")
         .write.partitionBy(*part)
         .text(target)

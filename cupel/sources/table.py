@@ -165,6 +165,7 @@ class Table:
         self,
         batches: Iterable[str],
         rows: DataFrame,
+        note: dict | None = None,
         span: Span | None = None,
         split_by: Column | None = None,
     ) -> None:
@@ -176,7 +177,7 @@ class Table:
         added = [self.stage(rows).batch] if split_by is None else self._stage_split(rows, split_by)
         before, replaced = self.manifest, set(batches)
         kept = {batch: span for batch, span in before.batches.items() if batch not in replaced}
-        self._publish(schema, kept | dict.fromkeys(added, span), before.note)
+        self._publish(schema, kept | dict.fromkeys(added, span), before.note | (note or {}))
 
     def clear(self) -> None:
         """Make the table count as never written."""

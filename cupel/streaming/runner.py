@@ -60,12 +60,12 @@ class Batch:
         return last is not None and last >= self.number
 
     def append_once(
-        self, table: Table, rows: DataFrame, span: Span | None = None, **note: object
+        self, table: Table, rows: DataFrame, note: dict | None = None, span: Span | None = None
     ) -> DataFrame:
         """Append ``rows`` unless an earlier attempt did, and return them as stored."""
         if self.is_in(table):
             return table.read(table.batches[-1:])
-        return table.append(rows, self.note | note, span)
+        return table.append(rows, self.note | (note or {}), span)
 
 
 def start(

@@ -23,10 +23,10 @@ def append_unseen(batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
     span = stamp_span(batch.rows)
     same_loads = table.overlapping(*span) if span else []
     if not same_loads:
-        return batch.append_once(table, deduplicate(rows), span)
+        return batch.append_once(table, deduplicate(rows), span=span)
     in_span = F.col(LOAD_TS).between(*(stamp_literal(end, rows) for end in span))
     known = table.read(same_loads).where(in_span).drop(SILVER_TS)
-    return batch.append_once(table, new_rows(rows, known), span)
+    return batch.append_once(table, new_rows(rows, known), span=span)
 
 
 def with_running_counts(stream: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.clock import RunClock
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
+from cupel.plans.incremental import JUDGED_ON
 from cupel.plans.lake import Lake
 from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.sources.table import Table
@@ -36,11 +37,12 @@ def start_routing(
 
     def write(batch: Batch) -> None:
         if batch.is_in(lake.quarantine):
-            day = date.fromisoformat(lake.quarantine.note["judged_on"])
+            day = date.fromisoformat(lake.quarantine.note[JUDGED_ON])
         else:
             day = RunClock.now(lake.spark, today).today
         labelled, rules = policy.label(lake, batch.rows), policy.rules(day)
-        batch.append_once(lake.quarantine, failing_rows(labelled, rules), judged_on=day.isoformat())
+        note = {JUDGED_ON: day.isoformat()}
+        batch.append_once(lake.quarantine, failing_rows(labelled, rules), note)
         append_unseen(batch, lake.silver, passing_rows(labelled, rules))
 
     return start(bronze, settings, write, lake.silver)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from cupel import Policy, promote
+from cupel import Policy, RunClock, promote
 from cupel.operators.revenue import daily_revenue
 from cupel.operators.validation import clean_rows
 from cupel.plans.bronze import append_load
@@ -47,6 +47,16 @@ def test_a_merge_that_stopped_halfway_is_completed(spark, lake, clock, layer):
     assert values(lake.quarantine.read(), LOAD_TS) == list(first_arrivals.values())
 
 
+@pytest.mark.parametrize("layer", ["silver", "quarantine"])
+def test_a_merge_completed_on_the_next_day_is_judged_as_it_was_begun(spark, lake, clock, layer):
+    lake.bronze.append(frame(spark, [sale("A", day="2026-01-01", loaded="2025-12-31")]))
+    with stopping_at(getattr(lake, layer)):
+        merge_new_records(lake, clock)
+    lake.bronze.append(frame(spark, [sale("B", day="2026-01-01", loaded="2026-01-01")]))
+    merge_new_records(lake, RunClock.now(spark, date(2026, 1, 1)))
+    assert (values(lake.quarantine.read(), ID), values(lake.silver.read(), ID)) == (["A"], ["B"])
+
+
 def test_a_merge_labels_reviews_if_the_policy_has_a_scorer(spark, lake, clock):
     policy = Policy(word_list_scorer(english_word_list(spark)))
     merge_new_records(lake, clock, policy, frame(spark, [sale("A", review="Awful.", stars=5)]))

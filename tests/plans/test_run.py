@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from cupel import Lake, RunClock, build_gold, resume, run_stages, summarize
-from cupel.plans.gold import UnfinishedRunError, gold_is_current
+from cupel.plans.gold import gold_is_current
 from cupel.plans.run import AlreadyLoadedError
-from cupel.plans.silver import run_of
+from cupel.plans.silver import UnfinishedRunError, run_of
 from cupel.plans.summary import layer_totals
 from cupel.transactions import ID
 from tests.support.faults import stopping_at
