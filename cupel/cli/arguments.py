@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import date
 
 from cupel.cli import commands
+from cupel.plans.monitoring import REPORTS
 
 
 def build_parser() -> ArgumentParser:
@@ -60,6 +61,10 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("checkpoint", help="a shared folder; use the same one on every start")
     stream.add_argument("--interval", help="keep running, with a batch as often as '1 minute'")
 
+    add(commands.monitor, lake, day, policy).add_argument(
+        "--only", nargs="+", default=[], choices=REPORTS, metavar="NAME", help=", ".join(REPORTS)
+    )
+
     train = add(commands.train)
     train.add_argument("labelled", help="Parquet files with reviews and human labels")
     train.add_argument("folder", help="a folder that does not exist yet")

@@ -17,6 +17,7 @@ from cupel.plans.bronze import Intake, ingest_all, salvage
 from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.incremental import merge_new_records
 from cupel.plans.lake import Lake
+from cupel.plans.monitoring import build_reports
 from cupel.plans.policy import Policy
 from cupel.plans.repair import compact_small_batches, release_matured, roll_back_replays
 from cupel.plans.run import resume as resume_run
@@ -131,6 +132,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         _print_split(lake)
 
 
+def monitor(spark: SparkSession, options: Namespace) -> None:
+    """Store reports on the feed's health: volumes, lags, failure spikes, odd values and more."""
+    lake, clock, policy = _judging(spark, options)
+    for name, report in build_reports(lake, clock, policy, options.only).items():
+        print(f"Wrote {report.count():,} rows to {lake.report(name).path}")
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn a sentiment model from human labels, and store it."""
     model = train_sentiment_model(labelled_examples(spark.read.parquet(options.labelled)))

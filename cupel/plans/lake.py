@@ -6,6 +6,7 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from cupel.sources.files import Files
 from cupel.sources.table import Table
 
 
@@ -38,11 +39,23 @@ class Lake:
         """The stored labels of one scorer."""
         return self.table(f"labels/{quote(scorer_name, safe='')}")
 
-    def layers(self) -> list[Table]:
-        return [table for table in vars(self).values() if isinstance(table, Table)]
+    def report(self, name: str) -> Table:
+        """One of the reports on the feed's health."""
+        return self.table(f"reports/{name}")
+
+    def layers(self) -> dict[str, Table]:
+        """The lake's fixed tables by name, from bronze onwards."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
+    def create_views(self) -> None:
+        """Let SQL in this session read each stored layer by its name, as it is now."""
+        for name, table in self.layers().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
 
     def reset(self) -> None:
-        """Empty every layer. Stored labels stay, as they depend on the text alone."""
+        """Empty every layer and report. Stored labels stay, as they depend on the text alone."""
+        reports = map(self.report, Files(self.spark, self.root).names(f"{self.root}/reports"))
         # Bronze goes last, so a reset that is cut short still trips the guard against reruns.
-        for table in reversed(self.layers()):
+        for table in (*reports, *reversed(self.layers().values())):
             table.clear()

@@ -23,7 +23,7 @@ def delivery(spark):
 
 
 def versions(lake):
-    return [table.version for table in lake.layers()]
+    return [table.version for table in lake.layers().values()]
 
 
 def test_layers_lie_under_the_root(lake, clock, delivery):
@@ -39,6 +39,13 @@ def test_layers_lie_under_the_root(lake, clock, delivery):
     }
 
 
+def test_layers_can_be_read_in_sql(spark, lake, clock, delivery):
+    run_stages(lake, [delivery], clock)
+    analyst = spark.newSession()
+    Lake(analyst, lake.root).create_views()
+    assert values(analyst.sql("SELECT * FROM quarantine"), ID) == ["B"]
+
+
 def test_a_second_run_is_refused_and_changes_no_file(lake, clock, delivery):
     run_stages(lake, [delivery], clock)
     files = set(Path(lake.root).rglob("*"))

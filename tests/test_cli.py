@@ -66,6 +66,7 @@ def test_a_lake_is_gated_rolled_back_and_released(cupel, lake, tmp_path):
     path = write_csv(tmp_path / "a.csv", csv_line("A"), csv_line("B", day="2026-01-01"))
     cupel("bronze", lake.root, path, path)
     assert "held" in cupel("silver", lake.root, "--max-invalid-share", 0.3, *TODAY)
+    assert "Wrote 2 rows" in cupel("monitor", lake.root, "--only", "replayed_loads")
     cupel("rollback", lake.root, *TODAY)
     assert "Released 1 rows" in cupel("release", lake.root, "--today", "2026-01-01")
     assert values(lake.daily_revenue.read(), "transaction_count") == [1, 1]
