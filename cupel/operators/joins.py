@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from cupel.functions.columns import all_of, column, total
 from cupel.functions.hashing import row_hash
@@ -15,7 +16,7 @@ from cupel.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
 MAX_HOT_KEYS = 10_000
 MAX_PARTS_PER_KEY = 10_000
 
-# What a broadcast spends on each row and on each value, beyond the value's own length.
+# What a broadcast spends on each row and on each value, beyond the length of its text.
 ROW_BYTES, VALUE_BYTES = 32, 8
 
 
@@ -42,11 +43,21 @@ def lookup(
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the uncompressed values of ``stored`` are within ``MAX_BROADCAST_BYTES``."""
-    lengths = [F.octet_length(column(name).cast("string")) for name in stored.columns]
-    overhead = F.count("*") * (ROW_BYTES + VALUE_BYTES * len(lengths))
-    size = stored.agg(sum(map(total, lengths), overhead)).first()[0]
-    return size <= MAX_BROADCAST_BYTES.of(stored.sparkSession)
+    """Whether the uncompressed values of ``stored`` are within ``MAX_BROADCAST_BYTES``.
+
+    File sizes would not prove that, as repeated values compress to almost nothing. Values are read
+    only if the number of rows doesn't settle it.
+    """
+    row_bytes = ROW_BYTES + VALUE_BYTES * len(stored.columns)
+    bytes_left = MAX_BROADCAST_BYTES.of(stored.sparkSession) - stored.count() * row_bytes
+    lengths = [
+        total(F.octet_length(column(field.name).cast("string")))
+        for field in stored.schema
+        if not isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
+    ]
+    if lengths and bytes_left >= 0:
+        bytes_left -= sum(stored.agg(*lengths).first())
+    return bytes_left >= 0
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

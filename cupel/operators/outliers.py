@@ -3,7 +3,7 @@
 Clipping takes dozens of steps, and a Spark job for each would be slow. So a pass condenses each
 group's amounts into narrow cells of the logarithm, and one task clips whole cells for as long as
 that is exact. When a cut falls inside a cell, the next pass applies it to the amounts themselves.
-The number of cells is bounded by the type: 230,000 per group for ``decimal(10,2)``.
+The number of cells is bounded by the type: 1.3 million per group for ``decimal(10,2)``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from cupel.functions.columns import total
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
-CELL_WIDTH = 0.0001
+CELL_WIDTH = 0.00001
 
 
 def plausible_limits(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import has_text
-from cupel.operators.joins import lookup
+from cupel.operators.joins import fits_broadcast, lookup
 from cupel.sentiment.scorer import Scorer, with_sentiment
 from cupel.sources.table import Table
 from cupel.transactions import REVIEW, SENTIMENT
@@ -19,7 +19,7 @@ def label_new_texts(store: Table, rows: DataFrame, scorer: Scorer) -> DataFrame:
     texts = rows.select(REVIEW).where(has_text(F.col(REVIEW))).distinct()
     if store.exists():
         # Spark would move a plain anti join below the distinct, where a stock phrase is a hot key.
-        known = store.read().select(REVIEW, LABELLED_IN_RUN)
+        known = _labels_for(rows, store).select(REVIEW, LABELLED_IN_RUN)
         texts = texts.join(known, REVIEW, "left").where(F.isnull(LABELLED_IN_RUN)).select(REVIEW)
     run = store.note.get("runs", 0) + 1
     labels = with_sentiment(texts, scorer).withColumn(LABELLED_IN_RUN, F.lit(run))
@@ -28,4 +28,13 @@ def label_new_texts(store: Table, rows: DataFrame, scorer: Scorer) -> DataFrame:
 
 def with_stored_labels(rows: DataFrame, store: Table) -> DataFrame:
     """Add or replace the label column with the stored label of each row's review."""
-    return lookup(rows.drop(SENTIMENT), store.read().select(REVIEW, SENTIMENT), [REVIEW], "left")
+    labels = _labels_for(rows, store).select(REVIEW, SENTIMENT)
+    return lookup(rows.drop(SENTIMENT), labels, [REVIEW], "left")
+
+
+def _labels_for(rows: DataFrame, store: Table) -> DataFrame:
+    """At least the stored labels that ``rows`` need. A small batch doesn't shuffle all the rest."""
+    wanted = rows.select(F.xxhash64(REVIEW).alias("_wanted"))
+    if not fits_broadcast(wanted):
+        return store.read()
+    return store.read().join(F.broadcast(wanted), F.xxhash64(REVIEW) == F.col("_wanted"), "semi")

@@ -18,7 +18,7 @@ class Limit(NamedTuple):
 
 
 # A lookup table is broadcast if it measures no more than this, uncompressed.
-MAX_BROADCAST_BYTES = Limit("spark.cupel.maxBroadcastBytes", 32 * 1024 * 1024)
+MAX_BROADCAST_BYTES = Limit("spark.cupel.maxBroadcastBytes", 64 * 1024 * 1024)
 
 # A join key with more rows than this is spread over several tasks.
 MAX_ROWS_PER_KEY = Limit("spark.cupel.maxRowsPerKey", 100_000)
