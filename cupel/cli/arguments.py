@@ -65,6 +65,8 @@ def build_parser() -> ArgumentParser:
         "--only", nargs="+", default=[], choices=REPORTS, metavar="NAME", help=", ".join(REPORTS)
     )
 
+    add(commands.suggest, lake)
+
     train = add(commands.train)
     train.add_argument("labelled", help="Parquet files with reviews and human labels")
     train.add_argument("folder", help="a folder that does not exist yet")

@@ -12,6 +12,7 @@ from cupel.clock import RunClock
 from cupel.models.sentiment import learned_scorer, train_sentiment_model
 from cupel.models.text import TextClassifier
 from cupel.operators.rules import sql_rule
+from cupel.operators.suggestions import suggest_rules
 from cupel.operators.synthetic import flawed_feed
 from cupel.plans.bronze import Intake, ingest_all, salvage
 from cupel.plans.gold import GoldOutputs, build_gold
@@ -33,7 +34,7 @@ from cupel.sources.csv_lines import FILE, REJECT_REASON, audit_files, read_lines
 from cupel.streaming.ingest import start_ingest
 from cupel.streaming.runner import StreamSettings
 from cupel.streaming.validation import start_routing
-from cupel.transactions import RECORD_SCHEMA, transaction_rules
+from cupel.transactions import RECORD, RECORD_SCHEMA, transaction_rules
 
 ROWS_SHOWN = 100
 
@@ -139,6 +140,13 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         print(f"Wrote {report.count():,} rows to {lake.report(name).path}")
 
 
+def suggest(spark: SparkSession, options: Namespace) -> None:
+    """Print rules that nearly all of silver meets, as JSON for --rules."""
+    clean = _lake(spark, options).silver.read()
+    suggestions = suggest_rules(clean, [name for name in RECORD if name in clean.columns])
+    print(json.dumps([suggestion._asdict() for suggestion in suggestions], indent=2))
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn a sentiment model from human labels, and store it."""
     model = train_sentiment_model(labelled_examples(spark.read.parquet(options.labelled)))

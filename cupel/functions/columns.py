@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
+
+
+def sql_name(name: str) -> str:
+    """A column's name, quoted for use in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -25,6 +31,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_finite(number: Column) -> Column:
+    """False for the infinities and for NaN, which Spark orders above them."""
+    return F.abs(number.cast("double")) < math.inf
+
+
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum of ``value`` over the rows that meet ``where``; 0 rather than null if there are none."""
     value = F.col(value) if isinstance(value, str) else value

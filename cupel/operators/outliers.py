@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import total
+from cupel.functions.columns import is_finite, total
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
@@ -30,14 +30,12 @@ def plausible_limits(
     """Per group, the range of ``value`` that is left once no outlier remains.
 
     Each step drops for good the rows whose logarithm lies more than ``deviations`` population
-    standard deviations from the mean of the rows still kept. Only positive values take part.
+    standard deviations from the mean of the rows still kept. Only finite, positive values count.
     """
     if deviations < 1:
         raise ValueError("a cut below one deviation could leave no rows")
-    amounts = materialize(
-        rows.where(F.col(value) > 0).groupBy(by, value).count().withColumn("log", F.log(value)),
-        "amounts",
-    )
+    counted = rows.where((F.col(value) > 0) & is_finite(F.col(value))).groupBy(by, value).count()
+    amounts = materialize(counted.withColumn("log", F.log(value)), "amounts")
     schema = StructType([amounts.schema[by]])
     schema.add("low", "double").add("high", "double").add("is_final", "boolean")
     is_inside = F.col("log").between(F.col("low"), F.col("high"))

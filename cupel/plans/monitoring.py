@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,58 +29,38 @@ from cupel.transactions import (
 )
 
 
-class Feed:
+class Feed(NamedTuple):
     """Labelled bronze rows, with the rules and the day by which they are judged."""
 
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule], today: date):
-        self.rows, self.rules, self.today = rows, rules, today
+    rows: DataFrame
+    rules: Sequence[Rule]
+    today: date
 
-    def load_volume(self) -> DataFrame:
-        return loads.volume_alerts(self.rows)
 
-    def arrival_lag(self) -> DataFrame:
-        return loads.arrival_lag(self.rows)
+def _failure_spikes(feed: Feed) -> DataFrame:
+    dated = feed.rows.withColumn("load_day", load_day())
+    return metrics.failure_spikes(metrics.rule_counts(dated, feed.rules, ["load_day"]), "load_day")
 
-    def replayed_loads(self) -> DataFrame:
-        return loads.replayed_loads(self.rows.drop(SENTIMENT))
 
-    def failure_spikes(self) -> DataFrame:
-        dated = self.rows.withColumn("load_day", load_day())
-        counts = metrics.rule_counts(dated, self.rules, by=["load_day"])
-        return metrics.failure_spikes(counts, "load_day")
+def _value_drift(feed: Feed) -> DataFrame:
+    dated = feed.rows.withColumn("load_month", load_month())
+    return profiling.value_mix_drift(dated, "load_month", [CATEGORY, PAYMENT, RATING])
 
-    def rule_overlap(self) -> DataFrame:
-        return metrics.rule_overlap(self.rows, self.rules)
 
-    def quarantine_backlog(self) -> DataFrame:
-        return quarantine.backlog(quarantine.resend_status(self.rows, self.rules, self.today))
-
-    def quarantine_sample(self) -> DataFrame:
-        return quarantine.review_sample(failing_rows(self.rows, self.rules))
-
-    def top_customers(self) -> DataFrame:
-        return quarantine.top_customers(self.rows, self.rules)
-
-    def conflicting_ids(self) -> DataFrame:
-        return identity.conflicting_ids(passing_rows(self.rows, self.rules))
-
-    def column_profile(self) -> DataFrame:
-        return profiling.column_profile(self.rows, RECORD)
-
-    def offending_values(self) -> DataFrame:
-        return profiling.offending_values(self.rows, conventions())
-
-    def corrections(self) -> DataFrame:
-        return corrections.suggested_corrections(self.rows, KNOWN_VALUES)
-
-    def value_drift(self) -> DataFrame:
-        dated = self.rows.withColumn("load_month", load_month())
-        return profiling.value_mix_drift(dated, "load_month", [CATEGORY, PAYMENT, RATING])
-
-
-# Each public method of ``Feed`` is a report.
 REPORTS: dict[str, Callable[[Feed], DataFrame]] = {
-    name: method for name, method in vars(Feed).items() if not name.startswith("_")
+    "load_volume": lambda feed: loads.volume_alerts(feed.rows),
+    "arrival_lag": lambda feed: loads.arrival_lag(feed.rows),
+    "replayed_loads": lambda feed: loads.replayed_loads(feed.rows.drop(SENTIMENT)),
+    "failure_spikes": _failure_spikes,
+    "rule_overlap": lambda feed: metrics.rule_overlap(feed.rows, feed.rules),
+    "quarantine_backlog": lambda feed: quarantine.backlog(quarantine.resend_status(*feed)),
+    "quarantine_sample": lambda feed: quarantine.review_sample(failing_rows(feed.rows, feed.rules)),
+    "top_customers": lambda feed: quarantine.top_customers(feed.rows, feed.rules),
+    "conflicting_ids": lambda feed: identity.conflicting_ids(passing_rows(feed.rows, feed.rules)),
+    "column_profile": lambda feed: profiling.column_profile(feed.rows, RECORD),
+    "offending_values": lambda feed: profiling.offending_values(feed.rows, conventions()),
+    "corrections": lambda feed: corrections.suggested_corrections(feed.rows, KNOWN_VALUES),
+    "value_drift": _value_drift,
 }
 
 

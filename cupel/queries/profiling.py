@@ -8,6 +8,7 @@ from cupel.models.anomaly import AnomalyModel
 from cupel.operators import profiling, sketches
 from cupel.operators.corrections import suggested_corrections
 from cupel.operators.outliers import plausible_limits
+from cupel.operators.suggestions import suggest_rules, try_out
 from cupel.queries import shop, sql
 from cupel.sources.scratch import materialize
 from cupel.transactions import (
@@ -128,6 +129,12 @@ MIX_DRIFT_SQL = f"""
 """
 
 
+def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules learned from earlier valid rows, and the later valid rows that each would hold back."""
+    valid, is_earlier = shop.valid(spark, data_dir), shop.loaded_before(shop.HALF_YEAR_START)
+    return try_out(suggest_rules(valid.where(is_earlier), RECORD), valid.where(~is_earlier))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ids, customers, reviews and records, per load month and overall."""
     measures = {

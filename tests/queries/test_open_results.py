@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.queries import profiling, quarantine, sentiment, sql, synthetic
+from cupel.queries.shop import valid
 from cupel.transactions import AMOUNT, CATEGORY, RATING, REVIEW, SEMANTIC_RULE, SENTIMENT
 from tests.support.by_hand import clipped_by_hand
 from tests.support.rows import bag, keyed
@@ -95,6 +96,14 @@ def test_frequent_values_hold_all_common_and_no_rare_ones(spark, shop):
     assert not found
 
 
+def test_suggested_rules_fit_the_earlier_rows_and_are_counted_on_the_later(spark, shop):
+    for rule in profiling.rule_suggestions(spark, shop).collect():
+        fails = F.coalesce(F.expr(rule.fails_when), F.lit(False))
+        rows = bag(valid(spark, shop).select(F.expr("_bronze_insert_ts < '2025-07-01'"), fails))
+        assert rows[True, True] <= 0.03 * (rows[True, True] + rows[True, False])
+        assert rows[False, True] == rule.failed_record_count
+
+
 def test_outlier_limits_match_clipping_by_hand(spark, shop):
     amounts = exactly(shop, f"SELECT {CATEGORY}, list({AMOUNT}) FROM {sql.SILVER} GROUP BY 1")
     expected = Counter((category, *clipped_by_hand(listed)) for category, listed in amounts)

@@ -53,6 +53,14 @@ def test_stages_run_one_by_one_with_further_rules(spark, cupel, tmp_path):
     assert "rated" in cupel("show", lake.root, "gold/quarantine_metrics", "--format", "orc")
 
 
+def test_suggested_rules_can_be_fed_back(cupel, lake, tmp_path):
+    lines = [csv_line(f"T{n:03d}", stars="55" if n == 7 else "4") for n in range(300)]
+    cupel("run", lake.root, write_csv(tmp_path / "a.csv", *lines))
+    (tmp_path / "rules.json").write_text(cupel("suggest", lake.root))
+    cupel("silver", lake.root, "--rules", tmp_path / "rules.json")
+    assert keyed(lake.quarantine.read(), ID, REASON) == {"T007": "star_rating_known"}
+
+
 def test_a_malformed_delivery_is_refused_audited_and_salvaged(cupel, lake, tmp_path):
     path = write_csv(tmp_path / "drop" / "a.csv", csv_line("A"), "cut,short")
     assert "a.csv" in cupel("bronze", lake.root, path, status=1)
