@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cupel.cli.arguments import build_parser
@@ -19,6 +20,7 @@ from cupel.sources.table import MissingTableError, SchemaConflictError
 # Errors that come from the input or the state of the lake, where a traceback would not help.
 REFUSALS = (
     AlreadyLoadedError,
+    AnalysisException,
     ForeignTableError,
     MalformedCsvError,
     MissingColumnError,

@@ -63,15 +63,13 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
     dimensions = ["revenue_month", CATEGORY, PAYMENT]
     names = ("total", "month", "category", "payment")
     grains = {name: dimensions[:depth] for depth, name in enumerate(names)}
-    per_customer = silver.groupBy(
-        F.trunc(DATE, "month").alias("revenue_month"), CATEGORY, PAYMENT, CUSTOMER
-    ).agg(F.sum(AMOUNT).alias(REVENUE), F.count("*").alias(TRANSACTIONS))
     return (
-        per_customer.rollup(*dimensions)
+        silver.withColumn("revenue_month", F.trunc(DATE, "month"))
+        .rollup(*dimensions)
         .agg(
             grain_name(grains, dimensions).alias("grain"),
-            F.sum(REVENUE).cast(MONEY).alias(REVENUE),
-            F.sum(TRANSACTIONS).alias(TRANSACTIONS),
+            F.sum(AMOUNT).alias(REVENUE),
+            F.count("*").alias(TRANSACTIONS),
             F.count_distinct(CUSTOMER).alias("customer_count"),
         )
         .select("grain", *dimensions, REVENUE, TRANSACTIONS, "customer_count")

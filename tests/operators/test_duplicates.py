@@ -8,6 +8,7 @@ from cupel.functions.hashing import fingerprint, row_hash
 from cupel.operators.duplicates import deduplicate, latest_versions, new_rows, possibly_repeated
 from cupel.operators.identity import conflicting_ids, id_clusters, version_history
 from cupel.transactions import ID, RATING
+from tests.support.plans import plan_of
 from tests.support.rows import bag, frame, keyed, sale, values
 
 PAIR = "key string, seen int"
@@ -25,6 +26,17 @@ def test_the_least_of_the_ignored_values_stays(spark):
     assert set(bag(deduplicate(rows, ["seen", "line"]))) == {("a", 1, 9), ("b", 3, 3)}
 
 
+@pytest.mark.parametrize(
+    "reduce",
+    [deduplicate, lambda rows: latest_versions(rows, ["key"], "seen")],
+    ids=["copies", "versions"],
+)
+def test_a_hot_row_collapses_before_the_shuffle(spark, reduce):
+    rows = spark.range(100, numPartitions=2).selectExpr("string(id % 2) AS key", "id % 2 AS seen")
+    _, before_shuffle = plan_of(reduce(rows)).split("Exchange")
+    assert "Aggregate" in before_shuffle
+
+
 def test_some_column_must_be_compared(spark):
     with pytest.raises(ValueError, match="at least one"):
         deduplicate(frame(spark, [], PAIR), ["key", "seen"])

@@ -45,6 +45,7 @@ def test_stages_run_one_by_one_with_further_rules(spark, cupel, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
     path = write_csv(tmp_path / "a.csv", csv_line("A", review='"a\nb"'), csv_line("B", stars="9"))
 
+    assert "input" in cupel("bronze", *where, status=1)
     assert "no table is stored" in cupel("gold", *where, status=1)
     loading = ("bronze", lake.root, path, "--format", "orc", "--csv-option", "multiLine", "true")
     assert "Appended 2 rows" in cupel(*loading)
