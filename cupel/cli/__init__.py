@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from cupel.cli.arguments import build_parser
 from cupel.operators.rules import MissingColumnError
 from cupel.plans.incremental import ForeignTableError
-from cupel.plans.run import AlreadyLoadedError
+from cupel.plans.run import AlreadyLoadedError, PolicyChangedError
 from cupel.plans.silver import UnfinishedRunError
 from cupel.settings import session_builder
 from cupel.sources.csv_files import MalformedCsvError
@@ -25,6 +25,7 @@ REFUSALS = (
     MalformedCsvError,
     MissingColumnError,
     MissingTableError,
+    PolicyChangedError,
     SchemaConflictError,
     UnfinishedRunError,
 )

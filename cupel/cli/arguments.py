@@ -82,7 +82,9 @@ def build_parser() -> ArgumentParser:
 def _lake() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("root", help="the folder that holds all layers")
-    options.add_argument("--format", choices=["parquet", "orc"], default="parquet")
+    options.add_argument(
+        "--format", choices=["parquet", "orc"], default="parquet", help="for tables that are new"
+    )
     return options
 
 

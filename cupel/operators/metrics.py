@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of, column, rows_of, total
 from cupel.operators.duplicates import compared_columns
-from cupel.operators.rules import REASON_SEPARATOR, Rule, applicable
-from cupel.operators.validation import REASON, fails_any, stack_layers
+from cupel.operators.rules import Rule, applicable
+from cupel.operators.validation import REASON, failed_rule_names, fails_any, stack_layers
 
 RULE_NAME = "rule_name"
 FAILED = "failed_record_count"
@@ -57,8 +57,7 @@ def metrics_of_split(
     Surplus copies are all rows, less the clean rows, less the distinct rows of quarantine. So only
     quarantine is shuffled, and no column of the other two is read.
     """
-    reasons = F.split(REASON, REASON_SEPARATOR)
-    failures = {name: F.array_contains(reasons, name) for name in rule_names}
+    failures = {name: F.array_contains(failed_rule_names(), name) for name in rule_names}
     distinct_failing = _per_distinct_row(quarantine, failures, [*ignore, REASON])
     parts = stack_layers(
         given=rows.select(F.lit(1).alias("_surplus")),

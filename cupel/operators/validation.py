@@ -31,6 +31,11 @@ def with_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn(REASON, F.when(fails_any(rows, rules), _reason(rows, rules)))
 
 
+def failed_rule_names() -> Column:
+    """A quarantined row's reason as an array of rule names."""
+    return F.split(REASON, REASON_SEPARATOR)
+
+
 def passing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows that fail no rule, copies kept."""
     return rows.where(~fails_any(rows, rules))

@@ -31,6 +31,15 @@ class Policy:
     ignore: Sequence[str] = ()
     max_invalid_share: float | None = None
 
+    def describe(self, today: date) -> dict:
+        """The policy by the names of its parts, for a run to store with its output."""
+        return {
+            "scorer": self.scorer and self.scorer.name,
+            "rules": [rule.name for rule in self.rules(today)],
+            "ignore": list(self.ignore),
+            "max_invalid_share": self.max_invalid_share,
+        }
+
     def label(self, lake: Lake, rows: DataFrame) -> DataFrame:
         """``rows`` with labels that are the same in every action and in every retry of a task."""
         if self.scorer is None or self.scorer.repeatable or REVIEW not in rows.columns:

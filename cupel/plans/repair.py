@@ -11,7 +11,7 @@ from cupel.clock import RunClock
 from cupel.operators.duplicates import new_rows
 from cupel.operators.joins import lookup
 from cupel.operators.loads import replayed_loads
-from cupel.operators.validation import REASON, split
+from cupel.operators.validation import REASON, failed_rule_names, split
 from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, new_records
 from cupel.plans.lake import Lake
@@ -45,8 +45,9 @@ def roll_back_replays(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLI
 def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge quarantine again as of ``clock``, move what now passes to silver, and return that.
 
-    Rows that stay get their present reasons. Bronze is not read. A release that stopped between
-    its two writes is completed as of its own day, so no row is lost or released twice.
+    Rows that stay get their present reasons. One held under a rule that ``policy`` lacks stays as
+    it is. Bronze is not read. A release that stopped between its two writes is completed as of its
+    own day, so no row is lost or released twice.
     """
     require_finished_run(lake)
     number, last = lake.quarantine.note.get("release", 0) + 1, lake.silver.note
@@ -54,15 +55,16 @@ def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY
     today = date.fromisoformat(last["released_on"]) if is_unfinished else clock.today
     note, batches = {"release": number, "released_on": today.isoformat()}, lake.quarantine.batches
 
-    rows = lake.quarantine.read(batches).drop(REASON)
-    passing, failing = split(rows, policy.rules(today), policy.ignore)
+    held, rules = lake.quarantine.read(batches), policy.rules(today)
+    can_judge = F.forall(failed_rule_names(), lambda name: name.isin([rule.name for rule in rules]))
+    passing, failing = split(held.where(can_judge).drop(REASON), rules, policy.ignore)
     if PROCESSED_THROUGH in last:
         # A merged silver layer may also have taken the same record from a later delivery.
         passing = new_records(passing, lake.silver, policy)
     elif is_unfinished:
         passing = new_rows(passing, lake.silver.read().drop(SILVER_TS), policy.ignore)
     released = lake.silver.append(passing.withColumn(SILVER_TS, F.lit(clock.started)), note)
-    lake.quarantine.replace(batches, failing, note)
+    lake.quarantine.replace(batches, failing.unionByName(held.where(~can_judge)), note)
     return released.drop(SILVER_TS)
 
 

@@ -20,6 +20,10 @@ class AlreadyLoadedError(RuntimeError):
     """A full run was refused because bronze exists."""
 
 
+class PolicyChangedError(ValueError):
+    """A run was to be resumed under another policy. Run the silver stage to change the policy."""
+
+
 class RunOutputs(NamedTuple):
     bronze: Intake
     silver: SilverOutputs
@@ -56,22 +60,23 @@ def resume(lake: Lake, today: date | None = None, policy: Policy = DEFAULT_POLIC
     """Bring all later layers in line with stored bronze, without loading anything.
 
     A run that stopped between its writes goes on under its own clock, and the tables it finished
-    are kept. If bronze, ``today``, or the names of scorer or rules differ, all are written anew.
+    are kept. If bronze has changed since, or ``today`` is another day, all are written anew. A
+    policy other than the last run's is refused, as it is more likely forgotten than meant.
     """
-    clock = _clock_of_last_run(lake)
-    if clock is None or today not in (None, clock.today):
-        clock = RunClock.now(lake.spark, today)
+    clock = RunClock.now(lake.spark, today)
+    if run := _last_run(lake):
+        if run["policy"] != policy.describe(clock.today):
+            raise PolicyChangedError(f"resume with the last run's policy: {run['policy']}")
+        begun = RunClock(datetime.fromisoformat(run["started"]), date.fromisoformat(run["today"]))
+        if run["bronze_version"] == lake.bronze.version and today in (None, begun.today):
+            clock = begun
     SilverRun.prepare(lake, clock, policy).run(skip_written=True)
     if gold_is_current(lake):
         return GoldOutputs(lake.daily_revenue.read(), lake.quarantine_metrics.read())
     return build_gold(lake)
 
 
-def _clock_of_last_run(lake: Lake) -> RunClock | None:
-    """The clock of the latest run over the present bronze that got as far as one write."""
-    clocks = [
-        RunClock(datetime.fromisoformat(run["started"]), date.fromisoformat(run["today"]))
-        for run in (run_of(lake.quarantine), run_of(lake.silver))
-        if run and run["bronze_version"] == lake.bronze.version
-    ]
-    return max(clocks, key=lambda clock: clock.started, default=None)
+def _last_run(lake: Lake) -> dict | None:
+    """The description of the latest silver run that got as far as one write."""
+    runs = filter(None, (run_of(lake.quarantine), run_of(lake.silver)))
+    return max(runs, key=lambda run: datetime.fromisoformat(run["started"]), default=None)

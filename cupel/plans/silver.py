@@ -82,10 +82,7 @@ class SilverRun:
         self.description = {
             "started": clock.started.isoformat(),
             "today": clock.today.isoformat(),
-            "rules": [rule.name for rule in self.rules],
-            "ignore": list(policy.ignore),
-            "scorer": policy.scorer and policy.scorer.name,
-            "max_invalid_share": policy.max_invalid_share,
+            "policy": policy.describe(clock.today),
             "bronze_version": bronze_version,
         }
         self._note = {"run": self.description}

@@ -46,6 +46,7 @@ class Manifest:
     merged. It becomes visible together with the rows, so jobs can restart without repeating work.
     """
 
+    file_format: str
     version: int = 0
     schema: dict | None = None
     batches: dict[str, Span | None] = field(default_factory=dict)
@@ -62,13 +63,13 @@ class Staged(NamedTuple):
 
 
 class Table:
-    """A stored table at ``path``."""
+    """A stored table at ``path``. One that exists keeps its own ``file_format``."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.manifest_folder = f"{self.path}/_manifests"
-        self.file_format = file_format
+        self._format_if_new = file_format
         self._files = Files(spark, self.path)
         self._last_seen: Manifest | None = None
 
@@ -78,13 +79,19 @@ class Table:
         if self._last_seen is None or self._files.exists(self._file(self._last_seen.version + 1)):
             names = self._files.names(self.manifest_folder)
             versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._last_seen = self.manifest_at(max(versions)) if versions else Manifest()
+            unwritten = Manifest(self._format_if_new)
+            self._last_seen = self.manifest_at(max(versions)) if versions else unwritten
         return self._last_seen
 
     @property
     def version(self) -> int:
         return self.manifest.version
 
+    @property
+    def file_format(self) -> str:
+        manifest = self.manifest
+        return self._format_if_new if manifest.schema is None else manifest.file_format
+
     @property
     def note(self) -> dict:
         return self.manifest.note
@@ -112,7 +119,7 @@ class Table:
         manifest = self.manifest
         schema = self._schema_of(manifest).add(StructField(BATCH, StringType()))
         folders = list(map(self._folder, manifest.batches if batches is None else batches))
-        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return self.spark.read.load(folders, manifest.file_format, schema, basePath=self.path)
 
     def overlapping(self, first: str, last: str | None = None) -> list[str]:
         """The batches that are not known to lie wholly before ``first`` or after ``last``."""
@@ -220,8 +227,9 @@ class Table:
         self, schema: StructType | None, batches: dict, note: dict, appended: Sequence[str] = ()
     ) -> None:
         columns = None if schema is None else schema.jsonValue()
-        manifest = Manifest(self.version + 1, columns, batches, list(appended), note)
-        self._files.create_json(self._file(manifest.version), asdict(manifest))
+        version = self.version + 1
+        manifest = Manifest(self.file_format, version, columns, batches, list(appended), note)
+        self._files.create_json(self._file(version), asdict(manifest))
         self._last_seen = manifest
 
     def _schema_of(self, manifest: Manifest) -> StructType:

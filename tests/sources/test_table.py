@@ -32,8 +32,9 @@ def test_append_matches_columns_by_name_and_adds_new_ones(spark, tmp_path, numbe
     table = Table(spark, tmp_path, file_format)
     table.append(numbers(1))
     assert bag(table.append(frame(spark, [("two", 2)], "word string, n int"))) == {(2, "two"): 1}
-    table.append(numbers(3))
-    later_reader = Table(spark, tmp_path, file_format)
+    Table(spark, tmp_path).append(numbers(3))
+    later_reader = Table(spark, tmp_path)
+    assert later_reader.file_format == file_format
     assert set(bag(later_reader.read())) == {(1, None), (2, "two"), (3, None)}
 
 
