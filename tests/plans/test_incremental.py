@@ -70,6 +70,11 @@ def test_layers_of_a_full_run_are_not_merged_into(spark, lake, clock):
         merge_new_records(lake, clock)
 
 
+def test_a_merge_does_not_silently_skip_the_limit_on_invalid_rows(lake, clock):
+    with pytest.raises(ValueError, match="hold back"):
+        merge_new_records(lake, clock, Policy(max_invalid_share=0.3))
+
+
 def test_only_a_newer_valid_version_replaces_a_row(spark, lake):
     table = lake.table("current")
     newest, older = sale(stars=2, loaded="2025-05-01"), sale(stars=1, loaded="2025-04-01")

@@ -7,6 +7,7 @@ import pytest
 
 from cupel import Lake, RunClock, build_gold, resume, run_stages, summarize
 from cupel.plans.gold import gold_is_current
+from cupel.plans.repair import release_matured
 from cupel.plans.run import AlreadyLoadedError
 from cupel.plans.silver import UnfinishedRunError, run_of
 from cupel.plans.summary import layer_totals
@@ -85,12 +86,14 @@ def test_a_run_can_be_resumed_after_a_stop_at_any_write(spark, lake, clock, deli
     assert gold_is_current(lake)
 
 
-def test_gold_refuses_layers_from_different_runs(spark, lake, clock, delivery):
+def test_gold_and_release_refuse_layers_from_different_runs(spark, lake, clock, delivery):
     run_stages(lake, [delivery], clock)
     with stopping_at(lake.silver):
         run_stages(lake, [delivery], clock, if_loaded="append")
     with pytest.raises(UnfinishedRunError):
         build_gold(lake)
+    with pytest.raises(UnfinishedRunError):
+        release_matured(lake, clock)
     assert values(lake.daily_revenue.read(), "total_revenue") == [10]
 
 

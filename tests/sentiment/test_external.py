@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cupel.sentiment.external import batch_model_scorer, sql_function_scorer
 from cupel.sentiment.scorer import expression_scorer, with_sentiment
 from cupel.sentiment.store import LABELLED_IN_RUN, label_new_texts, with_stored_labels
+from cupel.settings import MAX_BROADCAST_BYTES
 from cupel.transactions import REVIEW, SENTIMENT
+from tests.support.plans import plan_of
 from tests.support.rows import bag, frame, keyed
 
 
@@ -75,6 +77,15 @@ def test_the_scorer_sees_each_text_once_over_all_runs(spark, lake):
     assert seen.value == 2
 
 
+def test_a_small_batch_does_not_shuffle_a_large_store(spark, lake, configure):
+    configure({MAX_BROADCAST_BYTES.key: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    store, texts = lake.labels("lower"), [f"TEXT {number}" for number in range(100)]
+    label_new_texts(store, reviews(spark, *texts), expression_scorer("lower", F.lower))
+    labelled = with_stored_labels(reviews(spark, "TEXT 7", "TEXT 7", None), store)
+    assert "hashpartitioning" not in plan_of(labelled)
+    assert bag(labelled) == {("TEXT 7", "text 7"): 2, (None, None): 1}
+
+
 def test_stored_labels_reach_every_copy_of_a_stock_phrase(spark, lake, as_if_huge):
     rows = reviews(spark, *["Positive"] * 50, *[None] * 20, "Mixed").repartition(4)
     store = lake.labels("lower")
