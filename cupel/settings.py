@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -34,3 +36,20 @@ SESSION_DEFAULTS = {
 def session_builder(name: str = "cupel") -> SparkSession.Builder:
     """A builder with ``SESSION_DEFAULTS``. Master and sizes are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key, value in settings.items() if before[key] != value]
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -1,4 +1,4 @@
-"""Folder listings and small JSON files, on any file system that the session can reach."""
+"""Folder listings and small files, on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -32,6 +32,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def remove(self, path: str) -> None:
+        """Delete a folder with all it holds. Only for paths that this very run has made."""
+        self._fs.delete(self._path(path), True)
+
     def read_json(self, path: str) -> dict:
         stream = self._fs.open(self._path(path))
         try:
@@ -40,11 +44,14 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content: dict) -> None:
+        self.create(path, json.dumps(content).encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file that readers see whole or not at all. An existing one is an error."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path):

@@ -9,8 +9,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.settings import overridden
+from cupel.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a finished write's shuffle files until its garbage collector happens to run.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the folder that ``spark.checkpoint.dir`` names."""
@@ -22,12 +28,50 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and lets Spark choose later joins from the true size of the files.
     """
+    return write_and_reread(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def write_and_reread(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a ``folder`` that does not exist yet, and read them back."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with overridden(spark, FREE_SHUFFLES):
+        rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Whatever the job returns must not read them, so it goes through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._folders: list[str] = []
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            Files(self._spark, folder).remove(folder)
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """``materialize`` for a table that only this job needs."""
+        folder = scratch_folder(self._spark, self._purpose)
+        self._folders.append(folder)
+        table = write_and_reread(rows, folder, **options)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some results of ``store`` ahead of the others."""
+        for stored, folder in self._tables:
+            if any(stored is table for table in tables):
+                Files(self._spark, folder).remove(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
