@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from cupel.llm import byte_bpe
 from cupel.llm.decontamination import find_contamination
+from cupel.llm.katz import KatzModel
 from cupel.llm.licence_templates import COMMON_NAMES, TEMPLATES
 from cupel.llm.licences import scan_licences
+from cupel.llm.near_duplicates import group_near_duplicates
 from cupel.llm.neighbours import build_index, nearest
+from cupel.llm.quality import QualityModel
 from cupel.llm.token_counts import count_tokens
 from cupel.llm.token_shards import write_token_shards
+from cupel.llm.toxicity import ToxicityModel
 from cupel.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -28,6 +32,12 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
 
+# Documents are dealt into folds by their id. Models learn from all folds but one.
+HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS, CLASSIFIER_FOLDS = 2, 7, 4
+
+# The documents have no URL. Their source stands for the host, and its language section for the path.
+SITE_LEVELS = ("source", "lang")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -37,6 +47,57 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "labels").where(~_is_held_out(CLASSIFIER_FOLDS))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs, is_held_out = table(spark, data_dir, "documents"), _is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = KatzModel.fit(docs.where(~is_held_out), scratch_folder(spark, "model"), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, learned from three quarters of the labels."""
+    docs = table(spark, data_dir, "documents")
+    return ToxicityModel.fit(docs, training_labels(spark, data_dir)).score(docs).select(
+        "doc_id",
+        _is_held_out(CLASSIFIER_FOLDS).alias("held_out"),
+        "score",
+        F.col("toxic").cast("int").alias("predicted"),
+        F.array_join("sentences.text", "\n").alias("offending_sentences"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from its text and the record of its source."""
+    docs = table(spark, data_dir, "documents")
+    return QualityModel.fit(docs, training_labels(spark, data_dir)).score(docs, SITE_LEVELS).select(
+        "doc_id",
+        _is_held_out(CLASSIFIER_FOLDS).alias("held_out"),
+        "score",
+        F.col("accepted").alias("kept"),
+        "text_score",
+        "prior",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard index of 0.8 on pairs of words."""
+    groups = group_near_duplicates(table(spark, data_dir, "documents"), shingle_words=2)
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", is_kept.alias("kept"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
@@ -97,5 +158,9 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
 def _list_digest(values: str) -> Column:
     return F.sha2(F.array_join(F.col(values).cast("array<string>"), ","), 256)
