@@ -4,11 +4,12 @@ A sentence's cues are its words and their stems. With ``z`` the sum of their wei
 with probability ``(sigmoid(BIAS + z) - sigmoid(BIAS)) / (1 - sigmoid(BIAS))``, which is exactly zero
 without cues, so that no length makes a clean document look toxic. A document is the noisy-or of its
 sentences and of a small leak that accounts for wrong labels. Training maximises the likelihood of
-the document labels, with a penalty that leaves most weights at zero.
+the document labels under an elastic-net penalty.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import total
 from cupel.llm.arrays import (
     bounds_of,
     distinct,
@@ -35,16 +37,14 @@ from cupel.llm.words import NOT_ALPHANUMERIC, is_any_of, leading_bytes, split_wo
 from cupel.sources.scratch import Workspace
 
 SENTENCE_ENDS = b".!?\n"
-STEM_BYTES = range(4, 9)
+STEM_BYTES = range(3, 9)
 
 THRESHOLD = 0.3
-BIAS = -4.0
+BIAS = -2.0
 
-# A cue gets a weight if, at this many standard errors, it at least doubles the odds of toxicity.
-SCREEN_ERRORS = 2.5
-
-PENALTY = 0.3
-STEPS = 300
+# Insults come in company. The lasso alone would credit one of them and leave the others at zero.
+LASSO, RIDGE = 0.3, 0.3
+STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,10 @@ class _Sentences:
 
 
 def _promising_cues(sample: DataFrame) -> np.ndarray:
-    """Count the documents with each cue, and keep every cue that passes the screen."""
+    """Every cue that more than doubles the odds of toxicity, beyond what chance would explain.
+
+    The likelihood ratio of its documents' labels must exceed the number of documents in the sample.
+    """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 6 * MEGABYTE):
@@ -173,14 +176,18 @@ def _promising_cues(sample: DataFrame) -> np.ndarray:
                 yield pa.record_batch({"cue": keys[firsts].view(np.int64), "n": np.bincount(cues), "toxic": toxic})
 
     ship_library(sample.sparkSession)
-    base = sample.agg(F.avg("label")).first()[0] or 0.0
-    doubled, n = 2 * base / (1 + base), F.col("n")
+    documents, toxic_documents = sample.agg(F.count("*") + 2, total("label") + 1).first()
+    doubled, n, toxic = 2 * toxic_documents / (documents + toxic_documents), F.col("n"), F.col("toxic")
+    log_ratio = sum(
+        F.when(count > 0, count * F.log(count / (n * share))).otherwise(0)
+        for count, share in ((toxic, doubled), (n - toxic, 1 - doubled))
+    )
     passed = (
         sample.select(utf8("text").alias("text"), "label")
         .mapInArrow(tally, "cue long, n long, toxic long")
         .groupBy("cue")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") > n * doubled + SCREEN_ERRORS * F.sqrt(n * doubled * (1 - doubled)))
+        .where((toxic > n * doubled) & (log_ratio > math.log(documents)))
     )
     return np.sort(passed.select("cue").toArrow()["cue"].to_numpy().view(np.uint64))
 
@@ -203,11 +210,11 @@ def _train(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         hazards = leak + np.bincount(bag_of, _hazards(sums), len(labels))
         by_hazard = 1 + labels / np.expm1(-hazards)
         by_sum = by_hazard[bag_of] / (1 + np.exp(-BIAS - sums))
-        by_weight = np.bincount(cues, by_sum[sentence_of], cue_count) + PENALTY
+        by_weight = np.bincount(cues, by_sum[sentence_of], cue_count) + LASSO + RIDGE * weights
         return np.append(by_weight, -leak * by_hazard.sum())
 
     # The last parameter is minus the log of the leak.
-    values = np.append(np.ones(cue_count), 4.0)
+    values = np.append(np.zeros(cue_count), 4.0)
     steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(STEPS):
         signs = np.sign(gradient(values[:-1], np.exp(-values[-1])))
