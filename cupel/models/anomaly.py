@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, rows_of
-from cupel.sources.scratch import materialize
+from cupel.operators.joins import fits_broadcast, join_on, lookup
+from cupel.sources.scratch import Workspace, materialize
 from cupel.transactions import AMOUNT, CATEGORY, DATE, ID, PAYMENT, RATING, load_day, load_month
 
-# The model holds at most this many fixed-width rows, which bounds what scoring broadcasts.
-MAX_PATTERNS = 50_000
-
 # Counts cannot tell a rare price from an absurd one. So each band beyond this many from the
 # commonest adds one to the surprise.
 NEAR_BANDS = 3
@@ -58,7 +56,7 @@ class AnomalyModel:
 
     @classmethod
     def train(cls, silver: DataFrame) -> AnomalyModel:
-        """Count patterns in one scan, and keep the commonest ``MAX_PATTERNS``."""
+        """Count every pattern, in one scan."""
         observed = rows_of(
             {
                 "aspect": name,
@@ -68,21 +66,16 @@ class AnomalyModel:
             }
             for name, aspect in _aspects().items()
         )
-        in_context = Window.partitionBy("aspect", "context")
-        commonest = F.max(F.struct("count", "band")).over(in_context)
-        rarity = F.log(F.col("commonest.count") / F.col("count"))
-        remoteness = F.abs(F.col("band") - F.col("commonest.band")) - NEAR_BANDS
-        patterns = (
-            silver.select(observed)
-            .groupBy("aspect", "context", "pattern", "band")
-            .count()
-            .orderBy(F.desc("count"), "aspect", "pattern")
-            .limit(MAX_PATTERNS)
-            .withColumn("commonest", commonest)
-            .withColumn("surprise", rarity + F.greatest(remoteness, F.lit(0)))
-            .select("aspect", "pattern", "surprise")
-        )
-        return cls(materialize(patterns, "patterns"))
+        context = ["aspect", "context"]
+        rarity = F.log(F.col("top_count") / F.col("count"))
+        remoteness = F.abs(F.col("band") - F.col("top_band")) - NEAR_BANDS
+        surprise = (rarity + F.greatest(remoteness, F.lit(0))).alias("surprise")
+        with Workspace(silver.sparkSession, "anomalies") as work:
+            counts = work.store(silver.select(observed).groupBy(*context, "pattern", "band").count())
+            top = F.max(F.struct("count", "band"))
+            commonest = counts.groupBy(context).agg(top["count"].alias("top_count"), top["band"].alias("top_band"))
+            patterns = lookup(counts, commonest, context).select("aspect", "pattern", surprise)
+            return cls(materialize(patterns, "patterns"))
 
     def score(self, silver: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``main_aspect``, which is null if nothing stands out.
@@ -90,13 +83,13 @@ class AnomalyModel:
         A pattern that the model doesn't hold counts as more surprising than any that it does.
         """
         unseen = (self.patterns.agg(F.max("surprise")).first()[0] or 0.0) + 1.0
-        scored, surprises = silver, {}
+        scored, surprises, is_small = silver, {}, fits_broadcast(self.patterns.drop("aspect"))
         for name, aspect in _aspects().items():
             known = self.patterns.where(F.col("aspect") == name).select(
-                F.col("pattern").alias(f"_{name}_pattern"), F.col("surprise").alias(f"_{name}")
+                F.col("pattern").alias("_pattern"), F.col("surprise").alias(f"_{name}")
             )
-            matches = aspect.pattern == F.col(f"_{name}_pattern")
-            scored = scored.join(F.broadcast(known), matches, "left")
+            join, known = (join_on, F.broadcast(known)) if is_small else (lookup, known)
+            scored = join(scored.withColumn("_pattern", aspect.pattern), known, ["_pattern"], "left")
             surprises[name] = F.coalesce(f"_{name}", F.lit(unseen))
         largest = F.greatest(*surprises.values())
         if_largest = [F.when(value == largest, name) for name, value in surprises.items()]
@@ -112,7 +105,7 @@ class AnomalyModel:
         Rows are never sorted. Scores are sums of a few logarithms at two decimals, so there are at
         most some 50,000 of them, and ranks are read off their histogram.
         """
-        scored = self.score(silver)
+        scored = materialize(self.score(silver), "scored")
         at_least_as_high = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
         ranks = (
             scored.groupBy("anomaly_score")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.models.rating import MIDDLE_RATING
+from cupel.functions.text import words
 from cupel.models.text import TextClassifier
 from cupel.sentiment.evaluation import TRUE_LABEL, word_weights
 from cupel.sentiment.external import Model
 from cupel.sentiment.scorer import LABELS, Scorer
-from cupel.transactions import RATING, REVIEW
+from cupel.transactions import REVIEW
+
+WEIGHTS = 2**20
 
 
 def train_sentiment_model(examples: DataFrame) -> TextClassifier:
@@ -26,26 +29,23 @@ def learned_scorer(model: TextClassifier, name: str = "learned") -> Scorer:
     return Scorer(name, model.with_class, repeatable=True)
 
 
-def portable_sentiment_model(
-    rated: DataFrame, vocabulary_size: int = 20_000, margin: float = 1.0
-) -> Callable[[], Model]:
+def portable_sentiment_model(examples: DataFrame, margin: float = 1.0) -> Callable[[], Model]:
     """A plain Python model for ``batch_model_scorer``, where no language model can be reached.
 
-    It learns word weights from reviews rated low or high, and calls a text ``neutral`` unless the
-    weights of its words add up to more than ``margin`` either way.
+    It learns from the positive and negative ``labelled_examples``. Every word is hashed to one of
+    ``WEIGHTS`` weights, and a text is ``neutral`` unless its weights exceed ``margin`` either way.
     """
-    rating = F.col(RATING)
-    tone = F.when(rating > MIDDLE_RATING, "positive").when(rating < MIDDLE_RATING, "negative")
-    commonest = (
-        word_weights(rated.withColumn(TRUE_LABEL, tone))
-        .orderBy((F.col("positive_reviews") + F.col("negative_reviews")).desc(), "word")
-        .select("word", "weight")
-    )
-    weights = dict(commonest.take(vocabulary_size))
-    find_words = re.compile(r"(?:[^\W\d_]+|')+").findall
+
+    def slots(text: Column) -> Column:
+        return F.transform(words(text), lambda word: F.crc32(word.cast("binary")) % WEIGHTS)
+
+    learned = word_weights(examples, min_reviews=1, terms=slots).select("word", "weight").toArrow()
+    weights = dict(zip(*learned.to_pydict().values()))
+    find_words, width = re.compile(r"(?:[^\W\d_]+|')+").findall, WEIGHTS
 
     def label(text: str) -> str:
-        score = sum(weights.get(word, 0.0) for word in dict.fromkeys(find_words(text.lower())))
+        held = sorted({zlib.crc32(word.encode()) % width for word in find_words(text.lower())})
+        score = sum(weights.get(slot, 0.0) for slot in held)
         return "positive" if score > margin else "negative" if score < -margin else "neutral"
 
     def load_model() -> Model:

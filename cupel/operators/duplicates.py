@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.functions.hashing import row_hash
-from cupel.operators.joins import lookup
+from cupel.operators.joins import fits_broadcast
 from cupel.sources.scratch import materialize
 
 COPIES = "copy_count"
@@ -58,11 +58,15 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose ``keys`` occur more than once, and a few others whose hashes collide.
 
     Most keys occur once. Ruling those out by a shuffle of 8-byte hashes leaves few rows for the
-    exact, costlier comparison that has to follow.
+    exact, costlier comparison that has to follow. If the repeated hashes are too many to broadcast,
+    all rows are returned, as filtering would then shuffle more than it saves.
     """
     hashed = rows.withColumn("_hash", row_hash(keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return lookup(hashed, materialize(repeated, "repeated"), ["_hash"], "left_semi").drop("_hash")
+    repeated = materialize(repeated, "repeated")
+    if not fits_broadcast(repeated):
+        return rows
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

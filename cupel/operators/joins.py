@@ -13,8 +13,8 @@ from cupel.functions.columns import all_of, column, total
 from cupel.functions.hashing import row_hash
 from cupel.settings import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
 
-MAX_HOT_KEYS = 10_000
-MAX_PARTS_PER_KEY = 10_000
+# A key with a smaller share of the rows overloads no task, even among a hundred thousand.
+MIN_HOT_SHARE = 1e-5
 
 # What a broadcast spends on each row and on each value, beyond the length of its text.
 ROW_BYTES, VALUE_BYTES = 32, 8
@@ -61,19 +61,16 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hashes of keys above ``MAX_ROWS_PER_KEY``, the number of parts to split each into.
+    """For the hash of every hot key, the number of parts to split it into.
 
-    There are at most ``MAX_HOT_KEYS``. Any other key holds under 1/``MAX_HOT_KEYS`` of the rows.
+    A key is hot if it has more than ``MAX_ROWS_PER_KEY`` rows and more than ``MIN_HOT_SHARE`` of all
+    rows, which bounds the number of such keys. Its parts are within the greater of the two limits.
     """
-    limit = MAX_ROWS_PER_KEY.of(rows.sparkSession)
-    heaviest = (
-        rows.groupBy(row_hash(keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key: min(count // limit + 1, MAX_PARTS_PER_KEY) for key, count in heaviest}
+    counts = rows.groupBy(row_hash(keys).alias("key_hash")).count()
+    share = counts.agg(F.sum("count") * MIN_HOT_SHARE).scalar()
+    limit = F.greatest(share, F.lit(MAX_ROWS_PER_KEY.of(rows.sparkSession)))
+    parts = counts.select("key_hash", F.ceil(F.col("count") / limit).alias("parts"))
+    return dict(parts.where(F.col("parts") > 1).collect())
 
 
 def salted_join(

@@ -10,7 +10,6 @@ from cupel.operators.corrections import suggested_corrections
 from cupel.operators.outliers import plausible_limits
 from cupel.operators.suggestions import suggest_rules, try_out
 from cupel.queries import shop, sql
-from cupel.sources.scratch import materialize
 from cupel.transactions import (
     AMOUNT,
     CATEGORY,
@@ -171,5 +170,5 @@ def amount_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean transaction, ranked by how unusual it is, with what stands out most."""
-    silver = materialize(shop.clean(spark, data_dir), "clean")
+    silver = shop.clean(spark, data_dir)
     return AnomalyModel.train(silver).rank(silver)

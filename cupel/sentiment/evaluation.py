@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,14 +59,16 @@ def labels_by_rating(labelled: DataFrame) -> DataFrame:
     )
 
 
-def word_weights(examples: DataFrame, min_reviews: int = 5) -> DataFrame:
+def word_weights(
+    examples: DataFrame, min_reviews: int = 5, terms: Callable[[Column], Column] = words
+) -> DataFrame:
     """Per word, the smoothed log ratio of its frequency in positive and in negative examples."""
     is_positive = F.col(TRUE_LABEL) == "positive"
     polar = examples.where(F.col(TRUE_LABEL).isin("positive", "negative"))
     imbalance = polar.agg((F.count_if(~is_positive) + 2) / (F.count_if(is_positive) + 2)).scalar()
     positive, negative = F.col("positive_reviews"), F.col("negative_reviews")
     return (
-        polar.select(TRUE_LABEL, F.explode(F.array_distinct(words(F.col(REVIEW)))).alias("word"))
+        polar.select(TRUE_LABEL, F.explode(F.array_distinct(terms(F.col(REVIEW)))).alias("word"))
         .groupBy("word")
         .agg(
             F.count_if(is_positive).alias("positive_reviews"),

@@ -25,7 +25,7 @@ from cupel.transactions import REVIEW, SENTIMENT
 
 SCORE = "sentiment_score"
 
-# Lists up to this size become hash sets inside the query plan; longer ones are joined.
+# The longest list that may become hash sets inside the query plan.
 MAX_INLINE_WORDS = 20_000
 
 KINDS = ("positive", "negative", "negator")
@@ -53,9 +53,13 @@ def english_word_list(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"word": list(kinds), "kind": list(kinds.values())}))
 
 
-def word_list_scorer(word_list: DataFrame, name: str = "word_list") -> Scorer:
-    """A scorer that labels text ``positive``, ``negative`` or ``neutral``."""
-    add_score = _scoring(word_list, MAX_INLINE_WORDS)
+def word_list_scorer(word_list: DataFrame, name: str = "word_list", by_join: bool = False) -> Scorer:
+    """A scorer that labels text ``positive``, ``negative`` or ``neutral``.
+
+    The list becomes part of one lazy expression, which suits streams too. One of more than
+    ``MAX_INLINE_WORDS`` is refused; ``by_join`` scores a list of any size, by batch jobs that shuffle.
+    """
+    add_score = _scoring(word_list, by_join)
 
     def apply(rows: DataFrame, text: Column, label: str) -> DataFrame:
         return add_score(rows, text, label).withColumn(label, _label(F.col(label)))
@@ -64,21 +68,23 @@ def word_list_scorer(word_list: DataFrame, name: str = "word_list") -> Scorer:
 
 
 def with_scores(
-    rows: DataFrame, word_list: DataFrame, text: str = REVIEW, max_inline: int = MAX_INLINE_WORDS
+    rows: DataFrame, word_list: DataFrame, text: str = REVIEW, by_join: bool = False
 ) -> DataFrame:
     """``with_sentiment`` by a word list, which adds the score as well as the label."""
     if text not in rows.columns:
         return rows
     review = F.when(has_text(column(text)), column(text))
-    scored = _scoring(word_list, max_inline)(rows, review, SCORE)
+    scored = _scoring(word_list, by_join)(rows, review, SCORE)
     return scored.withColumn(SENTIMENT, _label(F.col(SCORE)))
 
 
-def _scoring(word_list: DataFrame, max_inline: int) -> Callable[..., DataFrame]:
+def _scoring(word_list: DataFrame, by_join: bool) -> Callable[..., DataFrame]:
     listed = word_list.where(F.col("kind").isin(*KINDS)).select("word", "kind").dropna()
-    entries = listed.take(max_inline + 1)
-    if len(entries) > max_inline:
+    if by_join:
         return partial(_score_by_join, listed)
+    entries = listed.take(MAX_INLINE_WORDS + 1)
+    if len(entries) > MAX_INLINE_WORDS:
+        raise ValueError(f"a list of more than {MAX_INLINE_WORDS:,} words needs by_join=True")
     by_kind = {kind: [entry.word for entry in entries if entry.kind == kind] for kind in KINDS}
     return partial(_score_inline, by_kind)
 

@@ -1,8 +1,13 @@
 """Ranking unusual transactions."""
 
+import math
+
+from pyspark.sql import functions as F
+
 from cupel.models.anomaly import AnomalyModel
-from cupel.transactions import ID
-from tests.support.rows import frame, keyed, sale
+from cupel.settings import MAX_BROADCAST_BYTES
+from cupel.transactions import CATEGORY, ID
+from tests.support.rows import bag, frame, keyed, sale
 
 ORDINARY = [
     *(sale(f"T{number:03d}", category="Toys", amount="10.00") for number in range(100)),
@@ -33,3 +38,15 @@ def test_a_value_never_met_in_training_stands_out(spark):
     model = AnomalyModel.train(frame(spark, ORDINARY))
     later = frame(spark, [sale("SAME"), sale("LATE", day="2020-01-01")])
     assert keyed(model.score(later), ID, "main_aspect") == {"SAME": None, "LATE": "arrival_lag"}
+
+
+def test_every_rare_pattern_counts_however_many_there_are(spark, configure):
+    configure({MAX_BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    number = F.col("number")
+    category = F.when(number < 100, "Toys").when(number < 102, "twice").otherwise(number.cast("string"))
+    rows = frame(spark, [sale()]).withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(30_101))))
+    rows = rows.withColumn(CATEGORY, category)
+    model = AnomalyModel.train(rows)
+    assert model.patterns.count() > 60_000
+    expected = {(0.0,): 100, (round(math.log(50), 2),): 2, (round(math.log(100), 2),): 30_000}
+    assert bag(model.score(rows), "anomaly_score") == expected

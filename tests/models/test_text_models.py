@@ -1,5 +1,7 @@
 """Models learned from labels and from ratings. The reviews are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from cupel.models.rating import flag_mismatches, rated_reviews, train_rating_model
@@ -52,7 +54,7 @@ def test_negation_is_learned_and_survives_storing_the_model(spark, tmp_path):
 
 
 def test_a_filter_on_the_label_does_not_split_the_text_again_for_every_word(spark, lake):
-    bronze = lake.bronze.append(frame(spark, [sale()]))
+    bronze = lake.bronze.overwrite(frame(spark, [sale()]))
     labelled = with_sentiment(bronze, learned_scorer(trained(spark, EXAMPLES)))
     filtered = labelled.where(labelled[SENTIMENT].eqNullSafe("negative")).select(ID)
     splits = [plan_of(rows).count("regexp_extract_all") for rows in (labelled, filtered)]
@@ -81,7 +83,15 @@ def test_without_training_rows_every_review_implies_three_stars(spark):
     assert values(flag_mismatches(frame(spark, [sale()]), model), "expected_rating") == [3.0]
 
 
-def test_portable_model_learns_words_from_ratings(spark):
-    rows = [sale(review="Lovely lid", stars=5), sale(review="Dreadful lid", stars=1)] * 10
-    model = portable_sentiment_model(frame(spark, rows))()
+def test_portable_model_learns_words_from_labels(spark):
+    rows = [sale(review="Lovely lid", label="positive"), sale(review="Dreadful lid", label="negative")]
+    model = portable_sentiment_model(labelled_examples(frame(spark, rows * 10, LABELLED)))()
     assert model(["LOVELY!", "dreadful", "a lid"]) == ["positive", "negative", "neutral"]
+
+
+def test_the_rarest_word_of_a_large_vocabulary_still_decides_a_label(spark):
+    common = " ".join(map("".join, product("abcdefghijklm", repeat=4)))
+    rows = [sale(review=common, label=label) for label in ("positive", "negative")] * 6
+    rows += [sale(review="zonk", label="negative")] * 5
+    model = portable_sentiment_model(labelled_examples(frame(spark, rows, LABELLED)))()
+    assert model(["zonk", "abcd"]) == ["negative", "neutral"]

@@ -62,15 +62,21 @@ def test_labels_of_typical_reviews(spark):
     assert keyed(labelled, REVIEW, SENTIMENT) == expected
 
 
-@pytest.mark.parametrize("max_inline", [MAX_INLINE_WORDS, 0], ids=["in the plan", "joined"])
+@pytest.mark.parametrize("by_join", [False, True], ids=["in the plan", "joined"])
 @settings(max_examples=3)
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=150, unique=True))
 @example([None, "", " ", "!", "not " * 3 + "good " * 300])
-def test_scores_match_counting_by_hand(spark, max_inline, texts):
-    scored = with_scores(reviews(spark, texts), word_list(spark), max_inline=max_inline)
+def test_scores_match_counting_by_hand(spark, by_join, texts):
+    scored = with_scores(reviews(spark, texts), word_list(spark), by_join=by_join)
     assert keyed(scored, REVIEW, SCORE) == {text: score_by_hand(text) for text in texts}
 
 
+def test_a_list_too_long_for_the_plan_must_be_joined_on_request(spark):
+    listed = spark.range(MAX_INLINE_WORDS + 1).selectExpr("string(id) AS word", "'negative' AS kind")
+    with pytest.raises(ValueError, match="by_join"):
+        word_list_scorer(listed)
+
+
 def test_odd_entries_and_column_names_do_not_disturb_scoring(spark):
     entries = [("good", "positive"), ("x\\", "positive"), ("')", "negative"), (None, "negator")]
     rows = frame(spark, [("good x", "bad", "Ohio")], f"{REVIEW} string, word string, state string")
@@ -85,7 +91,7 @@ def test_words_are_found_before_they_are_lower_cased(spark):
 
 
 def test_scoring_needs_neither_python_nor_a_shuffle(spark, lake):
-    bronze = lake.bronze.append(frame(spark, [sale()]))
+    bronze = lake.bronze.overwrite(frame(spark, [sale()]))
     plan = plan_of(with_sentiment(bronze, word_list_scorer(word_list(spark))))
     assert "Python" not in plan and "Exchange" not in plan
 
