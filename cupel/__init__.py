@@ -8,7 +8,7 @@ from cupel.plans.bronze import ingest
 from cupel.plans.gold import build_gold
 from cupel.plans.lake import Lake
 from cupel.plans.policy import Policy
-from cupel.plans.run import resume, run_stages
+from cupel.plans.run import resume, run_increment, run_stages
 from cupel.plans.silver import promote
 from cupel.plans.summary import summarize
 
@@ -22,6 +22,7 @@ __all__ = [
     "promote",
     "quality_metrics",
     "resume",
+    "run_increment",
     "run_stages",
     "split",
     "summarize",

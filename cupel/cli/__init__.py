@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from cupel.cli.arguments import build_parser
 from cupel.operators.rules import MissingColumnError
-from cupel.plans.incremental import ForeignTableError
-from cupel.plans.run import AlreadyLoadedError, PolicyChangedError
+from cupel.plans.appends import ForeignTableError
+from cupel.plans.incremental import LateLoadError
+from cupel.plans.policy import PolicyChangedError
+from cupel.plans.run import AlreadyLoadedError
 from cupel.plans.silver import UnfinishedRunError
 from cupel.settings import session_builder
 from cupel.sources.csv_files import MalformedCsvError
@@ -22,6 +24,7 @@ REFUSALS = (
     AlreadyLoadedError,
     AnalysisException,
     ForeignTableError,
+    LateLoadError,
     MalformedCsvError,
     MissingColumnError,
     MissingTableError,

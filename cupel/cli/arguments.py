@@ -28,7 +28,9 @@ def build_parser() -> ArgumentParser:
     generate.add_argument("--rows", type=int, default=1_900, help="distinct transactions to make")
     generate.add_argument("--seed", type=int, default=42)
 
-    add(commands.audit).add_argument("path", help="a CSV file or folder")
+    audit = add(commands.audit)
+    audit.add_argument("path", help="a CSV file or folder")
+    audit.add_argument("--output", help="a new folder for the verdicts (default: scratch space)")
 
     bronze = add(commands.bronze, lake, deliveries).add_mutually_exclusive_group()
     bronze.add_argument("--salvage", action="store_true", help="set malformed lines aside")
@@ -55,6 +57,11 @@ def build_parser() -> ArgumentParser:
     add(commands.rollback, lake, day, policy, gate)
     add(commands.merge, lake, day, policy)
     add(commands.release, lake, day, policy)
+    add(commands.backfill, lake, day, policy)
+    add(commands.erase, lake).add_argument("customers", help="a Parquet table of customer_id")
+    add(commands.increment, lake, deliveries, day, policy).add_argument(
+        "--name", required=True, help="what tells this run from the last, such as the day"
+    )
 
     stream = add(commands.stream, lake, day, policy)
     stream.add_argument("inbox", help="the folder in which CSV files land")
@@ -71,8 +78,6 @@ def build_parser() -> ArgumentParser:
     train.add_argument("labelled", help="Parquet files with reviews and human labels")
     train.add_argument("folder", help="a folder that does not exist yet")
 
-    add(commands.compact, lake).add_argument("table", help="such as bronze")
-
     show = add(commands.show, lake)
     show.add_argument("table", help="such as silver or gold/daily_revenue")
     show.add_argument("--rows", type=int, default=20)
@@ -111,6 +116,8 @@ def _policy() -> ArgumentParser:
     one_of.add_argument("--words", metavar="PATH", help="by a Parquet table of word and kind")
     one_of.add_argument("--model", metavar="FOLDER", help="by a model that train has stored")
     one_of.add_argument("--sql-function", metavar="NAME", help="by a function of the session")
+    scorer.add_argument("--by-join", action="store_true", help="for a very long list of --words")
+    scorer.add_argument("--concurrency", type=int, help="tasks that call --sql-function at once")
     return options
 
 

@@ -14,15 +14,17 @@ from cupel.models.text import TextClassifier
 from cupel.operators.rules import sql_rule
 from cupel.operators.suggestions import suggest_rules
 from cupel.operators.synthetic import flawed_feed
+from cupel.plans.backfill import apply_rule_change
 from cupel.plans.bronze import Intake, ingest_all, salvage
-from cupel.plans.gold import GoldOutputs, build_gold
+from cupel.plans.erasure import erase_customers
+from cupel.plans.gold import GoldOutputs, build_gold, refresh_gold
 from cupel.plans.incremental import merge_new_records
 from cupel.plans.lake import Lake
 from cupel.plans.monitoring import build_reports
 from cupel.plans.policy import Policy
-from cupel.plans.repair import compact_small_batches, release_matured, roll_back_replays
+from cupel.plans.repair import release_matured, roll_back_replays
 from cupel.plans.run import resume as resume_run
-from cupel.plans.run import run_stages
+from cupel.plans.run import run_increment, run_stages
 from cupel.plans.silver import promote
 from cupel.plans.summary import summarize
 from cupel.sentiment.evaluation import labelled_examples
@@ -31,9 +33,9 @@ from cupel.sentiment.scorer import Scorer
 from cupel.sentiment.wordlist import english_word_list, word_list_scorer
 from cupel.sources.csv_files import MalformedCsvError, export
 from cupel.sources.csv_lines import FILE, REJECT_REASON, audit_files, read_lines
-from cupel.streaming.ingest import start_ingest
+from cupel.sources.scratch import scratch_folder, write_and_reread
+from cupel.streaming.ingest import start_all_stages
 from cupel.streaming.runner import StreamSettings
-from cupel.streaming.validation import start_routing
 from cupel.transactions import RECORD, RECORD_SCHEMA, transaction_rules
 
 ROWS_SHOWN = 100
@@ -47,9 +49,12 @@ def generate(spark: SparkSession, options: Namespace) -> None:
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
-    """Check CSV files without loading them; the worst come first."""
-    files = audit_files(read_lines(spark, options.path), RECORD_SCHEMA)
+    """Check CSV files without loading them. Stores the verdict on each, and prints the worst."""
+    folder = options.output or scratch_folder(spark, "audit")
+    files = write_and_reread(audit_files(read_lines(spark, options.path), RECORD_SCHEMA), folder)
     _print(files.orderBy(files.malformed_lines.desc(), "header_matches", *FILE))
+    refused = files.where(files.malformed_lines > 0).count()
+    print(f"{refused:,} of {files.count():,} files would be refused; all verdicts are in {folder}")
 
 
 def bronze(spark: SparkSession, options: Namespace) -> None:
@@ -94,10 +99,32 @@ def resume(spark: SparkSession, options: Namespace) -> None:
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
-    """Add only bronze's new loads to silver and quarantine, keeping each record once."""
+    """Take only bronze's new loads through the later layers, keeping each record once."""
     lake, clock, policy = _judging(spark, options)
     merge_new_records(lake, clock, policy)
-    _print_split(lake)
+    refresh_gold(lake)
+    _print(summarize(lake))
+
+
+def increment(spark: SparkSession, options: Namespace) -> None:
+    """Load deliveries and merge them through to gold. Safe to repeat under the same name."""
+    lake, clock, policy = _judging(spark, options)
+    outputs = run_increment(lake, options.name, _deliveries(options), clock, policy)
+    _print(summarize(lake))
+    _fail_if_refused(outputs.bronze)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Apply changed rules to all stored history, and record every verdict that changes."""
+    _print(apply_rule_change(*_judging(spark, options)).groupBy("movement").count())
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers' ids and reviews from all layers, leaving the reports as they are."""
+    leftovers = erase_customers(_lake(spark, options), spark.read.parquet(options.customers))
+    print("The customers are erased from the current layers.")
+    if leftovers:
+        print("Earlier copies remain until you delete these folders:", *leftovers, sep="\n")
 
 
 def release(spark: SparkSession, options: Namespace) -> None:
@@ -115,20 +142,10 @@ def rollback(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV files as they land, and route their rows to silver or quarantine."""
+    """Take CSV files through all stages as they land."""
     lake, policy = _lake(spark, options), _policy(spark, options)
-
-    def settings(job: str) -> StreamSettings:
-        return StreamSettings(f"{options.checkpoint}/{job}", options.interval)
-
-    ingestion = start_ingest(lake, options.inbox, settings("ingest"))
-    if options.interval:
-        start_routing(lake, lake.bronze, settings("routing"), policy, options.today)
-        spark.streams.awaitAnyTermination()
-    else:
-        ingestion.awaitTermination()
-        routing = start_routing(lake, lake.bronze, settings("routing"), policy, options.today)
-        routing.awaitTermination()
+    settings = StreamSettings(options.checkpoint, options.interval)
+    start_all_stages(lake, options.inbox, settings, policy, options.today).awaitTermination()
     if lake.silver.exists():
         _print_split(lake)
 
@@ -154,13 +171,6 @@ def train(spark: SparkSession, options: Namespace) -> None:
     print(f"Stored a model for {', '.join(model.classes)} in {options.folder}")
 
 
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small batches of a stored table, while no other job writes to it."""
-    table = _lake(spark, options).table(options.table)
-    compact_small_batches(table)
-    print(f"{table.path} has {len(table.batches):,} batches")
-
-
 def show(spark: SparkSession, options: Namespace) -> None:
     """Print some rows of a stored table."""
     _lake(spark, options).table(options.table).read().show(options.rows, truncate=60)
@@ -192,11 +202,11 @@ def _scorer(spark: SparkSession, options: Namespace) -> Scorer | None:
     if options.english_words:
         return word_list_scorer(english_word_list(spark), "english_words")
     if options.words:
-        return word_list_scorer(spark.read.parquet(options.words), options.words)
+        return word_list_scorer(spark.read.parquet(options.words), options.words, options.by_join)
     if options.model:
         return learned_scorer(TextClassifier.load(spark, options.model), options.model)
     if options.sql_function:
-        return sql_function_scorer(options.sql_function)
+        return sql_function_scorer(options.sql_function, concurrency=options.concurrency)
     return None
 
 

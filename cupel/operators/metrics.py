@@ -67,6 +67,19 @@ def metrics_of_split(
     return _metric_rows(parts, rule_names)
 
 
+def metrics_of_arrivals(
+    arrived: DataFrame, new: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()
+) -> DataFrame:
+    """Terms whose sums are what some rows add to ``quality_metrics``, per group of ``by``.
+
+    ``new`` holds those distinct rows that had not come before. Every arrival is first counted as a
+    surplus copy, and every new row is then taken off.
+    """
+    every_row = Rule(DUPLICATES, F.lit(True), [], null_fails=True)
+    firsts = rule_counts(new, [every_row], by).withColumn(FAILED, -F.col(FAILED))
+    return rule_counts(arrived, [*rules, every_row], by).unionByName(firsts).drop("row_count")
+
+
 def rule_overlap(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per ordered pair of rules: rows failing the first, failing only it, and failing both."""
     rules = applicable(rules, rows)

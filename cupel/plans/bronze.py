@@ -15,14 +15,22 @@ from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
 from cupel.plans.stamps import stamp_text
 from cupel.sources.csv_files import MalformedCsvError, naming_malformed_lines, read_strict
-from cupel.sources.csv_lines import PLACE, REJECT_REASON, parse_lines
+from cupel.sources.csv_lines import (
+    PLACE,
+    REJECT_REASON,
+    USUAL_LINES,
+    LineRules,
+    parse_lines,
+    read_lines,
+    strict_records,
+)
 from cupel.sources.scratch import materialize
 from cupel.sources.table import Staged
 from cupel.transactions import LOAD_TS, RECORD, RECORD_SCHEMA
 
 logger = logging.getLogger(__name__)
 
-# The path of a CSV file or folder, or a table of records.
+# The path of a CSV file or folder, or a table of records. Records that bear load stamps keep them.
 Delivery = str | DataFrame
 
 LAST_STAMP = "last_stamp"
@@ -44,17 +52,29 @@ def ingest(lake: Lake, path: str, **csv_options: object) -> DataFrame:
         return append_load(lake, read_strict(lake.spark, path, RECORD_SCHEMA, **csv_options))
 
 
-def ingest_all(lake: Lake, deliveries: Sequence[Delivery], **csv_options: object) -> Intake:
+def ingest_all(
+    lake: Lake,
+    deliveries: Sequence[Delivery],
+    lines: LineRules = USUAL_LINES,
+    note: dict | None = None,
+    **csv_options: object,
+) -> Intake:
     """Load each delivery as a load of its own, going on past malformed ones.
 
     The loads are written side by side and become visible together. So after any other failure
-    bronze holds none of them, and the call can simply be repeated.
+    bronze holds none of them, and the call can simply be repeated. Other than the usual ``lines``
+    cost a second pass over the files, and take no ``csv_options``.
     """
+    if lines != USUAL_LINES and csv_options:
+        raise ValueError("options for the CSV reader go with the usual line rules only")
 
     def attempt(delivery: Delivery, stamp: datetime) -> Staged | MalformedCsvError:
         if isinstance(delivery, DataFrame):
             return _stage(lake, delivery, stamp)
-        records = read_strict(lake.spark, delivery, RECORD_SCHEMA, **csv_options)
+        if lines == USUAL_LINES:
+            records = read_strict(lake.spark, delivery, RECORD_SCHEMA, **csv_options)
+        else:
+            records = strict_records(read_lines(lake.spark, delivery), RECORD_SCHEMA, lines)
         try:
             with naming_malformed_lines(delivery):
                 return _stage(lake, records, stamp)
@@ -68,8 +88,8 @@ def ingest_all(lake: Lake, deliveries: Sequence[Delivery], **csv_options: object
     accepted = [outcome for _, outcome in outcomes if isinstance(outcome, Staged)]
     refused = {str(path): error for path, error in outcomes if not isinstance(error, Staged)}
     if accepted:
-        lake.bronze.append_staged(accepted, {LAST_STAMP: stamp_text(stamps[-1])})
-    return Intake([lake.bronze.read([load.batch]) for load in accepted], refused)
+        lake.bronze.append_staged(accepted, {LAST_STAMP: stamp_text(stamps[-1]), **(note or {})})
+    return Intake(list(map(lake.bronze.last_appended, range(len(accepted)))), refused)
 
 
 def append_load(lake: Lake, records: DataFrame, note: dict | None = None) -> DataFrame:
@@ -77,15 +97,15 @@ def append_load(lake: Lake, records: DataFrame, note: dict | None = None) -> Dat
     (stamp,) = _next_stamps(lake, 1)
     load = _stage(lake, records, stamp)
     lake.bronze.append_staged([load], {LAST_STAMP: stamp_text(stamp), **(note or {})})
-    return lake.bronze.read([load.batch])
+    return lake.bronze.last_appended()
 
 
-def salvage(lake: Lake, lines: DataFrame) -> DataFrame:
+def salvage(lake: Lake, lines: DataFrame, rules: LineRules = USUAL_LINES) -> DataFrame:
     """Load the well-formed ``lines``, and store the others with their text, place and cause.
 
     Returns what became of every data line.
     """
-    parsed = materialize(parse_lines(lines, RECORD_SCHEMA), "parsed-lines")
+    parsed = materialize(parse_lines(lines, RECORD_SCHEMA, rules), "parsed-lines")
     is_rejected = F.col(REJECT_REASON).isNotNull()
     rejects = parsed.where(is_rejected).select(*PLACE, "line_text", REJECT_REASON)
     # Bronze goes last, so repeating a salvage that was cut short cannot double a load.
@@ -103,8 +123,8 @@ def bronze_or_empty(lake: Lake) -> DataFrame:
 
 
 def _stage(lake: Lake, records: DataFrame, stamp: datetime) -> Staged:
-    text = stamp_text(stamp)
-    return lake.bronze.stage(records.withColumn(LOAD_TS, F.lit(stamp)), span=(text, text))
+    is_stamped = LOAD_TS in records.columns
+    return lake.bronze.stage(records if is_stamped else records.withColumn(LOAD_TS, F.lit(stamp)))
 
 
 def _next_stamps(lake: Lake, count: int) -> list[datetime]:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cupel.operators.quarantine import reason_counts
 from cupel.operators.revenue import daily_revenue
+from cupel.operators.validation import REASON
+from cupel.plans.appends import add_to_totals
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
 from cupel.plans.silver import require_finished_run
+from cupel.sources.table import Table
+from cupel.transactions import DATE
+
+SOURCE_VERSION = "source_version"
 
 
 class GoldOutputs(NamedTuple):
@@ -18,24 +25,49 @@ class GoldOutputs(NamedTuple):
     quarantine_metrics: DataFrame
 
 
+class _Report(NamedTuple):
+    """A stored ``table`` of the ``totals`` per ``key`` of a ``source`` layer."""
+
+    table: Table
+    source: Table
+    totals: Callable[[DataFrame], DataFrame]
+    key: str
+
+    def is_behind_by(self, writes: int) -> bool:
+        return self.table.note.get(SOURCE_VERSION) == self.source.version - writes
+
+    def build(self) -> DataFrame:
+        note = {SOURCE_VERSION: self.source.version}
+        return self.table.overwrite(self.totals(self.source.read()), note)
+
+    def refresh(self) -> DataFrame:
+        if self.is_behind_by(0):
+            return self.table.read()
+        if self.is_behind_by(1) and (added := self.source.last_appended()) is not None:
+            note = {SOURCE_VERSION: self.source.version}
+            return add_to_totals(self.table, self.totals(added), [self.key], note)
+        return self.build()
+
+
 def build_gold(lake: Lake) -> GoldOutputs:
     """Overwrite daily revenue and the quarantine report, and return them as stored."""
     require_finished_run(lake)
-    note = _sources(lake)
-    revenue, reasons = daily_revenue(lake.silver.read()), reason_counts(lake.quarantine.read())
-    return GoldOutputs(
-        *run_together(
-            lake.spark,
-            lambda: lake.daily_revenue.overwrite(revenue, note),
-            lambda: lake.quarantine_metrics.overwrite(reasons, note),
-        )
-    )
+    return GoldOutputs(*run_together(lake.spark, *(report.build for report in _reports(lake))))
+
+
+def refresh_gold(lake: Lake) -> GoldOutputs:
+    """``build_gold`` that leaves a current report alone, and after an append reads only its rows."""
+    require_finished_run(lake)
+    return GoldOutputs(*run_together(lake.spark, *(report.refresh for report in _reports(lake))))
 
 
 def gold_is_current(lake: Lake) -> bool:
-    """Whether both reports were built from silver and quarantine as they are now."""
-    return lake.daily_revenue.note == lake.quarantine_metrics.note == _sources(lake)
+    """Whether both reports reflect silver and quarantine as they are now."""
+    return all(report.is_behind_by(0) for report in _reports(lake))
 
 
-def _sources(lake: Lake) -> dict:
-    return {"silver_version": lake.silver.version, "quarantine_version": lake.quarantine.version}
+def _reports(lake: Lake) -> list[_Report]:
+    return [
+        _Report(lake.daily_revenue, lake.silver, daily_revenue, DATE),
+        _Report(lake.quarantine_metrics, lake.quarantine, reason_counts, REASON),
+    ]

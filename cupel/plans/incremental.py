@@ -7,141 +7,146 @@ note, the last stamp that the table holds; it is stored in the same step as the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
-from cupel.operators.duplicates import deduplicate, latest_versions, new_rows
+from cupel.operators.duplicates import deduplicate, latest_versions
 from cupel.operators.joins import lookup
+from cupel.operators.metrics import quality_metrics
 from cupel.operators.revenue import daily_revenue, restated_days
 from cupel.operators.rules import Rule
 from cupel.operators.validation import clean_rows, failing_rows, passing_rows
+from cupel.plans.appends import add_to_totals, bookmark, persisted, unseen_rows
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
-from cupel.plans.policy import DEFAULT_POLICY, Policy
-from cupel.plans.stamps import stamp_literal, stamp_span
+from cupel.plans.policy import DEFAULT_POLICY, JUDGED, Policy
+from cupel.plans.silver import add_metrics, stamped
+from cupel.plans.stamps import stamp_literal, stamp_of
 from cupel.sources.scratch import materialize
-from cupel.sources.table import BATCH, Table
-from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS, load_month
+from cupel.sources.table import Table, month_key
+from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS
 
 PROCESSED_THROUGH = "processed_through"
-JUDGED_ON = "judged_on"
+PROCESSED_ROWS = "processed_rows"
 
 
-class ForeignTableError(RuntimeError):
-    """A job was asked to add to a table that another job has filled, which would repeat rows."""
+class LateLoadError(ValueError):
+    """A load is stamped no later than others that were already processed, and would be skipped."""
 
 
 def merge_new_records(
     lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY, bronze: DataFrame | None = None
 ) -> None:
-    """Validate the loads that silver and quarantine have not seen, and add them to those layers.
+    """Validate the loads that silver, quarantine and dq_metrics lack, and add them to those.
 
     A valid record enters silver once, under the stamp of its first arrival, so delivering a file
-    again never doubles revenue. The loads are those of the lake's bronze layer, unless ``bronze``
-    names rows stored elsewhere. They must come whole and in the order of their stamps.
+    again never doubles revenue. Silver is partitioned by the month of purchase, and only the months
+    of the new rows are searched. The loads are those of the lake's bronze layer, unless ``bronze``
+    names all rows so far that are stored elsewhere. They must come whole and in order.
     """
     if policy.max_invalid_share is not None:
         raise ValueError("a merge cannot hold back loads; use a full run")
-    source = lake.bronze if bronze is None else bronze
+    bronze = lake.bronze.read() if bronze is None else bronze
 
-    def merge(layers: list[Table], through: str | None, today: date) -> None:
-        rows, rules = _loads(source, bookmark(layers[0]), through), policy.rules(today)
-        rows = policy.label(lake, rows) if policy.scorer else rows
-        note = {PROCESSED_THROUGH: through, JUDGED_ON: today.isoformat()}
+    def merge(due: list[Table], progress: dict, begun: dict | None) -> None:
+        loads = _loads(bronze, merged_through(due[0]), progress[PROCESSED_THROUGH])
+        judgement = policy.judge(lake, loads, clock, begun)
+        rows, rules, note = judgement.rows, judgement.rules, progress | {JUDGED: judgement.terms}
 
         def add_to(layer: Table) -> None:
             if layer is lake.silver:
-                layer.append(new_records(passing_rows(rows, rules), layer, policy), note)
-            else:
+                records = new_records(passing_rows(rows, rules), layer, policy)
+                layer.append(stamped(records, judgement.clock), note, by_month_of=DATE)
+            elif layer is lake.quarantine:
                 layer.append(failing_rows(rows, rules), note)
+            else:
+                # Copies share a load, so their counts add up across merges.
+                ignore = {SENTIMENT, *policy.ignore} - {LOAD_TS}
+                add_metrics(lake, quality_metrics(rows, rules, list(ignore)), judgement.clock, note)
 
-        run_together(lake.spark, *(partial(add_to, layer) for layer in layers))
+        run_together(lake.spark, *(partial(add_to, layer) for layer in due))
 
-    behind, ahead = sorted((lake.silver, lake.quarantine), key=lambda layer: bookmark(layer) or "")
-    if bookmark(behind) != bookmark(ahead):
-        # Judged as of another day, a row could end up in both layers or in neither.
-        merge([behind], bookmark(ahead), date.fromisoformat(ahead.note[JUDGED_ON]))
-    latest = _latest_stamp(source, bookmark(ahead))
-    if latest or not (behind.exists() and ahead.exists()):
-        merge([behind, ahead], latest, clock.today)
+    layers = [lake.silver, lake.quarantine, lake.dq_metrics]
+    ahead = max(layers, key=lambda layer: merged_through(layer) or "")
+    if behind := [layer for layer in layers if merged_through(layer) != merged_through(ahead)]:
+        reached = {key: ahead.note[key] for key in (PROCESSED_THROUGH, PROCESSED_ROWS)}
+        merge(behind, reached, ahead.note[JUDGED])
+    progress = _progress(bronze, ahead)
+    if progress[PROCESSED_THROUGH] != merged_through(ahead) or not all(map(Table.exists, layers)):
+        merge(layers, progress, None)
 
 
 def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) -> None:
     """Keep in ``table`` each transaction id's valid row with the latest stamp.
 
-    Increments may come in any order and more than once. Rows are stored in batches by load month,
-    and only the batches that hold one of the increment's ids are rewritten.
+    Increments may come in any order and more than once. Rows are partitioned by load month. A
+    narrow table beside them lists the months that each id's hash was ever written to, so only
+    those months are read and rewritten. A stale entry or a collision merely costs a rewrite.
     """
-    candidates, contested = passing_rows(increment, rules), []
-    if table.exists():
-        # Ids meet as hashes. A collision merely rewrites a batch that could have stayed.
-        key = F.xxhash64(ID).alias("key")
-        stored = table.read_with_batch().select(key, BATCH)
-        contested = batch_names(stored.join(candidates.select(key).distinct(), "key"))
-        candidates = candidates.unionByName(table.read(contested), allowMissingColumns=True)
-    table.replace(contested, latest_versions(candidates, [ID], LOAD_TS), split_by=load_month())
-
-
-def refresh_daily_revenue(
-    report: Table, bronze: Table | DataFrame, rules: Sequence[Rule]
-) -> DataFrame:
+    months = Table(table.spark, f"{table.path}_months", table.file_format)
+    with persisted(latest_versions(passing_rows(increment, rules), [ID], LOAD_TS)) as offered:
+        entries = offered.select(F.xxhash64(ID).alias("key"), month_key(offered, LOAD_TS).alias("month"))
+        rows, contested = offered, []
+        if table.exists():
+            listed = lookup(months.read(), entries.select("key"), ["key"], "left_semi")
+            contested = table.months(listed.select("month"))
+        if contested:
+            both = offered.unionByName(table.read(contested), allowMissingColumns=True)
+            rows = latest_versions(both, [ID], LOAD_TS)
+        # The list goes first, so that it covers every stored row wherever a job stops.
+        months.append(entries)
+        table.replace(contested, rows, by_month_of=LOAD_TS)
+
+
+def refresh_daily_revenue(report: Table, bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the loads of ``bronze`` that ``report`` lacks, and return the days added or restated.
 
     Copies share a load, so revenue adds up across loads and earlier ones are not read again.
     """
-    latest = _latest_stamp(bronze, bookmark(report))
-    added = daily_revenue(clean_rows(_loads(bronze, bookmark(report), latest), rules))
-    before = report.read() if report.exists() else added.limit(0)
-    if latest or not report.exists():
-        add_to_totals(report, added, [DATE], {PROCESSED_THROUGH: latest})
+    after, progress = merged_through(report), _progress(bronze, report)
+    added = daily_revenue(clean_rows(_loads(bronze, after, progress[PROCESSED_THROUGH]), rules))
+    before = materialize(report.read(), "revenue") if report.exists() else added.limit(0)
+    if progress[PROCESSED_THROUGH] != after or not report.exists():
+        add_to_totals(report, added, [DATE], progress)
     return restated_days(before, report.read())
 
 
-def add_to_totals(totals: Table, added: DataFrame, keys: Sequence[str], note: dict) -> None:
-    """Add every other column of ``added`` to the stored row with the same ``keys``."""
-    both = added.unionByName(totals.read()) if totals.exists() else added
-    sums = [
-        F.sum(measure.name).cast(measure.dataType).alias(measure.name)
-        for measure in added.schema
-        if measure.name not in keys
-    ]
-    totals.overwrite(both.groupBy(*keys).agg(*sums), note)
-
-
 def new_records(rows: DataFrame, silver: Table, policy: Policy) -> DataFrame:
     """The first arrival of each record of ``rows`` that ``silver`` lacks."""
     ignore = [*ARRIVAL, SENTIMENT, *policy.ignore]
     if not silver.exists():
         return deduplicate(rows, ignore)
-    # Only the days that the new rows are dated on take part in the shuffle.
-    days = materialize(rows.select(DATE).distinct(), "days")
-    return new_rows(rows, lookup(silver.read().drop(SILVER_TS), days, [DATE], "left_semi"), ignore)
+    return unseen_rows(rows, silver.read(silver.parts_for(rows)).drop(SILVER_TS), ID, ignore)
 
 
-def batch_names(stored_rows: DataFrame) -> list[str]:
-    """The batches that rows of ``Table.read_with_batch`` lie in: at most those of one manifest."""
-    return [batch for (batch,) in stored_rows.select(BATCH).distinct().collect()]
+def merged_through(table: Table) -> str | None:
+    """The last load stamp that ``table`` holds. One that another job has filled is refused."""
+    return bookmark(table, PROCESSED_THROUGH)
 
 
-def bookmark(table: Table, key: str = PROCESSED_THROUGH) -> str | int | None:
-    """How far the job that keeps ``key`` in the note of ``table`` has got; None at the start."""
-    if table.exists() and key not in table.note:
-        raise ForeignTableError(f"{table.path} was filled by another job; reset it or use another")
-    return table.note.get(key)
+def require_later(loads: DataFrame, table: Table) -> None:
+    """Refuse stamped ``loads`` that a merge into ``table`` would skip."""
+    if last := merged_through(table):
+        if not _loads(loads, None, last).isEmpty():
+            raise LateLoadError(f"{table.path} already holds the loads up to {last}")
 
 
-def _loads(bronze: Table | DataFrame, after: str | None, through: str | None = None) -> DataFrame:
-    if isinstance(bronze, Table):
-        bronze = bronze.read(bronze.overlapping(after) if after else None)
+def _loads(bronze: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
+    """The loads in a span. Parquet's statistics let Spark skip the files of all others."""
     if after:
         bronze = bronze.where(F.col(LOAD_TS) > stamp_literal(after, bronze))
     return bronze.where(F.col(LOAD_TS) <= stamp_literal(through, bronze)) if through else bronze
 
 
-def _latest_stamp(bronze: Table | DataFrame, after: str | None) -> str | None:
-    span = stamp_span(_loads(bronze, after))
-    return span[1] if span else None
+def _progress(bronze: DataFrame, table: Table) -> dict:
+    """The bookmark that ``table`` gets once it holds all of ``bronze``."""
+    after = merged_through(table)
+    (latest, new), rows = run_together(
+        bronze.sparkSession, _loads(bronze, after).agg(F.max(LOAD_TS), F.count("*")).first, bronze.count
+    )
+    if rows - new > table.note.get(PROCESSED_ROWS, 0):
+        raise LateLoadError(f"bronze has new rows stamped up to {after}; rebuild {table.path}")
+    return {PROCESSED_THROUGH: stamp_of(latest, bronze) if latest else after, PROCESSED_ROWS: rows}

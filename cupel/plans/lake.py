@@ -30,6 +30,7 @@ class Lake:
         self.load_verdicts = self.table("audit/load_verdicts")
         self.held_loads = self.table("audit/held_loads")
         self.removed_loads = self.table("audit/removed_loads")
+        self.changed_verdicts = self.table("audit/changed_verdicts")
 
     def table(self, name: str) -> Table:
         """Any table under the root, by its relative path."""
@@ -43,6 +44,12 @@ class Lake:
         """One of the reports on the feed's health."""
         return self.table(f"reports/{name}")
 
+    def reports(self) -> list[Table]:
+        return self._tables_in("reports")
+
+    def label_stores(self) -> list[Table]:
+        return self._tables_in("labels")
+
     def layers(self) -> dict[str, Table]:
         """The lake's fixed tables by name, from bronze onwards."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
@@ -55,7 +62,10 @@ class Lake:
 
     def reset(self) -> None:
         """Empty every layer and report. Stored labels stay, as they depend on the text alone."""
-        reports = map(self.report, Files(self.spark, self.root).names(f"{self.root}/reports"))
         # Bronze goes last, so a reset that is cut short still trips the guard against reruns.
-        for table in (*reports, *reversed(self.layers().values())):
+        for table in (*self.reports(), *reversed(self.layers().values())):
             table.clear()
+
+    def _tables_in(self, folder: str) -> list[Table]:
+        names = Files(self.spark, self.root).names(f"{self.root}/{folder}")
+        return [self.table(f"{folder}/{name[1:]}") for name in names if name.startswith("_")]

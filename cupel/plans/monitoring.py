@@ -70,7 +70,8 @@ def build_reports(
     """Overwrite the named ``REPORTS``, or all, from one state of bronze. Returns them as stored."""
     chosen = {name: REPORTS[name] for name in names or REPORTS}
     note = {"bronze_version": lake.bronze.version, "today": clock.today.isoformat()}
-    feed = Feed(policy.label(lake, lake.bronze.read()), policy.rules(clock.today), clock.today)
+    judgement = policy.judge(lake, lake.bronze.read(), clock)
+    feed = Feed(judgement.rows, judgement.rules, clock.today)
 
     def build(name: str) -> DataFrame:
         return lake.report(name).overwrite(chosen[name](feed), note)

@@ -4,32 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cupel.clock import RunClock
 from cupel.operators.rules import Rule
 from cupel.plans.lake import Lake
 from cupel.sentiment.scorer import Scorer, with_sentiment
 from cupel.sentiment.store import label_new_texts, with_stored_labels
-from cupel.sources.scratch import materialize
 from cupel.transactions import REVIEW, transaction_rules
 
+# The key under which a table's note keeps the terms of the last judgement that added to it.
+JUDGED = "judged"
+
+
+class PolicyChangedError(ValueError):
+    """A run was to be finished under another policy. Run the silver stage to change the policy."""
+
+
+class Judgement(NamedTuple):
+    """Rows whose labels are the same in every action and retry, and how they are to be judged."""
+
+    rows: DataFrame
+    rules: Sequence[Rule]
+    clock: RunClock
+    terms: dict
+
 
 @dataclass(frozen=True)
 class Policy:
     """What every job that writes silver needs to know. Give all jobs on one lake the same.
 
-    Without a ``scorer`` all labels are null. ``rules`` gives the rules as of a day. Columns in
-    ``ignore`` play no part in telling copies apart: by default a record loaded twice stays twice,
-    and with the load stamp ignored only its first arrival does. With ``max_invalid_share``, a
-    load that has more invalid rows is held back whole; only runs over all of bronze can do that.
+    Without a ``scorer`` all labels are null, unless the policy ``keeps_labels`` that came with the
+    rows. ``rules`` gives the rules as of a day. Columns in ``ignore`` play no part in telling
+    copies apart: by default a record loaded twice stays twice, and with the load stamp ignored only
+    its first arrival does. With ``max_invalid_share``, a load that has more invalid rows is held
+    back whole; only runs over all of bronze can do that.
     """
 
     scorer: Scorer | None = None
     rules: Callable[[date], Sequence[Rule]] = transaction_rules
     ignore: Sequence[str] = ()
     max_invalid_share: float | None = None
+    keeps_labels: bool = False
 
     def describe(self, today: date) -> dict:
         """The policy by the names of its parts, for a run to store with its output."""
@@ -40,13 +59,29 @@ class Policy:
             "max_invalid_share": self.max_invalid_share,
         }
 
-    def label(self, lake: Lake, rows: DataFrame) -> DataFrame:
-        """``rows`` with labels that are the same in every action and in every retry of a task."""
-        if self.scorer is None or self.scorer.repeatable or REVIEW not in rows.columns:
-            return with_sentiment(rows, self.scorer)
-        store = lake.labels(self.scorer.name)
-        label_new_texts(store, rows, self.scorer)
-        return materialize(with_stored_labels(rows, store), "labelled")
+    def judge(self, lake: Lake, rows: DataFrame, clock: RunClock, begun: dict | None = None) -> Judgement:
+        """Fix the labels, the rules and the clock for ``rows``.
+
+        A job that finishes what another has ``begun`` passes that one's terms. Judged as of another
+        day, or with a label that has come in since, a row could end up in two layers or in none.
+        """
+        if begun:
+            clock = RunClock(datetime.fromisoformat(begun["started"]), date.fromisoformat(begun["today"]))
+        terms = {
+            "started": clock.started.isoformat(),
+            "today": clock.today.isoformat(),
+            "policy": self.describe(clock.today),
+            "labels": None,
+        }
+        if begun and begun["policy"] != terms["policy"]:
+            raise PolicyChangedError(f"finish the last run under its own policy: {begun['policy']}")
+        if self.scorer and not self.scorer.repeatable and REVIEW in rows.columns:
+            store = lake.labels(self.scorer.name)
+            run = begun["labels"] if begun else label_new_texts(store, rows, self.scorer).number
+            rows, terms["labels"] = with_stored_labels(rows, store, run), run
+        elif self.scorer or not self.keeps_labels:
+            rows = with_sentiment(rows, self.scorer)
+        return Judgement(rows, self.rules(clock.today), clock, terms)
 
 
 DEFAULT_POLICY = Policy()

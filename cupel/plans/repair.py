@@ -1,4 +1,4 @@
-"""Upkeep of a lake: undoing replayed loads, emptying quarantine, and merging small files."""
+"""Upkeep of a lake: undoing replayed loads, and emptying quarantine."""
 
 from __future__ import annotations
 
@@ -12,34 +12,32 @@ from cupel.operators.duplicates import new_rows
 from cupel.operators.joins import lookup
 from cupel.operators.loads import replayed_loads
 from cupel.operators.validation import REASON, failed_rule_names, split
-from cupel.plans.gold import GoldOutputs, build_gold
-from cupel.plans.incremental import PROCESSED_THROUGH, batch_names, new_records
+from cupel.plans.gold import GoldOutputs
+from cupel.plans.incremental import PROCESSED_THROUGH, new_records
 from cupel.plans.lake import Lake
 from cupel.plans.policy import DEFAULT_POLICY, Policy
-from cupel.plans.silver import promote, require_finished_run
+from cupel.plans.run import Mode, rebuild, require_mode
+from cupel.plans.silver import require_finished_run, stamped
 from cupel.sources.scratch import materialize
-from cupel.sources.table import BATCH, Table
+from cupel.sources.table import WHOLE
 from cupel.transactions import LOAD_TS, SILVER_TS
 
-SMALL_BATCH_BYTES = 64 * 1024 * 1024
-
 
 def roll_back_replays(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
     """Take out of bronze every load that only repeats earlier records, then rebuild the rest.
 
-    The loads are recorded in ``removed_loads`` first. Only the batches holding them are rewritten.
+    The loads are recorded in ``removed_loads`` first. Only the files holding them are rewritten.
     """
+    require_mode(lake, Mode.FULL_RUNS, Mode.MERGES)
     replays = materialize(replayed_loads(lake.bronze.read()).where("is_full_replay"), "replays")
     stamps = replays.select(LOAD_TS)
-    stored_loads = lake.bronze.read_with_batch().select(BATCH, LOAD_TS).distinct()
-    if batches := batch_names(stored_loads.join(stamps, LOAD_TS)):
+    if files := lake.bronze.files_with(lambda rows: lookup(rows, stamps, [LOAD_TS], "left_semi")):
         note = {"bronze_version": lake.bronze.version}
         if lake.removed_loads.note != note:
             lake.removed_loads.append(replays.withColumn("removed_ts", F.lit(clock.started)), note)
-        rest = lookup(lake.bronze.read(batches), stamps, [LOAD_TS], "left_anti")
-        lake.bronze.replace(batches, rest)
-    promote(lake, clock, policy)
-    return build_gold(lake)
+        rest = lookup(lake.bronze.read(files), stamps, [LOAD_TS], "left_anti")
+        lake.bronze.replace(files, rest)
+    return rebuild(lake, clock, policy)
 
 
 def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -53,9 +51,9 @@ def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY
     number, last = lake.quarantine.note.get("release", 0) + 1, lake.silver.note
     is_unfinished = last.get("release") == number
     today = date.fromisoformat(last["released_on"]) if is_unfinished else clock.today
-    note, batches = {"release": number, "released_on": today.isoformat()}, lake.quarantine.batches
+    note = {"release": number, "released_on": today.isoformat()}
 
-    held, rules = lake.quarantine.read(batches), policy.rules(today)
+    held, rules = lake.quarantine.read(), policy.rules(today)
     can_judge = F.forall(failed_rule_names(), lambda name: name.isin([rule.name for rule in rules]))
     passing, failing = split(held.where(can_judge).drop(REASON), rules, policy.ignore)
     if PROCESSED_THROUGH in last:
@@ -63,16 +61,6 @@ def release_matured(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY
         passing = new_records(passing, lake.silver, policy)
     elif is_unfinished:
         passing = new_rows(passing, lake.silver.read().drop(SILVER_TS), policy.ignore)
-    released = lake.silver.append(passing.withColumn(SILVER_TS, F.lit(clock.started)), note)
-    lake.quarantine.replace(batches, failing.unionByName(held.where(~can_judge)), note)
-    return released.drop(SILVER_TS)
-
-
-def compact_small_batches(table: Table, max_bytes: int = SMALL_BATCH_BYTES) -> None:
-    """Rewrite the small batches that frequent appends leave behind as one. No row changes."""
-    spans = table.manifest.batches
-    small = {batch: spans[batch] for batch in spans if table.size(batch) < max_bytes}
-    if len(small) > 1:
-        stamps = [stamp for span in small.values() for stamp in span or ()]
-        span = (min(stamps), max(stamps)) if all(small.values()) else None
-        table.replace(small, table.read(small), span=span)
+    lake.silver.append(stamped(passing, clock), note)
+    lake.quarantine.replace([WHOLE], failing.unionByName(held.where(~can_judge)), note)
+    return lake.silver.last_appended().drop(SILVER_TS)

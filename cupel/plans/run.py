@@ -4,24 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from enum import Enum
 from typing import Literal, NamedTuple, get_args
 
+from pyspark.sql import DataFrame
+
 from cupel.clock import RunClock
+from cupel.plans.appends import ForeignTableError
 from cupel.plans.bronze import Delivery, Intake, bronze_or_empty, ingest_all
-from cupel.plans.gold import GoldOutputs, build_gold, gold_is_current
+from cupel.plans.gold import GoldOutputs, build_gold, refresh_gold
+from cupel.plans.incremental import PROCESSED_THROUGH, merge_new_records, require_later
 from cupel.plans.lake import Lake
-from cupel.plans.policy import DEFAULT_POLICY, Policy
+from cupel.plans.policy import DEFAULT_POLICY, JUDGED, Policy, PolicyChangedError
 from cupel.plans.silver import SilverOutputs, SilverRun, promote, run_of
+from cupel.sources.csv_lines import USUAL_LINES, LineRules
+from cupel.sources.table import WHOLE, Table
+from cupel.transactions import LOAD_TS
 
 IfLoaded = Literal["refuse", "append", "reset"]
 
+LAST_INCREMENT = "increment"
+
 
 class AlreadyLoadedError(RuntimeError):
     """A full run was refused because bronze exists."""
 
 
-class PolicyChangedError(ValueError):
-    """A run was to be resumed under another policy. Run the silver stage to change the policy."""
+class Mode(Enum):
+    """How a lake's silver layer is filled. A merge alone keeps a reloaded record just once."""
+
+    FULL_RUNS = "full runs"
+    MERGES = "merges"
+    STREAM = "a stream"
 
 
 class RunOutputs(NamedTuple):
@@ -30,12 +44,18 @@ class RunOutputs(NamedTuple):
     gold: GoldOutputs
 
 
+class IncrementOutputs(NamedTuple):
+    bronze: Intake
+    gold: GoldOutputs
+
+
 def run_stages(
     lake: Lake,
     deliveries: Sequence[Delivery],
     clock: RunClock | None = None,
     policy: Policy = DEFAULT_POLICY,
     if_loaded: IfLoaded = "refuse",
+    lines: LineRules = USUAL_LINES,
 ) -> RunOutputs:
     """Load ``deliveries`` into bronze, then rebuild silver and gold.
 
@@ -50,33 +70,89 @@ def run_stages(
         lake.reset()
     elif if_loaded == "refuse" and lake.bronze.exists():
         raise AlreadyLoadedError(f"{lake.bronze.path} exists; append to it or reset the lake")
-    intake = ingest_all(lake, deliveries)
+    require_mode(lake, Mode.FULL_RUNS)
+    intake = ingest_all(lake, deliveries, lines)
     stand_in = None if lake.bronze.exists() else bronze_or_empty(lake)
     silver = promote(lake, clock, policy, bronze=stand_in)
     return RunOutputs(intake, silver, build_gold(lake))
 
 
+def run_increment(
+    lake: Lake,
+    name: str,
+    deliveries: Sequence[Delivery],
+    clock: RunClock | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> IncrementOutputs:
+    """The recurring job: load ``deliveries``, merge just their rows, and add them to the reports.
+
+    ``name``, such as the day, tells a restart from the next run. Under the last run's name nothing
+    is loaded again, and whatever that run left undone is finished.
+    """
+    require_mode(lake, Mode.MERGES)
+    intake = Intake([], {})
+    if lake.bronze.note.get(LAST_INCREMENT) != name:
+        for delivery in deliveries:
+            if isinstance(delivery, DataFrame) and LOAD_TS in delivery.columns:
+                require_later(delivery, lake.silver)
+        intake = ingest_all(lake, deliveries, note={LAST_INCREMENT: name})
+    merge_new_records(lake, clock or RunClock.now(lake.spark), policy, bronze_or_empty(lake))
+    return IncrementOutputs(intake, refresh_gold(lake))
+
+
 def resume(lake: Lake, today: date | None = None, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
-    """Bring all later layers in line with stored bronze, without loading anything.
+    """Bring all later layers in line with stored bronze, in the lake's own mode, loading nothing.
 
     A run that stopped between its writes goes on under its own clock, and the tables it finished
-    are kept. If bronze has changed since, or ``today`` is another day, all are written anew. A
-    policy other than the last run's is refused, as it is more likely forgotten than meant.
+    are kept. After full runs, all are written anew if bronze has changed since or ``today`` is
+    another day. A policy other than the last run's is refused, as it is more likely forgotten than
+    meant. A stream is resumed by starting it again.
     """
-    clock = RunClock.now(lake.spark, today)
-    if run := _last_run(lake):
-        if run["policy"] != policy.describe(clock.today):
-            raise PolicyChangedError(f"resume with the last run's policy: {run['policy']}")
-        begun = RunClock(datetime.fromisoformat(run["started"]), date.fromisoformat(run["today"]))
-        if run["bronze_version"] == lake.bronze.version and today in (None, begun.today):
-            clock = begun
-    SilverRun.prepare(lake, clock, policy).run(skip_written=True)
-    if gold_is_current(lake):
-        return GoldOutputs(lake.daily_revenue.read(), lake.quarantine_metrics.read())
+    mode = require_mode(lake, Mode.FULL_RUNS, Mode.MERGES)
+    clock, last = RunClock.now(lake.spark, today), _last_terms(lake)
+    if last and last["policy"] != policy.describe(clock.today):
+        raise PolicyChangedError(f"resume with the last run's policy: {last['policy']}")
+    if mode is Mode.MERGES:
+        merge_new_records(lake, clock, policy)
+    else:
+        is_same_input = last and last["bronze_version"] == lake.bronze.version
+        goes_on = is_same_input and today in (None, date.fromisoformat(last["today"]))
+        SilverRun(lake, clock, policy, begun=last if goes_on else None).run(skip_written=True)
+    return refresh_gold(lake)
+
+
+def rebuild(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
+    """Write all layers after bronze anew, in the lake's own mode."""
+    if require_mode(lake, Mode.FULL_RUNS, Mode.MERGES) is Mode.MERGES:
+        # Emptied rather than cleared, the layers still tell their mode if the job stops here.
+        for layer in filter(Table.exists, _validated_layers(lake)):
+            layer.replace([WHOLE], layer.read().limit(0), {PROCESSED_THROUGH: None})
+        merge_new_records(lake, clock, policy)
+    else:
+        promote(lake, clock, policy)
     return build_gold(lake)
 
 
-def _last_run(lake: Lake) -> dict | None:
-    """The description of the latest silver run that got as far as one write."""
-    runs = filter(None, (run_of(lake.quarantine), run_of(lake.silver)))
-    return max(runs, key=lambda run: datetime.fromisoformat(run["started"]), default=None)
+def require_mode(lake: Lake, *allowed: Mode) -> Mode:
+    """The lake's mode, which must be ``allowed``. A lake without silver takes the first."""
+    notes = [layer.note for layer in _validated_layers(lake) if layer.exists()]
+    mode = allowed[0]
+    if any(PROCESSED_THROUGH in note for note in notes):
+        mode = Mode.MERGES
+    if any(key.startswith("stream:") for note in notes for key in note):
+        mode = Mode.STREAM
+    if any(map(run_of, _validated_layers(lake))):
+        mode = Mode.FULL_RUNS
+    if mode not in allowed:
+        raise ForeignTableError(f"{lake.root} is filled by {mode.value}, which this job would undo")
+    return mode
+
+
+def _validated_layers(lake: Lake) -> list[Table]:
+    return [lake.silver, lake.quarantine, lake.dq_metrics]
+
+
+def _last_terms(lake: Lake) -> dict | None:
+    """The terms of the latest run or merge that got as far as one write."""
+    terms = filter(None, (run_of(layer) or layer.note.get(JUDGED) for layer in _validated_layers(lake)))
+    return max(terms, key=lambda run: datetime.fromisoformat(run["started"]), default=None)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
 from cupel.operators.duplicates import deduplicate
-from cupel.operators.metrics import metrics_of_split
+from cupel.operators.metrics import RULE_NAME, metrics_of_split
 from cupel.operators.rules import applicable
 from cupel.operators.validation import failing_rows, passing_rows
+from cupel.plans.appends import with_totals_of
 from cupel.plans.gate import hold_bad_loads
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
@@ -41,15 +42,25 @@ def promote(
 
     The input is the lake's bronze layer, unless ``bronze`` names rows that are stored elsewhere.
     """
-    return SilverRun.prepare(lake, clock, policy, bronze).run()
+    return SilverRun(lake, clock, policy, bronze).run()
 
 
 def log_metrics(
     lake: Lake, metrics: DataFrame, clock: RunClock, note: dict | None = None
 ) -> DataFrame:
     """Make ``metrics`` the content of dq_metrics, whose schema never changes."""
-    stamped = metrics.withColumn(METRICS_TS, F.lit(clock.started))
-    return lake.dq_metrics.overwrite(stamped, note, keep_schema=True)
+    logged = metrics.withColumn(METRICS_TS, F.lit(clock.started))
+    return lake.dq_metrics.overwrite(logged, note, keep_schema=True)
+
+
+def add_metrics(lake: Lake, added: DataFrame, clock: RunClock, note: dict) -> None:
+    """Add the counts of some new rows to those that dq_metrics holds."""
+    log_metrics(lake, with_totals_of(lake.dq_metrics, added, [RULE_NAME]), clock, note)
+
+
+def stamped(clean: DataFrame, clock: RunClock) -> DataFrame:
+    """Clean rows as silver stores them."""
+    return clean.withColumn(SILVER_TS, F.lit(clock.started))
 
 
 def run_of(table: Table) -> dict | None:
@@ -63,47 +74,31 @@ def require_finished_run(lake: Lake) -> None:
 
 
 class SilverRun:
-    """The three writes of one validation of ``rows``, which are already labelled.
+    """The three writes of one validation, which takes the arguments of ``promote``.
 
     The input is scanned twice and no row is shuffled more than once: passing rows to deduplicate
-    them, failing rows to count their copies. Each table records the run that wrote it.
+    them, failing rows to count their copies. Each table records the run that wrote it. To finish a
+    run that was ``begun`` earlier, pass that record.
     """
 
     def __init__(
         self,
         lake: Lake,
-        rows: DataFrame,
-        clock: RunClock,
-        policy: Policy = DEFAULT_POLICY,
-        bronze_version: int | None = None,
-    ):
-        self.lake, self.rows, self.clock, self.policy = lake, rows, clock, policy
-        self.rules = applicable(policy.rules(clock.today), rows)
-        self.description = {
-            "started": clock.started.isoformat(),
-            "today": clock.today.isoformat(),
-            "policy": policy.describe(clock.today),
-            "bronze_version": bronze_version,
-        }
-        self._note = {"run": self.description}
-
-    @classmethod
-    def prepare(
-        cls,
-        lake: Lake,
         clock: RunClock | None = None,
         policy: Policy = DEFAULT_POLICY,
         bronze: DataFrame | None = None,
-    ) -> SilverRun:
-        """Fix the input, the labels and the clock of a run, from the arguments of ``promote``."""
+        begun: dict | None = None,
+    ):
         version = None
         if bronze is None:
             version, bronze = lake.bronze.version, lake.bronze.read()
-        clock = clock or RunClock.now(lake.spark)
-        rows = policy.label(lake, bronze)
+        rows, rules, clock, terms = policy.judge(lake, bronze, clock or RunClock.now(lake.spark), begun)
         if policy.max_invalid_share is not None:
-            rows = hold_bad_loads(lake, rows, policy.rules(clock.today), policy.max_invalid_share)
-        return cls(lake, rows, clock, policy, version)
+            rows = bronze = hold_bad_loads(lake, rows, rules, policy.max_invalid_share)
+        self.lake, self.rows, self.clock, self.policy = lake, rows, clock, policy
+        self.rules = applicable(rules, rows)
+        self.description = terms | {"bronze_version": version}
+        self._counted, self._note = bronze, {"run": self.description}
 
     def run(self, skip_written: bool = False) -> SilverOutputs:
         """Write the three tables; with ``skip_written``, only those this run has yet to write."""
@@ -129,12 +124,11 @@ class SilverRun:
             clean = with_sentiment(deduplicate(passing.drop(SENTIMENT), ignore), scorer)
         else:
             clean = deduplicate(passing, ignore)
-        stamped = clean.withColumn(SILVER_TS, F.lit(self.clock.started))
-        self.lake.silver.overwrite(stamped, self._note)
+        self.lake.silver.overwrite(stamped(clean, self.clock), self._note)
 
     def write_metrics(self) -> None:
         """Count from the stored silver and quarantine, so the three tables cannot disagree."""
         silver, quarantine = self.lake.silver.read(), self.lake.quarantine.read()
         names = [rule.name for rule in self.rules]
-        metrics = metrics_of_split(self.rows, silver, quarantine, names, self.policy.ignore)
+        metrics = metrics_of_split(self._counted, silver, quarantine, names, self.policy.ignore)
         log_metrics(self.lake, metrics, self.clock, self._note)

@@ -1,4 +1,4 @@
-"""Load stamps as text that sorts by time, for the bookmarks and spans that tables keep."""
+"""Load stamps as text that sorts by time, for the bookmarks that tables keep."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from cupel.sources.table import Span
 from cupel.transactions import LOAD_TS
 
 
@@ -16,14 +15,16 @@ def stamp_text(stamp: datetime) -> str:
     return stamp.isoformat(timespec="microseconds")
 
 
-def stamp_span(rows: DataFrame) -> Span | None:
+def stamp_of(collected: datetime, rows: DataFrame) -> str:
+    """The text of a stamp that was collected from ``rows``; in UTC if their stamps are instants."""
+    is_instant = isinstance(rows.schema[LOAD_TS].dataType, TimestampType)
+    return stamp_text(collected.astimezone(timezone.utc) if is_instant else collected)
+
+
+def stamp_span(rows: DataFrame) -> tuple[str, str] | None:
     """The first and the last load stamp of ``rows``; None if there are no rows."""
     first, last = rows.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
-    if first is None:
-        return None
-    if isinstance(rows.schema[LOAD_TS].dataType, TimestampType):
-        first, last = first.astimezone(timezone.utc), last.astimezone(timezone.utc)
-    return stamp_text(first), stamp_text(last)
+    return None if first is None else (stamp_of(first, rows), stamp_of(last, rows))
 
 
 def stamp_literal(text: str, rows: DataFrame) -> Column:

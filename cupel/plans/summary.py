@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.clock import RunClock
 from cupel.functions.columns import total
 from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME
 from cupel.operators.revenue import REVENUE
 from cupel.operators.validation import stack_layers
 from cupel.plans.bronze import bronze_or_empty
 from cupel.plans.lake import Lake
-from cupel.transactions import MONEY
+from cupel.transactions import AMOUNT_RULE, DATE, DATE_RULE, ID_RULE, MONEY, SILVER_TS
+
+QUARANTINED = "quarantined_record_count"
 
 
 def summarize(lake: Lake, bronze: DataFrame | None = None) -> DataFrame:
@@ -42,6 +46,62 @@ def layer_totals(lake: Lake) -> DataFrame:
     ).withColumn(REVENUE, F.col(REVENUE).cast(MONEY))
 
 
+def increment_totals(lake: Lake, clock: RunClock) -> DataFrame:
+    """One row with the logged counts, silver's rows in all and from this run, and gold's totals."""
+    metrics, silver = lake.dq_metrics.read(), lake.silver.read()
+    logged = {"id_failures": ID_RULE, "amount_failures": AMOUNT_RULE, "date_failures": DATE_RULE}
+    counts = {
+        name: metrics.where(F.col(RULE_NAME) == rule).select(FAILED)
+        for name, rule in (logged | {DUPLICATES: DUPLICATES}).items()
+    }
+    return _sums(
+        **counts,
+        silver_rows=_ones(silver),
+        stamped_rows=_ones(silver.where(F.col(SILVER_TS) == clock.started)),
+        quarantined_rows=lake.quarantine_metrics.read().select(QUARANTINED),
+        total_revenue=lake.daily_revenue.read().select(REVENUE),
+    ).withColumn(REVENUE, F.col(REVENUE).cast(MONEY))
+
+
+def published_totals(spark: SparkSession, root: str, file_format: str = "parquet") -> DataFrame:
+    """One row with what a reader sees who knows nothing but the layers' folders and format."""
+
+    def read(folder: str) -> DataFrame:
+        return spark.read.load(f"{root}/{folder}", file_format)
+
+    revenue = read("gold/daily_revenue")
+    return _sums(
+        **{f"{name}_rows": _ones(read(name)) for name in ("bronze", "silver", "quarantine", "dq_metrics")},
+        daily_revenue_rows=_ones(revenue),
+        total_revenue=revenue.select(REVENUE),
+        reported_quarantined_rows=read("gold/quarantine_metrics").select(QUARANTINED),
+    ).withColumn(REVENUE, F.col(REVENUE).cast(MONEY))
+
+
+def all_reports(lake: Lake) -> DataFrame:
+    """The logged counts, both gold reports and the number of stamped silver rows, as one table."""
+    reports = stack_layers(
+        dq_metrics=lake.dq_metrics.read().select(RULE_NAME, FAILED).toDF("item", "record_count"),
+        quarantine_metrics=lake.quarantine_metrics.read().toDF("item", "record_count"),
+        daily_revenue=lake.daily_revenue.read().withColumnRenamed("transaction_count", "record_count"),
+        silver=lake.silver.read().agg(F.count(SILVER_TS).alias("record_count")),
+    )
+    return reports.select(F.col("layer").alias("report"), "item", DATE, "record_count", REVENUE)
+
+
+class RunLog:
+    """One row of totals per run, each taken at once, before the next run replaces the files."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._rows = spark, []
+
+    def add(self, totals: DataFrame) -> None:
+        self._rows.append(totals.select(F.lit(len(self._rows) + 1).alias("run_no"), "*").toArrow())
+
+    def table(self) -> DataFrame:
+        return self._spark.createDataFrame(pa.concat_tables(self._rows, promote_options="default"))
+
+
 def _ones(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(1))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.incremental import merge_new_records, refresh_daily_revenue, upsert_latest
+from cupel.plans.run import run_increment
+from cupel.plans.summary import RunLog, increment_totals
 from cupel.queries import shop, sql
 
 
@@ -14,7 +16,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = [bronze.where(shop.loaded_before(day)) for day in (shop.YEAR_START, shop.MONTH_START)]
     for loaded_so_far in (*earlier, bronze, bronze):
         merge_new_records(lake, shop.clock(spark), bronze=loaded_so_far)
-    return lake.silver.read()
+    return lake.silver.read().select(bronze.columns)
 
 
 FIRST_ARRIVALS_SQL = f"""
@@ -23,6 +25,39 @@ FIRST_ARRIVALS_SQL = f"""
 """
 
 
+def incremental_run_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored tables hold after each of four recurring runs, the last without new loads."""
+    lake, bronze, log = shop.new_lake(spark), shop.bronze(spark, data_dir), RunLog(spark)
+    is_first, is_last = shop.loaded_before(shop.YEAR_START), ~shop.loaded_before(shop.MONTH_START)
+    increments = [[bronze.where(is_new)] for is_new in (is_first, ~is_first & ~is_last, is_last)]
+    for number, deliveries in enumerate([*increments, []], start=1):
+        clock = shop.clock(spark)
+        run_increment(lake, f"run {number}", deliveries, clock)
+        log.add(increment_totals(lake, clock))
+    return log.table()
+
+
+TOTALS_PER_INCREMENT_SQL = f"""
+    WITH dealt AS (
+        SELECT *, 1 + (_bronze_insert_ts >= TIMESTAMP '2025-01-01')::INTEGER
+                    + (_bronze_insert_ts >= TIMESTAMP '2025-12-01')::INTEGER AS run,
+               row_number() OVER (PARTITION BY {sql.ROW}) > 1 AS is_copy,
+               row_number() OVER (PARTITION BY {sql.RECORD} ORDER BY _bronze_insert_ts) = 1
+                   AND {sql.VALID} AS is_silver
+        FROM bronze_transactions
+    )
+    SELECT run_no, count(run) FILTER ({sql.BAD_ID}) AS id_failures,
+           count(run) FILTER ({sql.BAD_AMOUNT}) AS amount_failures,
+           count(run) FILTER ({sql.BAD_DATE}) AS date_failures,
+           count(run) FILTER (is_copy) AS duplicate_rows_removed,
+           count(run) FILTER (is_silver) AS silver_rows,
+           count(run) FILTER (is_silver AND run = run_no) AS stamped_rows,
+           count(run) FILTER (NOT {sql.VALID}) AS quarantined_rows,
+           coalesce(sum(transaction_amount) FILTER (is_silver), 0)::DECIMAL(20, 2) AS total_revenue
+    FROM unnest([1, 2, 3, 4]) runs(run_no) LEFT JOIN dealt ON run <= run_no GROUP BY 1
+"""
+
+
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per transaction id, after upserting three increments out of order."""
     table = shop.new_lake(spark).table("current_transactions")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.bronze import bronze_or_empty, ingest_all, salvage
 from cupel.queries import shop, sql
-from cupel.sources.csv_files import export, read_strict
-from cupel.sources.csv_lines import audit_files, write_files
+from cupel.sources.csv_files import export, read_exported
+from cupel.sources.csv_lines import LITERAL_LINES, audit_files, write_files
 from cupel.sources.scratch import scratch_folder
 from cupel.transactions import RECORD, RECORD_SCHEMA
 
@@ -38,21 +38,21 @@ FILE_AUDIT_SQL = f"""
            count(reject_reason) AS malformed_lines,
            min(parsed.line_no) FILTER (reject_reason IS NOT NULL) AS first_malformed_line,
            bool_or(landing_lines.line_no = 1 AND line_text = '{",".join(RECORD)}') AS header_matches
-    FROM landing_lines LEFT JOIN {sql.PARSED_LINES} parsed USING (folder, file_name, line_no)
+    FROM landing_lines LEFT JOIN {sql.USUAL_LINES} parsed USING (folder, file_name, line_no)
     GROUP BY 1, 2
 """
 
 
 def csv_ingest_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every well-formed line and set the others aside; one row per line, with its fate."""
-    return salvage(shop.new_lake(spark), shop.landing_lines(spark, data_dir))
+    return salvage(shop.new_lake(spark), shop.landing_lines(spark, data_dir), LITERAL_LINES)
 
 
 LINE_OUTCOMES_SQL = f"""
-    SELECT * FROM {sql.PARSED_LINES} WHERE reject_reason IS NULL
+    SELECT * FROM {sql.LITERAL_LINES} WHERE reject_reason IS NULL
     UNION ALL BY NAME
     SELECT folder, file_name, line_no, reject_reason
-    FROM {sql.PARSED_LINES} WHERE reject_reason IS NOT NULL
+    FROM {sql.LITERAL_LINES} WHERE reject_reason IS NOT NULL
 """
 
 
@@ -60,7 +60,7 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's records, exported as CSV files and read back strictly."""
     folder = scratch_folder(spark, "export")
     export(shop.bronze(spark, data_dir).select(*RECORD), folder)
-    return read_strict(spark, folder, RECORD_SCHEMA)
+    return read_exported(spark, folder, RECORD_SCHEMA)
 
 
 EXPORTED_RECORDS_SQL = rf"""

@@ -11,7 +11,7 @@ from cupel.models.rating import flag_mismatches, rated_reviews, train_rating_mod
 from cupel.models.sentiment import learned_scorer, portable_sentiment_model, train_sentiment_model
 from cupel.operators.validation import stack_layers, with_reasons
 from cupel.plans.policy import Policy
-from cupel.plans.silver import SilverRun, promote
+from cupel.plans.silver import promote
 from cupel.queries import shop, sql
 from cupel.sentiment import evaluation
 from cupel.sentiment.evaluation import PREDICTED_LABEL, TRUE_LABEL
@@ -130,22 +130,25 @@ def silver_promote_learned_sentiment(spark: SparkSession, data_dir: str) -> Data
     """Every bronze row with its label and reasons, after a silver stage with a learned model."""
     scorer = learned_scorer(train_sentiment_model(_examples(spark, data_dir)))
     labelled = materialize(with_sentiment(shop.bronze(spark, data_dir), scorer), "labelled")
-    stage = SilverRun(shop.new_lake(spark), labelled, shop.clock(spark))
-    stage.run()
-    return with_reasons(labelled, stage.rules)
+    policy = Policy(keeps_labels=True)
+    promote(shop.new_lake(spark), shop.clock(spark), policy, labelled)
+    return with_reasons(labelled, policy.rules(shop.TODAY))
 
 
 def sentiment_external_model(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], Model] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], Model] | None = None,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Silver and quarantine, after a Python model has labelled each distinct review once.
 
-    Without ``load_model``, a small model learned from bronze's star ratings takes the place of the
-    caller's language model.
+    Without ``load_model``, a small model learned from the human labels of other purchases takes
+    the place of the caller's language model. ``concurrency`` limits the tasks that ask it at once.
     """
     bronze = shop.bronze(spark, data_dir)
-    load_model = load_model or portable_sentiment_model(rated_reviews(bronze))
-    policy = Policy(batch_model_scorer("external", load_model))
+    load_model = load_model or portable_sentiment_model(_examples(spark, data_dir))
+    policy = Policy(batch_model_scorer("external", load_model, concurrency=concurrency))
     stored = promote(shop.new_lake(spark), shop.clock(spark), policy, bronze)
     return stack_layers(silver=stored.silver.drop(SILVER_TS), quarantine=stored.quarantine)
 

@@ -36,19 +36,19 @@ EXAMPLES = """(
 )"""
 
 # Every data line with its values, or with the reason why it has none.
-PARSED_LINES = r"""(
+_PARSED_LINES = r"""(
     WITH split AS (
         SELECT folder, file_name, line_no, list_transform(
             regexp_extract_all(',' || line_text, '(?s),("(?:[^"\\]|\\.)*(?:"|\\?$)|[^,]*)', 1),
-            lambda field: nullif(CASE WHEN field LIKE '"%' THEN regexp_replace(
+            lambda field: nullif(CASE WHEN field LIKE '<quoted>' THEN regexp_replace(
                 regexp_extract(field, '(?s)^"((?:[^"\\]|\\.)*)', 1), '\\(["\\])', '\1', 'g'
             ) ELSE field END, '')
         ) AS f
-        FROM landing_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+        FROM landing_lines WHERE line_no <> 1 AND regexp_matches(line_text, '<visible>')
     )
     SELECT folder, file_name, line_no,
            f[1] AS transaction_id, f[2] AS customer_id, f[3] AS product_category,
-           CASE WHEN regexp_full_match(f[4], '[-+]?(\d+\.?\d*|\.\d+)')
+           CASE WHEN regexp_full_match(f[4], '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d\d?)?')
                 THEN try_cast(round(try_cast(f[4] AS DECIMAL(38, 12)), 2) AS DECIMAL(10, 2))
            END AS transaction_amount,
            CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\d') THEN try_cast(f[5] AS DATE)
@@ -63,12 +63,14 @@ PARSED_LINES = r"""(
            END AS reject_reason
     FROM split
 )"""
+USUAL_LINES = _PARSED_LINES.replace("<visible>", r"[^\x00- ]").replace("<quoted>", '"_%')
+LITERAL_LINES = _PARSED_LINES.replace("<visible>", "[^ ]").replace("<quoted>", '"%')
 
 
-def well_formed(unit: str) -> str:
+def well_formed(unit: str, lines: str = USUAL_LINES) -> str:
     """The parsed lines of each folder or file that has no malformed line."""
     return f"""(
-        SELECT * FROM {PARSED_LINES} QUALIFY count(reject_reason) OVER (PARTITION BY {unit}) = 0
+        SELECT * FROM {lines} QUALIFY count(reject_reason) OVER (PARTITION BY {unit}) = 0
     )"""
 
 

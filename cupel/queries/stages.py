@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,11 @@ from cupel.plans.gold import GoldOutputs, build_gold
 from cupel.plans.lake import Lake
 from cupel.plans.run import AlreadyLoadedError, resume, run_stages
 from cupel.plans.silver import SilverRun, log_metrics, promote
-from cupel.plans.summary import layer_totals, summarize
+from cupel.plans.summary import RunLog, layer_totals, summarize
 from cupel.queries import shop, sql
 from cupel.queries.ingestion import delivery_folders
 from cupel.sentiment.scorer import with_sentiment
+from cupel.sources.csv_lines import LITERAL_LINES
 from cupel.transactions import SENTIMENT, transaction_rules
 
 _LABELLED_BRONZE = sql.word_labelled("bronze_transactions")
@@ -85,11 +84,15 @@ REASON_COUNTS_SQL = sql.reason_counts(_LABELLED_BRONZE)
 def csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after one whole run from delivered CSV files, without a sentiment model."""
     deliveries = delivery_folders(spark, data_dir)
-    return run_stages(shop.new_lake(spark), deliveries, shop.clock(spark)).gold.daily_revenue
+    run = run_stages(shop.new_lake(spark), deliveries, shop.clock(spark), lines=LITERAL_LINES)
+    return run.gold.daily_revenue
 
 
 DELIVERED_REVENUE_SQL = sql.daily_revenue(
-    f"(SELECT DISTINCT folder, {sql.RECORD} FROM {sql.well_formed('folder')} WHERE {sql.VALID})"
+    f"""(
+        SELECT DISTINCT folder, {sql.RECORD}
+        FROM {sql.well_formed("folder", sql.LITERAL_LINES)} WHERE {sql.VALID}
+    )"""
 )
 
 
@@ -107,16 +110,15 @@ DELIVERED_REASON_COUNTS_SQL = sql.reason_counts(sql.word_labelled(sql.well_forme
 def rerun_guard_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the layers hold after the same input is run plainly twice, appended, and reset."""
     lake, records = shop.new_lake(spark), shop.core(spark, data_dir)
-    reports = []
-    for number, if_loaded in enumerate(("refuse", "refuse", "append", "reset"), start=1):
+    log = RunLog(spark)
+    for if_loaded in ("refuse", "refuse", "append", "reset"):
         try:
             run_stages(lake, [records], shop.clock(spark), if_loaded=if_loaded)
             outcome = "completed"
         except AlreadyLoadedError:
             outcome = "refused"
-        run = [F.lit(number).alias("run_no"), F.lit(outcome).alias("outcome")]
-        reports.append(layer_totals(lake).select(*run, "*"))
-    return reduce(DataFrame.unionByName, reports)
+        log.add(layer_totals(lake).select(F.lit(outcome).alias("outcome"), "*"))
+    return log.table()
 
 
 TOTALS_PER_RUN_SQL = f"""
@@ -141,7 +143,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     build_gold(lake)
 
     lake.bronze.append(bronze.where(~is_earlier))
-    SilverRun.prepare(lake, shop.clock(spark)).write_quarantine()
+    SilverRun(lake, shop.clock(spark)).write_quarantine()
 
     return resume(Lake(spark, lake.root)).daily_revenue
 

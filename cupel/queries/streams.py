@@ -7,24 +7,53 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.validation import stack_layers
+from cupel.plans.summary import all_reports
 from cupel.queries import shop, sql
 from cupel.queries.monitoring import DAILY_FAILURES_SQL
-from cupel.streaming.ingest import start_ingest
+from cupel.sources.csv_lines import LITERAL_LINES
+from cupel.streaming.ingest import start_all_stages, start_ingest
 from cupel.streaming.replay import replay_files, replay_loads
 from cupel.streaming.reports import start_daily_metrics, start_daily_revenue
 from cupel.streaming.validation import start_deduplication, start_routing
-from cupel.transactions import RECORD_SCHEMA
+from cupel.transactions import RECORD_SCHEMA, SILVER_TS
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after all delivered files have landed. A file with a malformed line adds nothing."""
     lake = shop.new_lake(spark)
-    replay_files(shop.landing_lines(spark, data_dir), RECORD_SCHEMA, partial(start_ingest, lake))
+    job = partial(start_ingest, lake, lines=LITERAL_LINES)
+    replay_files(shop.landing_lines(spark, data_dir), RECORD_SCHEMA, job)
     return lake.bronze.read()
 
 
 LOADED_FILES_SQL = f"""
-    SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed("folder, file_name")}
+    SELECT folder, file_name, {sql.RECORD}
+    FROM {sql.well_formed("folder, file_name", sql.LITERAL_LINES)}
+"""
+
+
+def stream_csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and reports after one stream has taken every delivered file through all stages."""
+    lake, policy = shop.new_lake(spark), shop.word_policy(spark, data_dir)
+    job = partial(start_all_stages, lake, policy=policy, today=shop.TODAY)
+    replay_files(shop.landing_lines(spark, data_dir), RECORD_SCHEMA, job)
+    return all_reports(lake)
+
+
+_LOADED_FILES = f"(SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed('folder, file_name')})"
+STREAMED_REPORTS_SQL = f"""
+    WITH labelled AS MATERIALIZED {sql.word_labelled(_LOADED_FILES)},
+    silver AS (SELECT DISTINCT * FROM labelled WHERE {sql.reason(sql.ALL_RULES)} IS NULL)
+    SELECT 'dq_metrics' AS report, rule_name AS item, NULL::DATE AS transaction_date,
+           failed_record_count AS record_count, NULL::DECIMAL(20, 2) AS total_revenue
+    FROM ({sql.metrics("labelled", sql.ALL_RULES)})
+    UNION ALL
+    SELECT 'quarantine_metrics', dq_failure_reason, NULL, quarantined_record_count, NULL
+    FROM ({sql.reason_counts("labelled")})
+    UNION ALL
+    SELECT 'daily_revenue', NULL, transaction_date, transaction_count, total_revenue
+    FROM ({sql.daily_revenue("silver")})
+    UNION ALL SELECT 'silver', NULL, NULL, count(*), NULL FROM silver
 """
 
 
@@ -33,7 +62,8 @@ def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, policy = shop.new_lake(spark), shop.word_policy(spark, data_dir)
     job = partial(start_routing, lake, policy=policy, today=shop.TODAY)
     replay_loads(shop.bronze(spark, data_dir), job)
-    return stack_layers(silver=lake.silver.read(), quarantine=lake.quarantine.read())
+    silver = lake.silver.read().drop(SILVER_TS)
+    return stack_layers(silver=silver, quarantine=lake.quarantine.read())
 
 
 ROUTED_ROWS_SQL = sql.both_sides(

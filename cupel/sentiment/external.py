@@ -13,9 +13,9 @@ from cupel.sentiment.scorer import LABELS, Scorer, expression_scorer
 Model = Callable[[list[str]], Sequence[str | None]]
 
 
-def sql_function_scorer(function: str) -> Scorer:
+def sql_function_scorer(function: str, **pacing: int | None) -> Scorer:
     """A scorer that calls a SQL function of the session, such as a platform's hosted model."""
-    return expression_scorer(function, lambda text: F.call_function(function, text))
+    return expression_scorer(function, lambda text: F.call_function(function, text), **pacing)
 
 
 def batch_model_scorer(
@@ -24,13 +24,15 @@ def batch_model_scorer(
     batch_size: int = 64,
     attempts: int = 4,
     pause_seconds: float = 1.0,
+    **pacing: int | None,
 ) -> Scorer:
     """A scorer that sends whole texts to a Python model, ``batch_size`` at a time.
 
     ``load_model`` runs once per task and returns a function from texts to one answer for each.
     Answers are lower-cased and trimmed, and any that is not a known label becomes null. A request
     that raises ``OSError``, as lost connections and timeouts do, is repeated after a doubling
-    pause; after ``attempts`` tries the task fails rather than leave reviews unjudged.
+    pause; after ``attempts`` tries the task fails rather than leave reviews unjudged. ``pacing``
+    sets the ``concurrency`` and ``chunk_texts`` of the ``Scorer``.
     """
     known_labels = frozenset(LABELS)
 
@@ -58,4 +60,4 @@ def batch_model_scorer(
                 labels += labels_for(model, pending[start : start + batch_size])
             yield pd.Series(labels, index=present.index, dtype=object).reindex(texts.index)
 
-    return expression_scorer(name, label.asNondeterministic())
+    return expression_scorer(name, label.asNondeterministic(), **pacing)

@@ -22,22 +22,26 @@ class Scorer:
     ``apply(rows, text, label)`` returns ``rows`` with a new column named ``label``; ``text`` is
     null where there is nothing to label. A ``repeatable`` scorer is cheap and always gives a text
     the same label. Any other is run once per distinct text, and its labels are stored by ``name``.
+    Then ``concurrency`` tasks ask it at once, by default one per core, and the labels are stored
+    after about every ``chunk_texts`` texts.
     """
 
     name: str
     apply: Callable[[DataFrame, Column, str], DataFrame]
     repeatable: bool
+    concurrency: int | None = None
+    chunk_texts: int = 1_000_000
 
 
 def expression_scorer(
-    name: str, label_of: Callable[[Column], Column], repeatable: bool = False
+    name: str, label_of: Callable[[Column], Column], repeatable: bool = False, **pacing: int | None
 ) -> Scorer:
     """A scorer from a column expression, such as a call to a hosted model's SQL function."""
 
     def apply(rows: DataFrame, text: Column, label: str) -> DataFrame:
         return rows.withColumn(label, label_of(text))
 
-    return Scorer(name, apply, repeatable)
+    return Scorer(name, apply, repeatable, **pacing)
 
 
 def with_sentiment(

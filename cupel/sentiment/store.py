@@ -1,35 +1,73 @@
-"""Labels kept between runs, so that a costly or erratic scorer sees each text once."""
+"""Labels kept between runs, so that a costly or erratic scorer is paid once for each text."""
 
 from __future__ import annotations
 
+import logging
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import has_text
-from cupel.operators.joins import fits_broadcast, lookup
+from cupel.operators.joins import fits_broadcast, join_on, lookup
 from cupel.sentiment.scorer import Scorer, with_sentiment
+from cupel.sources.scratch import Workspace
 from cupel.sources.table import Table
 from cupel.transactions import REVIEW, SENTIMENT
 
+logger = logging.getLogger(__name__)
+
 LABELLED_IN_RUN = "labelled_in_run"
 
 
-def label_new_texts(store: Table, rows: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score the distinct reviews of ``rows`` that ``store`` lacks, and return what was added."""
+class LabellingRun(NamedTuple):
+    """The ``number`` of a run, the texts it ``asked`` about, and those left ``unanswered``."""
+
+    number: int
+    asked: int
+    unanswered: int
+
+
+def label_new_texts(store: Table, rows: DataFrame, scorer: Scorer) -> LabellingRun:
+    """Score the distinct reviews of ``rows`` that ``store`` lacks, and add their labels to it.
+
+    Labels are stored chunk by chunk, so a failure loses one chunk at most. A text that gets no
+    usable label is not stored, and the next run asks about it again.
+    """
+    spark, number = rows.sparkSession, store.note.get("runs", 0) + 1
     texts = rows.select(REVIEW).where(has_text(F.col(REVIEW))).distinct()
     if store.exists():
         # Spark would move a plain anti join below the distinct, where a stock phrase is a hot key.
         known = _labels_for(rows, store).select(REVIEW, LABELLED_IN_RUN)
         texts = texts.join(known, REVIEW, "left").where(F.isnull(LABELLED_IN_RUN)).select(REVIEW)
-    run = store.note.get("runs", 0) + 1
-    labels = with_sentiment(texts, scorer).withColumn(LABELLED_IN_RUN, F.lit(run))
-    return store.append(labels, note={"runs": run})
+    with Workspace(spark, "labelling") as work:
+        pending = work.store(texts, maxRecordsPerFile=str(scorer.chunk_texts))
+        files = sorted(path.rpartition("/")[2] for path in pending.inputFiles())
+        asked, answered = pending.count(), 0
+        chunks = max(math.ceil(asked / scorer.chunk_texts), 1)
+        for chunk in range(chunks):
+            some = pending.where(F.col("_metadata.file_name").isin(files[chunk::chunks]))
+            tasks = scorer.concurrency or spark.sparkContext.defaultParallelism
+            # Stored before it is filtered, as Spark may evaluate a scorer again for a filter on it.
+            labels = work.store(with_sentiment(some.repartition(tasks), scorer)).dropna()
+            store.append(labels.withColumn(LABELLED_IN_RUN, F.lit(number)), {"runs": number})
+            answered += labels.count()
+    if answered < asked:
+        logger.warning("%s gave no usable label for %d of %d texts", scorer.name, asked - answered, asked)
+    return LabellingRun(number, asked, asked - answered)
+
+
+def with_stored_labels(rows: DataFrame, store: Table, through_run: int | None = None) -> DataFrame:
+    """Add or replace the label column with each review's stored label, as of ``through_run``."""
 
+    def as_of_run(labels: DataFrame) -> DataFrame:
+        return labels.where(F.col(LABELLED_IN_RUN) <= through_run).select(REVIEW, SENTIMENT)
 
-def with_stored_labels(rows: DataFrame, store: Table) -> DataFrame:
-    """Add or replace the label column with the stored label of each row's review."""
-    labels = _labels_for(rows, store).select(REVIEW, SENTIMENT)
-    return lookup(rows.drop(SENTIMENT), labels, [REVIEW], "left")
+    through_run, unlabelled = through_run or store.note["runs"], rows.drop(SENTIMENT)
+    if fits_broadcast(labels := as_of_run(store.read())):
+        return join_on(unlabelled, F.broadcast(labels), [REVIEW], "left")
+    return lookup(unlabelled, as_of_run(_labels_for(rows, store)), [REVIEW], "left")
 
 
 def _labels_for(rows: DataFrame, store: Table) -> DataFrame:

@@ -7,29 +7,57 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from cupel.functions.columns import column
 from cupel.functions.text import single_line
+from cupel.sources.csv_values import EXPORT_SPELLINGS, SPELLINGS, Spellings, as_delivered, typed
 
 # Beyond this the dialect is Spark's default: commas, double quotes, backslash escapes.
 DIALECT = {"dateFormat": "yyyy-MM-dd"}
 
+# Spark's name for the error that a malformed line causes.
+MALFORMED_CONDITION = "MALFORMED_RECORD_IN_PARSING"
+
 
 class MalformedCsvError(ValueError):
     """A strict load met a line that doesn't fit the declared schema."""
 
 
-def read_strict(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
+def read_strict(
+    spark: SparkSession, path: str, schema: StructType, spellings: Spellings = SPELLINGS, **options: object
+) -> DataFrame:
     """Read a CSV file, or all files under a folder, binding fields to ``schema`` by position.
 
-    Each file's header is skipped unchecked. A wrong field count or a value that doesn't fit its
-    type fails the action that parses it. ``options`` go to Spark's reader: ``enforceSchema=False``
-    checks the header, ``multiLine=True`` allows quoted line breaks, ``escape='"'`` doubled quotes.
+    Each file's header is skipped unchecked, and so are lines without a visible character. A wrong
+    field count or a value that doesn't fit its type fails the action that parses it. ``options`` go
+    to Spark's reader: ``enforceSchema=False`` checks the header, ``multiLine=True`` allows quoted
+    line breaks, ``escape='"'`` doubled quotes, and ``dateFormat`` other dates.
     """
+    if "dateformat" in map(str.lower, options):
+        spellings = {kind: text for kind, text in spellings.items() if kind is not DateType}
+
+    def checked(field: StructField) -> Column:
+        text = column(field.name)
+        refusal = refuse(F.concat(F.lit(f"{field.name} cannot be "), text.cast("string")))
+        value = F.coalesce(typed(text, field.dataType, spellings), F.when(text.isNotNull(), refusal))
+        return value.alias(field.name)
+
     defaults = {**DIALECT, "header": True, "mode": "FAILFAST", "recursiveFileLookup": True}
-    return spark.read.schema(schema).options(**defaults | options).csv(str(path))
+    reader = spark.read.schema(as_delivered(schema, spellings)).options(**defaults | options)
+    return reader.csv(str(path)).select(*map(checked, schema))
+
+
+def read_exported(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """``read_strict`` for what ``export`` has written."""
+    return read_strict(spark, folder, schema, EXPORT_SPELLINGS)
+
+
+def refuse(cause: Column) -> Column:
+    """An expression that fails in the way ``naming_malformed_lines`` expects."""
+    return F.raise_error(F.concat(F.lit(f"[{MALFORMED_CONDITION}] "), cause))
 
 
 @contextmanager
@@ -39,8 +67,8 @@ def naming_malformed_lines(path: str) -> Iterator[None]:
         yield
     except (Py4JJavaError, PySparkException) as error:
         for line in str(error).splitlines():
-            if "MALFORMED_RECORD_IN_PARSING" in line:
-                raise MalformedCsvError(f"{path}: {line.partition('] ')[2]}") from error
+            if cause := line.partition(MALFORMED_CONDITION)[2].partition("] ")[2]:
+                raise MalformedCsvError(f"{path}: {cause}") from error
         raise
 
 

@@ -6,17 +6,21 @@ parsed by the same Spark parser as whole files, wherever they lie, so a file is
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from cupel.functions.text import has_text
-from cupel.sources.csv_files import DIALECT
+from cupel.functions.columns import column
+from cupel.sources.csv_files import DIALECT, refuse
+from cupel.sources.csv_values import as_delivered, typed
 from cupel.sources.files import Files
 from cupel.sources.scratch import materialize
 
 FILE = ("folder", "file_name")
 PLACE = (*FILE, "line_no")
+SPLIT = ["file_path", "file_block_start"]
 REJECT_REASON = "reject_reason"
 MALFORMED = "_malformed_line"
 LENIENT_DIALECT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
@@ -27,9 +31,46 @@ MIN_LINES_PER_PART, MAX_LINES_PER_PART = 10_000, 1_000_000
 PART_PATH = r"/folder=([^/]*)/part=\d+-([^/]*)/[^/]*$"
 
 
-def with_malformed_field(schema: StructType) -> StructType:
-    """``schema`` and the field in which a lenient read keeps a line that doesn't fit it."""
-    return StructType([*schema, StructField(MALFORMED, StringType())])
+class LineRules(NamedTuple):
+    """How to judge two kinds of lines on which CSV tools disagree."""
+
+    skips_control_characters: bool
+    refuses_final_opening_quote: bool
+
+    def is_data(self) -> Column:
+        """Whether ``line_text`` is anything but a blank line."""
+        return F.col("line_text").rlike(r"[^\x00- ]" if self.skips_control_characters else "[^ ]")
+
+    def parse(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        """Add the values of each ``line_text``, or nulls and a ``reject_reason``.
+
+        The reason is ``field_count``, or the first column whose value doesn't fit its type.
+        """
+        layout = as_delivered(schema).add(MALFORMED, StringType()).toDDL()
+        texts = {name: F.col("_fields")[name] for name in schema.names}
+        if not self.refuses_final_opening_quote:
+            # Spark's parser takes such a quote for the content of the last field.
+            last = texts[schema.names[-1]]
+            is_open = (last == '"') & F.col("line_text").endswith(',"')
+            texts[schema.names[-1]] = F.when(~is_open, last)
+        values = [typed(texts[field.name], field.dataType).alias(field.name) for field in schema]
+        reason = F.when(F.col("_fields")[MALFORMED].isNotNull(), "field_count")
+        for name, text in texts.items():
+            reason = reason.when(text.isNotNull() & column(name).isNull(), name)
+        return (
+            lines.withColumn("_fields", F.from_csv("line_text", layout, LENIENT_DIALECT))
+            .select("*", *values)
+            .withColumn(REJECT_REASON, reason)
+            .withColumns({name: F.when(F.isnull(REJECT_REASON), column(name)) for name in texts})
+            .drop("_fields")
+        )
+
+
+# As Spark's file reader judges them. This is the default of every load and of the audit.
+USUAL_LINES = LineRules(skips_control_characters=True, refuses_final_opening_quote=True)
+
+# To the letter: a line of tabs is a malformed record, and an unclosed quote may enclose nothing.
+LITERAL_LINES = LineRules(skips_control_characters=False, refuses_final_opening_quote=False)
 
 
 def delivered_file(path: Column) -> list[Column]:
@@ -52,33 +93,30 @@ def whole_file(path: Column) -> Column:
     return F.regexp_replace(path, PART_PATH, "/$1/$2")
 
 
+def placed_lines(text: DataFrame) -> DataFrame:
+    """Lines of Spark's text source, with their ``SPLIT`` and a ``position`` that rises within it."""
+    position = F.monotonically_increasing_id().alias("position")
+    return text.select(*(f"_metadata.{name}" for name in SPLIT), position, text.value.alias("line_text"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The line table of a file, or of all files under a folder.
 
     Each split numbers its own lines, and the sizes of a file's earlier splits supply the offset.
     """
-    lines = materialize(
-        spark.read.text(str(path), recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
-    )
-    split = ["file_path", "file_block_start"]
+    lines = materialize(placed_lines(spark.read.text(str(path), recursiveFileLookup=True)), "lines")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = (
-        lines.groupBy(*split)
+        lines.groupBy(*SPLIT)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select(
-            *split,
+            *SPLIT,
             *delivered_file(F.col("file_path")),
             (lines_so_far - F.col("last")).alias("offset"),
         )
     )
     line_no = (F.col("position") + F.col("offset")).alias("line_no")
-    return lines.join(materialize(offsets, "splits"), split).select(*FILE, line_no, "line_text")
+    return lines.join(materialize(offsets, "splits"), SPLIT).select(*FILE, line_no, "line_text")
 
 
 def write_files(
@@ -116,38 +154,30 @@ def write_files(
     return [f"{target}/{name}" for name in names if name.startswith("folder=")]
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per data line: its place, its text if it is malformed, its values if it is not.
+def parse_lines(lines: DataFrame, schema: StructType, rules: LineRules = USUAL_LINES) -> DataFrame:
+    """One row per data line: its place, and its values or else its text and ``reject_reason``."""
+    parsed = rules.parse(lines.where(_is_data_line(rules)), schema)
+    text = F.when(F.isnotnull(REJECT_REASON), F.col("line_text")).alias("line_text")
+    return parsed.select(*PLACE, text, *schema.names, REJECT_REASON)
 
-    ``reject_reason`` is ``field_count``, or the first column whose value doesn't fit its type.
-    """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    typed, raw = F.col("typed"), F.col("raw")
-    is_malformed = typed[MALFORMED].isNotNull()
-    reason = F.when(raw[MALFORMED].isNotNull(), "field_count")
-    for name in schema.names:
-        reason = reason.when(raw[name].isNotNull() & typed[name].isNull(), name)
-    return (
-        lines.where(_is_data_line())
-        .withColumn("typed", _parse(schema))
-        .withColumn("raw", F.when(is_malformed, _parse(as_text)))
-        .select(
-            *PLACE,
-            F.when(is_malformed, F.col("line_text")).alias("line_text"),
-            *(F.when(~is_malformed, typed[name]).alias(name) for name in schema.names),
-            reason.alias(REJECT_REASON),
-        )
-    )
 
+def strict_records(lines: DataFrame, schema: StructType, rules: LineRules) -> DataFrame:
+    """What ``read_strict`` gives for files, for a line table and under any ``rules``."""
+    cause = F.format_string("line %d of %s has a wrong %s", "line_no", "file_name", REJECT_REASON)
+    first, *others = schema.names
+    checked = F.when(F.isnull(REJECT_REASON), column(first)).otherwise(refuse(cause))
+    return parse_lines(lines, schema, rules).select(checked.alias(first), *others)
 
-def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
+
+def audit_files(lines: DataFrame, schema: StructType, rules: LineRules = USUAL_LINES) -> DataFrame:
     """Per file: its data lines, those that would abort a load, and whether its header is right."""
-    is_malformed = _is_data_line() & _parse(schema)[MALFORMED].isNotNull()
+    is_malformed = _is_data_line(rules) & F.isnotnull(REJECT_REASON)
     is_right_header = (F.col("line_no") == 1) & (F.col("line_text") == ",".join(schema.names))
     return (
-        lines.select(
+        rules.parse(lines, schema)
+        .select(
             *FILE,
-            _is_data_line().alias("is_data"),
+            _is_data_line(rules).alias("is_data"),
             F.when(is_malformed, F.col("line_no")).alias("malformed_line"),
             is_right_header.alias("is_right_header"),
         )
@@ -161,12 +191,8 @@ def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & has_text(F.col("line_text"))
-
-
-def _parse(schema: StructType) -> Column:
-    return F.from_csv("line_text", with_malformed_field(schema).toDDL(), LENIENT_DIALECT)
+def _is_data_line(rules: LineRules) -> Column:
+    return (F.col("line_no") != 1) & rules.is_data()
 
 
 def _unescape(text: Column) -> Column:

@@ -25,6 +25,26 @@ class Files:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def data_files(self, folder: str) -> list[str]:
+        """The relative paths of the files that Spark has written to ``folder`` and its partitions."""
+        found = []
+        for name in self.names(folder):
+            if "=" in name:
+                found += (f"{name}/{file}" for file in self.data_files(f"{folder}/{name}"))
+            elif not name.startswith(("_", ".")):
+                found.append(name)
+        return found
+
+    def move(self, source: str, target: str) -> bool:
+        """Rename a file or folder to a path that is free. Returns whether there was one to move."""
+        if not self.exists(source):
+            return False
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination) and self.exists(source):
+            raise OSError(f"could not move {source} to {target}")
+        return True
+
     def size(self, path: str) -> int:
         """The bytes stored under ``path``."""
         return self._fs.getContentSummary(self._path(path)).getLength()

@@ -57,10 +57,15 @@ class Workspace:
         for folder in self._folders:
             Files(self._spark, folder).remove(folder)
 
-    def store(self, rows: DataFrame, **options: str) -> DataFrame:
-        """``materialize`` for a table that only this job needs."""
+    def folder(self) -> str:
+        """An unused path that only this job writes to."""
         folder = scratch_folder(self._spark, self._purpose)
         self._folders.append(folder)
+        return folder
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """``materialize`` for a table that only this job needs."""
+        folder = self.folder()
         table = write_and_reread(rows, folder, **options)
         self._tables.append((table, folder))
         return table

@@ -1,32 +1,39 @@
-"""Folders of Parquet or ORC files that a failed write cannot damage.
+"""Plain folders of Parquet or ORC files that a failed write cannot damage.
 
 Spark's own overwrite deletes the old files before it writes the new ones, and its append accepts
-conflicting column types. So Spark writes each batch of rows to a new folder, and only after that
-has succeeded does a small manifest name the folders that readers should see::
+conflicting column types. So Spark writes beside the table, and only finished files are moved in::
 
-    silver/_batch=5f0c.../part-*.parquet
-    silver/_manifests/00000001.json
+    silver/*.parquet             the current rows and nothing else, for any reader
+    _silver/state/7.json         the columns, the writer's bookmark, and what write 7 moves
+    _silver/staged/              writes that are under way, or that failed
+    _silver/replaced/7/          the files that write 7 took out of the table
 
-Nothing is deleted and no data file is moved. A table takes one writer at a time.
+A write counts from the moment its state exists. If its moves are cut short, the next job to open
+the table completes them. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType, TimestampType
 
+from cupel.functions.columns import column
 from cupel.sources.files import Files
 
-BATCH = "_batch"
+# The folders of a partitioned table, such as ``month_key=202503``. Null dates are in month 0.
+MONTH = "month_key"
 
-# The first and the last load stamp of some rows, as text that sorts by time.
-Span = tuple[str, str]
+# The part of a table that stands for all of it. Other parts are month folders or single files.
+WHOLE = ""
+
+# The names that Spark gave to the files which this process has written.
+_own_files: set[str] = set()
 
 
 class SchemaConflictError(ValueError):
@@ -38,28 +45,27 @@ class MissingTableError(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """What a table holds after one write.
+class State:
+    """A table after one write, which swapped the ``replaced`` parts for the ``staged`` folders.
 
-    ``batches`` maps each batch to its span, where its writer stated one, and ``appended`` lists
-    those that this write appended. ``note`` is the writer's bookmark, such as the last load it has
-    merged. It becomes visible together with the rows, so jobs can restart without repeating work.
+    ``note`` is the writer's bookmark, such as the last load it has merged. It takes effect together
+    with the rows, so jobs can restart without repeating work.
     """
 
     file_format: str
     version: int = 0
     schema: dict | None = None
-    batches: dict[str, Span | None] = field(default_factory=dict)
-    appended: list[str] = field(default_factory=list)
+    by_month_of: str | None = None
     note: dict = field(default_factory=dict)
+    staged: Sequence[str] = ()
+    replaced: Sequence[str] = ()
 
 
 class Staged(NamedTuple):
-    """A batch that is written, but that readers don't see yet."""
+    """Rows that are written, but that readers don't see yet."""
 
-    batch: str
+    name: str
     schema: StructType
-    span: Span | None
 
 
 class Table:
@@ -68,150 +74,150 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.manifest_folder = f"{self.path}/_manifests"
+        parent, slash, name = self.path.rpartition("/")
+        self._beside = f"{parent}{slash}_{name}"
+        self.state_folder = f"{self._beside}/state"
         self._format_if_new = file_format
         self._files = Files(spark, self.path)
-        self._last_seen: Manifest | None = None
+        self._state = State(file_format)
 
     @property
-    def manifest(self) -> Manifest:
-        """The newest manifest; its version is 0 before the first write."""
-        if self._last_seen is None or self._files.exists(self._file(self._last_seen.version + 1)):
-            names = self._files.names(self.manifest_folder)
-            versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            unwritten = Manifest(self._format_if_new)
-            self._last_seen = self.manifest_at(max(versions)) if versions else unwritten
-        return self._last_seen
+    def state(self) -> State:
+        """The newest state, found by doubling steps; its version is 0 before the first write."""
+        version, step = self._state.version, 1
+        while step:
+            if self._files.exists(self._state_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._state.version:
+            self._settle(State(**self._files.read_json(self._state_file(version))))
+        return self._state
 
     @property
     def version(self) -> int:
-        return self.manifest.version
+        return self.state.version
 
     @property
     def file_format(self) -> str:
-        manifest = self.manifest
-        return self._format_if_new if manifest.schema is None else manifest.file_format
+        return self._state.file_format if self.exists() else self._format_if_new
 
     @property
     def note(self) -> dict:
-        return self.manifest.note
-
-    @property
-    def batches(self) -> list[str]:
-        return list(self.manifest.batches)
+        return self.state.note
 
     @property
     def schema(self) -> StructType:
-        return self._schema_of(self.manifest)
-
-    def manifest_at(self, version: int) -> Manifest:
-        return Manifest(**self._files.read_json(self._file(version)))
+        if not self.exists():
+            raise MissingTableError(f"no table is stored at {self.path}")
+        return StructType.fromJson(self._state.schema)
 
     def exists(self) -> bool:
-        return self.manifest.schema is not None
-
-    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some batches. Later writes don't change the result."""
-        return self.read_with_batch(batches).drop(BATCH)
-
-    def read_with_batch(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """``read``, with the name of each row's batch in ``_batch``."""
-        manifest = self.manifest
-        schema = self._schema_of(manifest).add(StructField(BATCH, StringType()))
-        folders = list(map(self._folder, manifest.batches if batches is None else batches))
-        return self.spark.read.load(folders, manifest.file_format, schema, basePath=self.path)
-
-    def overlapping(self, first: str, last: str | None = None) -> list[str]:
-        """The batches that are not known to lie wholly before ``first`` or after ``last``."""
-        return [
-            batch
-            for batch, span in self.manifest.batches.items()
-            if span is None or (first <= span[1] and (last is None or span[0] <= last))
-        ]
-
-    def stage(self, rows: DataFrame, span: Span | None = None) -> Staged:
+        return self.state.schema is not None
+
+    def read(self, parts: Sequence[str] = (WHOLE,), **options: str) -> DataFrame:
+        """The rows of some ``parts`` as they are now. Using them after they are replaced fails."""
+        paths = [f"{self.path}/{part}" for part in parts]
+        rows = self.spark.read.load(paths, self.file_format, self._stored_schema(), basePath=self.path, **options)
+        return rows.drop(MONTH)
+
+    def stream(self, **options: str) -> DataFrame:
+        """The table's rows and all later appends. Rows that are rewritten would arrive again."""
+        rows = self.spark.readStream.load(self.path, self.file_format, self._stored_schema(), **options)
+        return rows.drop(MONTH)
+
+    def last_appended(self, number: int | str = "*") -> DataFrame | None:
+        """The rows of the latest write, or of one of its staged sets; None unless it only added."""
+        if self.state.replaced:
+            return None
+        return self.read(pathGlobFilter=f"{_prefix(self._state.version, number)}*")
+
+    def parts_for(self, rows: DataFrame) -> list[str]:
+        """The stored parts that could hold copies of ``rows``: their months, if it has months."""
+        if not self.state.by_month_of:
+            return [WHOLE]
+        return self.months(rows.select(month_key(rows, self._state.by_month_of)))
+
+    def months(self, keys: DataFrame) -> list[str]:
+        """The stored folders of the months in a column of ``month_key`` values."""
+        wanted = {f"{MONTH}={month}" for (month,) in keys.distinct().collect()}
+        return sorted(wanted.intersection(self._files.names(self.path)))
+
+    def files_with(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files that hold any row which ``choose`` keeps."""
+        name = F.regexp_extract("_metadata.file_path", rf"({MONTH}=[^/]*/)?[^/]*$", 0)
+        found = choose(self.read().withColumn("_file", name)).select("_file").distinct()
+        return sorted(file for (file,) in found.collect())
+
+    def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` for a later ``append_staged``. Several threads may stage at once."""
-        if BATCH in rows.columns:
-            raise SchemaConflictError(f"the column name {BATCH} is reserved")
-        batch = uuid.uuid4().hex
-        rows.write.save(self._folder(batch), self.file_format)
-        return Staged(batch, rows.schema, span)
+        return self._stage(rows, self._widened(rows.schema), self.state.by_month_of)
 
     def append_staged(self, staged: Sequence[Staged], note: dict | None = None) -> None:
-        """Make all the ``staged`` batches visible in one step."""
-        schema, before = self._widened(*(part.schema for part in staged)), self.manifest
-        added = {part.batch: part.span for part in staged}
-        self._publish(schema, before.batches | added, before.note | (note or {}), list(added))
+        """Add all the ``staged`` rows in one write."""
+        self._publish(self._widened(*(rows.schema for rows in staged)), staged, self.note | (note or {}))
 
-    def append(
-        self, rows: DataFrame, note: dict | None = None, span: Span | None = None
-    ) -> DataFrame:
-        """Add ``rows`` and return them as stored.
+    def append(self, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None) -> None:
+        """Add ``rows``. A new table is partitioned ``by_month_of`` a date or time column, if given.
 
         Columns match by name. New ones are added, and older rows read null for them. A conflicting
         type is refused before anything is written.
         """
-        self._widened(rows.schema)
-        staged = self.stage(rows, span)
-        self.append_staged([staged], note)
-        return self.read([staged.batch])
-
-    def overwrite(
-        self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False
-    ) -> DataFrame:
-        """Replace all rows, and the columns too unless ``keep_schema`` is set."""
+        self.replace([], rows, note, by_month_of)
+
+    def replace(
+        self, parts: Sequence[str], rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+    ) -> None:
+        """``append``, and in the same write take ``parts`` out. All other files stay untouched."""
+        schema = self._widened(rows.schema)
+        by_month_of = self._state.by_month_of if self.exists() else by_month_of
+        staged = [self._stage(rows, schema, by_month_of)]
+        self._publish(schema, staged, self.note | (note or {}), replaced=parts, by_month_of=by_month_of)
+
+    def overwrite(self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False) -> DataFrame:
+        """Replace all rows and the note, and the columns too unless ``keep_schema`` is set."""
         schema = rows.schema
         if keep_schema and self.exists():
             schema = self.schema
             if added := self._widened(rows.schema).names[len(schema) :]:
                 raise SchemaConflictError(f"{self.path} has no column {', '.join(added)}")
-        self._publish(schema, {self.stage(rows).batch: None}, note or {})
+        self._publish(schema, [self._stage(rows, schema, None)], note or {}, replaced=[WHOLE], by_month_of=None)
         return self.read()
 
-    def replace(
-        self,
-        batches: Iterable[str],
-        rows: DataFrame,
-        note: dict | None = None,
-        span: Span | None = None,
-        split_by: Column | None = None,
-    ) -> None:
-        """Swap ``batches`` for ``rows`` in one step, leaving all other batches untouched.
-
-        With ``split_by``, each of its values gets a batch that can later be replaced on its own.
-        """
-        schema = self._widened(rows.schema)
-        added = [self.stage(rows).batch] if split_by is None else self._stage_split(rows, split_by)
-        before, replaced = self.manifest, set(batches)
-        kept = {batch: span for batch, span in before.batches.items() if batch not in replaced}
-        self._publish(schema, kept | dict.fromkeys(added, span), before.note | (note or {}))
-
     def clear(self) -> None:
-        """Make the table count as never written."""
+        """Make the table count as never written. Its folder is gone afterwards."""
         if self.exists():
-            self._publish(None, {}, {})
-
-    def size(self, batch: str) -> int:
-        """The bytes that a batch takes up."""
-        return self._files.size(self._folder(batch))
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows, for tools that read the files directly."""
-        return list(map(self._folder, self.batches))
+            self._publish(None, [], {}, replaced=[WHOLE], by_month_of=None)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or unfinished writes, for the owner's retention job."""
-        return sorted(map(self._folder, set(self._written()) - set(self.batches)))
-
-    def _stage_split(self, rows: DataFrame, split_by: Column) -> list[str]:
-        prefix = uuid.uuid4().hex
-        name = F.concat_ws("-", F.lit(prefix), F.hex(F.hash(split_by)))
-        rows.withColumn(BATCH, name).write.save(self.path, self.file_format, "append", BATCH)
-        return [batch for batch in self._written() if batch.startswith(prefix)]
-
-    def _written(self) -> list[str]:
-        names = (name.partition("=") for name in self._files.names(self.path))
-        return [batch for key, _, batch in names if key == BATCH]
+        kinds = (f"{self._beside}/replaced", f"{self._beside}/staged")
+        return [f"{kind}/{name}" for kind in kinds for name in self._files.names(kind)]
+
+    def discard_own_leftovers(self) -> list[str]:
+        """Delete the unused files that this very process wrote, and list folders that hold others."""
+        others = []
+        for folder in self.unused_folders():
+            files = self._files.data_files(folder)
+            own = [file for file in files if _spark_name(file) in _own_files]
+            for file in own:
+                self._files.remove(f"{folder}/{file}")
+            if len(own) < len(files) or self._files.exists(f"{folder}/_temporary"):
+                others.append(folder)
+        return others
+
+    def _stage(self, rows: DataFrame, schema: StructType, by_month_of: str | None) -> Staged:
+        if MONTH in rows.columns:
+            raise SchemaConflictError(f"the column name {MONTH} is reserved")
+        if rows.columns != schema.names:
+            rows = rows.to(schema.toNullable())
+        if by_month_of:
+            rows = rows.withColumn(MONTH, month_key(rows, by_month_of)).hint("rebalance", MONTH)
+        name = uuid.uuid4().hex
+        folder = f"{self._beside}/staged/{name}"
+        rows.write.save(folder, self.file_format, partitionBy=MONTH if by_month_of else None)
+        _own_files.update(map(_spark_name, self._files.data_files(folder)))
+        return Staged(name, schema)
 
     def _widened(self, *incoming: StructType) -> StructType:
         """The stored columns, followed by those that are new. Shared ones must agree in type."""
@@ -223,22 +229,58 @@ class Table:
                 raise SchemaConflictError(f"{known.name} is stored as {types[0]}, not {types[1]}")
         return StructType(list(fields.values()))
 
-    def _publish(
-        self, schema: StructType | None, batches: dict, note: dict, appended: Sequence[str] = ()
-    ) -> None:
-        columns = None if schema is None else schema.jsonValue()
-        version = self.version + 1
-        manifest = Manifest(self.file_format, version, columns, batches, list(appended), note)
-        self._files.create_json(self._file(version), asdict(manifest))
-        self._last_seen = manifest
-
-    def _schema_of(self, manifest: Manifest) -> StructType:
-        if manifest.schema is None:
-            raise MissingTableError(f"no table is stored at {self.path}")
-        return StructType.fromJson(manifest.schema)
-
-    def _file(self, version: int) -> str:
-        return f"{self.manifest_folder}/{version:08d}.json"
-
-    def _folder(self, batch: str) -> str:
-        return f"{self.path}/{BATCH}={batch}"
+    def _stored_schema(self) -> StructType:
+        schema = self.schema
+        return schema.add(MONTH, IntegerType()) if self._state.by_month_of else schema
+
+    def _publish(self, schema: StructType | None, staged: Sequence[Staged], note: dict, **changes: object) -> None:
+        columns, names = None if schema is None else schema.jsonValue(), [rows.name for rows in staged]
+        state = State(self.file_format, self.version + 1, columns, self._state.by_month_of, note, names)
+        state = replace(state, **changes)
+        self._files.create_json(self._state_file(state.version), asdict(state))
+        self._settle(state)
+        for name in names:
+            self._files.remove(f"{self._beside}/staged/{name}")
+
+    def _settle(self, state: State) -> None:
+        """Make the moves of a write that are still due. Doing so twice changes nothing."""
+        files, done = self._files, f"{self._state_file(state.version)}.done"
+        if not files.exists(done):
+            for part in state.replaced:
+                old = f"{self._beside}/replaced/{state.version}/{part}"
+                if not files.exists(old) and not files.move(f"{self.path}/{part}", old):
+                    files.make_folder(old)
+            for number, name in enumerate(state.staged):
+                self._move_in(f"{self._beside}/staged/{name}", state, number)
+            files.make_folder(done)
+        self._state = state
+
+    def _move_in(self, folder: str, state: State, number: int) -> None:
+        if WHOLE in state.replaced:
+            self._files.move(folder, self.path)
+            return
+        self._files.make_folder(self.path)
+        for file in self._files.data_files(folder):
+            month, slash, name = file.rpartition("/")
+            target = f"{self.path}/{month}{slash}{_prefix(state.version, number)}{name}"
+            self._files.move(f"{folder}/{file}", target)
+
+    def _state_file(self, version: int) -> str:
+        return f"{self.state_folder}/{version}.json"
+
+
+def month_key(rows: DataFrame, name: str) -> Column:
+    """The month of a date or time column as ``yyyymm``, whatever the session's time zone."""
+    value = column(name)
+    if isinstance(rows.schema[name].dataType, TimestampType):
+        value = F.date_from_unix_date(F.floor(F.unix_seconds(value) / 86_400).cast("int"))
+    return F.coalesce(F.year(value) * 100 + F.month(value), F.lit(0))
+
+
+def _prefix(version: int, number: int | str) -> str:
+    """Later files sort first, as plain readers take a folder's columns from its first file."""
+    return f"{10**10 - version:010d}-{number}-"
+
+
+def _spark_name(file: str) -> str:
+    return file.rpartition("part-")[2]

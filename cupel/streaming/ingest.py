@@ -1,57 +1,105 @@
-"""Load CSV files into bronze as they land."""
+"""Load CSV files into bronze as they land, and carry them on to gold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.joins import lookup
+from cupel.plans.appends import persisted
 from cupel.plans.bronze import append_load
+from cupel.plans.gold import refresh_gold
 from cupel.plans.lake import Lake
+from cupel.plans.policy import DEFAULT_POLICY, Policy
 from cupel.sources.csv_lines import (
     FILE,
-    LENIENT_DIALECT,
-    MALFORMED,
+    REJECT_REASON,
+    SPLIT,
+    USUAL_LINES,
+    LineRules,
     delivered_file,
+    placed_lines,
     whole_file,
-    with_malformed_field,
 )
 from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.streaming.validation import require_routable, route
 from cupel.transactions import RECORD, RECORD_SCHEMA
 
 
 def start_ingest(
-    lake: Lake, inbox: str, settings: StreamSettings, **source_options: object
+    lake: Lake, inbox: str, settings: StreamSettings, lines: LineRules = USUAL_LINES, **source_options: object
 ) -> StreamingQuery:
     """Append each file under ``inbox`` to bronze exactly once, with its folder and name.
 
     A file with a malformed line adds nothing and the stream goes on; ``landed_files`` records what
-    became of every file with data. Each batch is one load. Files must appear whole, and all parts
+    became of every file. The files of a batch share a stamp. They must appear whole, and all parts
     of a file in the same batch. ``source_options``, such as ``maxBytesPerTrigger``, go to Spark.
     """
-    options = {**LENIENT_DIALECT, "header": True, "recursiveFileLookup": True, **source_options}
-    lines = (
-        lake.spark.readStream.schema(with_malformed_field(RECORD_SCHEMA))
-        .options(**options)
-        .csv(str(inbox))
-        .select(F.col("_metadata.file_path").alias("path"), "*")
-    )
+    return start(_arrivals(lake, inbox, source_options), settings, partial(_load, lake, lines))
+
+
+def start_all_stages(
+    lake: Lake,
+    inbox: str,
+    settings: StreamSettings,
+    policy: Policy = DEFAULT_POLICY,
+    today: date | None = None,
+    **source_options: object,
+) -> StreamingQuery:
+    """``start_ingest`` that also keeps silver, quarantine, dq_metrics and gold current.
+
+    Rows carry their folder and file name, so only rows of one file can be copies of each other.
+    """
+    require_routable(policy)
 
     def write(batch: Batch) -> None:
-        files = batch.append_once(lake.landed_files, _verdicts(batch.rows))
-        accepted = files.where(F.col("status") == "loaded").select("path", *FILE)
-        append_load(lake, lookup(batch.rows, accepted, ["path"]).select(*FILE, *RECORD), batch.note)
+        _load(lake, USUAL_LINES, batch)
+        route(lake, replace(batch, rows=lake.bronze.last_appended()), policy, today)
+        refresh_gold(lake)
+
+    return start(_arrivals(lake, inbox, source_options), settings, write)
+
+
+def _arrivals(lake: Lake, inbox: str, options: dict) -> DataFrame:
+    reader = lake.spark.readStream.options(**{"recursiveFileLookup": True, **options})
+    return reader.text(str(inbox)).select("value", "_metadata")
+
+
+def _load(lake: Lake, rules: LineRules, batch: Batch) -> None:
+    """Parse a batch's lines once, record each file's verdict, and append the sound files."""
+    if batch.is_in(lake.bronze):
+        return
+    parsed = rules.parse(placed_lines(batch.rows), RECORD_SCHEMA)
+    with persisted(parsed.withColumn("is_data", rules.is_data()).drop("line_text")) as lines:
+        with persisted(_splits(lines)) as splits:
+            counts = (F.sum(name).alias(name) for name in ("data_lines", "malformed_lines"))
+            batch.append_once(lake.landed_files, splits.groupBy(*FILE, "path", "status").agg(*counts))
+            accepted = splits.where(F.col("status") == "loaded").select(*SPLIT, *FILE, "header")
+            sound = lookup(lines.where("is_data"), accepted, SPLIT)
+            records = sound.where(~F.col("position").eqNullSafe(F.col("header")))
+            append_load(lake, records.select(*FILE, *RECORD), batch.note)
+
 
-    return start(lines, settings, write, lake.bronze)
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file: where its ``header`` is, its lines, and the ``status`` of the file."""
+    opens_file = F.col("file_block_start") == 0
 
+    def after_header(is_counted: Column) -> Column:
+        return F.count_if(is_counted) - (opens_file & F.min_by(is_counted, "position")).cast("long")
 
-def _verdicts(lines: DataFrame) -> DataFrame:
-    """Per path: its lines, and whether the file that it is, or is a part of, may be loaded."""
-    malformed_in_file = F.sum("malformed_lines").over(Window.partitionBy(whole_file(F.col("path"))))
+    malformed_in_file = F.sum("malformed_lines").over(Window.partitionBy("path"))
     return (
-        lines.groupBy("path")
-        .agg(F.count("*").alias("data_lines"), F.count(MALFORMED).alias("malformed_lines"))
-        .select(*delivered_file(F.col("path")), "*")
+        lines.groupBy(*SPLIT)
+        .agg(
+            F.when(opens_file, F.min("position")).alias("header"),
+            after_header(F.col("is_data")).alias("data_lines"),
+            after_header(F.col("is_data") & F.isnotnull(REJECT_REASON)).alias("malformed_lines"),
+        )
+        .select(*delivered_file(F.col("file_path")), whole_file(F.col("file_path")).alias("path"), "*")
         .withColumn("status", F.when(malformed_in_file > 0, "refused").otherwise("loaded"))
     )

@@ -18,7 +18,7 @@ from cupel.plans.stamps import stamp_literal, stamp_span, stamp_text
 from cupel.sources.csv_files import export
 from cupel.sources.csv_lines import FILE, write_files
 from cupel.sources.files import Files
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.scratch import Workspace
 from cupel.streaming.runner import StreamSettings
 from cupel.transactions import LOAD_TS
 
@@ -30,13 +30,14 @@ def replay_loads(
 ) -> None:
     """Stream all of ``bronze`` through a job in the order of its loads, in equal spans of time."""
     spark = bronze.sparkSession
-    work = scratch_folder(spark, "replay")
-    inbox, wave_of_row, settings = f"{work}/inbox", _wave_by_stamp(bronze, waves), None
-    for wave in range(waves):
-        bronze.where(wave_of_row == wave).write.parquet(f"{inbox}/{wave}")
-        settings = settings or _settings(bronze, work, Files(spark, work).size(inbox) * waves)
-        stream = spark.readStream.schema(bronze.schema).parquet(inbox, recursiveFileLookup=True)
-        start(stream, settings).awaitTermination()
+    with Workspace(spark, "replay") as workspace:
+        work = workspace.folder()
+        inbox, wave_of_row, settings = f"{work}/inbox", _wave_by_stamp(bronze, waves), None
+        for wave in range(waves):
+            bronze.where(wave_of_row == wave).write.parquet(f"{inbox}/{wave}")
+            settings = settings or _settings(bronze, work, Files(spark, work).size(inbox) * waves)
+            stream = spark.readStream.schema(bronze.schema).parquet(inbox, recursiveFileLookup=True)
+            start(stream, settings).awaitTermination()
 
 
 def replay_files(
@@ -47,13 +48,14 @@ def replay_files(
 ) -> None:
     """Let all files of a line table land, whole and in random order, where a job watches."""
     spark = lines.sparkSession
-    work = scratch_folder(spark, "replay")
-    inbox, wave_of_file = f"{work}/inbox", draw(row_hash(FILE), 0, "wave", 0, waves - 1)
-    for wave in range(waves):
-        if not write_files(lines.where(wave_of_file == wave), f"{inbox}/{wave}", schema):
-            # A file with only a header makes the job run, so that its tables exist afterwards.
-            export(spark.createDataFrame([], schema), f"{inbox}/{wave}/empty")
-        start(inbox, StreamSettings(f"{work}/checkpoint")).awaitTermination()
+    with Workspace(spark, "replay") as workspace:
+        work = workspace.folder()
+        inbox, wave_of_file = f"{work}/inbox", draw(row_hash(FILE), 0, "wave", 0, waves - 1)
+        for wave in range(waves):
+            if not write_files(lines.where(wave_of_file == wave), f"{inbox}/{wave}", schema):
+                # A file with only a header makes the job run, so that its tables exist afterwards.
+                export(spark.createDataFrame([], schema), f"{inbox}/{wave}/empty")
+            start(inbox, _settings(lines, work, Files(spark, work).size(inbox))).awaitTermination()
 
 
 def _wave_by_stamp(bronze: DataFrame, waves: int) -> Column:
@@ -66,7 +68,7 @@ def _wave_by_stamp(bronze: DataFrame, waves: int) -> Column:
     return wave
 
 
-def _settings(bronze: DataFrame, work: str, expected_bytes: int) -> StreamSettings:
-    cores = bronze.sparkSession.sparkContext.defaultParallelism
+def _settings(rows: DataFrame, work: str, expected_bytes: int) -> StreamSettings:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, expected_bytes // BYTES_PER_PARTITION)
     return StreamSettings(f"{work}/checkpoint", partitions=partitions)

@@ -10,56 +10,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.hashing import fingerprint
-from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME, rule_counts
+from cupel.operators.metrics import RULE_NAME, metrics_of_arrivals
 from cupel.operators.revenue import daily_revenue
-from cupel.operators.rules import Rule
+from cupel.operators.rules import Rule, applicable
 from cupel.operators.validation import passing_rows
-from cupel.plans.incremental import add_to_totals
+from cupel.plans.appends import add_to_totals, persisted
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch, Source, StreamSettings, start
-from cupel.streaming.state import append_unseen
+from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.streaming.state import first_sightings
 from cupel.transactions import AMOUNT, DATE, LOAD_TS, load_day
 
 
 def start_daily_revenue(
-    report: Table, bronze: Source, settings: StreamSettings, rules: Sequence[Rule]
+    report: Table, bronze: DataFrame, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Keep ``report`` equal to the daily revenue of the distinct valid rows seen so far."""
 
     def write(batch: Batch) -> None:
-        new = _remember(batch, report, passing_rows(batch.rows, rules), DATE, AMOUNT)
-        add_to_totals(report, daily_revenue(new), [DATE], batch.note)
+        if not batch.is_in(report):
+            with persisted(batch.rows) as rows:
+                new = _remember(batch, report, rows)
+            add_to_totals(report, daily_revenue(new), [DATE], batch.note)
 
-    return start(bronze, settings, write, report)
+    valid = passing_rows(bronze, rules).select(_record(bronze), LOAD_TS, DATE, AMOUNT)
+    return start(valid, settings, write)
 
 
 def start_daily_metrics(
-    report: Table, bronze: Source, settings: StreamSettings, rules: Sequence[Rule]
+    report: Table, bronze: DataFrame, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
     """Keep in ``report`` the failures per rule and the surplus copies of each load day."""
-    # Every arrival is first counted as a copy, and then every new distinct row is taken off.
-    every_row = Rule(DUPLICATES, F.lit(True), [], null_fails=True)
-
-    def counts(rows: DataFrame, counted: Sequence[Rule]) -> DataFrame:
-        dated = rows.withColumn("load_day", load_day())
-        return rule_counts(dated, counted, by=["load_day"]).drop("row_count")
+    flags = {f"_fails_{number}": rule for number, rule in enumerate(applicable(rules, bronze))}
+    flagged = [Rule(rule.name, F.col(flag), [flag], null_fails=False) for flag, rule in flags.items()]
 
     def write(batch: Batch) -> None:
-        arrived = counts(batch.rows, [*rules, every_row])
-        new = counts(_remember(batch, report, batch.rows), [every_row])
-        change = arrived.unionByName(new.withColumn(FAILED, -F.col(FAILED)))
-        add_to_totals(report, change, ["load_day", RULE_NAME], batch.note)
+        if batch.is_in(report):
+            return
+        with persisted(batch.rows) as rows:
+            new = _remember(batch, report, rows.drop(*flags))
+            dated = (some.withColumn("load_day", load_day()) for some in (rows, new))
+            change = metrics_of_arrivals(*dated, flagged, by=["load_day"])
+            add_to_totals(report, change, ["load_day", RULE_NAME], batch.note)
+
+    verdicts = (rule.fails.alias(flag) for flag, rule in flags.items())
+    return start(bronze.select(_record(bronze), LOAD_TS, *verdicts), settings, write)
+
 
-    return start(bronze, settings, write, report)
+def _record(bronze: DataFrame) -> Column:
+    return fingerprint(name for name in bronze.columns if name != LOAD_TS).alias("record")
 
 
-def _remember(batch: Batch, report: Table, rows: DataFrame, *kept: str) -> DataFrame:
-    """The stamp and the ``kept`` columns of those distinct ``rows`` that are new to ``report``."""
+def _remember(batch: Batch, report: Table, rows: DataFrame) -> DataFrame:
+    """Those distinct fingerprinted ``rows`` that are new to ``report``."""
     seen = Table(report.spark, f"{report.path}_seen/{batch.stream_id}", report.file_format)
-    record = fingerprint(name for name in rows.columns if name != LOAD_TS)
-    return append_unseen(batch, seen, rows.select(record.alias("record"), LOAD_TS, *kept))
+    batch.append_once(seen, first_sightings(rows, [seen], "record"), by_month_of=LOAD_TS)
+    return seen.last_appended()

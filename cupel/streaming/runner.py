@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.plans.incremental import bookmark
-from cupel.sources.files import Files
-from cupel.sources.table import Span, Table
-
-# Seen rows outgrow any heap, so state lives on disk. A session's own choices take precedence.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A streaming DataFrame, or a stored table whose appends are to be followed.
-Source = DataFrame | Table
+from cupel.plans.appends import bookmark
+from cupel.settings import overridden
+from cupel.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -32,8 +19,7 @@ class StreamSettings:
 
     ``checkpoint`` is a folder on shared storage; a restart with the same one carries on. With an
     ``interval`` such as ``"1 minute"`` the stream keeps running; without, it stops once it has
-    caught up. ``partitions`` defaults to the session's number of shuffle partitions. For a job that
-    keeps state, the first start fixes it for good.
+    caught up. ``partitions`` defaults to the session's number of shuffle partitions.
     """
 
     checkpoint: str
@@ -60,66 +46,23 @@ class Batch:
         return last is not None and last >= self.number
 
     def append_once(
-        self, table: Table, rows: DataFrame, note: dict | None = None, span: Span | None = None
-    ) -> DataFrame:
-        """Append ``rows`` unless an earlier attempt did, and return them as stored."""
-        if self.is_in(table):
-            return table.read(table.batches[-1:])
-        return table.append(rows, self.note | (note or {}), span)
-
-
-def start(
-    source: Source, settings: StreamSettings, write: Callable[[Batch], None], target: Table
-) -> StreamingQuery:
-    """Start calling ``write`` for each batch that ``target``, which it writes last, still lacks."""
-    spark = target.spark
-    stream = _manifest_versions(source) if isinstance(source, Table) else source
-
-    def handle(arrived: DataFrame, number: int) -> None:
-        rows = _appended_rows(source, arrived) if isinstance(source, Table) else arrived
-        batch = Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        if batch.is_in(target):
-            # State advances only when the batch is computed.
-            arrived.write.format("noop").mode("append").save()
-        else:
-            write(batch)
+        self, table: Table, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+    ) -> None:
+        """Append ``rows`` unless an earlier attempt did."""
+        if not self.is_in(table):
+            table.append(rows, self.note | (note or {}), by_month_of)
 
-    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    chosen = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-    if settings.partitions:
-        chosen["spark.sql.shuffle.partitions"] = str(settings.partitions)
-    with _session_settings(spark, chosen):
-        return writer.start(checkpointLocation=settings.checkpoint)
 
+def start(stream: DataFrame, settings: StreamSettings, write: Callable[[Batch], None]) -> StreamingQuery:
+    """Start calling ``write`` for each batch. It must skip the tables that the batch ``is_in``."""
+    spark = stream.sparkSession
 
-def _manifest_versions(table: Table) -> DataFrame:
-    """Watching manifests rather than data files keeps failed and unfinished writes out."""
-    Files(table.spark, table.path).make_folder(table.manifest_folder)
-    reader = table.spark.readStream.schema("version int")
-    return reader.json(table.manifest_folder, pathGlobFilter="*.json")
-
-
-def _appended_rows(table: Table, new_manifests: DataFrame) -> DataFrame:
-    """At first all that ``table`` holds; from then on, what the new manifests have appended."""
-    versions = sorted(version for (version,) in new_manifests.collect())
-    if 1 in versions:
-        return table.read(table.manifest_at(versions[-1]).batches)
-    manifests = map(table.manifest_at, versions)
-    return table.read([batch for manifest in manifests for batch in manifest.appended])
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    def handle(rows: DataFrame, number: int) -> None:
+        write(Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
+
+    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    partitions = {"spark.sql.shuffle.partitions": str(settings.partitions)}
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    with overridden(spark, partitions if settings.partitions else {}):
+        return writer.start(checkpointLocation=settings.checkpoint)

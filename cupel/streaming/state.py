@@ -1,53 +1,32 @@
-"""Two ways to recognise a row that an earlier batch held. Neither drops a row for being late.
+"""Recognising a bronze row that an earlier batch held, without stream state or watermarks.
 
-Copies of a bronze row share its load stamp, so they are found by reading back only the stored
-batches of the same loads; that needs no stream state. A record without its stamp can return in any
-later load, so it is looked up by fingerprint in Spark's state store.
+Copies share their load stamp. So tables are partitioned by load month, and a batch is compared with
+just the stored rows of its own months and span of stamps. No row is ever dropped for being late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.hashing import fingerprint
-from cupel.operators.duplicates import deduplicate, new_rows
+from cupel.operators.duplicates import deduplicate
+from cupel.operators.validation import REASON
+from cupel.plans.appends import unseen_rows
 from cupel.plans.stamps import stamp_literal, stamp_span
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch
-from cupel.transactions import LOAD_TS, SILVER_TS
-
-
-def append_unseen(batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
-    """Append those distinct stamped ``rows`` of a batch that ``table`` lacks, and return them."""
-    span = stamp_span(batch.rows)
-    same_loads = table.overlapping(*span) if span else []
-    if not same_loads:
-        return batch.append_once(table, deduplicate(rows), span=span)
+from cupel.transactions import LOAD_TS, SENTIMENT, SILVER_TS
+
+
+def first_sightings(rows: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:
+    """The distinct stamped ``rows`` that none of ``tables`` holds. ``key`` tells most rows apart."""
+    searched = [(table, table.parts_for(rows)) for table in tables if table.exists()]
+    stored = [table.read(parts).drop(SILVER_TS, REASON) for table, parts in searched if parts]
+    if not stored or not (span := stamp_span(rows)):
+        return deduplicate(rows)
+    known, *others = stored
+    for more in others:
+        known = known.unionByName(more, allowMissingColumns=True)
     in_span = F.col(LOAD_TS).between(*(stamp_literal(end, rows) for end in span))
-    known = table.read(same_loads).where(in_span).drop(SILVER_TS)
-    return batch.append_once(table, new_rows(rows, known), span=span)
-
-
-def with_running_counts(stream: DataFrame) -> DataFrame:
-    """The rows of ``stream``, and for each distinct row of a batch how often it has come so far.
-
-    ``dropDuplicates`` would send every copy of a row to one task, and keep whole rows in its state.
-    A count in update mode collapses copies before the shuffle, and keeps 40 bytes per row.
-    """
-    keyed = stream.select(fingerprint(stream.columns).alias("key"), F.struct("*").alias("row"))
-    counts = keyed.groupBy("key").agg(F.count("*").alias("so_far"))
-    return keyed.unionByName(counts, allowMissingColumns=True)
-
-
-def first_sightings(counted: DataFrame) -> DataFrame:
-    """From one batch of ``with_running_counts``, one of each row that no earlier batch held."""
-    return (
-        counted.groupBy("key")
-        .agg(
-            F.first("row", ignorenulls=True).alias("row"),
-            (F.count("row") == F.max("so_far")).alias("is_first"),
-        )
-        .where("is_first")
-        .select("row.*")
-    )
+    return unseen_rows(rows, known.where(in_span), key, ignore=[SENTIMENT])

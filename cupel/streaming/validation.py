@@ -4,57 +4,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.clock import RunClock
+from cupel.operators.metrics import metrics_of_arrivals
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
-from cupel.plans.incremental import JUDGED_ON
+from cupel.plans.appends import persisted
+from cupel.plans.incremental import new_records
 from cupel.plans.lake import Lake
-from cupel.plans.policy import DEFAULT_POLICY, Policy
+from cupel.plans.parallel import run_together
+from cupel.plans.policy import DEFAULT_POLICY, JUDGED, Policy
+from cupel.plans.silver import add_metrics, stamped
 from cupel.sources.table import Table
-from cupel.streaming.runner import Batch, Source, StreamSettings, start
-from cupel.streaming.state import append_unseen, first_sightings, with_running_counts
-from cupel.transactions import ARRIVAL
+from cupel.streaming.runner import Batch, StreamSettings, start
+from cupel.streaming.state import first_sightings
+from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS
 
 
 def start_routing(
     lake: Lake,
-    bronze: Source,
+    bronze: DataFrame,
     settings: StreamSettings,
     policy: Policy = DEFAULT_POLICY,
     today: date | None = None,
 ) -> StreamingQuery:
-    """Send every failing row of the stream to quarantine, and each passing row once to silver.
+    """``route`` every batch of a stream of bronze rows."""
+    require_routable(policy)
+    return start(bronze, settings, partial(route, lake, policy=policy, today=today))
 
-    Without ``today``, a batch is judged as of the day of its first write, even if a restart
-    finishes it on the next.
-    """
+
+def require_routable(policy: Policy) -> None:
     if policy.ignore or policy.max_invalid_share is not None:
         raise ValueError("routing compares whole rows, and cannot hold back loads")
 
-    def write(batch: Batch) -> None:
-        if batch.is_in(lake.quarantine):
-            day = date.fromisoformat(lake.quarantine.note[JUDGED_ON])
-        else:
-            day = RunClock.now(lake.spark, today).today
-        labelled, rules = policy.label(lake, batch.rows), policy.rules(day)
-        note = {JUDGED_ON: day.isoformat()}
-        batch.append_once(lake.quarantine, failing_rows(labelled, rules), note)
-        append_unseen(batch, lake.silver, passing_rows(labelled, rules))
 
-    return start(bronze, settings, write, lake.silver)
+def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
+    """Add a batch's failing rows to quarantine, its new valid ones to silver, and its counts.
+
+    Without ``today``, a batch is judged as of the day of its first write, even if a restart
+    finishes it on the next. It is read and labelled once.
+    """
+    if all(batch.is_in(layer) for layer in (lake.silver, lake.quarantine)):
+        return
+    begun = lake.dq_metrics.note[JUDGED] if batch.is_in(lake.dq_metrics) else None
+    rows, rules, clock, terms = policy.judge(lake, batch.rows, RunClock.now(lake.spark, today), begun)
+    with persisted(rows), persisted(first_sightings(rows, [lake.silver, lake.quarantine], ID)) as new:
+        if begun is None:
+            # The counts go first, while the batch's own rows are not yet among the known ones.
+            add_metrics(lake, metrics_of_arrivals(rows, new, rules), clock, batch.note | {JUDGED: terms})
+        sides = {lake.silver: stamped(passing_rows(new, rules), clock), lake.quarantine: failing_rows(rows, rules)}
+        writes = (partial(batch.append_once, *side, by_month_of=LOAD_TS) for side in sides.items())
+        run_together(lake.spark, *writes)
 
 
 def start_deduplication(
     records: Table, bronze: DataFrame, settings: StreamSettings, rules: Sequence[Rule]
 ) -> StreamingQuery:
-    """Append each valid record of the stream to ``records`` once, whichever loads repeat it."""
+    """Append each valid record of the stream to ``records`` once, whichever loads repeat it.
+
+    The table is its own memory: a batch is compared with the months that its records are dated in.
+    """
 
     def write(batch: Batch) -> None:
-        batch.append_once(records, first_sightings(batch.rows))
+        if not batch.is_in(records):
+            with persisted(batch.rows) as rows:
+                records.append(new_records(rows, records, DEFAULT_POLICY), batch.note, DATE)
 
-    counted = with_running_counts(passing_rows(bronze, rules).drop(*ARRIVAL))
-    return start(counted, settings, write, records)
+    return start(passing_rows(bronze, rules).drop(*ARRIVAL), settings, write)

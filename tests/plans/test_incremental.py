@@ -4,18 +4,23 @@ from datetime import date, datetime
 
 import pytest
 
-from cupel import Policy, RunClock, promote
+from cupel import Lake, Policy, RunClock, promote, resume, run_increment, run_stages, summarize
+from cupel.operators.metrics import FAILED, RULE_NAME
 from cupel.operators.revenue import daily_revenue
 from cupel.operators.validation import clean_rows
+from cupel.plans.appends import ForeignTableError
 from cupel.plans.bronze import append_load
 from cupel.plans.incremental import (
-    ForeignTableError,
+    LateLoadError,
     merge_new_records,
+    new_records,
     refresh_daily_revenue,
     upsert_latest,
 )
+from cupel.plans.repair import roll_back_replays
+from cupel.plans.summary import layer_totals
 from cupel.sentiment.wordlist import english_word_list, word_list_scorer
-from cupel.transactions import DATE, ID, LOAD_TS, RATING, field_rules
+from cupel.transactions import DATE, ID, ID_RULE, LOAD_TS, RATING, field_rules
 from tests.support.faults import stopping_at
 from tests.support.rows import CORE, TODAY, bag, frame, keyed, sale, values
 
@@ -36,7 +41,7 @@ def test_a_file_delivered_twice_is_merged_once(spark, lake, clock, configure):
     assert lake.silver.version == lake.quarantine.version == 2
 
 
-@pytest.mark.parametrize("layer", ["silver", "quarantine"])
+@pytest.mark.parametrize("layer", ["silver", "quarantine", "dq_metrics"])
 def test_a_merge_that_stopped_halfway_is_completed(spark, lake, clock, layer):
     merge_new_records(lake, clock, bronze=frame(spark, FIRST))
     with stopping_at(getattr(lake, layer)):
@@ -45,9 +50,10 @@ def test_a_merge_that_stopped_halfway_is_completed(spark, lake, clock, layer):
     first_arrivals = {"A": datetime(2025, 3, 1), "B": datetime(2025, 3, 2)}
     assert keyed(lake.silver.read(), ID, LOAD_TS) == first_arrivals
     assert values(lake.quarantine.read(), LOAD_TS) == list(first_arrivals.values())
+    assert keyed(lake.dq_metrics.read(), RULE_NAME, FAILED)[ID_RULE] == 2
 
 
-@pytest.mark.parametrize("layer", ["silver", "quarantine"])
+@pytest.mark.parametrize("layer", ["silver", "quarantine", "dq_metrics"])
 def test_a_merge_completed_on_the_next_day_is_judged_as_it_was_begun(spark, lake, clock, layer):
     lake.bronze.append(frame(spark, [sale("A", day="2026-01-01", loaded="2025-12-31")]))
     with stopping_at(getattr(lake, layer)):
@@ -88,19 +94,71 @@ def test_an_upsert_rewrites_only_the_months_that_hold_its_ids(spark, lake):
     table, rules = lake.table("current"), field_rules(TODAY)
     rows = [sale("A", loaded="2025-01-01"), *(sale(key, loaded="2025-02-01") for key in "BC")]
     upsert_latest(table, frame(spark, rows), rules)
-    before = set(table.batches)
+    before = set(table.read().inputFiles())
     upsert_latest(table, frame(spark, [sale("B", stars=5, loaded="2025-03-01")]), rules)
-    assert values(table.read(before & set(table.batches)), ID) == ["A"]
+    assert values(spark.read.parquet(*before.intersection(table.read().inputFiles())), ID) == ["A"]
     assert keyed(table.read(), ID, RATING) == {"A": 3, "B": 5, "C": 3}
 
 
 def test_refreshed_revenue_equals_a_full_rebuild(spark, lake):
     report, rules = lake.daily_revenue, field_rules(TODAY)
     append_load(lake, frame(spark, [sale(day="2025-01-01"), sale(day=None)], CORE))
-    refresh_daily_revenue(report, lake.bronze, rules)
+    refresh_daily_revenue(report, lake.bronze.read(), rules)
     append_load(lake, frame(spark, [sale(day="2025-01-02"), sale(day=None), sale(day=None)], CORE))
 
-    changes = refresh_daily_revenue(report, lake.bronze, rules)
+    changes = refresh_daily_revenue(report, lake.bronze.read(), rules)
     assert keyed(changes, DATE, "change_kind") == {date(2025, 1, 2): "added", None: "restated"}
-    assert refresh_daily_revenue(report, lake.bronze, rules).isEmpty()
+    assert refresh_daily_revenue(report, lake.bronze.read(), rules).isEmpty()
     assert bag(report.read()) == bag(daily_revenue(clean_rows(lake.bronze.read(), rules)))
+
+
+def test_a_merge_stores_the_columns_and_counts_of_a_full_run(spark, lake, clock, tmp_path):
+    full = promote(Lake(spark, tmp_path / "full"), clock, bronze=frame(spark, FIRST * 2 + SECOND))
+    for name, rows in {"first": FIRST * 2, "second": SECOND}.items():
+        run_increment(lake, name, [frame(spark, rows)], clock)
+    assert lake.silver.read().dtypes == full.silver.dtypes
+    assert bag(lake.quarantine.read()) == bag(full.quarantine)
+    assert bag(lake.dq_metrics.read()) == bag(full.dq_metrics)
+    assert dict(summarize(lake).collect())["clean"] == 2
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver", "daily_revenue"])
+def test_a_recurring_run_can_be_repeated_after_a_stop_and_after_its_end(spark, lake, clock, layer):
+    run_increment(lake, "first", [frame(spark, FIRST)], clock)
+    with stopping_at(getattr(lake, layer)):
+        run_increment(lake, "second", [frame(spark, SECOND)], clock)
+    for _ in range(2):
+        run_increment(lake, "second", [frame(spark, SECOND)], clock)
+        assert tuple(layer_totals(lake).first()) == (5, 2, 2, 20)
+
+
+def test_a_merged_lake_stays_merged(spark, lake, clock):
+    replay = [sale(key, loaded="2025-03-03") for key in ("A", None)]
+    run_increment(lake, "all", [frame(spark, FIRST + SECOND + replay)], clock)
+    resume(lake)
+    assert tuple(layer_totals(lake).first()) == (7, 2, 3, 20)
+    with pytest.raises(ForeignTableError, match="merges"):
+        run_stages(lake, [], clock, if_loaded="append")
+    roll_back_replays(lake, clock)
+    assert tuple(layer_totals(lake).first()) == (5, 2, 2, 20)
+    assert keyed(lake.dq_metrics.read(), RULE_NAME, FAILED)[ID_RULE] == 2
+    merge_new_records(lake, clock)
+
+
+def test_a_load_older_than_the_bookmark_is_refused(spark, lake, clock):
+    run_increment(lake, "second", [frame(spark, SECOND)], clock)
+    with pytest.raises(LateLoadError):
+        run_increment(lake, "first", [frame(spark, FIRST)], clock)
+    assert lake.bronze.read().count() == len(SECOND)
+    lake.bronze.append(frame(spark, FIRST))
+    with pytest.raises(LateLoadError):
+        merge_new_records(lake, clock)
+
+
+def test_a_one_day_increment_reads_one_month_of_silver(spark, lake, clock):
+    year = [sale(f"T{month}", day=f"2025-{month:02d}-01") for month in range(1, 13)]
+    merge_new_records(lake, clock, bronze=frame(spark, year))
+    day = frame(spark, [sale(key, day="2025-03-01") for key in ("T3", "new")])
+    added = new_records(day, lake.silver, Policy())
+    assert (len(lake.silver.read().inputFiles()), len(added.inputFiles())) == (12, 1)
+    assert values(added, ID) == ["new"]

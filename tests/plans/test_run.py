@@ -30,7 +30,7 @@ def versions(lake):
 def test_layers_lie_under_the_root(lake, clock, delivery):
     run_stages(lake, [delivery], clock)
     root = Path(lake.root)
-    assert {str(path.parent.relative_to(root)) for path in root.rglob("_manifests")} == {
+    assert {str(path.parent.relative_to(root)) for path in root.rglob("*.parquet")} == {
         "bronze",
         "silver",
         "quarantine",

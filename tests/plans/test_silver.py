@@ -77,7 +77,7 @@ def test_a_failed_run_leaves_the_earlier_layers(spark, lake, clock):
 
 
 def test_retried_tasks_change_nothing(spark, lake, clock):
-    bronze = lake.bronze.append(frame(spark, odd_sales()).coalesce(2))
+    bronze = lake.bronze.overwrite(frame(spark, odd_sales()).coalesce(2))
     undisturbed = [bag(table) for table in promote(lake, clock)]
     assert list(map(bag, promote(lake, clock, bronze=failing_once(bronze)))) == undisturbed
 

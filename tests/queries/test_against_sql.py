@@ -17,6 +17,7 @@ from cupel.queries import (
     sentiment,
     stages,
     streams,
+    upkeep,
     validation,
 )
 from tests.support.plans import plan_of
@@ -81,6 +82,10 @@ STATEMENTS = {
     streams.stream_dedup_across_loads: streams.UNIQUE_RECORDS_SQL,
     streams.stream_daily_revenue: revenue.DAILY_REVENUE_SQL,
     streams.stream_dq_metrics: streams.DAILY_METRICS_SQL,
+    streams.stream_csv_to_gold_run: streams.STREAMED_REPORTS_SQL,
+    incremental.incremental_run_to_gold: incremental.TOTALS_PER_INCREMENT_SQL,
+    upkeep.rule_change_backfill: upkeep.CHANGED_VERDICTS_SQL,
+    upkeep.customer_erasure: upkeep.ERASED_LAYERS_SQL,
 }
 
 # The queries that join one way or another, depending on the sizes they measure.
@@ -90,6 +95,7 @@ SIZE_AWARE = [
     quarantine.missing_id_recovery,
     quarantine.quarantine_resolved_by_resend,
     streams.stream_bronze_ingest,
+    upkeep.customer_erasure,
     validation.conflicting_transaction_ids,
     validation.duplicate_id_clusters,
 ]

@@ -3,6 +3,8 @@
 The models and their answers are made up for the tests.
 """
 
+import os
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -95,3 +97,35 @@ def test_stored_labels_reach_every_copy_of_a_stock_phrase(spark, lake, as_if_hug
         (None, None): 20,
         ("Mixed", "mixed"): 1,
     }
+
+
+def test_an_unusable_answer_is_asked_again_in_the_next_run(spark, lake):
+    store, rows = lake.labels("model"), reviews(spark, "Awful", "positive")
+    first = label_new_texts(store, rows, batch_model_scorer("model", lambda: list))
+    mended = batch_model_scorer("model", lambda: lambda texts: ["negative"] * len(texts))
+    second = label_new_texts(store, rows, mended)
+    assert (first, second) == ((1, 2, 1), (2, 1, 0))
+    for run, label in {first.number: None, second.number: "negative"}.items():
+        labelled = with_stored_labels(rows, store, run)
+        assert keyed(labelled, REVIEW, SENTIMENT) == {"Awful": label, "positive": "positive"}
+
+
+def test_finished_chunks_survive_a_failure(spark, lake):
+    store, rows = lake.labels("model"), reviews(spark, *"abcdef")
+    folder = store.path
+
+    def fail_after_one_chunk(texts):
+        if os.path.exists(folder):
+            raise RuntimeError("quota used up")
+        return ["neutral"] * len(texts)
+
+    with pytest.raises(PythonException, match="quota"):
+        label_new_texts(store, rows, batch_model_scorer("model", lambda: fail_after_one_chunk, chunk_texts=2))
+    assert store.read().count() == 2
+    assert label_new_texts(store, rows, expression_scorer("model", F.lower)).asked == 4
+
+
+def test_the_caller_sets_how_many_tasks_ask_the_scorer(spark, lake):
+    scorer = expression_scorer("task", lambda _: F.spark_partition_id().cast("string"), concurrency=3)
+    label_new_texts(lake.labels("task"), reviews(spark, *"abcdefghi"), scorer)
+    assert len(bag(lake.labels("task").read(), SENTIMENT)) == 3

@@ -1,9 +1,11 @@
 """Stored tables: schema changes, and writes that fail."""
 
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cupel.sources.files import Files
 from cupel.sources.table import MissingTableError, SchemaConflictError, Table
@@ -21,6 +23,12 @@ def numbers(spark):
     return lambda *listed: frame(spark, [(number,) for number in listed], "n int")
 
 
+def plainly_read(table):
+    """The numbers in all files under the table's folder, however they are named."""
+    files = Path(table.path).rglob("*.parquet")
+    return sorted(number for file in files for number in pq.read_table(file)["n"].to_pylist())
+
+
 def test_reading_before_the_first_write_is_an_error(table):
     assert not table.exists()
     with pytest.raises(MissingTableError):
@@ -29,13 +37,15 @@ def test_reading_before_the_first_write_is_an_error(table):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_append_matches_columns_by_name_and_adds_new_ones(spark, tmp_path, numbers, file_format):
-    table = Table(spark, tmp_path, file_format)
+    table = Table(spark, tmp_path / "table", file_format)
     table.append(numbers(1))
-    assert bag(table.append(frame(spark, [("two", 2)], "word string, n int"))) == {(2, "two"): 1}
-    Table(spark, tmp_path).append(numbers(3))
-    later_reader = Table(spark, tmp_path)
+    table.append(frame(spark, [("two", 2)], "word string, n int"))
+    assert bag(table.last_appended()) == {(2, "two"): 1}
+    Table(spark, table.path).append(numbers(3))
+    later_reader = Table(spark, table.path)
     assert later_reader.file_format == file_format
     assert set(bag(later_reader.read())) == {(1, None), (2, "two"), (3, None)}
+    assert bag(spark.read.load(table.path, file_format)) == bag(later_reader.read())
 
 
 def test_append_with_a_conflicting_type_writes_nothing(spark, table, numbers):
@@ -63,7 +73,8 @@ def test_overwrite_that_keeps_the_schema_refuses_other_columns(spark, table, num
 def test_a_table_can_be_overwritten_from_itself(table, numbers):
     before = table.overwrite(numbers(1))
     assert values(table.overwrite(before.selectExpr("n + 1 AS n")), "n") == [2]
-    assert values(before, "n") == [1]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        before.collect()
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.overwrite])
@@ -75,6 +86,7 @@ def test_a_failed_write_leaves_the_table_whole(spark, table, numbers, write):
         write(table, numbers(3), {"step": 3})
     later_reader = Table(spark, table.path)
     assert (values(later_reader.read(), "n"), later_reader.note) == ([1], {"step": 1})
+    assert plainly_read(table) == [1]
 
 
 def test_retried_tasks_write_each_row_once(spark, table):
@@ -82,32 +94,63 @@ def test_retried_tasks_write_each_row_once(spark, table):
     assert values(table.read(), "id") == list(range(100))
 
 
-def test_replace_leaves_other_batches_alone(table, numbers):
-    table.append(numbers(1))
+def test_replace_leaves_other_files_alone(table, numbers):
+    table.append(numbers(1).coalesce(1))
+    (first,) = Path(table.path).glob("*.parquet")
     table.append(numbers(2))
-    first, second = table.batches
-    table.replace([second], numbers(3, 4, 5, None), split_by=F.col("n") > 3)
-    assert table.batches[0] == first
-    contents = {tuple(values(table.read([batch]), "n")) for batch in table.batches}
-    assert contents == {(1,), (3,), (4, 5), (None,)}
+    table.replace(table.files_with(lambda rows: rows.where("n = 2")), numbers(3, 4))
+    assert first.exists()
+    assert values(table.read(), "n") == plainly_read(table) == [1, 3, 4]
+    assert table.last_appended() is None
 
 
-def test_batches_outside_a_span_are_skipped(table, numbers):
-    for number, span in enumerate([("a", "b"), ("c", "d"), ("e", "f"), None]):
-        table.append(numbers(number), span=span)
-    assert values(table.read(table.overlapping("b", "c")), "n") == [0, 1, 3]
-    assert values(table.read(table.overlapping("e")), "n") == [2, 3]
+def test_only_the_months_of_some_rows_are_read(spark, table):
+    def dated(*days):
+        return frame(spark, list(enumerate(days)), "n int, day date")
 
+    table.append(dated(date(2024, 3, 1), date(2025, 3, 1), None), by_month_of="day")
+    table.append(dated(date(2025, 3, 31)))
+    near = table.read(table.parts_for(dated(date(2025, 3, 9), date(2030, 1, 1), None)))
+    assert values(near, "day") == [None, date(2025, 3, 1), date(2025, 3, 31)]
+    assert table.read(table.parts_for(dated())).isEmpty()
+    assert table.read().columns == ["n", "day"]
 
-def test_nothing_is_ever_deleted(spark, table, numbers):
+
+def test_replaced_rows_leave_the_folder_but_are_not_deleted(table, numbers):
     table.append(numbers(1))
-    replaced = table.folders()
     table.overwrite(numbers(2))
-    assert values(spark.read.parquet(*table.folders()), "n") == [2]
-    assert table.unused_folders() == replaced
+    assert plainly_read(table) == [2]
     table.clear()
-    assert not table.exists()
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+    assert not table.exists() and not Path(table.path).exists()
+    kept = [pq.read_table(folder)["n"].to_pylist() for folder in table.unused_folders()]
+    assert kept == [[1], [2]]
+    table.append(numbers(3))
+    assert plainly_read(table) == [3]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+@pytest.mark.parametrize(("write", "expected"), [(Table.append, [1, 2, 3]), (Table.overwrite, [2, 3])])
+def test_moves_that_were_cut_short_are_completed(spark, table, numbers, write, expected, moves):
+    table.append(numbers(1))
+    move, made = Files.move, []
+
+    def move_and_stop(files, source, target):
+        if len(made) < moves:
+            made.append(move(files, source, target))
+        if len(made) == moves:
+            raise OSError(STOPPED)
+        return made[-1]
+
+    with patch.object(Files, "move", move_and_stop), pytest.raises(OSError, match=STOPPED):
+        write(table, numbers(2, 3))
+    assert values(Table(spark, table.path).read(), "n") == plainly_read(table) == expected
+
+
+def test_a_write_stores_no_more_state_for_having_many_before_it(spark, table, numbers):
+    for number in range(5):
+        table.append(numbers(number))
+    assert len({file.stat().st_size for file in Path(table.state_folder).glob("*.json")}) == 1
+    assert Table(spark, table.path).version == 5
 
 
 def test_a_handle_sees_what_another_has_written(spark, table, numbers):
@@ -118,12 +161,12 @@ def test_a_handle_sees_what_another_has_written(spark, table, numbers):
     assert values(table.read(), "n") == [1, 2]
 
 
-def test_the_batch_column_is_reserved(spark, table):
+def test_the_partition_column_is_reserved(spark, table):
     with pytest.raises(SchemaConflictError, match="reserved"):
-        table.append(frame(spark, [], "_batch string"))
+        table.append(frame(spark, [], "month_key string"))
 
 
-def test_a_manifest_is_never_replaced(spark, tmp_path):
+def test_a_state_file_is_never_replaced(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "1.json")
     files.create_json(path, {"writer": "first"})
     with pytest.raises(FileExistsError):

@@ -2,8 +2,9 @@
 
 import pytest
 
+from cupel.plans.summary import layer_totals
 from cupel.sources.csv_lines import write_files
-from cupel.streaming.ingest import start_ingest
+from cupel.streaming.ingest import start_all_stages, start_ingest
 from cupel.streaming.runner import StreamSettings
 from cupel.transactions import ID, RECORD_SCHEMA
 from tests.support.faults import stopping_at
@@ -49,3 +50,25 @@ def test_one_malformed_part_refuses_all_parts_of_its_file(spark, lake, inbox, ca
     write_files(lines, str(inbox), RECORD_SCHEMA, lines_per_part=5)
     catch_up()
     assert values(lake.bronze.read(), ID) == ["B"]
+
+
+def test_a_file_of_many_splits_has_one_header(lake, inbox, catch_up, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 0})
+    write_csv(inbox / "a.csv", *(csv_line(f"T{number}") for number in range(100)))
+    catch_up()
+    assert lake.bronze.read().count() == 100
+    assert bag(lake.landed_files.read(), "status", "data_lines") == {("loaded", 100): 1}
+
+
+@pytest.mark.parametrize("layer", ["dq_metrics", "daily_revenue"])
+def test_all_stages_agree_across_a_stop(lake, inbox, tmp_path, layer):
+    def run():
+        start_all_stages(lake, inbox, StreamSettings(str(tmp_path / "all"))).awaitTermination()
+
+    write_csv(inbox / "a.csv", csv_line("A"), csv_line("A"), csv_line(key=""))
+    with stopping_at(getattr(lake, layer)):
+        run()
+    write_csv(inbox / "b.csv", csv_line("A"))
+    run()
+    assert tuple(layer_totals(lake).first()) == (4, 2, 1, 20)
+    assert values(lake.dq_metrics.read(), "failed_record_count") == [0, 0, 0, 1, 1]

@@ -10,16 +10,12 @@ from cupel.transactions import ID, LOAD_TS, RECORD_SCHEMA
 from tests.support.rows import bag, csv_line, frame, sale, values
 
 
-def test_loads_arrive_in_order_over_several_batches(spark, lake):
+def test_loads_arrive_in_order_over_several_batches(spark):
     days = {"A": 1, "B": 2, "C": 5, "D": 9}
     bronze = frame(spark, [sale(key, loaded=f"2025-03-0{day}") for key, day in days.items()])
-    copy = lake.table("copy")
-
-    def write(batch):
-        batch.append_once(copy, batch.rows)
-
-    replay_loads(bronze, partial(start, write=write, target=copy))
-    assert [values(copy.read([batch]), ID) for batch in copy.batches] == [["A", "B"], ["C"], ["D"]]
+    batches = []
+    replay_loads(bronze, partial(start, write=lambda batch: batches.append(values(batch.rows, ID))))
+    assert batches == [["A", "B"], ["C"], ["D"]]
 
 
 def test_files_arrive_whole_over_several_batches(spark, lake):
@@ -29,5 +25,5 @@ def test_files_arrive_whole_over_several_batches(spark, lake):
         "folder string, file_name string, line_no long, line_text string",
     )
     replay_files(lines, RECORD_SCHEMA, partial(start_ingest, lake))
-    assert len(lake.bronze.batches) == 3
+    assert lake.bronze.version == 3
     assert Counter(bag(lake.bronze.read(), "file_name", LOAD_TS).values()) == {2: 12}

@@ -1,6 +1,5 @@
 """Streaming jobs give the batch result, however rows are batched and wherever a job stops."""
 
-import time
 from datetime import date
 from functools import partial
 from itertools import count
@@ -14,11 +13,12 @@ from cupel.operators.revenue import daily_revenue
 from cupel.plans.bronze import append_load
 from cupel.streaming.reports import start_daily_metrics, start_daily_revenue
 from cupel.streaming.runner import StreamSettings
+from cupel.streaming.state import first_sightings
 from cupel.streaming.validation import start_deduplication, start_routing
-from cupel.transactions import ID, LOAD_TS, SENTIMENT, field_rules
+from cupel.transactions import ID, LOAD_TS, SEMANTIC_RULE, SENTIMENT, SILVER_TS, field_rules
 from tests.support.faults import stopping_at
 from tests.support.odd_shop import odd_sales
-from tests.support.rows import BRONZE, CORE, TODAY, bag, frame, sale, values
+from tests.support.rows import BRONZE, CORE, TODAY, bag, frame, keyed, sale, values
 
 # Stamps are in no order, so copies of a row, and rows of a load, come in different batches.
 SALES = odd_sales(240)
@@ -55,12 +55,21 @@ def feed_with_a_stop(feed, job, table):
     feed(job, SALES[160:])
 
 
-@pytest.mark.parametrize("layer", ["quarantine", "silver"])
+@pytest.mark.parametrize("layer", ["dq_metrics", "quarantine", "silver"])
 def test_routing_equals_the_batch_split(spark, lake, feed, rules, layer):
     feed_with_a_stop(feed, partial(start_routing, lake, today=TODAY), getattr(lake, layer))
     clean, quarantine = split(frame(spark, SALES), rules)
-    assert bag(lake.silver.read().drop(SENTIMENT)) == bag(clean)
+    assert bag(lake.silver.read().where(f"{SILVER_TS} IS NOT NULL").drop(SENTIMENT, SILVER_TS)) == bag(clean)
     assert bag(lake.quarantine.read().drop(SENTIMENT)) == bag(quarantine)
+    counts = dict(quality_metrics(frame(spark, SALES), rules).collect()) | {SEMANTIC_RULE: 0}
+    assert keyed(lake.dq_metrics.read(), RULE_NAME, FAILED) == counts
+
+
+def test_one_old_stamp_reads_back_its_own_month_only(spark, lake):
+    year = [sale(loaded=f"2025-{month:02d}-01") for month in range(1, 13)]
+    lake.silver.append(frame(spark, year), by_month_of=LOAD_TS)
+    new = first_sightings(frame(spark, [year[0], sale(loaded="2025-12-02")]), [lake.silver], ID)
+    assert (len(new.inputFiles()), new.count()) == (2, 1)
 
 
 def test_a_batch_finished_on_the_next_day_is_judged_as_it_was_begun(lake, feed):
@@ -77,7 +86,7 @@ def test_each_record_is_passed_on_once(spark, lake, feed, rules):
     assert bag(records.read()) == bag(deduplicate(clean.drop(LOAD_TS)))
 
 
-def test_state_catches_up_with_a_batch_that_was_stored_just_before_a_stop(lake, feed, rules):
+def test_a_batch_that_was_stored_just_before_a_stop_is_remembered(lake, feed, rules):
     records = lake.table("records")
     job = partial(start_deduplication, records, rules=rules)
     with stopping_at(records, after_write=True):
@@ -103,32 +112,30 @@ def test_live_metrics_add_up_to_the_batch_metrics(spark, lake, feed, rules):
     assert bag(totals) == bag(quality_metrics(frame(spark, SALES), rules))
 
 
-def test_following_a_table_skips_failed_replaced_and_rewritten_rows(spark, lake, settings):
+def test_following_a_table_skips_failed_and_replaced_rows(spark, lake, settings):
     def refund(key):
         return frame(spark, [sale(key, amount="-1.00")], CORE)
 
     append_load(lake, refund("before the reset"))
     lake.reset()
     append_load(lake, refund("A"))
-    start_routing(lake, lake.bronze, settings).awaitTermination()
+    start_routing(lake, lake.bronze.stream(), settings).awaitTermination()
 
     with stopping_at(lake.bronze):
         append_load(lake, refund("never published"))
     append_load(lake, refund("B"))
-    lake.bronze.replace(lake.bronze.batches, lake.bronze.read())
-    start_routing(lake, lake.bronze, settings).awaitTermination()
+    start_routing(lake, lake.bronze.stream(), settings).awaitTermination()
     assert values(lake.quarantine.read(), ID) == ["A", "B"]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
-    routing = start_routing(lake, lake.bronze, settings)
+    append_load(lake, frame(spark, [sale("A")], CORE))
+    routing = start_routing(lake, lake.bronze.stream(), settings)
     try:
-        for version, key in enumerate("AB", start=1):
-            append_load(lake, frame(spark, [sale(key)], CORE))
-            deadline = time.monotonic() + 120
-            while lake.silver.version < version and time.monotonic() < deadline:
-                routing.awaitTermination(0.1)
+        routing.processAllAvailable()
+        append_load(lake, frame(spark, [sale("B")], CORE))
+        routing.processAllAvailable()
     finally:
         routing.stop()
     assert values(lake.silver.read(), ID) == ["A", "B"]
@@ -136,18 +143,19 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
 
 def test_a_lost_checkpoint_does_not_repeat_rows(spark, lake, settings, tmp_path):
     append_load(lake, frame(spark, [sale(None)], CORE))
-    start_routing(lake, lake.bronze, settings).awaitTermination()
+    start_routing(lake, lake.bronze.stream(), settings).awaitTermination()
     with pytest.raises(Exception, match="filled by another job"):
-        start_routing(lake, lake.bronze, StreamSettings(str(tmp_path / "new"))).awaitTermination()
+        start_routing(lake, lake.bronze.stream(), StreamSettings(str(tmp_path / "new"))).awaitTermination()
     assert lake.quarantine.read().count() == 1
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, lake, settings):
+    append_load(lake, frame(spark, [sale()], CORE))
     before = spark.conf.getAll
-    start_routing(lake, lake.bronze, settings).awaitTermination()
+    start_routing(lake, lake.bronze.stream(), settings).awaitTermination()
     assert spark.conf.getAll == before
 
 
-def test_routing_refuses_a_policy_that_ignores_columns(lake, settings):
+def test_routing_refuses_a_policy_that_ignores_columns(spark, lake, settings):
     with pytest.raises(ValueError, match="whole rows"):
-        start_routing(lake, lake.bronze, settings, Policy(ignore=[LOAD_TS]))
+        start_routing(lake, frame(spark, []), settings, Policy(ignore=[LOAD_TS]))

@@ -21,7 +21,7 @@ def stopping_at(table: Table, after_write: bool = False) -> Iterator[None]:
     create_json = Files.create_json
 
     def create_or_stop(files: Files, path: str, content: dict) -> None:
-        is_stop = path.startswith(table.manifest_folder)
+        is_stop = path.startswith(table.state_folder)
         if after_write or not is_stop:
             create_json(files, path, content)
         if is_stop:

@@ -53,8 +53,8 @@ GOOD_LINES = [
 ]
 BAD_LINES = [
     *("T1,C1", csv_line() + ",ninth", HEADER, csv_line(review='"never closed')),
-    *(csv_line(amount=amount) for amount in ("ten", "99999999.995", " ")),
-    *(csv_line(day=day) for day in ("2025-02-30", "01/03/2025", "2025-3-1")),
+    *(csv_line(amount=amount) for amount in ("ten", "99999999.995", " ", '"12,50"', '"1,,2,"')),
+    *(csv_line(day=day) for day in ("2025-02-30", "01/03/2025", "2025-3-1", "+12025-01-05")),
     *(csv_line(stars=stars) for stars in ("4.5", "five", "3000000000")),
     csv_line(amount="ten", stars="five"),
 ]
@@ -65,6 +65,9 @@ FILES = {
     ("second, late", "a.csv"): [HEADER, *GOOD_LINES],
     ("second, late", "blank header.csv"): ["", csv_line("T2")],
     ("third", "a.csv"): [HEADER, csv_line("T3"), *BAD_LINES, csv_line("T4")],
+    ("tabs", "a.csv"): [HEADER, "\t", csv_line("T6")],
+    ("open quote", "a.csv"): [HEADER, csv_line("T7", amount="7.77", stars='"')],
+    ("comma", "a.csv"): [HEADER, csv_line("T8", amount='"12,50"')],
     ("third", "fine.csv"): [HEADER, csv_line("T5")],
 }
 

@@ -6,6 +6,7 @@ import pytest
 
 from cupel import Lake, summarize
 from cupel.cli import main
+from cupel.cli.commands import ROWS_SHOWN
 from cupel.operators.validation import REASON
 from cupel.transactions import ID, SEMANTIC_RULE
 from tests.support.rows import LABELLED, csv_line, frame, keyed, sale, values, write_csv
@@ -95,4 +96,20 @@ def test_stream_carries_on_where_it_stopped(cupel, lake, tmp_path):
         write_csv(tmp_path / "inbox" / f"{name}.csv", csv_line(name), csv_line(key=""))
         printed = cupel("stream", lake.root, tmp_path / "inbox", tmp_path / "checkpoint")
     assert "Silver holds 2 rows and quarantine 2" in printed
-    assert "has 1 batches" in cupel("compact", lake.root, "silver")
+    assert dict(summarize(lake).collect())["daily_revenue_rows"] == 1
+    assert "a stream" in cupel("resume", lake.root, status=1)
+
+
+def test_the_audit_stores_more_files_than_it_prints(spark, cupel, tmp_path):
+    for number in range(ROWS_SHOWN + 5):
+        write_csv(tmp_path / "drop" / f"{number}.csv", "cut,short")
+    assert "105 of 105 files" in cupel("audit", tmp_path / "drop", "--output", tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 105
+
+
+def test_an_increment_is_loaded_once_and_its_customer_erased(spark, cupel, lake, tmp_path):
+    for _ in range(2):
+        cupel("increment", lake.root, write_csv(tmp_path / "a.csv", csv_line()), "--name", "monday")
+    lake.bronze.read().write.parquet(str(tmp_path / "customers"))
+    cupel("erase", lake.root, tmp_path / "customers")
+    assert values(lake.bronze.read(), "customer_id") == [None]
