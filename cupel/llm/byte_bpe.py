@@ -66,7 +66,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(codec: Codec, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(batch["ids"])})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "decoded": codec.decode(batch["ids"])}
+            )
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return _map_with_codec(ids, ranks_path, run, "doc_id long, decoded binary")

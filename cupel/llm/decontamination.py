@@ -6,8 +6,8 @@ words alone, so every window that a document shares with a benchmark item shares
 
 Training fingerprints are first joined with a Bloom filter of the test fingerprints, whose size is
 bounded; a fuller filter lets more through but loses nothing. Each hit is extended to the windows
-that selected it, those are confirmed against the benchmark's, and overlapping ones merge into spans.
-The corpus is read once, and only hits are ever shuffled.
+that selected it, those are confirmed against the benchmark's, and overlapping ones merge into
+spans. The corpus is read once, and only hits are ever shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from cupel.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
-WINDOWS = "n_words long, windows array<struct<start: long, end: long, fingerprint: long, key: long>>"
+WINDOWS = (
+    "n_words long, windows array<struct<start: long, end: long, fingerprint: long, key: long>>"
+)
 
 # The filter has 256 bits per fingerprint, up to 64 MB. Two fields of a fingerprint address it.
 FILTER_BITS_PER_KEY, MAX_FILTER_ADDRESS_BITS = 256, 29
@@ -96,7 +98,9 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         words = split_words(texts, NOT_ALPHANUMERIC)
         lengths = np.minimum(words.counts, window_words)[words.texts]
         found = [
-            _extend(words, np.flatnonzero(lengths == length), length, fingerprints(words.keys, length))
+            _extend(
+                words, np.flatnonzero(lengths == length), length, fingerprints(words.keys, length)
+            )
             for length in np.unique(lengths).tolist()
         ]
         return _per_text(words, found)
@@ -140,7 +144,9 @@ def _extend(words: Words, starts: np.ndarray, length: int, least: np.ndarray) ->
     texts, starts = texts[is_within], starts[is_within]
     keys = row_keys(words.keys[starts + offset] for offset in range(length))
     first = starts - words.bounds[texts]
-    return np.stack([texts, first, first + length, least[starts].view(np.int64), keys.view(np.int64)])
+    return np.stack(
+        [texts, first, first + length, least[starts].view(np.int64), keys.view(np.int64)]
+    )
 
 
 def _per_text(words: Words, found: Sequence[np.ndarray]) -> dict:
@@ -157,7 +163,9 @@ def _coverage(hits: DataFrame) -> DataFrame:
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > F.col("reached"), F.lit(True))
     starts = F.sort_array(F.collect_list(F.when(opens, F.col("start"))))
-    ends = F.array_append(F.sort_array(F.collect_list(F.when(opens, F.col("reached")))), F.max("end"))
+    ends = F.array_append(
+        F.sort_array(F.collect_list(F.when(opens, F.col("reached")))), F.max("end")
+    )
     new_words = F.greatest(F.lit(0), F.col("end") - F.greatest("start", "reached"))
     return (
         hits.withColumn("reached", reached)

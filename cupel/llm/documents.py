@@ -20,7 +20,8 @@ IDENTITY = ["doc_id", "text_hash"]
 
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a document."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(utf8("text")).alias("text_hash")]
+    text_hash = F.xxhash64(utf8("text")).alias("text_hash")
+    return [F.col("doc_id").cast("long").alias("doc_id"), text_hash]
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

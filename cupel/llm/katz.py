@@ -41,8 +41,15 @@ MIN_HOT_SHARE = 2**-20
 
 # A block of documents. ``tokens`` packs word ids with, for each that is still to be scored, the
 # number of its document from 1. The others are there as context.
-RESULTS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-BLOCKS = "sender long, tokens binary, " + ", ".join(f"{name} array<{kind}>" for name, kind in RESULTS.items())
+RESULTS = {
+    "doc_id": "long",
+    "n_tokens": "long",
+    "n_known": "long",
+    "base_score": "double",
+    "score": "double",
+}
+RESULT_LISTS = ", ".join(f"{name} array<{kind}>" for name, kind in RESULTS.items())
+BLOCKS = f"sender long, tokens binary, {RESULT_LISTS}"
 
 COUNTED = "contexts binary, followers binary, count_of_counts array<long>, hot array<long>"
 WEIGHTED = (
@@ -64,7 +71,7 @@ class KatzModel:
     def fit(
         cls, docs: DataFrame, folder: str, order: int = 3, shard_records: int = packed.SHARD_RECORDS
     ) -> KatzModel:
-        """Learn from every row of ``docs``, into a new ``folder``. A repeated row counts each time."""
+        """Learn from every row of ``docs``, repeated ones too, into a new ``folder``."""
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = docs.sparkSession
@@ -73,8 +80,9 @@ class KatzModel:
             shards = write_vocabulary(work, words, f"{folder}/words", shard_records)
             model = cls(spark, folder, shards)
             model._fit_orders(work, model._encode(work, words, order), order, shard_records)
-        orders = [(order.layout.shards, order.discounts.shares) for order in model._orders.values()]
-        Files(spark, folder).create_json(f"{folder}/model.json", {"words": shards, "orders": orders})
+        orders = [(each.layout.shards, each.discounts.shares) for each in model._orders.values()]
+        summary = {"words": shards, "orders": orders}
+        Files(spark, folder).create_json(f"{folder}/model.json", summary)
         return model
 
     @classmethod
@@ -190,7 +198,9 @@ class KatzModel:
 
         return self._vocabulary.encode(work, words, open_block, BLOCKS)
 
-    def _fit_orders(self, work: Workspace, blocks: DataFrame, order: int, shard_records: int) -> None:
+    def _fit_orders(
+        self, work: Workspace, blocks: DataFrame, order: int, shard_records: int
+    ) -> None:
         shards = packed.shard_count(self._spark, self.train_tokens, shard_records)
         hot_count = max(shard_records // 4, int(self.train_tokens * MIN_HOT_SHARE))
         hot = row_keys([np.arange(FIRST_WORD, self._vocabulary.frequencies.first_ids(hot_count))])
@@ -210,7 +220,7 @@ class KatzModel:
     def _write_order(
         self, work: Workspace, counted: DataFrame, size: int, layout: Layout, discounts: Discounts
     ) -> None:
-        """Add backoff weights. A hot context lies in many shards, so its sums are added up after."""
+        """Add backoff weights. The sums of a hot context are added up over its shards after."""
 
         def weigh(row: Row, _: np.ndarray, lower_probabilities: np.ndarray) -> Row:
             shard = Shard(row)
@@ -218,19 +228,20 @@ class KatzModel:
             weights, keys = backoff_weights(*sums), row_keys(shard.contexts)
             firsts, codes = distinct(mix(weights))
             is_hot = layout.hot_places(keys) >= 0
+            hot_sums = (values[is_hot].tolist() for values in (keys.view(np.int64), *sums))
             return row | {
                 "shard": row["sender"],
                 "weights": pack([weights[firsts]]),
                 "weight_codes": pack([codes.astype(np.int64)]),
-                "hot_sums": list(zip(*(part[is_hot].tolist() for part in (keys.view(np.int64), *sums)))),
+                "hot_sums": list(zip(*hot_sums)),
             }
 
         askers = counted.select(F.col("shard").alias("sender"), "contexts", "followers")
         weighted, replies = self._evaluate(
             work, askers, size - 1, lambda row: Shard(row).suffixes(), weigh, WEIGHTED
         )
-        parted = weighted.withColumn("part", F.col("shard") % _parts(size))
-        parted.write.options(**packed.PARQUET).parquet(self._path("ngrams", size), partitionBy="part")
+        writer = weighted.withColumn("part", F.col("shard") % _parts(size)).write
+        writer.options(**packed.PARQUET).parquet(self._path("ngrams", size), partitionBy="part")
         work.release(counted, *replies)
         hot = self._table(size).select(F.inline("hot_sums")).groupBy("context")
         sums = (F.sum(name).alias(name) for name in ("total", "freed", "lower"))

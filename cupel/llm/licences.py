@@ -40,7 +40,9 @@ FUNCTION_WORDS = frozenset(
 WORDS_PER_SHIFT = 8
 
 POSTINGS = "array<struct<position: int, word: string, share: double>>"
-ENTRY = f"struct<label: string, shifts: array<int>, postings: {POSTINGS}, phrases: array<{POSTINGS}>>"
+ENTRY = (
+    f"struct<label: string, shifts: array<int>, postings: {POSTINGS}, phrases: array<{POSTINGS}>>"
+)
 
 
 def scan_licences(
@@ -127,7 +129,9 @@ class _Index:
         def stands_verbatim(phrase: Column) -> Column:
             return F.exists(
                 entry.shifts,
-                lambda shift: F.forall(phrase, lambda word: _stands(words, match.start + shift, word)),
+                lambda shift: F.forall(
+                    phrase, lambda word: _stands(words, match.start + shift, word)
+                ),
             )
 
         return F.forall(entry.phrases, stands_verbatim)

@@ -65,10 +65,12 @@ class MultiIndex:
         return self.chunks * math.comb(self.chunk_symbols, self.chunk_errors)
 
     def miss_probability(self, similarity: float) -> float:
-        """The chance that sets of this Jaccard similarity lie further apart than ``max_distance``."""
+        """The chance that sets of this Jaccard index lie further apart than ``max_distance``."""
         differs = (1 - similarity) * (1 - 2**-SYMBOL_BITS)
         return sum(
-            math.comb(self.symbols, count) * differs**count * (1 - differs) ** (self.symbols - count)
+            math.comb(self.symbols, count)
+            * differs**count
+            * (1 - differs) ** (self.symbols - count)
             for count in range(self.max_distance + 1, self.symbols + 1)
         )
 
@@ -86,7 +88,7 @@ class MultiIndex:
         filled = np.flatnonzero(np.diff(bounds))
         # Multiplying by an odd number permutes the odd 32-bit integers.
         elements = np.concatenate(sets).astype(np.uint32) | 1
-        multipliers = mix(np.arange(1, self.symbols + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
+        multipliers = _salts(self.symbols).astype(np.uint32)
         least, permuted = np.zeros((self.symbols, len(sets)), np.uint64), np.empty_like(elements)
         for symbol, multiplier in enumerate(multipliers | 1):
             np.multiply(elements, multiplier, out=permuted)
@@ -101,5 +103,9 @@ class MultiIndex:
             sum(0xFF << SYMBOL_BITS * place for place in places)
             for places in combinations(range(self.chunk_symbols), self.chunk_errors)
         ]
-        blanked = (padded.view("<u8") & ~np.array(blanks, np.uint64)).reshape(-1, self.keys_per_signature)
-        return mix(blanked + mix(np.arange(1, self.keys_per_signature + 1, dtype=np.uint64)))
+        blanked = padded.view("<u8") & ~np.array(blanks, np.uint64)
+        return mix(blanked.reshape(-1, self.keys_per_signature) + _salts(self.keys_per_signature))
+
+
+def _salts(count: int) -> np.ndarray:
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN)

@@ -6,7 +6,7 @@ pairs are never listed:
 
 1. A first round sends each node to one of its buckets. It costs linear time, and unites nearly all
    of any large family of copies.
-2. The second round is exhaustive. It brings together every two nodes that share a bucket and are not
+2. The second round is exhaustive. It brings together any two nodes that share a bucket and are not
    yet connected, which after the first round leaves out the pairs within those families.
 
 Both rounds work in tiles of bounded size, however large a bucket is, and emit only spanning links.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +108,8 @@ def _precedence() -> Column:
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """One ``node`` per non-empty set, with the ``first`` document that has it."""
     sets = described.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
-    return sets.agg(F.min(_precedence()).alias("first")).withColumn("node", F.monotonically_increasing_id())
+    firsts = sets.agg(F.min(_precedence()).alias("first"))
+    return firsts.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
@@ -121,8 +121,10 @@ def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
         for batch in batches:
             keys, order = sort_keys(index.keys(_signatures(batch, index)).ravel())
             holders, is_first = batch["node"].to_numpy()[order // per_node], starts_run(keys)
-            yield packed.deal([keys[is_first], holders[is_first]], packed.shard_of(keys[is_first], shards))
-            # Keys repeated here are known to be shared. Any shard can pass them on, so none gets hot.
+            yield packed.deal(
+                [keys[is_first], holders[is_first]], packed.shard_of(keys[is_first], shards)
+            )
+            # Keys repeated here are known to be shared, so any shard can pass them on.
             is_shared = _is_repeated(keys)
             anywhere = np.repeat(keys[:1] % shards, is_shared.sum()).astype(np.int64)
             yield packed.deal([keys[is_shared], holders[is_shared]], anywhere)
@@ -143,7 +145,8 @@ def _is_repeated(ordered: np.ndarray) -> np.ndarray:
 
 
 def _signatures(rows: pa.Table | pa.RecordBatch, index: MultiIndex) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, index.symbols)
+    joined = b"".join(rows["signature"].to_pylist())
+    return np.frombuffer(joined, np.uint8).reshape(-1, index.symbols)
 
 
 def _homes(work: Workspace, postings: DataFrame) -> DataFrame:
@@ -151,7 +154,9 @@ def _homes(work: Workspace, postings: DataFrame) -> DataFrame:
 
     Near copies share most of their keys. Pooling buckets by home sends each copy to few places.
     """
-    ends = postings.groupBy("key").agg(F.min("component").alias("home"), F.max("component").alias("last"))
+    ends = postings.groupBy("key").agg(
+        F.min("component").alias("home"), F.max("component").alias("last")
+    )
     mixed = work.store(ends.where(F.col("home") != F.col("last")).drop("last"))
     return lookup(postings, mixed, ["key"]).select("home", "node").distinct()
 
@@ -168,8 +173,8 @@ def _with_sets(
     wanted = work.store(wanted.select("first.doc_id", "first.text_hash", "node", "signature"))
     fetched = lookup(texts.select(*identity(), "text"), wanted, IDENTITY).drop(*IDENTITY).distinct()
     shingles = text_function(texts.sparkSession, pack_sets, "shingles binary")("text")["shingles"]
-    weight = (F.length("shingles") / 8 + NODE_WEIGHT).cast("long")
-    return fetched.select("node", "signature", shingles.alias("shingles")).withColumn("weight", weight)
+    sets = fetched.select("node", "signature", shingles.alias("shingles"))
+    return sets.withColumn("weight", (F.length("shingles") / 8 + NODE_WEIGHT).cast("long"))
 
 
 def _fair_slice_weight(members: DataFrame, limit: int) -> int:
@@ -178,7 +183,9 @@ def _fair_slice_weight(members: DataFrame, limit: int) -> int:
     return min(limit, max(weight // tasks, limit // MAX_SLICE_SHRINKAGE, 1))
 
 
-def _first_tiles(work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int) -> DataFrame:
+def _first_tiles(
+    work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int
+) -> DataFrame:
     """Each node goes to a slice of its least home, and scouts to another slice of every home."""
     least = homes.groupBy("node").agg(F.min("home").alias("home"), F.lit(0).alias("trip"))
     scouts = homes.where(F.xxhash64("node") % SCOUT_RATE == 0).withColumn("trip", F.lit(1))
@@ -190,10 +197,12 @@ def _first_tiles(work: Workspace, homes: DataFrame, labels: DataFrame, slice_wei
     )
 
 
-def _all_tiles(work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int) -> DataFrame:
+def _all_tiles(
+    work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int
+) -> DataFrame:
     """Tiles in which any two nodes of a home meet, unless both are in its heaviest component.
 
-    The other nodes fill the home's first slices, and a tile pairs one of those with any later slice.
+    The other nodes fill the home's first slices, and a tile pairs one of those with a later one.
     """
     visits = work.store(homes.join(labels, "node"))
     heaviest = F.max(F.struct("weight", "component"))
@@ -210,10 +219,15 @@ def _all_tiles(work: Workspace, homes: DataFrame, labels: DataFrame, slice_weigh
     is_main, draw = F.col("component") == F.col("main"), F.xxhash64("node")
     others, mains = F.col("other_slices"), F.col("main_slices")
     own = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, others).otherwise(others + mains) - 1)
+    partner_count = F.when(is_main, others).otherwise(others + mains)
+    partners = F.sequence(F.lit(0).cast("long"), partner_count - 1)
     paired = lookup(visits, work.store(sizes), ["home"]).withColumn("partner", F.explode(partners))
     return paired.where(own != F.col("partner")).select(
-        "home", F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high"), "node", "component"
+        "home",
+        F.least(own, "partner").alias("low"),
+        F.greatest(own, "partner").alias("high"),
+        "node",
+        "component",
     )
 
 
@@ -223,15 +237,20 @@ class _HammingJoin:
     def __init__(self, index: MultiIndex, similarity: Fraction):
         self.index, self.similarity = index, similarity.limit_denominator()
 
-    def connect(self, work: Workspace, tiles: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    def connect(
+        self, work: Workspace, tiles: DataFrame, members: DataFrame, labels: DataFrame
+    ) -> DataFrame:
         """``labels``, with the components united that are linked within any of the ``tiles``."""
         filled = tiles.join(members.drop("weight").hint("shuffle_merge"), "node")
         links = filled.groupBy("home", "low", "high").applyInArrow(
             lambda tile: self._spanning_links(tile), "a long, b long"
         )
-        united = work.store(connected_components(links).selectExpr("node AS component", "component AS united"))
+        united = work.store(
+            connected_components(links).selectExpr("node AS component", "component AS united")
+        )
         relabelled = lookup(labels, united, ["component"], "left")
-        return work.store(relabelled.select("node", "weight", F.coalesce("united", "component").alias("component")))
+        component = F.coalesce("united", "component").alias("component")
+        return work.store(relabelled.select("node", "weight", component))
 
     def _spanning_links(self, tile: pa.Table) -> pa.Table:
         signatures = _signatures(tile, self.index)
@@ -249,8 +268,8 @@ class _HammingJoin:
                 some, near = near[:CONFIRMED_AT_ONCE], near[CONFIRMED_AT_ONCE:]
                 linked = some[self._are_similar(sets[node], [sets[other] for other in some])]
                 if len(linked):
-                    joined = list(chain(labels[linked], [labels[node]]))
-                    labels[np.isin(labels, joined)] = min(joined)
+                    joined = labels[np.append(linked, node)]
+                    labels[np.isin(labels, joined)] = joined.min()
                     near = near[labels[near] != labels[node]]
         return pa.table({"a": names, "b": labels[firsts]}).filter(names != labels[firsts])
 
@@ -261,7 +280,9 @@ class _HammingJoin:
         return shared * self.similarity.denominator >= union * self.similarity.numerator
 
 
-def _verdicts(work: Workspace, described: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
+def _verdicts(
+    work: Workspace, described: DataFrame, nodes: DataFrame, labels: DataFrame
+) -> DataFrame:
     placed = nodes.join(labels, "node", "left").select(
         "digest", "first", F.coalesce("component", "node").alias("component")
     )
@@ -269,5 +290,8 @@ def _verdicts(work: Workspace, described: DataFrame, nodes: DataFrame, labels: D
     led = work.store(lookup(placed, leaders, ["component"]).select("digest", "leader"))
     leader = F.coalesce("leader", _precedence())
     return lookup(described.drop("signature"), led, ["digest"], "left").select(
-        *IDENTITY, "n_shingles", leader["doc_id"].alias("component_id"), (leader == _precedence()).alias("kept")
+        *IDENTITY,
+        "n_shingles",
+        leader["doc_id"].alias("component_id"),
+        (leader == _precedence()).alias("kept"),
     )

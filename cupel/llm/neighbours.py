@@ -3,7 +3,8 @@
 After Gao and Long, "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound"
 (SIGMOD 2024). A unit vector's offset from a centre is rotated at random, and only the signs are
 kept. With three correction scalars they give an unbiased estimate of any inner product, and a bound
-on its error. A vector is compared exactly only if its upper bound reaches the k-th best exact score.
+on its error. A vector is compared exactly only if its upper bound reaches the k-th best exact
+score.
 
 Every vector is indexed, in blocks of bounded size. Each block of queries meets each block of the
 index in a task of its own, and only the best k of a meeting are shuffled on.
@@ -105,7 +106,9 @@ def nearest(
         for block in map(_Block, blocks.to_pylist()):
             for some in asked.to_batches(max(WORKING_VALUES // len(block.vec_ids), 1)):
                 ids, hashes = some["vec_id"].to_numpy(), some["query_hash"].to_numpy()
-                rows, vec_ids, scores = block.nearest(ids, _matrix(some["embedding"]), k, confidence)
+                rows, vec_ids, scores = block.nearest(
+                    ids, _matrix(some["embedding"]), k, confidence
+                )
                 found.append(pa.record_batch([ids[rows], hashes[rows], vec_ids, scores], schema))
         return pa.Table.from_batches(found, schema)
 
@@ -132,7 +135,8 @@ class _Block:
         self.centre = np.frombuffer(row["centre"])
         self.vectors = np.frombuffer(row["vectors"]).reshape(count, -1)
         self.norms = _norms(self.vectors)
-        self.shift, self.scale, self.error = np.frombuffer(row["scalars"], np.float32).reshape(3, -1)
+        scalars = np.frombuffer(row["scalars"], np.float32)
+        self.shift, self.scale, self.error = scalars.reshape(3, -1)
         bits = np.unpackbits(np.frombuffer(row["codes"], np.uint8)).reshape(count, -1)
         self.signs = bits.T.astype(np.float32) * 2 - 1
 

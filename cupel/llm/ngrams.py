@@ -9,7 +9,6 @@ import numpy as np
 
 from cupel.llm.arrays import (
     bounds_of,
-    distinct,
     extend_keys,
     find,
     find_sorted,
@@ -94,7 +93,7 @@ class Shard:
 
     @staticmethod
     def row_of(grams: Records, counts: np.ndarray) -> Row:
-        """The ``contexts`` and ``followers`` of distinct n-grams. First words are stored as steps."""
+        """The ``contexts`` and ``followers`` of distinct n-grams; first words as differences."""
         context_keys, order = sort_keys(row_keys(grams[:-1]))
         by_first_word = sort_groups(grams[0][order] & 0x7FFFFFFF)
         bounds, order = run_bounds(context_keys[by_first_word]), order[by_first_word]
@@ -110,7 +109,7 @@ class Shard:
         return np.array([*(np.repeat(words, sizes) for words in self.contexts[1:]), self.words])
 
     def masses(self, discounts: Discounts) -> tuple[np.ndarray, np.ndarray]:
-        """Per context, the total of its counts in this shard and the part that discounting frees."""
+        """Per context, the total of its counts here, and the part that discounting frees."""
         freed = self.counts - discounts.kept(self.counts)
         return segment_sums(self.counts, self.bounds), segment_sums(freed, self.bounds)
 
@@ -124,7 +123,7 @@ class Order(NamedTuple):
     hot_weights: np.ndarray
 
     def answer(self, row: Row | None, grams: Records) -> list[np.ndarray]:
-        """For a seen n-gram its count and denominator; for another, its context's backoff weight."""
+        """For a seen n-gram its count and denominator; for any other, its context's weight."""
         asked = row_keys(grams[:-1])
         counts, divisors, weights = np.zeros(len(asked), np.int64), 0, np.ones(len(asked))
         if row is not None:
@@ -145,4 +144,5 @@ class Order(NamedTuple):
     def factors(self, answers: Records) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen, and its probability if so, or else its backoff weight."""
         counts, divisors, weights = answers
-        return counts > 0, self.discounts.kept(counts) / np.maximum(divisors, 1) + weights.view(np.float64)
+        probabilities = self.discounts.kept(counts) / np.maximum(divisors, 1)
+        return counts > 0, probabilities + weights.view(np.float64)

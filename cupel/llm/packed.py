@@ -88,7 +88,8 @@ def deal(records: Sequence[np.ndarray], shards: np.ndarray, sender: int = 0) ->
     order = sort_groups(shards)
     bounds = run_bounds(shards[order])
     payloads = list(_pack_slices([field[order] for field in records], bounds.tolist()))
-    columns = [np.full(len(payloads), sender), shards[order[bounds[:-1]]], pa.array(payloads, "binary")]
+    senders, receivers = np.full(len(payloads), sender), shards[order[bounds[:-1]]]
+    columns = [senders, receivers, pa.array(payloads, pa.binary())]
     return pa.record_batch(columns, names=["sender", "shard", "payload"])
 
 
@@ -169,13 +170,17 @@ class ShardedTable:
             return pa.Table.from_pylist([finish(row, answers)], schema)
 
         stored = [
-            work.store(self._replies(askers, keys_of, part), **PARQUET) for part in range(self._parts)
+            work.store(self._replies(askers, keys_of, part), **PARQUET)
+            for part in range(self._parts)
         ]
         replies = reduce(lambda some, more: some.union(more), stored).groupBy("sender")
         return askers.groupBy("sender").cogroup(replies).applyInArrow(conclude, fields), stored
 
-    def _replies(self, askers: DataFrame, keys_of: Callable[[Row], Records], part: int) -> DataFrame:
-        route, answer, parts, schema = self._route, self._answer, self._parts, arrow_schema(MESSAGES)
+    def _replies(
+        self, askers: DataFrame, keys_of: Callable[[Row], Records], part: int
+    ) -> DataFrame:
+        route, answer, parts = self._route, self._answer, self._parts
+        schema = arrow_schema(MESSAGES)
 
         def ask(row: Row) -> pa.RecordBatch:
             keys = keys_of(row)
@@ -190,7 +195,8 @@ class ShardedTable:
             asked = [unpack(payload) for payload in questions["payload"].to_pylist()]
             bounds = np.cumsum([0, *(keys.shape[1] for keys in asked)]).tolist()
             asked = np.concatenate(asked, axis=1)
-            payloads = list(_pack_slices(answer(next(iter(stored.to_pylist()), None), asked), bounds))
+            answers = answer(stored.to_pylist()[0] if len(stored) else None, asked)
+            payloads = list(_pack_slices(answers, bounds))
             return pa.table([questions["sender"], questions["shard"], payloads], schema=schema)
 
         shards = self._shards.where(F.col("part") == part) if parts > 1 else self._shards
@@ -213,7 +219,11 @@ def _pack_slices(records: Sequence[np.ndarray], bounds: Sequence[int]) -> Iterat
     fields = [np.ascontiguousarray(field).view("<u8") for field in records]
     widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
     planes = np.array(
-        [field.view(np.uint8)[byte::8] for field, width in zip(fields, widths) for byte in range(width)]
+        [
+            field.view(np.uint8)[byte::8]
+            for field, width in zip(fields, widths)
+            for byte in range(width)
+        ]
     )
     header, compressor = bytes([len(widths), *widths]), zstandard.ZstdCompressor(level=1)
     for start, end in pairwise(bounds):

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, total
-from cupel.llm.arrays import lists
 from cupel.llm.documents import IDENTITY, identity, labelled_sample, without
 from cupel.llm.tasks import spread, text_function
 from cupel.llm.text_statistics import MEASURES, measure
@@ -62,20 +61,24 @@ class QualityModel:
         """
 
         def measured(texts: list[bytes]) -> dict:
-            return {"values": lists(measure(texts).ravel(), len(MEASURES) * np.arange(len(texts) + 1))}
+            return {"values": list(measure(texts))}
 
-        values = text_function(docs.sparkSession, measured, "values array<double>")("text")["values"]
-        sample = labelled_sample(spread(docs), labels, label, max_rows).select("label", values).toArrow()
-        measures = sample[1].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
+        values = text_function(docs.sparkSession, measured, "values array<double>")("text").values
+        examples = labelled_sample(spread(docs), labels, label, max_rows)
+        sample = examples.select("label", values.alias("values")).toArrow()
+        measures = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
         outcomes = sample["label"].to_numpy()
-        return cls(_regress(_features(measures), outcomes), (outcomes.sum() + 1) / (len(outcomes) + 2))
+        good_share = (outcomes.sum() + 1) / (len(outcomes) + 2)
+        return cls(_regress(_features(measures), outcomes), good_share)
 
-    def score(self, docs: DataFrame, levels: Levels = (), threshold: float = THRESHOLD) -> DataFrame:
-        """Per row: ``doc_id``, ``text_hash``, ``text_score``, ``prior``, ``score`` and ``accepted``.
+    def score(
+        self, docs: DataFrame, levels: Levels = (), threshold: float = THRESHOLD
+    ) -> DataFrame:
+        """Per row: its identity, ``text_score``, ``prior``, ``score`` and ``accepted``.
 
-        ``levels`` nest from the widest group to the narrowest, as ``url_levels`` do. A null level is
-        unknown: the document takes its prior from the levels above. Every copy of a row votes, and a
-        null text is judged as an empty one.
+        ``levels`` nest from the widest group to the narrowest, as ``url_levels`` do. A null level
+        is unknown: the document takes its prior from the levels above. Every copy of a row votes,
+        and a null text is judged as an empty one.
         """
         weights, sites = self.weights, [f"level_{depth}" for depth in range(len(levels))]
 
@@ -92,11 +95,17 @@ class QualityModel:
             log_ratio = F.col("margin") - math.log(self.good_share / (1 - self.good_share))
             score = _sigmoid(F.log(prior / (1 - prior)) + log_ratio)
             scored = _with_priors(work, evidence, sites).select(
-                *IDENTITY, "text_score", "prior", score.alias("score"), (score >= threshold).alias("accepted")
+                *IDENTITY,
+                "text_score",
+                "prior",
+                score.alias("score"),
+                (score >= threshold).alias("accepted"),
             )
             return materialize(scored, "quality")
 
-    def drop_rejected(self, docs: DataFrame, levels: Levels = (), threshold: float = THRESHOLD) -> DataFrame:
+    def drop_rejected(
+        self, docs: DataFrame, levels: Levels = (), threshold: float = THRESHOLD
+    ) -> DataFrame:
         """``docs`` without those that ``score`` rejects. Rows of one id and text go together."""
         return without(docs, self.score(docs, levels, threshold).where(~F.col("accepted")))
 
@@ -109,13 +118,15 @@ def _with_priors(work: Workspace, evidence: DataFrame, sites: list[str]) -> Data
     parents = None
     for depth in range(1, len(sites) + 1):
         keys = sites[:depth]
-        groups = evidence.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("n"), F.sum(vote).alias("votes"))
+        known = evidence.dropna(subset=keys)
+        groups = known.groupBy(keys).agg(F.count("*").alias("n"), F.sum(vote).alias("votes"))
         if parents is None:
             groups = work.store(groups.withColumn("above", F.lit((all_votes + 1) / (count + 2))))
         else:
             groups = work.store(lookup(groups, parents, keys[:-1]))
         strength = _strength(groups)
-        parents = groups.select(*keys, ((strength * F.col("above") + votes) / (strength + n)).alias("above"))
+        posterior = (strength * F.col("above") + votes) / (strength + n)
+        parents = groups.select(*keys, posterior.alias("above"))
         refined = (strength * F.col("prior") + votes - vote) / (strength + n - 1)
         joined = lookup(documents, groups.drop("above"), keys, "left")
         documents = joined.withColumn("prior", F.coalesce(refined, "prior")).drop("n", "votes")
@@ -140,7 +151,8 @@ def _sigmoid(margin: Column) -> Column:
 def _features(measures: np.ndarray) -> np.ndarray:
     """A constant, and for each measure how far it has risen through each interval of ``KNOTS``."""
     ramps = np.clip((measures[:, :, None] - KNOTS[:-1]) / np.diff(KNOTS), 0, 1)
-    return np.column_stack([np.ones(len(measures)), ramps.reshape(-1, len(MEASURES) * (len(KNOTS) - 1))])
+    flat = ramps.reshape(-1, len(MEASURES) * (len(KNOTS) - 1))
+    return np.column_stack([np.ones(len(measures)), flat])
 
 
 def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
@@ -149,8 +161,8 @@ def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     for _ in range(NEWTON_STEPS):
         chances = 1 / (1 + np.exp(-features @ weights))
         gradient = features.T @ (chances - outcomes) + RIDGE * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
+        curvature = (features.T * (chances * (1 - chances))) @ features
+        step = np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient)
         weights -= step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-8:
             break

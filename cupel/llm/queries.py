@@ -35,7 +35,7 @@ END_OF_DOCUMENT = 2
 # Documents are dealt into folds by their id. Models learn from all folds but one.
 HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS, CLASSIFIER_FOLDS = 2, 7, 4
 
-# The documents have no URL. Their source stands for the host, and its language section for the path.
+# The documents have no URL. Their source stands for the host, and their language for the path.
 SITE_LEVELS = ("source", "lang")
 
 
@@ -67,9 +67,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending sentences, learned from three quarters of the labels."""
+    """Each document's toxicity and offending sentences, learned from three folds of the labels."""
     docs = table(spark, data_dir, "documents")
-    return ToxicityModel.fit(docs, training_labels(spark, data_dir)).score(docs).select(
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    return model.score(docs).select(
         "doc_id",
         _is_held_out(CLASSIFIER_FOLDS).alias("held_out"),
         "score",
@@ -81,7 +82,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, from its text and the record of its source."""
     docs = table(spark, data_dir, "documents")
-    return QualityModel.fit(docs, training_labels(spark, data_dir)).score(docs, SITE_LEVELS).select(
+    model = QualityModel.fit(docs, training_labels(spark, data_dir))
+    return model.score(docs, SITE_LEVELS).select(
         "doc_id",
         _is_held_out(CLASSIFIER_FOLDS).alias("held_out"),
         "score",
@@ -124,7 +126,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token shards, and give each document's place and checksum as read back."""
+    """Write the corpus as token shards, and read back each document's place and checksum."""
     docs, folder = table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     shards = write_token_shards(docs, folder, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -159,7 +161,8 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out(folds: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(HELD_OUT_FOLD)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return fold.eqNullSafe(HELD_OUT_FOLD)
 
 
 def _list_digest(values: str) -> Column:

@@ -15,13 +15,13 @@ BENCHMARK_OVERLAP_SQL = f"""
         FROM items WHERE size > 0
     ),
     passages AS (
-        SELECT doc_id, size, unnest(range(len(words) - size + 1)) AS first_word, unnest(list_transform(
+        SELECT doc_id, size, unnest(range(len(words) - size + 1)) AS start, unnest(list_transform(
             range(len(words) - size + 1), lambda skipped: words[skipped + 1 : skipped + size]
         )) AS passage
         FROM docs JOIN (SELECT DISTINCT size FROM items) ON size BETWEEN 1 AND len(words)
     ),
     hits AS (
-        SELECT doc_id, item_id, unnest(range(first_word, first_word + size)) AS place
+        SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
         FROM passages JOIN windows USING (passage)
     )
     SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,

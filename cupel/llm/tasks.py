@@ -74,9 +74,10 @@ def text_function(
     schema = arrow_schema(fields)
 
     def apply(texts):
+        nothing = pa.RecordBatch.from_pylist([], schema)
         blocks = (texts[start:end].to_pylist() for start, end in block_bounds(texts, MEGABYTE))
         batches = [pa.RecordBatch.from_pydict(compute(block), schema) for block in blocks]
-        return pa.concat_batches(batches or [pa.RecordBatch.from_pylist([], schema)]).to_struct_array()
+        return pa.concat_batches([nothing, *batches]).to_struct_array()
 
     function = F.arrow_udf(apply, StructType.fromDDL(fields))
     return lambda text: function(utf8(text))

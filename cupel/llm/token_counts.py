@@ -13,7 +13,6 @@ from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cupel.llm.tasks import spread, text_function

@@ -71,7 +71,9 @@ def write_token_shards(
 
     built = _in_id_order(docs, SHARDS_PER_TASK * shard_bytes).mapInArrow(build, SHARDS)
     with overridden(spark, SMALL_BATCHES):
-        shards = write_and_reread(built, f"{folder}/shards", compression="zstd", maxRecordsPerFile="1")
+        shards = write_and_reread(
+            built, f"{folder}/shards", compression="zstd", maxRecordsPerFile="1"
+        )
     _starts(shards).write.parquet(f"{folder}/starts")
     return TokenShards(spark, folder)
 
@@ -143,7 +145,8 @@ class TokenShards:
             return {"position": positions, "token_id": np.concatenate(list(ids))}
 
         shards = self._shards.where(F.col("shard").between(F.lit(first), F.lit(last)))
-        return self._in_stream(_per_shard(shards, access, "position long, token_id long"), "position")
+        found = _per_shard(shards, access, "position long, token_id long")
+        return self._in_stream(found, "position")
 
     def _in_stream(self, found: DataFrame, position: str) -> DataFrame:
         """Turn a ``position`` within the shard into one within the stream."""

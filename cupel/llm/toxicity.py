@@ -1,10 +1,10 @@
 """Toxicity by multiple-instance learning: labels are given per document, verdicts per sentence.
 
 A sentence's cues are its words and their stems. With ``z`` the sum of their weights, it is toxic
-with probability ``(sigmoid(BIAS + z) - sigmoid(BIAS)) / (1 - sigmoid(BIAS))``, which is exactly zero
-without cues, so that no length makes a clean document look toxic. A document is the noisy-or of its
-sentences and of a small leak that accounts for wrong labels. Training maximises the likelihood of
-the document labels under an elastic-net penalty.
+with probability ``(sigmoid(BIAS + z) - sigmoid(BIAS)) / (1 - sigmoid(BIAS))``, which is exactly
+zero without cues, so that no length makes a clean document look toxic. A document is the noisy-or
+of its sentences and of a small leak that accounts for wrong labels. Training maximises the
+likelihood of the document labels under an elastic-net penalty.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ BIAS = -2.0
 LASSO, RIDGE = 0.3, 0.3
 STEPS = 200
 
+SENTENCE = "struct<start: long, end: long, score: double, text: string>"
+VERDICT = f"score double, sentences array<{SENTENCE}>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -77,17 +80,19 @@ class ToxicityModel:
 
             bagged = text_function(spark, bag, "cues array<long>, opens array<boolean>")("text")
             bags = sample.select("label", F.xxhash64("text").alias("order"), bagged.alias("bag"))
-            weights, leak = _train(bags.toArrow().sort_by([("order", "ascending")]).flatten(), len(cues))
+            weights, leak = _train(bags.toArrow().sort_by("order").flatten(), len(cues))
         return cls(cues[weights > 0], weights[weights > 0], leak)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Per row: ``doc_id``, ``score``, whether it is ``toxic``, and the offending ``sentences``.
 
         Documents and sentences offend from ``threshold`` on. A sentence has its ``start`` and
-        ``end`` in UTF-8 bytes, its ``score`` and its ``text``. A null or empty text scores the leak.
+        ``end`` in UTF-8 bytes, its ``score`` and its ``text``. A null or empty text scores the
+        leak.
         """
         texts = spread(docs.select("doc_id", "text"))
-        scored = texts.select("doc_id", self._verdict(docs.sparkSession, threshold).alias("verdict"))
+        verdict = self._verdict(docs.sparkSession, threshold).alias("verdict")
+        scored = texts.select("doc_id", verdict)
         is_toxic = (F.col("verdict.score") >= threshold).alias("toxic")
         return scored.select("doc_id", "verdict.score", is_toxic, "verdict.sentences")
 
@@ -97,8 +102,8 @@ class ToxicityModel:
 
     def _verdict(self, spark: SparkSession, threshold: float) -> Column:
         model = spark.sparkContext.broadcast(self)
-        fields = "score double, sentences array<struct<start: long, end: long, score: double, text: string>>"
-        return text_function(spark, lambda texts: model.value._judge(texts, threshold), fields)("text")
+        judge = text_function(spark, lambda texts: model.value._judge(texts, threshold), VERDICT)
+        return judge("text")
 
     def _judge(self, texts: list[bytes], threshold: float) -> dict:
         sentences = _Sentences(texts)
@@ -108,7 +113,9 @@ class ToxicityModel:
         offending = np.flatnonzero((chances >= threshold) & (chances > 0))
         rows, start, end = sentences.spans(offending)
         quoted = [texts[row][a:b].decode(errors="replace") for row, a, b in zip(rows, start, end)]
-        located = structs(start=start, end=end, score=chances[offending], text=pa.array(quoted, "string"))
+        located = structs(
+            start=start, end=end, score=chances[offending], text=pa.array(quoted, "string")
+        )
         return {
             "score": -np.expm1(-self.leak - segment_sums(hazards, sentences.bounds)),
             "sentences": lists(located, np.searchsorted(offending, sentences.bounds)),
@@ -121,7 +128,8 @@ class _Sentences:
     def __init__(self, texts: list[bytes]):
         self.words = words = split_words(texts, NOT_ALPHANUMERIC)
         opens = np.zeros(len(words.starts) + 1, bool)
-        opens[np.searchsorted(words.starts, np.flatnonzero(is_any_of(words.data, SENTENCE_ENDS)))] = True
+        ends = np.flatnonzero(is_any_of(words.data, SENTENCE_ENDS))
+        opens[np.searchsorted(words.starts, ends)] = True
         self._word_bounds = np.flatnonzero(opens)
         self.bounds = np.searchsorted(self._word_bounds, words.bounds)
         self._firsts, self.word_codes = distinct(words.keys)
@@ -145,9 +153,12 @@ class _Sentences:
         return np.array([pairs >> 32, pairs & 0xFFFFFFFF])
 
     def cues_among(self, cues: np.ndarray) -> np.ndarray:
-        """In ascending order, each sentence with the number of each of the ``cues`` that it holds."""
+        """In ascending order, each sentence with the number of each of the ``cues`` in it."""
         sentences = owners(self._word_bounds)
-        found = [self.occurrences(codes, find_sorted(cues, keys), sentences) for codes, keys in self.word_cues()]
+        found = [
+            self.occurrences(codes, find_sorted(cues, keys), sentences)
+            for codes, keys in self.word_cues()
+        ]
         pairs = np.concatenate(found, axis=1)
         return pairs[:, sort_groups(pairs[0])]
 
@@ -173,11 +184,14 @@ def _promising_cues(sample: DataFrame) -> np.ndarray:
                 firsts, numbers = distinct(keys)
                 holders, cues = sentences.occurrences(codes, numbers, rows)
                 toxic = np.bincount(cues, labels[holders]).astype(np.int64)
-                yield pa.record_batch({"cue": keys[firsts].view(np.int64), "n": np.bincount(cues), "toxic": toxic})
+                yield pa.record_batch(
+                    {"cue": keys[firsts].view(np.int64), "n": np.bincount(cues), "toxic": toxic}
+                )
 
     ship_library(sample.sparkSession)
     documents, toxic_documents = sample.agg(F.count("*") + 2, total("label") + 1).first()
-    doubled, n, toxic = 2 * toxic_documents / (documents + toxic_documents), F.col("n"), F.col("toxic")
+    doubled = 2 * toxic_documents / (documents + toxic_documents)
+    n, toxic = F.col("n"), F.col("toxic")
     log_ratio = sum(
         F.when(count > 0, count * F.log(count / (n * share))).otherwise(0)
         for count, share in ((toxic, doubled), (n - toxic, 1 - doubled))
@@ -218,7 +232,8 @@ def _train(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
     steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(STEPS):
         signs = np.sign(gradient(values[:-1], np.exp(-values[-1])))
-        steps = np.minimum(steps * np.select([signs * previous > 0, signs * previous < 0], [1.2, 0.5], 1), 0.5)
+        growth = np.select([signs * previous > 0, signs * previous < 0], [1.2, 0.5], 1)
+        steps = np.minimum(steps * growth, 0.5)
         previous = np.where(signs * previous < 0, 0, signs)
         values = np.clip(values - previous * steps, 0, 20)
     return values[:-1], float(np.exp(-values[-1]))

@@ -109,11 +109,12 @@ def write_vocabulary(work: Workspace, blocks: DataFrame, folder: str, shard_reco
     counted = work.store(summed, **packed.PARQUET)
     # Among words of one count, those of earlier shards get the lower ids.
     earlier = F.sum("words").over(Window.partitionBy("count").orderBy("shard")) - F.col("words")
+    listed = F.collect_list(F.struct("count", "words", "earlier"))
     steps = (
         counted.select("shard", F.inline("steps"))
         .withColumn("earlier", earlier)
         .groupBy("shard")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "words", "earlier")), False).alias("steps"))
+        .agg(F.sort_array(listed, asc=False).alias("steps"))
     )
     counted.drop("steps").join(steps, "shard").write.options(**packed.PARQUET).parquet(folder)
     work.release(counted)
@@ -142,7 +143,11 @@ class Vocabulary:
         self._table = ShardedTable(stored, lambda keys: packed.shard_of(keys[0], shards), ids_of)
 
     def encode(
-        self, work: Workspace, blocks: DataFrame, finish: Callable[[Row, np.ndarray], Row], fields: str
+        self,
+        work: Workspace,
+        blocks: DataFrame,
+        finish: Callable[[Row, np.ndarray], Row],
+        fields: str,
     ) -> DataFrame:
         """Store what ``finish`` makes of each of the ``word_blocks`` and the ids of its tokens."""
 

@@ -26,7 +26,9 @@ class Katz:
                     self.followers[tuple(context[skipped:])][word] += 1
         self.words = self.followers[()]
         self.count_of_counts = Counter(
-            (len(context), count) for context, seen in self.followers.items() for count in seen.values()
+            (len(context), count)
+            for context, seen in self.followers.items()
+            for count in seen.values()
         )
         self.seen_probabilities, self.weight = cache(self._seen_probabilities), cache(self._weight)
 
@@ -38,7 +40,9 @@ class Katz:
         seen = self.seen_probabilities(context)
         if word in seen:
             return seen[word]
-        return self.weight(context) * self.probability(context[1:], word) if context else 1 - sum(seen.values())
+        return self.weight(context) * self.probability(
+            context[1:], word
+        ) if context else 1 - sum(seen.values())
 
     def scores(self, text: str | None) -> tuple:
         grams, outcomes = self.grams(text), self.words.total() + len(self.words) + 1
@@ -53,7 +57,9 @@ class Katz:
         n = [self.count_of_counts[size, times] for times in range(7)]
         if count > 5 or 6 * n[6] >= n[1]:
             return 1
-        share = ((count + 1) * n[count + 1] / n[count] / count - 6 * n[6] / n[1]) / (1 - 6 * n[6] / n[1])
+        share = ((count + 1) * n[count + 1] / n[count] / count - 6 * n[6] / n[1]) / (
+            1 - 6 * n[6] / n[1]
+        )
         return share if 0 < share < 1 else 1
 
     def _seen_probabilities(self, context: tuple) -> dict:
@@ -64,19 +70,25 @@ class Katz:
 
     def _weight(self, context: tuple) -> float:
         seen = self.seen_probabilities(context)
-        return (1 - sum(seen.values())) / (1 - sum(self.probability(context[1:], word) for word in seen))
+        return (1 - sum(seen.values())) / (
+            1 - sum(self.probability(context[1:], word) for word in seen)
+        )
 
 
 def near_duplicates(texts: dict, size: int, percent: int = 80) -> dict:
     """Each id's number of shingles and least connected id, from comparing all pairs."""
 
     def shingles(words: list[str]) -> set:
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+        return {
+            tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))
+        }
 
     sets = {key: shingles(spaced_words(text)) for key, text in texts.items()}
     groups = {key: {key} for key in sets}
     for (a, first), (b, second) in combinations(sets.items(), 2):
-        if first and b not in groups[a] and 100 * len(first & second) >= percent * len(first | second):
+        if first and b not in groups[a] and 100 * len(first & second) >= percent * len(
+            first | second
+        ):
             united = groups[a] | groups[b]
             groups |= dict.fromkeys(united, united)
     return {key: (len(sets[key]), min(groups[key])) for key in sets}
@@ -97,7 +109,9 @@ def nearest(vectors: dict, query: int, k: int) -> list[tuple[int, float]]:
     def cosine(a: np.ndarray, b: np.ndarray) -> float:
         return math.fsum(a * b) / math.sqrt(math.fsum(a * a) * math.fsum(b * b))
 
-    scored = [(key, cosine(vectors[query], vector)) for key, vector in vectors.items() if key != query]
+    scored = [
+        (key, cosine(vectors[query], vector)) for key, vector in vectors.items() if key != query
+    ]
     return sorted(scored, key=lambda pair: (-pair[1], pair[0]))[:k]
 
 

@@ -1,4 +1,4 @@
-"""Toxicity and quality on held-out documents. The insults and the debris are made up for the tests."""
+"""Toxicity and quality on held-out documents. Insults and debris are made up for the tests."""
 
 import random
 
@@ -34,7 +34,12 @@ def forum(seed, count):
 def crawl(seed, count):
     """Texts, each with whether it is prose rather than debris."""
     chance = random.Random(seed)
-    spoilers = [" | ".join, "### ".join, lambda words: " ".join(words[:2] * 30), lambda words: " ".join(words).upper()]
+    spoilers = [
+        " | ".join,
+        "### ".join,
+        lambda words: " ".join(words[:2] * 30),
+        lambda words: " ".join(words).upper(),
+    ]
     return [
         (" ".join(sentences(chance, chance.randint(2, 20))), True)
         if number % 4
@@ -57,7 +62,12 @@ def quality(spark):
 
 def test_document_labels_suffice_to_locate_sentences(spark, toxicity):
     posts = forum(1, 200)
-    found = keyed(toxicity.score(documents(spark, [text for text, _ in posts])), "doc_id", "toxic", "sentences")
+    found = keyed(
+        toxicity.score(documents(spark, [text for text, _ in posts])),
+        "doc_id",
+        "toxic",
+        "sentences",
+    )
     for doc_id, (text, insult) in enumerate(posts):
         is_toxic, located = found[doc_id]
         assert is_toxic == bool(insult)
@@ -90,9 +100,17 @@ def test_models_without_labels_reject_nothing(spark):
 
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
-    docs = documents(spark, ["twice", "twice", "both", "null", "seven", "no id", None], [0, 0, 1, 2, 3, None, 4])
-    marks = frame(spark, [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (4, 0)], "doc_id long, toxic int")
-    assert bag(labelled_sample(docs, marks, "toxic", 9), "text", "label") == {("twice", 1): 1, (None, 0): 1}
+    docs = documents(
+        spark, ["twice", "twice", "both", "null", "seven", "no id", None], [0, 0, 1, 2, 3, None, 4]
+    )
+    marks = frame(
+        spark,
+        [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (4, 0)],
+        "doc_id long, toxic int",
+    )
+    assert bag(labelled_sample(docs, marks, "toxic", 9), "text", "label") == {
+        ("twice", 1): 1, (None, 0): 1
+    }
     assert labelled_sample(docs, marks, "toxic", 1).count() == 1
 
 
@@ -103,7 +121,9 @@ def test_debris_is_told_from_prose(spark, quality):
 
 
 def test_priors_follow_large_sites_and_shrink_for_sparse_ones(spark, quality, as_if_huge):
-    good, bad = ([text for text, is_good in crawl(2, 400) if is_good == wanted] for wanted in (True, False))
+    good, bad = (
+        [text for text, is_good in crawl(2, 400) if is_good == wanted] for wanted in (True, False)
+    )
     sites = {
         "https://good.example/a/": good[:80],
         "https://good.example/tags/": bad[:20],
@@ -114,7 +134,9 @@ def test_priors_follow_large_sites_and_shrink_for_sparse_ones(spark, quality, as
     }
     rows = [(None, text, f"{url}page") for url, texts in sites.items() for text in texts]
     rows += [(number, good[-1], f"{url}probe") for number, url in enumerate(sites)]
-    scored = quality.score(frame(spark, rows, "doc_id long, text string, url string"), url_levels("url"))
+    scored = quality.score(
+        frame(spark, rows, "doc_id long, text string, url string"), url_levels("url")
+    )
     probes = keyed(scored.dropna(), "doc_id", "prior", "score")
     section, tags, spam, sparse, new, unknown = (probes[number] for number in range(len(sites)))
     assert spam < sparse < new < section and tags < new

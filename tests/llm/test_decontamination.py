@@ -19,11 +19,28 @@ def test_every_shared_window_is_found(spark, as_if_huge, window):
     chance = random.Random(0)
     passages = [prose(chance, size) for size in (*range(2, 16), 30, 40, 60)]
     items = [(number, " ".join(words)) for number, words in enumerate(passages)]
-    items += [(100, items[-1][1]), items[-1], (None, "a"), (101, None), (102, "?!"), (103, "word " * 20), (104, "ÉCOLE")]
+    items += [
+        (100, items[-1][1]),
+        items[-1],
+        (None, "a"),
+        (101, None),
+        (102, "?!"),
+        (103, "word " * 20),
+        (104, "ÉCOLE"),
+    ]
     texts = list(ODD_TEXTS)
     for _ in range(300):
-        quotes = (words[chance.randint(0, 2) : chance.randint(10, 60)] for words in chance.choices(passages, k=2))
-        texts.append(", ".join(word.upper() for quote in quotes for word in quote + prose(chance, chance.choice([0, 200]))))
+        quotes = (
+            words[chance.randint(0, 2) : chance.randint(10, 60)]
+            for words in chance.choices(passages, k=2)
+        )
+        texts.append(
+            ", ".join(
+                word.upper()
+                for quote in quotes
+                for word in quote + prose(chance, chance.choice([0, 200]))
+            )
+        )
     # A passage that two documents hold half each is in neither.
     texts += [" ".join(passages[11][:7]), " ".join(passages[11][7:])]
 
@@ -31,7 +48,12 @@ def test_every_shared_window_is_found(spark, as_if_huge, window):
     found = keyed(result, "doc_id", "n_words", "spans", "n_hit", "item_ids", "contaminated")
     for doc_id, text in enumerate(texts):
         words, hit, item_ids = brute_force.contamination(text, items, window)
-        spans = list(zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit)))
+        spans = list(
+            zip(
+                sorted(at for at in hit if at - 1 not in hit),
+                sorted(at + 1 for at in hit if at + 1 not in hit),
+            )
+        )
         assert found[doc_id] == (words, spans, len(hit), item_ids, 20 * len(hit) >= max(words, 1))
 
 

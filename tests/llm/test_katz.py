@@ -18,7 +18,9 @@ def corpus(seed, count):
     """Random texts, in which one pair of words makes up a third of all tokens."""
     chance = random.Random(seed)
     texts = (prose(chance, chance.randint(0, 40), 600) for _ in range(count))
-    return [" ".join(word + " of the" * (chance.random() < 0.25) for word in text) for text in texts]
+    return [
+        " ".join(word + " of the" * (chance.random() < 0.25) for word in text) for text in texts
+    ]
 
 
 TRAINING = corpus(0, 300) + ODD_TEXTS[:-1]
@@ -26,14 +28,18 @@ TRAINING = corpus(0, 300) + ODD_TEXTS[:-1]
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    """A trigram model in many shards, of which every task's first attempt to read the input fails."""
+    """A trigram model in many shards. Each task fails at its first attempt to read the input."""
     path = str(tmp_path_factory.mktemp("katz") / "model")
-    KatzModel.fit(failing_once(documents(spark, TRAINING).select("doc_id", "text")), path, shard_records=1_500)
+    KatzModel.fit(
+        failing_once(documents(spark, TRAINING).select("doc_id", "text")), path, shard_records=1_500
+    )
     return path
 
 
 def assert_scores_as_defined(spark, model, training):
-    texts, by_hand = training[:50] + corpus(1, 60) + ODD_TEXTS, brute_force.Katz(training, model.order)
+    texts, by_hand = training[:50] + corpus(1, 60) + ODD_TEXTS, brute_force.Katz(
+        training, model.order
+    )
     found = keyed(model.score(documents(spark, texts), block_words=1_000), "doc_id", *MEASURES)
     assert model.train_tokens == by_hand.words.total()
     for doc_id, text in enumerate(texts):
@@ -54,7 +60,9 @@ def test_other_orders_score_as_defined(spark, tmp_path, order):
 def test_the_definition_sums_to_one_in_every_context():
     by_hand = brute_force.Katz(TRAINING[:60], 3)
     for context in [*by_hand.followers, ("never", "seen")]:
-        chances = [by_hand.probability(context, word) for word in (*by_hand.words, brute_force.UNKNOWN)]
+        chances = [
+            by_hand.probability(context, word) for word in (*by_hand.words, brute_force.UNKNOWN)
+        ]
         assert min(chances) > 0 and sum(chances) == pytest.approx(1, abs=1e-12)
 
 

@@ -14,7 +14,9 @@ MIT = NOTICES[0].text
 
 
 def test_every_template_is_found_where_it_stands(spark):
-    texts = ["/* Two words\n * " + template.text.upper().replace(" ", "\n * ") for template in TEMPLATES]
+    texts = [
+        "/* Two words\n * " + template.text.upper().replace(" ", "\n * ") for template in TEMPLATES
+    ]
     found = keyed(scan_licences(documents(spark, texts)), "doc_id", "matches")
     for number, template in enumerate(TEMPLATES):
         assert (number, 2, template.label, 1.0) in found[number]
@@ -41,8 +43,12 @@ def test_overlapping_places_all_count(spark):
 
 
 def test_odd_texts_have_words_but_no_licence(spark):
-    found = keyed(scan_licences(documents(spark, ODD_TEXTS)), "doc_id", "n_words", "labels", "score")
-    assert found == {doc_id: (len(alphanumeric_words(text)), [], 0.0) for doc_id, text in enumerate(ODD_TEXTS)}
+    found = keyed(
+        scan_licences(documents(spark, ODD_TEXTS)), "doc_id", "n_words", "labels", "score"
+    )
+    assert found == {
+        doc_id: (len(alphanumeric_words(text)), [], 0.0) for doc_id, text in enumerate(ODD_TEXTS)
+    }
     assert bag(scan_licences(documents(spark, ["a", "a"], [None, None])), "doc_id") == {(None,): 2}
     assert scan_licences(documents(spark, [])).isEmpty()
 
@@ -55,7 +61,9 @@ def test_a_scan_needs_neither_python_nor_a_shuffle(spark, tmp_path):
     assert "struct<doc_id:bigint,text:string>" in plan
 
 
-@pytest.mark.parametrize("template", [Template("odd", "some words", ("other words",)), name("odd", "of the")])
+@pytest.mark.parametrize(
+    "template", [Template("odd", "some words", ("other words",)), name("odd", "of the")]
+)
 def test_unusable_templates_are_refused(spark, template):
     with pytest.raises(ValueError, match="template"):
         scan_licences(documents(spark, []), [template])

@@ -35,9 +35,13 @@ def families(edits):
 @pytest.mark.parametrize(
     ("shingle_words", "percent", "edits", "slice_weight"), [(2, 80, 8, 3_000), (5, 70, 5, 10**6)]
 )
-def test_groups_equal_those_from_all_pairs(spark, as_if_huge, shingle_words, percent, edits, slice_weight):
+def test_groups_equal_those_from_all_pairs(
+    spark, as_if_huge, shingle_words, percent, edits, slice_weight
+):
     texts = families(edits)
-    groups = group_near_duplicates(documents(spark, texts), shingle_words, percent / 100, slice_weight)
+    groups = group_near_duplicates(
+        documents(spark, texts), shingle_words, percent / 100, slice_weight
+    )
     expected = brute_force.near_duplicates(dict(enumerate(texts)), shingle_words, percent)
     assert keyed(groups, "doc_id", "n_shingles", "component_id") == expected
     assert groups.where("kept != (doc_id = component_id)").isEmpty()
@@ -50,7 +54,16 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b"), (5, "a b"), (5, "other"), (None, "A  B"), (6, "a b"), (None, "alone"), (7, ""), (8, None)]
+    rows = [
+        (5, "a b"),
+        (5, "a b"),
+        (5, "other"),
+        (None, "A  B"),
+        (6, "a b"),
+        (None, "alone"),
+        (7, ""),
+        (8, None),
+    ]
     ids, texts = map(list, zip(*rows))
     docs = documents(spark, texts, ids)
     kept = drop_near_duplicates(docs)
@@ -78,7 +91,9 @@ def test_signatures_within_the_distance_always_share_a_key(index):
 def test_signature_distances_are_binomial():
     index, starts = MultiIndex(), range(0, 200_000, 100)
     first, second = (
-        index.signatures(shingle_sets([numbered(start, start + size).encode() for start in starts], 1))
+        index.signatures(
+            shingle_sets([numbered(start, start + size).encode() for start in starts], 1)
+        )
         for size in (100, 80)
     )
     distances, chance = (first != second).sum(axis=1), 0.2 * 255 / 256

@@ -9,23 +9,35 @@ from tests.support.rows import bag, frame
 
 
 def embeddings(spark, rows):
-    return frame(spark, [(*row, "extra", "extra") for row in rows], "vec_id long, embedding array<double>, score string, block string")
+    return frame(
+        spark,
+        [(*row, "extra", "extra") for row in rows],
+        "vec_id long, embedding array<double>, score string, block string",
+    )
 
 
 @pytest.mark.parametrize(("dimension", "offset"), [(64, 0), (300, 3)], ids=["uniform", "in a cone"])
 def test_recall_is_high_and_scores_are_exact(spark, dimension, offset):
     chance = np.random.default_rng(0)
-    vectors = dict(enumerate((chance.standard_normal((900, dimension)) + offset) * chance.random((900, 1))))
+    vectors = dict(
+        enumerate((chance.standard_normal((900, dimension)) + offset) * chance.random((900, 1)))
+    )
     rows = embeddings(spark, list(vectors.items()))
     index = build_index(rows, block_values=60_000)
-    found = nearest(index, rows.where("vec_id % 30 = 0"), block_values=3_000).sort("query_id", "rank").collect()
+    found = nearest(index, rows.where("vec_id % 30 = 0"), block_values=3_000).sort(
+        "query_id", "rank"
+    ).collect()
     expected = {
-        (query, vec_id): score for query in range(0, 900, 30) for vec_id, score in brute_force.nearest(vectors, query, 5)
+        (query, vec_id): score
+        for query in range(0, 900, 30)
+        for vec_id, score in brute_force.nearest(vectors, query, 5)
     }
     hits = [row for row in found if (row.query_id, row.vec_id) in expected]
     assert index.count() > 1 and len(hits) >= 0.99 * len(expected)
     assert [row.rank for row in found] == [1, 2, 3, 4, 5] * 30
-    assert [row.score for row in hits] == pytest.approx([expected[row.query_id, row.vec_id] for row in hits], abs=1e-14)
+    assert [row.score for row in hits] == pytest.approx(
+        [expected[row.query_id, row.vec_id] for row in hits], abs=1e-14
+    )
 
 
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
@@ -38,7 +50,9 @@ def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(10, [1e300, 0.0]), (10, [1e300, 0.0]), (11, [-1e-300, 0.0]), (12, [1.0, 0.0, 0.0])]
     rows = embeddings(spark, [*enumerate(unusable), (None, [1.0, 0.0]), *usable])
-    assert set(bag(nearest(build_index(rows), rows))) == {(10, 1, 11, -1.0), (11, 1, 10, -1.0), (11, 2, 10, -1.0)}
+    assert set(bag(nearest(build_index(rows), rows))) == {
+        (10, 1, 11, -1.0), (11, 1, 10, -1.0), (11, 2, 10, -1.0)
+    }
 
 
 def test_no_vectors_have_no_neighbours(spark):

@@ -55,15 +55,24 @@ def test_language_model_learns_from_six_folds_and_scores_all(spark, small, texts
     rows = queries.language_model_scores(spark, str(small)).collect()
     assert sorted(row.doc_id for row in rows) == list(texts)
     for row in rows:
-        assert (row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 7), by_hand.words.total())
-        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(by_hand.scores(texts[row.doc_id]))
+        assert (row.held_out, row.train_tokens) == (
+            is_held_out(row.doc_id, 7), by_hand.words.total()
+        )
+        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(
+            by_hand.scores(texts[row.doc_id])
+        )
 
 
 @pytest.mark.parametrize(
     ("query", "label", "verdict", "least"),
-    [(queries.toxicity_scores, "toxic", "predicted", 0.9), (queries.quality_scores, "quality", "kept", 0.97)],
+    [
+        (queries.toxicity_scores, "toxic", "predicted", 0.9),
+        (queries.quality_scores, "quality", "kept", 0.97),
+    ],
 )
-def test_held_out_documents_of_either_class_are_recognised(spark, data_root, query, label, verdict, least):
+def test_held_out_documents_of_either_class_are_recognised(
+    spark, data_root, query, label, verdict, least
+):
     truth = column_by_id(data_root / "sf0.1" / "labels.parquet", label)
     found = keyed(query(spark, str(data_root / "sf0.1")).where("held_out"), "doc_id", verdict)
     assert all(is_held_out(doc_id, 4) for doc_id in found)
@@ -87,10 +96,16 @@ def test_token_counts_equal_those_of_the_library(spark, small, texts):
 
 
 def test_nearest_embeddings_equal_those_from_all_vectors(spark, small):
-    vectors = {key: np.array(row) for key, row in column_by_id(small / "embeddings.parquet", "embedding").items()}
+    vectors = {
+        key: np.array(row)
+        for key, row in column_by_id(small / "embeddings.parquet", "embedding").items()
+    }
     found = queries.nearest_embeddings(spark, str(small)).sort("query_id", "rank").collect()
     assert [(row.query_id, row.vec_id) for row in found] == [
-        (query, key) for query in vectors if query % 50 == 0 for key, _ in brute_force.nearest(vectors, query, 5)
+        (query, key)
+        for query in vectors
+        if query % 50 == 0
+        for key, _ in brute_force.nearest(vectors, query, 5)
     ]
 
 
@@ -104,10 +119,15 @@ def test_token_shards_hold_the_ids_of_the_library(spark, small, texts):
 
 
 def test_byte_pair_digests_equal_those_of_the_library(spark, small, texts):
-    library, expected = brute_force.tiktoken_encoding(tokenizer_path(queries.MULTILINGUAL_RANKS)), {}
+    library, expected = brute_force.tiktoken_encoding(
+        tokenizer_path(queries.MULTILINGUAL_RANKS)
+    ), {}
     for key, text in texts.items():
         ids = library.encode_ordinary(text)
-        expected[key] = (len(ids), *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)))
+        expected[key] = (
+            len(ids),
+            *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)),
+        )
     found = queries.byte_pair_round_trip(spark, str(small))
     assert keyed(found, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
@@ -121,11 +141,17 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
     debris = [" | ".join(prose(chance, 80)) for _ in range(50)]
     copies = [clean[0], clean[1].replace(" ", "\t"), f"{clean[2]} Ka."]
     planted = [*clean, *toxic, *debris, *copies, f"{spare[50]} {question}"]
-    rows = [(number, text, "en", f"site{number % 3}", len(text)) for number, text in enumerate(planted)]
+    rows = [
+        (number, text, "en", f"site{number % 3}", len(text)) for number, text in enumerate(planted)
+    ]
     rows += [rows[3], *((None, text, None, None, None) for text in ODD_TEXTS)]
-    labels = [(number, int(text not in debris), int(text in toxic)) for number, text in enumerate(planted)]
+    labels = [
+        (number, int(text not in debris), int(text in toxic)) for number, text in enumerate(planted)
+    ]
     tables = {
-        "documents": frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long"),
+        "documents": frame(
+            spark, rows, "doc_id long, text string, lang string, source string, n_chars long"
+        ),
         "labels": frame(spark, labels, "doc_id long, quality int, toxic int"),
         "benchmark": frame(spark, [(0, question)], "item_id long, text string"),
     }

@@ -1,4 +1,4 @@
-"""Wavelet matrices against plain arrays, and token shards against the stream they were made from."""
+"""Wavelet matrices against plain arrays, and token shards against the stream they hold."""
 
 from pathlib import Path
 
@@ -38,13 +38,16 @@ def test_a_wavelet_matrix_answers_as_its_array(size, limit):
     assert matrix.values().tolist() == matrix.access(np.arange(size)).tolist() == values.tolist()
     for value in {-1, 0, limit, 2**20, *values[:5].tolist()}:
         positions = np.flatnonzero(values == value).tolist()
-        assert (matrix.count(value), matrix.occurrences(value).tolist()) == (len(positions), positions)
+        assert (matrix.count(value), matrix.occurrences(value).tolist()) == (
+            len(positions), positions
+        )
 
 
 def test_documents_read_back_in_the_order_of_their_ids(spark, folder, encoded):
     starts = np.cumsum([0, *map(len, encoded)])
     assert keyed(TokenShards(spark, folder).documents(), "doc_id", "start", "n_tokens", "ids") == {
-        doc_id: (starts[doc_id], len(ids), np.array(ids, "<u4").tobytes()) for doc_id, ids in enumerate(encoded)
+        doc_id: (starts[doc_id], len(ids), np.array(ids, "<u4").tobytes())
+        for doc_id, ids in enumerate(encoded)
     }
     files = list(Path(folder, "shards").glob("*.zstd.parquet"))
     assert len(files) == spark.read.parquet(f"{folder}/starts").count() > 3
@@ -52,14 +55,22 @@ def test_documents_read_back_in_the_order_of_their_ids(spark, folder, encoded):
 
 def test_tokens_are_counted_located_and_fetched_from_the_files(spark, folder, encoded):
     shards = TokenShards(spark, folder)
-    stream = [(token, doc_id, offset) for doc_id, ids in enumerate(encoded) for offset, token in enumerate(ids)]
+    stream = [
+        (token, doc_id, offset)
+        for doc_id, ids in enumerate(encoded)
+        for offset, token in enumerate(ids)
+    ]
     tokens = [token for token, _, _ in stream]
     wanted = [END, 220, 50_256, 60_000]
-    assert keyed(shards.counts(wanted), "token_id", "count") == {token: tokens.count(token) for token in wanted}
+    assert keyed(shards.counts(wanted), "token_id", "count") == {
+        token: tokens.count(token) for token in wanted
+    }
     assert keyed(shards.occurrences(220), "position", "doc_id", "offset") == {
         position: tuple(place) for position, (token, *place) in enumerate(stream) if token == 220
     }
-    assert keyed(shards.tokens(9, len(tokens) - 9), "position", "token_id") == dict(enumerate(tokens[9:-9], 9))
+    assert keyed(shards.tokens(9, len(tokens) - 9), "position", "token_id") == dict(
+        enumerate(tokens[9:-9], 9)
+    )
     assert shards.tokens(len(tokens), len(tokens) + 5).isEmpty()
 
 
@@ -67,5 +78,7 @@ def test_null_ids_come_first_and_repeated_rows_stay(spark, tmp_path):
     docs = documents(spark, ["a", "a", None], [5, 5, None])
     shards = write_token_shards(docs, str(tmp_path / "odd"), tokenizer_path(TOKENIZER), END)
     assert set(bag(shards.documents().drop("ids"))) == {(None, 0, 1), (5, 1, 2), (5, 3, 2)}
-    nothing = write_token_shards(docs.limit(0), str(tmp_path / "none"), tokenizer_path(TOKENIZER), END)
+    nothing = write_token_shards(
+        docs.limit(0), str(tmp_path / "none"), tokenizer_path(TOKENIZER), END
+    )
     assert nothing.documents().isEmpty()

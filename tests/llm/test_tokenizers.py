@@ -32,15 +32,19 @@ def test_counts_equal_those_of_sentencepiece(spark):
     texts = TEXTS + [library.decode(chance.choices(range(259, 32_000), k=30)) for _ in range(500)]
     counts = count_tokens(documents(spark, texts), tokenizer_path(PIECES))
     assert keyed(counts, "doc_id", "n_bytes", "n_tokens") == {
-        doc_id: (len(text), len(library.encode(text))) for doc_id, text in enumerate(as_bytes(texts))
+        doc_id: (len(text), len(library.encode(text)))
+        for doc_id, text in enumerate(as_bytes(texts))
     }
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     path = tokenizer_path(RANKS)
-    library, encoded = tiktoken_encoding(path), encode(documents(spark, TEXTS), path, with_decoded=True)
+    library, encoded = tiktoken_encoding(path), encode(
+        documents(spark, TEXTS), path, with_decoded=True
+    )
     assert keyed(encoded, "doc_id", "ids", "decoded") == {
-        doc_id: (library.encode_ordinary(text.decode()), text) for doc_id, text in enumerate(as_bytes(TEXTS))
+        doc_id: (library.encode_ordinary(text.decode()), text)
+        for doc_id, text in enumerate(as_bytes(TEXTS))
     }
     assert keyed(decode(encoded, path), "doc_id", "decoded") == dict(enumerate(as_bytes(TEXTS)))
 
@@ -48,10 +52,14 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
 @pytest.mark.parametrize("seed", range(8))
 def test_replay_is_exact_when_merges_enable_others_of_lower_rank(tmp_path, seed):
     chance = random.Random(seed)
-    spellings = ["".join(letters).encode() for size in range(2, 6) for letters in product("ab", repeat=size)]
+    spellings = [
+        "".join(letters).encode() for size in range(2, 6) for letters in product("ab", repeat=size)
+    ]
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(spellings, 40)
     path = tmp_path / "shuffled.tiktoken"
-    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    path.write_bytes(
+        b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    )
     texts = ["".join(chance.choices("aaabb ", k=chance.randint(0, 60))) for _ in range(300)]
     pattern = r"[ab]+| " if seed % 2 else GPT2_PATTERN
     ids = Codec(path.read_bytes()).encode(as_bytes(texts), pattern)
@@ -59,7 +67,11 @@ def test_replay_is_exact_when_merges_enable_others_of_lower_rank(tmp_path, seed)
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
-    rows = frame(spark, list(enumerate([[], None, [None], [-1], [64, 10**6], [64]])), "doc_id long, ids array<int>")
+    rows = frame(
+        spark,
+        list(enumerate([[], None, [None], [-1], [64, 10**6], [64]])),
+        "doc_id long, ids array<int>",
+    )
     decoded = keyed(decode(rows, tokenizer_path(RANKS)), "doc_id", "decoded")
     assert decoded == dict(enumerate([b"", None, None, None, None, b"a"]))
 
