@@ -71,9 +71,13 @@ class AnomalyModel:
         remoteness = F.abs(F.col("band") - F.col("top_band")) - NEAR_BANDS
         surprise = (rarity + F.greatest(remoteness, F.lit(0))).alias("surprise")
         with Workspace(silver.sparkSession, "anomalies") as work:
-            counts = work.store(silver.select(observed).groupBy(*context, "pattern", "band").count())
+            counts = work.store(
+                silver.select(observed).groupBy(*context, "pattern", "band").count()
+            )
             top = F.max(F.struct("count", "band"))
-            commonest = counts.groupBy(context).agg(top["count"].alias("top_count"), top["band"].alias("top_band"))
+            commonest = counts.groupBy(context).agg(
+                top["count"].alias("top_count"), top["band"].alias("top_band")
+            )
             patterns = lookup(counts, commonest, context).select("aspect", "pattern", surprise)
             return cls(materialize(patterns, "patterns"))
 
@@ -89,7 +93,9 @@ class AnomalyModel:
                 F.col("pattern").alias("_pattern"), F.col("surprise").alias(f"_{name}")
             )
             join, known = (join_on, F.broadcast(known)) if is_small else (lookup, known)
-            scored = join(scored.withColumn("_pattern", aspect.pattern), known, ["_pattern"], "left")
+            scored = join(
+                scored.withColumn("_pattern", aspect.pattern), known, ["_pattern"], "left"
+            )
             surprises[name] = F.coalesce(f"_{name}", F.lit(unseen))
         largest = F.greatest(*surprises.values())
         if_largest = [F.when(value == largest, name) for name, value in surprises.items()]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import rows_of
 from cupel.operators.joins import hot_keys, salted_join
 from cupel.settings import MAX_ROWS_PER_KEY
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,22 +25,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one type, holding the ends of undirected edges.
     """
     a, b = F.col("a"), F.col("b")
-    edges = _stored_edges(links.toDF("a", "b"))
-    steps: list[tuple[DataFrame, int]] = []
-    while edge_count := edges.count():
-        ends = edges.select(rows_of([{"node": a, "other": b}, {"node": b, "other": a}]))
-        leaders = materialize(_choose_leaders(ends, step=len(steps)), "leaders")
-        steps.append((leaders, edge_count))
-        edges = _stored_edges(_contract(edges, leaders, _hubs(ends, "node", edge_count)))
-    if not steps:
-        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
-
-    members, edge_count = steps.pop()
-    for leaders, edge_count in reversed(steps):
-        later, hubs = members.toDF("leader", "final"), _hubs(leaders, "leader", edge_count)
-        led = salted_join(leaders, later, ["leader"], hubs, "left")
-        members = led.select("node", F.coalesce("final", "leader").alias("leader"))
-    members = materialize(members, "members")
+    with Workspace(links.sparkSession, "components") as work:
+        edges = work.store(_distinct_edges(links.toDF("a", "b")))
+        steps: list[tuple[DataFrame, int]] = []
+        while edge_count := edges.count():
+            ends = edges.select(rows_of([{"node": a, "other": b}, {"node": b, "other": a}]))
+            leaders = work.store(_choose_leaders(ends, step=len(steps)))
+            steps.append((leaders, edge_count))
+            contracted = _contract(edges, leaders, _hubs(ends, "node", edge_count))
+            edges = work.store(_distinct_edges(contracted))
+        if not steps:
+            return edges.limit(0).selectExpr("a AS node", "a AS component", "0L AS size")
+
+        members, edge_count = steps.pop()
+        for leaders, edge_count in reversed(steps):
+            later, hubs = members.toDF("leader", "final"), _hubs(leaders, "leader", edge_count)
+            led = salted_join(leaders, later, ["leader"], hubs, "left")
+            members = led.select("node", F.coalesce("final", "leader").alias("leader"))
+        members = materialize(members, "members")
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -53,11 +55,11 @@ def _hubs(rows: DataFrame, key: str, edge_count: int) -> dict[int, int]:
     return hot_keys(rows, [key]) if edge_count > MAX_ROWS_PER_KEY.of(rows.sparkSession) else {}
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    return materialize(ordered.distinct(), "edges")
+    return ordered.distinct()
 
 
 def _choose_leaders(ends: DataFrame, step: int) -> DataFrame:

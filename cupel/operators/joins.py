@@ -63,8 +63,9 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of every hot key, the number of parts to split it into.
 
-    A key is hot if it has more than ``MAX_ROWS_PER_KEY`` rows and more than ``MIN_HOT_SHARE`` of all
-    rows, which bounds the number of such keys. Its parts are within the greater of the two limits.
+    A key is hot if it has more than ``MAX_ROWS_PER_KEY`` rows and more than ``MIN_HOT_SHARE`` of
+    all rows, which bounds the number of such keys. Its parts are within the greater of the two
+    limits.
     """
     counts = rows.groupBy(row_hash(keys).alias("key_hash")).count()
     share = counts.agg(F.sum("count") * MIN_HOT_SHARE).scalar()

@@ -33,7 +33,9 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def unseen_rows(rows: DataFrame, known: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, known: DataFrame, key: str, ignore: Sequence[str] = ()
+) -> DataFrame:
     """``new_rows``. Unless they are many, only known rows that share their ``key`` are shuffled."""
     wanted = rows.select(F.xxhash64(key).alias("_wanted"))
     if fits_broadcast(wanted):

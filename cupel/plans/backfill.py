@@ -30,7 +30,8 @@ def apply_rule_change(lake: Lake, clock: RunClock, policy: Policy) -> DataFrame:
     if policy.ignore or policy.max_invalid_share is not None:
         raise ValueError("a backfill compares whole rows, and cannot hold back loads")
     # The metrics are written last, so their version stands until the change is complete.
-    audit, note = lake.changed_verdicts, {"from": lake.dq_metrics.version, "to": policy.describe(clock.today)}
+    note = {"from": lake.dq_metrics.version, "to": policy.describe(clock.today)}
+    audit = lake.changed_verdicts
     if any(audit.note.get(key) != value for key, value in note.items()):
         require_finished_run(lake)
         judgement = policy.judge(lake, lake.bronze.read(), clock)
@@ -48,11 +49,16 @@ def changed_verdicts(rows: DataFrame, quarantine: DataFrame, rules: Sequence[Rul
     """
     old, new = F.col("old_reason"), F.col("new_reason")
     failing = failing_rows(rows, rules).withColumnRenamed(REASON, "new_reason")
+    held = quarantine.withColumnRenamed(REASON, "old_reason")
     movement = F.when(new.isNull(), "released").when(old.isNull(), "quarantined")
     return (
-        failing.unionByName(quarantine.withColumnRenamed(REASON, "old_reason"), allowMissingColumns=True)
+        failing.unionByName(held, allowMissingColumns=True)
         .groupBy(*(column(name) for name in rows.columns if name != SENTIMENT))
-        .agg(F.max(old).alias("old_reason"), F.max(new).alias("new_reason"), F.count(new).alias("_copies"))
+        .agg(
+            F.max(old).alias("old_reason"),
+            F.max(new).alias("new_reason"),
+            F.count(new).alias("_copies"),
+        )
         .where(~old.eqNullSafe(new))
         .withColumn("movement", movement.otherwise("reason_changed"))
         .withColumn("stored_rows", F.greatest("_copies", F.lit(1)))

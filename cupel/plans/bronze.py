@@ -24,7 +24,7 @@ from cupel.sources.csv_lines import (
     read_lines,
     strict_records,
 )
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Workspace, materialize
 from cupel.sources.table import Staged
 from cupel.transactions import LOAD_TS, RECORD, RECORD_SCHEMA
 
@@ -71,12 +71,13 @@ def ingest_all(
     def attempt(delivery: Delivery, stamp: datetime) -> Staged | MalformedCsvError:
         if isinstance(delivery, DataFrame):
             return _stage(lake, delivery, stamp)
-        if lines == USUAL_LINES:
-            records = read_strict(lake.spark, delivery, RECORD_SCHEMA, **csv_options)
-        else:
-            records = strict_records(read_lines(lake.spark, delivery), RECORD_SCHEMA, lines)
         try:
-            with naming_malformed_lines(delivery):
+            with Workspace(lake.spark, "lines") as work, naming_malformed_lines(delivery):
+                if lines == USUAL_LINES:
+                    records = read_strict(lake.spark, delivery, RECORD_SCHEMA, **csv_options)
+                else:
+                    numbered = read_lines(lake.spark, delivery, work)
+                    records = strict_records(numbered, RECORD_SCHEMA, lines)
                 return _stage(lake, records, stamp)
         except MalformedCsvError as error:
             logger.warning("refused %s: it holds a malformed line", delivery)

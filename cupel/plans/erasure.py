@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +45,14 @@ def erase_customers(lake: Lake, customers: DataFrame) -> list[str]:
             for store in stores:
                 _forget(store, reviews)
         run_together(lake.spark, *(partial(_anonymise, table, erased) for table in personal))
-    cleared = [table for table in tables if not table.exists()]
-    return list(chain.from_iterable(table.discard_own_leftovers() for table in (*personal, *stores, *cleared)))
+    swept = [*personal, *stores, *(table for table in tables if not table.exists())]
+    return [folder for table in swept for folder in table.discard_own_leftovers()]
 
 
 def _anonymise(table: Table, erased: DataFrame) -> None:
     if files := table.files_with(lambda rows: lookup(rows, erased, [CUSTOMER], "left_semi")):
-        rows = lookup(table.read(files), erased.withColumn("_erased", F.lit(True)), [CUSTOMER], "left")
+        marks = erased.withColumn("_erased", F.lit(True))
+        rows = lookup(table.read(files), marks, [CUSTOMER], "left")
         names = [name for name in (CUSTOMER, REVIEW) if name in rows.columns]
         kept = {name: F.when(F.isnull("_erased"), F.col(name)) for name in names}
         table.replace(files, rows.withColumns(kept).drop("_erased"))

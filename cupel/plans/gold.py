@@ -56,7 +56,7 @@ def build_gold(lake: Lake) -> GoldOutputs:
 
 
 def refresh_gold(lake: Lake) -> GoldOutputs:
-    """``build_gold`` that leaves a current report alone, and after an append reads only its rows."""
+    """``build_gold`` that skips a current report, and after an append reads only the new rows."""
     require_finished_run(lake)
     return GoldOutputs(*run_together(lake.spark, *(report.refresh for report in _reports(lake))))
 

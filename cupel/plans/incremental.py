@@ -88,7 +88,9 @@ def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) ->
     """
     months = Table(table.spark, f"{table.path}_months", table.file_format)
     with persisted(latest_versions(passing_rows(increment, rules), [ID], LOAD_TS)) as offered:
-        entries = offered.select(F.xxhash64(ID).alias("key"), month_key(offered, LOAD_TS).alias("month"))
+        entries = offered.select(
+            F.xxhash64(ID).alias("key"), month_key(offered, LOAD_TS).alias("month")
+        )
         rows, contested = offered, []
         if table.exists():
             listed = lookup(months.read(), entries.select("key"), ["key"], "left_semi")
@@ -145,7 +147,9 @@ def _progress(bronze: DataFrame, table: Table) -> dict:
     """The bookmark that ``table`` gets once it holds all of ``bronze``."""
     after = merged_through(table)
     (latest, new), rows = run_together(
-        bronze.sparkSession, _loads(bronze, after).agg(F.max(LOAD_TS), F.count("*")).first, bronze.count
+        bronze.sparkSession,
+        _loads(bronze, after).agg(F.max(LOAD_TS), F.count("*")).first,
+        bronze.count,
     )
     if rows - new > table.note.get(PROCESSED_ROWS, 0):
         raise LateLoadError(f"bronze has new rows stamped up to {after}; rebuild {table.path}")

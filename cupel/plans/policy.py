@@ -59,14 +59,18 @@ class Policy:
             "max_invalid_share": self.max_invalid_share,
         }
 
-    def judge(self, lake: Lake, rows: DataFrame, clock: RunClock, begun: dict | None = None) -> Judgement:
+    def judge(
+        self, lake: Lake, rows: DataFrame, clock: RunClock, begun: dict | None = None
+    ) -> Judgement:
         """Fix the labels, the rules and the clock for ``rows``.
 
         A job that finishes what another has ``begun`` passes that one's terms. Judged as of another
         day, or with a label that has come in since, a row could end up in two layers or in none.
         """
         if begun:
-            clock = RunClock(datetime.fromisoformat(begun["started"]), date.fromisoformat(begun["today"]))
+            clock = RunClock(
+                datetime.fromisoformat(begun["started"]), date.fromisoformat(begun["today"])
+            )
         terms = {
             "started": clock.started.isoformat(),
             "today": clock.today.isoformat(),

@@ -154,5 +154,7 @@ def _validated_layers(lake: Lake) -> list[Table]:
 
 def _last_terms(lake: Lake) -> dict | None:
     """The terms of the latest run or merge that got as far as one write."""
-    terms = filter(None, (run_of(layer) or layer.note.get(JUDGED) for layer in _validated_layers(lake)))
+    terms = filter(
+        None, (run_of(layer) or layer.note.get(JUDGED) for layer in _validated_layers(lake))
+    )
     return max(terms, key=lambda run: datetime.fromisoformat(run["started"]), default=None)

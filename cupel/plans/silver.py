@@ -92,7 +92,9 @@ class SilverRun:
         version = None
         if bronze is None:
             version, bronze = lake.bronze.version, lake.bronze.read()
-        rows, rules, clock, terms = policy.judge(lake, bronze, clock or RunClock.now(lake.spark), begun)
+        rows, rules, clock, terms = policy.judge(
+            lake, bronze, clock or RunClock.now(lake.spark), begun
+        )
         if policy.max_invalid_share is not None:
             rows = bronze = hold_bad_loads(lake, rows, rules, policy.max_invalid_share)
         self.lake, self.rows, self.clock, self.policy = lake, rows, clock, policy

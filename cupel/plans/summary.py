@@ -71,7 +71,10 @@ def published_totals(spark: SparkSession, root: str, file_format: str = "parquet
 
     revenue = read("gold/daily_revenue")
     return _sums(
-        **{f"{name}_rows": _ones(read(name)) for name in ("bronze", "silver", "quarantine", "dq_metrics")},
+        **{
+            f"{name}_rows": _ones(read(name))
+            for name in ("bronze", "silver", "quarantine", "dq_metrics")
+        },
         daily_revenue_rows=_ones(revenue),
         total_revenue=revenue.select(REVENUE),
         reported_quarantined_rows=read("gold/quarantine_metrics").select(QUARANTINED),
@@ -83,7 +86,9 @@ def all_reports(lake: Lake) -> DataFrame:
     reports = stack_layers(
         dq_metrics=lake.dq_metrics.read().select(RULE_NAME, FAILED).toDF("item", "record_count"),
         quarantine_metrics=lake.quarantine_metrics.read().toDF("item", "record_count"),
-        daily_revenue=lake.daily_revenue.read().withColumnRenamed("transaction_count", "record_count"),
+        daily_revenue=lake.daily_revenue.read().withColumnRenamed(
+            "transaction_count", "record_count"
+        ),
         silver=lake.silver.read().agg(F.count(SILVER_TS).alias("record_count")),
     )
     return reports.select(F.col("layer").alias("report"), "item", DATE, "record_count", REVENUE)

@@ -40,7 +40,9 @@ def stream_csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_reports(lake)
 
 
-_LOADED_FILES = f"(SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed('folder, file_name')})"
+_LOADED_FILES = (
+    f"(SELECT folder, file_name, {sql.RECORD} FROM {sql.well_formed('folder, file_name')})"
+)
 STREAMED_REPORTS_SQL = f"""
     WITH labelled AS MATERIALIZED {sql.word_labelled(_LOADED_FILES)},
     silver AS (SELECT DISTINCT * FROM labelled WHERE {sql.reason(sql.ALL_RULES)} IS NULL)

@@ -20,7 +20,9 @@ from cupel.transactions import AMOUNT, LOAD_TS, RATING, RECORD, field_rules
 
 def rule_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose verdict changes once free items pass and ratings outside 1 to 5 fail."""
-    return apply_rule_change(_filled_lake(spark, data_dir), shop.clock(spark), Policy(rules=_revised_rules))
+    return apply_rule_change(
+        _filled_lake(spark, data_dir), shop.clock(spark), Policy(rules=_revised_rules)
+    )
 
 
 _REVISED_RULES = {

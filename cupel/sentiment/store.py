@@ -54,7 +54,9 @@ def label_new_texts(store: Table, rows: DataFrame, scorer: Scorer) -> LabellingR
             store.append(labels.withColumn(LABELLED_IN_RUN, F.lit(number)), {"runs": number})
             answered += labels.count()
     if answered < asked:
-        logger.warning("%s gave no usable label for %d of %d texts", scorer.name, asked - answered, asked)
+        logger.warning(
+            "%s gave no usable label for %d of %d texts", scorer.name, asked - answered, asked
+        )
     return LabellingRun(number, asked, asked - answered)
 
 

@@ -53,11 +53,14 @@ def english_word_list(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"word": list(kinds), "kind": list(kinds.values())}))
 
 
-def word_list_scorer(word_list: DataFrame, name: str = "word_list", by_join: bool = False) -> Scorer:
+def word_list_scorer(
+    word_list: DataFrame, name: str = "word_list", by_join: bool = False
+) -> Scorer:
     """A scorer that labels text ``positive``, ``negative`` or ``neutral``.
 
     The list becomes part of one lazy expression, which suits streams too. One of more than
-    ``MAX_INLINE_WORDS`` is refused; ``by_join`` scores a list of any size, by batch jobs that shuffle.
+    ``MAX_INLINE_WORDS`` is refused; ``by_join`` scores a list of any size, by batch jobs that
+    shuffle.
     """
     add_score = _scoring(word_list, by_join)
 

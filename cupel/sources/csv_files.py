@@ -27,7 +27,11 @@ class MalformedCsvError(ValueError):
 
 
 def read_strict(
-    spark: SparkSession, path: str, schema: StructType, spellings: Spellings = SPELLINGS, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    spellings: Spellings = SPELLINGS,
+    **options: object,
 ) -> DataFrame:
     """Read a CSV file, or all files under a folder, binding fields to ``schema`` by position.
 
@@ -42,7 +46,9 @@ def read_strict(
     def checked(field: StructField) -> Column:
         text = column(field.name)
         refusal = refuse(F.concat(F.lit(f"{field.name} cannot be "), text.cast("string")))
-        value = F.coalesce(typed(text, field.dataType, spellings), F.when(text.isNotNull(), refusal))
+        value = F.coalesce(
+            typed(text, field.dataType, spellings), F.when(text.isNotNull(), refusal)
+        )
         return value.alias(field.name)
 
     defaults = {**DIALECT, "header": True, "mode": "FAILFAST", "recursiveFileLookup": True}

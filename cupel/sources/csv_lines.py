@@ -6,6 +6,7 @@ parsed by the same Spark parser as whole files, wherever they lie, so a file is
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from cupel.functions.columns import column
 from cupel.sources.csv_files import DIALECT, refuse
 from cupel.sources.csv_values import as_delivered, typed
 from cupel.sources.files import Files
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Workspace, materialize
 
 FILE = ("folder", "file_name")
 PLACE = (*FILE, "line_no")
@@ -94,17 +95,21 @@ def whole_file(path: Column) -> Column:
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
-    """Lines of Spark's text source, with their ``SPLIT`` and a ``position`` that rises within it."""
+    """Lines of Spark's text source, with their ``SPLIT`` and a ``position`` that rises in it."""
     position = F.monotonically_increasing_id().alias("position")
-    return text.select(*(f"_metadata.{name}" for name in SPLIT), position, text.value.alias("line_text"))
+    return text.select(
+        *(f"_metadata.{name}" for name in SPLIT), position, text.value.alias("line_text")
+    )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
     """The line table of a file, or of all files under a folder.
 
     Each split numbers its own lines, and the sizes of a file's earlier splits supply the offset.
+    The lines are kept in scratch space, or in a workspace if one is given.
     """
-    lines = materialize(placed_lines(spark.read.text(str(path), recursiveFileLookup=True)), "lines")
+    store = work.store if work else partial(materialize, purpose="lines")
+    lines = store(placed_lines(spark.read.text(str(path), recursiveFileLookup=True)))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = (
         lines.groupBy(*SPLIT)
@@ -116,7 +121,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     line_no = (F.col("position") + F.col("offset")).alias("line_no")
-    return lines.join(materialize(offsets, "splits"), SPLIT).select(*FILE, line_no, "line_text")
+    return lines.join(store(offsets), SPLIT).select(*FILE, line_no, "line_text")
 
 
 def write_files(

@@ -15,6 +15,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self, path: str) -> str:
+        """``path`` with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -26,7 +30,7 @@ class Files:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def data_files(self, folder: str) -> list[str]:
-        """The relative paths of the files that Spark has written to ``folder`` and its partitions."""
+        """The relative paths of the files that Spark wrote to ``folder`` and its partitions."""
         found = []
         for name in self.names(folder):
             if "=" in name:

@@ -14,6 +14,7 @@ the table completes them. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -32,8 +33,11 @@ MONTH = "month_key"
 # The part of a table that stands for all of it. Other parts are month folders or single files.
 WHOLE = ""
 
-# The names that Spark gave to the files which this process has written.
-_own_files: set[str] = set()
+# How the names of the files begin that this process has Spark write.
+OWN_FILES = f"part-{uuid.uuid4().hex[:16]}"
+
+# How long a reader leaves a writer to finish its moves, before taking it for stopped.
+WRITER_GRACE_SECONDS = 3.0
 
 
 class SchemaConflictError(ValueError):
@@ -91,6 +95,9 @@ class Table:
             else:
                 step //= 2
         if version != self._state.version:
+            deadline = time.monotonic() + WRITER_GRACE_SECONDS
+            while not self._files.exists(self._done_mark(version)) and time.monotonic() < deadline:
+                time.sleep(0.1)
             self._settle(State(**self._files.read_json(self._state_file(version))))
         return self._state
 
@@ -118,12 +125,16 @@ class Table:
     def read(self, parts: Sequence[str] = (WHOLE,), **options: str) -> DataFrame:
         """The rows of some ``parts`` as they are now. Using them after they are replaced fails."""
         paths = [f"{self.path}/{part}" for part in parts]
-        rows = self.spark.read.load(paths, self.file_format, self._stored_schema(), basePath=self.path, **options)
+        rows = self.spark.read.load(
+            paths, self.file_format, self._stored_schema(), basePath=self.path, **options
+        )
         return rows.drop(MONTH)
 
     def stream(self, **options: str) -> DataFrame:
         """The table's rows and all later appends. Rows that are rewritten would arrive again."""
-        rows = self.spark.readStream.load(self.path, self.file_format, self._stored_schema(), **options)
+        rows = self.spark.readStream.load(
+            self.path, self.file_format, self._stored_schema(), **options
+        )
         return rows.drop(MONTH)
 
     def last_appended(self, number: int | str = "*") -> DataFrame | None:
@@ -155,9 +166,13 @@ class Table:
 
     def append_staged(self, staged: Sequence[Staged], note: dict | None = None) -> None:
         """Add all the ``staged`` rows in one write."""
-        self._publish(self._widened(*(rows.schema for rows in staged)), staged, self.note | (note or {}))
+        self._publish(
+            self._widened(*(rows.schema for rows in staged)), staged, self.note | (note or {})
+        )
 
-    def append(self, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+    ) -> None:
         """Add ``rows``. A new table is partitioned ``by_month_of`` a date or time column, if given.
 
         Columns match by name. New ones are added, and older rows read null for them. A conflicting
@@ -166,22 +181,36 @@ class Table:
         self.replace([], rows, note, by_month_of)
 
     def replace(
-        self, parts: Sequence[str], rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+        self,
+        parts: Sequence[str],
+        rows: DataFrame,
+        note: dict | None = None,
+        by_month_of: str | None = None,
     ) -> None:
         """``append``, and in the same write take ``parts`` out. All other files stay untouched."""
         schema = self._widened(rows.schema)
         by_month_of = self._state.by_month_of if self.exists() else by_month_of
         staged = [self._stage(rows, schema, by_month_of)]
-        self._publish(schema, staged, self.note | (note or {}), replaced=parts, by_month_of=by_month_of)
+        self._publish(
+            schema, staged, self.note | (note or {}), replaced=parts, by_month_of=by_month_of
+        )
 
-    def overwrite(self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False) -> DataFrame:
+    def overwrite(
+        self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False
+    ) -> DataFrame:
         """Replace all rows and the note, and the columns too unless ``keep_schema`` is set."""
         schema = rows.schema
         if keep_schema and self.exists():
             schema = self.schema
             if added := self._widened(rows.schema).names[len(schema) :]:
                 raise SchemaConflictError(f"{self.path} has no column {', '.join(added)}")
-        self._publish(schema, [self._stage(rows, schema, None)], note or {}, replaced=[WHOLE], by_month_of=None)
+        self._publish(
+            schema,
+            [self._stage(rows, schema, None)],
+            note or {},
+            replaced=[WHOLE],
+            by_month_of=None,
+        )
         return self.read()
 
     def clear(self) -> None:
@@ -195,11 +224,11 @@ class Table:
         return [f"{kind}/{name}" for kind in kinds for name in self._files.names(kind)]
 
     def discard_own_leftovers(self) -> list[str]:
-        """Delete the unused files that this very process wrote, and list folders that hold others."""
+        """Delete the unused files that this process wrote, and list folders that hold others."""
         others = []
         for folder in self.unused_folders():
             files = self._files.data_files(folder)
-            own = [file for file in files if _spark_name(file) in _own_files]
+            own = [file for file in files if OWN_FILES in file]
             for file in own:
                 self._files.remove(f"{folder}/{file}")
             if len(own) < len(files) or self._files.exists(f"{folder}/_temporary"):
@@ -215,8 +244,8 @@ class Table:
             rows = rows.withColumn(MONTH, month_key(rows, by_month_of)).hint("rebalance", MONTH)
         name = uuid.uuid4().hex
         folder = f"{self._beside}/staged/{name}"
-        rows.write.save(folder, self.file_format, partitionBy=MONTH if by_month_of else None)
-        _own_files.update(map(_spark_name, self._files.data_files(folder)))
+        writer = rows.write.option("mapreduce.output.basename", OWN_FILES)
+        writer.save(folder, self.file_format, partitionBy=MONTH if by_month_of else None)
         return Staged(name, schema)
 
     def _widened(self, *incoming: StructType) -> StructType:
@@ -233,9 +262,14 @@ class Table:
         schema = self.schema
         return schema.add(MONTH, IntegerType()) if self._state.by_month_of else schema
 
-    def _publish(self, schema: StructType | None, staged: Sequence[Staged], note: dict, **changes: object) -> None:
-        columns, names = None if schema is None else schema.jsonValue(), [rows.name for rows in staged]
-        state = State(self.file_format, self.version + 1, columns, self._state.by_month_of, note, names)
+    def _publish(
+        self, schema: StructType | None, staged: Sequence[Staged], note: dict, **changes: object
+    ) -> None:
+        columns = None if schema is None else schema.jsonValue()
+        names = [rows.name for rows in staged]
+        state = State(
+            self.file_format, self.version + 1, columns, self._state.by_month_of, note, names
+        )
         state = replace(state, **changes)
         self._files.create_json(self._state_file(state.version), asdict(state))
         self._settle(state)
@@ -244,7 +278,7 @@ class Table:
 
     def _settle(self, state: State) -> None:
         """Make the moves of a write that are still due. Doing so twice changes nothing."""
-        files, done = self._files, f"{self._state_file(state.version)}.done"
+        files, done = self._files, self._done_mark(state.version)
         if not files.exists(done):
             for part in state.replaced:
                 old = f"{self._beside}/replaced/{state.version}/{part}"
@@ -268,6 +302,9 @@ class Table:
     def _state_file(self, version: int) -> str:
         return f"{self.state_folder}/{version}.json"
 
+    def _done_mark(self, version: int) -> str:
+        return f"{self.state_folder}/{version}.done"
+
 
 def month_key(rows: DataFrame, name: str) -> Column:
     """The month of a date or time column as ``yyyymm``, whatever the session's time zone."""
@@ -280,7 +317,3 @@ def month_key(rows: DataFrame, name: str) -> Column:
 def _prefix(version: int, number: int | str) -> str:
     """Later files sort first, as plain readers take a folder's columns from its first file."""
     return f"{10**10 - version:010d}-{number}-"
-
-
-def _spark_name(file: str) -> str:
-    return file.rpartition("part-")[2]

@@ -32,7 +32,11 @@ from cupel.transactions import RECORD, RECORD_SCHEMA
 
 
 def start_ingest(
-    lake: Lake, inbox: str, settings: StreamSettings, lines: LineRules = USUAL_LINES, **source_options: object
+    lake: Lake,
+    inbox: str,
+    settings: StreamSettings,
+    lines: LineRules = USUAL_LINES,
+    **source_options: object,
 ) -> StreamingQuery:
     """Append each file under ``inbox`` to bronze exactly once, with its folder and name.
 
@@ -78,7 +82,9 @@ def _load(lake: Lake, rules: LineRules, batch: Batch) -> None:
     with persisted(parsed.withColumn("is_data", rules.is_data()).drop("line_text")) as lines:
         with persisted(_splits(lines)) as splits:
             counts = (F.sum(name).alias(name) for name in ("data_lines", "malformed_lines"))
-            batch.append_once(lake.landed_files, splits.groupBy(*FILE, "path", "status").agg(*counts))
+            batch.append_once(
+                lake.landed_files, splits.groupBy(*FILE, "path", "status").agg(*counts)
+            )
             accepted = splits.where(F.col("status") == "loaded").select(*SPLIT, *FILE, "header")
             sound = lookup(lines.where("is_data"), accepted, SPLIT)
             records = sound.where(~F.col("position").eqNullSafe(F.col("header")))
@@ -100,6 +106,8 @@ def _splits(lines: DataFrame) -> DataFrame:
             after_header(F.col("is_data")).alias("data_lines"),
             after_header(F.col("is_data") & F.isnotnull(REJECT_REASON)).alias("malformed_lines"),
         )
-        .select(*delivered_file(F.col("file_path")), whole_file(F.col("file_path")).alias("path"), "*")
+        .select(
+            *delivered_file(F.col("file_path")), whole_file(F.col("file_path")).alias("path"), "*"
+        )
         .withColumn("status", F.when(malformed_in_file > 0, "refused").otherwise("loaded"))
     )

@@ -46,7 +46,9 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Keep in ``report`` the failures per rule and the surplus copies of each load day."""
     flags = {f"_fails_{number}": rule for number, rule in enumerate(applicable(rules, bronze))}
-    flagged = [Rule(rule.name, F.col(flag), [flag], null_fails=False) for flag, rule in flags.items()]
+    flagged = [
+        Rule(rule.name, F.col(flag), [flag], null_fails=False) for flag, rule in flags.items()
+    ]
 
     def write(batch: Batch) -> None:
         if batch.is_in(report):

@@ -46,14 +46,20 @@ class Batch:
         return last is not None and last >= self.number
 
     def append_once(
-        self, table: Table, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        note: dict | None = None,
+        by_month_of: str | None = None,
     ) -> None:
         """Append ``rows`` unless an earlier attempt did."""
         if not self.is_in(table):
             table.append(rows, self.note | (note or {}), by_month_of)
 
 
-def start(stream: DataFrame, settings: StreamSettings, write: Callable[[Batch], None]) -> StreamingQuery:
+def start(
+    stream: DataFrame, settings: StreamSettings, write: Callable[[Batch], None]
+) -> StreamingQuery:
     """Start calling ``write`` for each batch. It must skip the tables that the batch ``is_in``."""
     spark = stream.sparkSession
 

@@ -20,7 +20,7 @@ from cupel.transactions import LOAD_TS, SENTIMENT, SILVER_TS
 
 
 def first_sightings(rows: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:
-    """The distinct stamped ``rows`` that none of ``tables`` holds. ``key`` tells most rows apart."""
+    """The distinct stamped ``rows`` that none of ``tables`` holds. ``key`` tells most apart."""
     searched = [(table, table.parts_for(rows)) for table in tables if table.exists()]
     stored = [table.read(parts).drop(SILVER_TS, REASON) for table, parts in searched if parts]
     if not stored or not (span := stamp_span(rows)):

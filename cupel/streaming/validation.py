@@ -48,15 +48,23 @@ def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
     Without ``today``, a batch is judged as of the day of its first write, even if a restart
     finishes it on the next. It is read and labelled once.
     """
-    if all(batch.is_in(layer) for layer in (lake.silver, lake.quarantine)):
+    layers = [lake.silver, lake.quarantine]
+    if all([batch.is_in(layer) for layer in layers]):
         return
     begun = lake.dq_metrics.note[JUDGED] if batch.is_in(lake.dq_metrics) else None
-    rows, rules, clock, terms = policy.judge(lake, batch.rows, RunClock.now(lake.spark, today), begun)
-    with persisted(rows), persisted(first_sightings(rows, [lake.silver, lake.quarantine], ID)) as new:
+    rows, rules, clock, terms = policy.judge(
+        lake, batch.rows, RunClock.now(lake.spark, today), begun
+    )
+    with persisted(rows), persisted(first_sightings(rows, layers, ID)) as new:
         if begun is None:
             # The counts go first, while the batch's own rows are not yet among the known ones.
-            add_metrics(lake, metrics_of_arrivals(rows, new, rules), clock, batch.note | {JUDGED: terms})
-        sides = {lake.silver: stamped(passing_rows(new, rules), clock), lake.quarantine: failing_rows(rows, rules)}
+            add_metrics(
+                lake, metrics_of_arrivals(rows, new, rules), clock, batch.note | {JUDGED: terms}
+            )
+        sides = {
+            lake.silver: stamped(passing_rows(new, rules), clock),
+            lake.quarantine: failing_rows(rows, rules),
+        }
         writes = (partial(batch.append_once, *side, by_month_of=LOAD_TS) for side in sides.items())
         run_together(lake.spark, *writes)
 

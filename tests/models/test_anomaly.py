@@ -43,8 +43,12 @@ def test_a_value_never_met_in_training_stands_out(spark):
 def test_every_rare_pattern_counts_however_many_there_are(spark, configure):
     configure({MAX_BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
     number = F.col("number")
-    category = F.when(number < 100, "Toys").when(number < 102, "twice").otherwise(number.cast("string"))
-    rows = frame(spark, [sale()]).withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(30_101))))
+    category = F.when(number < 100, "Toys").when(number < 102, "twice").otherwise(
+        number.cast("string")
+    )
+    rows = frame(spark, [sale()]).withColumn(
+        "number", F.explode(F.sequence(F.lit(0), F.lit(30_101)))
+    )
     rows = rows.withColumn(CATEGORY, category)
     model = AnomalyModel.train(rows)
     assert model.patterns.count() > 60_000

@@ -84,7 +84,9 @@ def test_without_training_rows_every_review_implies_three_stars(spark):
 
 
 def test_portable_model_learns_words_from_labels(spark):
-    rows = [sale(review="Lovely lid", label="positive"), sale(review="Dreadful lid", label="negative")]
+    rows = [
+        sale(review="Lovely lid", label="positive"), sale(review="Dreadful lid", label="negative")
+    ]
     model = portable_sentiment_model(labelled_examples(frame(spark, rows * 10, LABELLED)))()
     assert model(["LOVELY!", "dreadful", "a lid"]) == ["positive", "negative", "neutral"]
 

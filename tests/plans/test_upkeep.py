@@ -31,7 +31,11 @@ PURCHASES = [
 
 
 def files_that_mention(word, root):
-    return [path for path in Path(root).rglob("*.parquet") if word in str(pq.read_table(path).to_pylist())]
+    return [
+        path
+        for path in Path(root).rglob("*.parquet")
+        if word in str(pq.read_table(path).to_pylist())
+    ]
 
 
 @pytest.mark.parametrize("layer", ["changed_verdicts", "silver"])
@@ -61,7 +65,9 @@ def test_erasure_leaves_no_copy_and_changes_no_report(spark, lake, clock):
 
     assert erase_customers(lake, frame(spark, PURCHASES[:2])) == []
     assert not files_that_mention("secret", lake.root)
-    assert bag(lake.silver.read(), CUSTOMER, REVIEW) == {(None, None): 2, ("staying", "Came in a box."): 1}
+    assert bag(lake.silver.read(), CUSTOMER, REVIEW) == {
+        (None, None): 2, ("staying", "Came in a box."): 1
+    }
     assert [report.version for report in reports] == versions
 
     version = lake.bronze.version
@@ -71,7 +77,7 @@ def test_erasure_leaves_no_copy_and_changes_no_report(spark, lake, clock):
 
 def test_copies_from_other_runs_are_listed_for_their_owner_to_delete(spark, lake, clock):
     run_stages(lake, [frame(spark, PURCHASES)], clock)
-    with patch("cupel.sources.table._own_files", set()):
+    with patch("cupel.sources.table.OWN_FILES", "part-of-a-later-run"):
         leftovers = erase_customers(lake, frame(spark, PURCHASES[:1]))
     assert len(leftovers) == 3
     assert {str(path.parent) for path in files_that_mention("secret", lake.root)} == set(leftovers)

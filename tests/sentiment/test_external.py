@@ -120,12 +120,16 @@ def test_finished_chunks_survive_a_failure(spark, lake):
         return ["neutral"] * len(texts)
 
     with pytest.raises(PythonException, match="quota"):
-        label_new_texts(store, rows, batch_model_scorer("model", lambda: fail_after_one_chunk, chunk_texts=2))
+        label_new_texts(
+            store, rows, batch_model_scorer("model", lambda: fail_after_one_chunk, chunk_texts=2)
+        )
     assert store.read().count() == 2
     assert label_new_texts(store, rows, expression_scorer("model", F.lower)).asked == 4
 
 
 def test_the_caller_sets_how_many_tasks_ask_the_scorer(spark, lake):
-    scorer = expression_scorer("task", lambda _: F.spark_partition_id().cast("string"), concurrency=3)
+    scorer = expression_scorer(
+        "task", lambda _: F.spark_partition_id().cast("string"), concurrency=3
+    )
     label_new_texts(lake.labels("task"), reviews(spark, *"abcdefghi"), scorer)
     assert len(bag(lake.labels("task").read(), SENTIMENT)) == 3

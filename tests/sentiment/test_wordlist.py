@@ -72,7 +72,9 @@ def test_scores_match_counting_by_hand(spark, by_join, texts):
 
 
 def test_a_list_too_long_for_the_plan_must_be_joined_on_request(spark):
-    listed = spark.range(MAX_INLINE_WORDS + 1).selectExpr("string(id) AS word", "'negative' AS kind")
+    listed = spark.range(MAX_INLINE_WORDS + 1).selectExpr(
+        "string(id) AS word", "'negative' AS kind"
+    )
     with pytest.raises(ValueError, match="by_join"):
         word_list_scorer(listed)
 

@@ -1,10 +1,12 @@
 """Intermediate results go to storage that all executors share."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from cupel.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from cupel.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder
 from tests.support.rows import bag
 
 
@@ -27,3 +29,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_materialized_rows_are_not_computed_again(spark):
     stored = materialize(spark.range(3).selectExpr("current_timestamp() AS now"), "test")
     assert bag(stored.select("now")) == bag(stored.select("*"))
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    with Workspace(spark, "test") as work:
+        first, second = work.store(spark.range(3)), work.store(spark.range(3))
+        result = materialize(second, "result")
+        work.release(first, result)
+        assert list(map(exists, (first, second, result))) == [False, True, True]
+    assert list(map(exists, (second, result))) == [False, True]

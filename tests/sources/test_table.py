@@ -129,7 +129,9 @@ def test_replaced_rows_leave_the_folder_but_are_not_deleted(table, numbers):
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2])
-@pytest.mark.parametrize(("write", "expected"), [(Table.append, [1, 2, 3]), (Table.overwrite, [2, 3])])
+@pytest.mark.parametrize(
+    ("write", "expected"), [(Table.append, [1, 2, 3]), (Table.overwrite, [2, 3])]
+)
 def test_moves_that_were_cut_short_are_completed(spark, table, numbers, write, expected, moves):
     table.append(numbers(1))
     move, made = Files.move, []

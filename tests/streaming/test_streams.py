@@ -59,7 +59,9 @@ def feed_with_a_stop(feed, job, table):
 def test_routing_equals_the_batch_split(spark, lake, feed, rules, layer):
     feed_with_a_stop(feed, partial(start_routing, lake, today=TODAY), getattr(lake, layer))
     clean, quarantine = split(frame(spark, SALES), rules)
-    assert bag(lake.silver.read().where(f"{SILVER_TS} IS NOT NULL").drop(SENTIMENT, SILVER_TS)) == bag(clean)
+    assert bag(
+        lake.silver.read().where(f"{SILVER_TS} IS NOT NULL").drop(SENTIMENT, SILVER_TS)
+    ) == bag(clean)
     assert bag(lake.quarantine.read().drop(SENTIMENT)) == bag(quarantine)
     counts = dict(quality_metrics(frame(spark, SALES), rules).collect()) | {SEMANTIC_RULE: 0}
     assert keyed(lake.dq_metrics.read(), RULE_NAME, FAILED) == counts
@@ -145,7 +147,9 @@ def test_a_lost_checkpoint_does_not_repeat_rows(spark, lake, settings, tmp_path)
     append_load(lake, frame(spark, [sale(None)], CORE))
     start_routing(lake, lake.bronze.stream(), settings).awaitTermination()
     with pytest.raises(Exception, match="filled by another job"):
-        start_routing(lake, lake.bronze.stream(), StreamSettings(str(tmp_path / "new"))).awaitTermination()
+        start_routing(
+            lake, lake.bronze.stream(), StreamSettings(str(tmp_path / "new"))
+        ).awaitTermination()
     assert lake.quarantine.read().count() == 1
 
 
