@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import bounds_of, lists, run_bounds, starts_run
 from cupel.llm.chunks import GPT2_PATTERN, decoded, encode_in_chunks, encode_parts
-from cupel.llm.tasks import MEGABYTE, block_bounds, ship_library, spread, text_blocks, utf8
+from cupel.llm.documents import MEGABYTE, spread, utf8
+from cupel.llm.tasks import block_bounds, ship_library, text_blocks
 
 # The text whose words are replayed together. A task needs about ten times as much memory.
 REPLAY_BYTES = 12 * MEGABYTE

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import lists, row_keys, run_bounds, sort_groups, structs, window_keys
-from cupel.llm.documents import IDENTITY, identity, without
-from cupel.llm.tasks import spread, text_function
+from cupel.llm.documents import IDENTITY, identity, spread, without
+from cupel.llm.tasks import text_function
 from cupel.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize

@@ -1,22 +1,39 @@
-"""Carrying verdicts back to the documents they are about, and choosing documents to learn from.
+"""Tables of documents: reading their texts, applying verdicts, and choosing some to learn from.
 
 Ids may be null or repeated, so a document is identified by its id and a hash of its text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
-from cupel.llm.tasks import utf8
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
 IDENTITY = ["doc_id", "text_hash"]
 
+MEGABYTE = 1 << 20
+
+
+def utf8(text: Column | str) -> Column:
+    """The bytes of a text; none for a null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out to the cores if it has too few small files to keep them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if MEGABYTE < size < 8 * MEGABYTE * cores and len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, math.ceil(size / MEGABYTE)))
+    return rows
+
 
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a document."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cupel.llm.arrays import bounds_of, lists
 from cupel.llm.chunks import decoded, encode_in_chunks
-from cupel.llm.tasks import MEGABYTE
+from cupel.llm.documents import MEGABYTE
 
 # A worker forgets the chunks that it has encoded when they take more memory than this.
 REMEMBERED_BYTES = 64 * MEGABYTE

@@ -31,7 +31,14 @@ from cupel.llm.ngrams import (
     denominators,
 )
 from cupel.llm.packed import Records, Row, ShardedTable, pack, unpack
-from cupel.llm.vocabulary import FIRST_WORD, START, Vocabulary, word_blocks, write_vocabulary
+from cupel.llm.vocabulary import (
+    FIRST_WORD,
+    START,
+    Vocabulary,
+    WordBlocks,
+    word_blocks,
+    write_vocabulary,
+)
 from cupel.settings import overridden
 from cupel.sources.files import Files
 from cupel.sources.scratch import Workspace, materialize, write_and_reread
@@ -110,11 +117,12 @@ class KatzModel:
         Both are finite. A model of no documents knows only the unknown word, and scores all as 0.
         """
         with overridden(self._spark, packed.SETTINGS), Workspace(self._spark, "katz") as work:
-            blocks = self._encode(work, word_blocks(work, docs, block_words), self.order)
-            scored = self._back_off(work, blocks, self.order)
+            words = word_blocks(work, docs, block_words)
+            blocks = self._encode(work, words, self.order)
+            scored = self._back_off(work, blocks, self.order, tasks=words.tokens // block_words)
             return materialize(scored.select(F.inline(F.arrays_zip(*RESULTS))), "scores")
 
-    def _back_off(self, work: Workspace, blocks: DataFrame, size: int) -> DataFrame:
+    def _back_off(self, work: Workspace, blocks: DataFrame, size: int, tasks: int) -> DataFrame:
         """Score the open tokens by n-grams of this ``size``, and pass the unseen ones down."""
 
         def settle(block: Row, is_seen: np.ndarray, factors: np.ndarray) -> Row:
@@ -127,13 +135,13 @@ class KatzModel:
             return block | {"tokens": tokens, "score": scores + block["score"]}
 
         settled, replies = self._evaluate(
-            work, blocks, size, lambda block: _open_grams(block, size)[0], settle, BLOCKS
+            work, blocks, size, lambda block: _open_grams(block, size)[0], settle, BLOCKS, tasks
         )
         if size == 1:
             return settled
         settled = work.store(settled, **packed.PARQUET)
         work.release(blocks, *replies)
-        return self._back_off(work, settled, size - 1)
+        return self._back_off(work, settled, size - 1, tasks)
 
     def _evaluate(
         self,
@@ -143,8 +151,12 @@ class KatzModel:
         grams_of: Callable[[Row], Records],
         finish: Callable[[Row, np.ndarray, np.ndarray], Row],
         fields: str,
+        tasks: int = 1,
     ) -> tuple[DataFrame, list[DataFrame]]:
-        """``ShardedTable.join`` that hands ``finish`` the ``Order.factors`` of a row's n-grams."""
+        """``ShardedTable.join`` that hands ``finish`` the ``Order.factors`` of a row's n-grams.
+
+        The questions are spread over about so many ``tasks``, even if the table has fewer shards.
+        """
         if size == 1:
             frequencies, probabilities = self._vocabulary.shared_frequencies, self._word_model()
 
@@ -164,7 +176,8 @@ class KatzModel:
             self._table(size).drop("hot_sums"),
             lambda grams: order.value.layout.route(grams),
             lambda shard, grams: order.value.answer(shard, grams),
-            _parts(size),
+            parts=_parts(size),
+            copies=max(tasks // self._orders[size].layout.shards, 1),
         )
         return table.join(work, askers, grams_of, with_answers, fields)
 
@@ -178,7 +191,7 @@ class KatzModel:
         divisor = denominators(frequencies.tokens, freed)
         return lambda seen: np.where(seen > 0, discounts.kept(seen), freed or 1) / divisor
 
-    def _encode(self, work: Workspace, words: DataFrame, order: int) -> DataFrame:
+    def _encode(self, work: Workspace, words: WordBlocks, order: int) -> DataFrame:
         frequencies = self._vocabulary.shared_frequencies
         outcomes = self.train_tokens + self._vocabulary.frequencies.distinct_words + 1
 

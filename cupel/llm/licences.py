@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import let
 from cupel.functions.text import ascii_lower
+from cupel.llm.documents import spread
 from cupel.llm.licence_templates import TEMPLATES, Template
-from cupel.llm.tasks import spread
 
 # Runs of digits, small ASCII letters and non-ASCII characters.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

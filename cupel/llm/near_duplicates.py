@@ -4,12 +4,12 @@ Documents with equal shingle sets become one node. Nodes whose signatures lie wi
 distance share a bucket, and are linked if their full sets confirm it. Only connectivity matters, so
 pairs are never listed:
 
-1. A first round sends each node to one of its buckets. It costs linear time, and unites nearly all
+1. A first pass sends each node to one of its buckets. It costs linear time, and unites nearly all
    of any large family of copies.
-2. The second round is exhaustive. It brings together any two nodes that share a bucket and are not
-   yet connected, which after the first round leaves out the pairs within those families.
+2. The second pass is exhaustive. It brings together any two nodes that share a bucket and are not
+   yet connected, which after the first pass leaves out the pairs within those families.
 
-Both rounds work in tiles of bounded size, however large a bucket is, and emit only spanning links.
+Both passes work in tiles of bounded size, however large a bucket is, and emit only spanning links.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import total
 from cupel.llm import packed
 from cupel.llm.arrays import bounds_of, find_sorted, segment_sums, sort_keys, starts_run
-from cupel.llm.documents import IDENTITY, identity, one_row_each
+from cupel.llm.documents import IDENTITY, identity, one_row_each, spread
 from cupel.llm.minhash import MultiIndex, shingle_sets
-from cupel.llm.tasks import spread, text_function
+from cupel.llm.tasks import in_slices, text_function
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import Workspace, materialize
@@ -40,7 +40,7 @@ NODE_WEIGHT = 256
 SLICE_WEIGHT = 1 << 20
 MAX_SLICE_SHRINKAGE = 32
 
-# In the first round one node in so many visits all its buckets, to tie their slices together.
+# In the first pass one node in so many visits all its buckets, to tie their slices together.
 SCOUT_RATE = 16
 
 # The sets that are compared with a node before checking which others they have connected it to.
@@ -118,7 +118,7 @@ def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     shards = packed.shard_count(nodes.sparkSession, nodes.count() * per_node, packed.SHARD_RECORDS)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, max(2 * packed.SHARD_RECORDS // per_node, 1)):
             keys, order = sort_keys(index.keys(_signatures(batch, index)).ravel())
             holders, is_first = batch["node"].to_numpy()[order // per_node], starts_run(keys)
             yield packed.deal(

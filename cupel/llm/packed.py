@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, pairwise
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import distinct, row_keys, run_bounds, sort_groups
-from cupel.llm.tasks import arrow_schema, ship_library
+from cupel.llm.tasks import arrow_schema, in_slices, ship_library
 from cupel.sources.scratch import FREE_SHUFFLES, Workspace
 
 # The records that a task handles at once.
@@ -128,21 +129,21 @@ def sum_by_key(
     return _map(rows, send, MESSAGES).groupBy("shard").applyInArrow(gather, fields)
 
 
+@dataclass(frozen=True)
 class ShardedTable:
     """A stored table with one packed row per ``shard``, which answers questions about its keys.
 
-    A table of several ``parts`` is partitioned by ``part``, the shard modulo their number. It is
-    joined a part at a time, which divides the shuffle space needed.
+    ``route`` gives the shard of each key, and ``answer`` gets that shard's row, if it has one. A
+    table of several ``parts`` is partitioned by ``part``, the shard modulo their number. It is
+    joined a part at a time, which divides the shuffle space needed. Where the questions far
+    outweigh the table, so many ``copies`` of each shard share them.
     """
 
-    def __init__(
-        self,
-        shards: DataFrame,
-        route: Callable[[Records], np.ndarray],
-        answer: Callable[[Row | None, Records], Sequence[np.ndarray]],
-        parts: int = 1,
-    ):
-        self._shards, self._route, self._answer, self._parts = shards, route, answer, parts
+    shards: DataFrame
+    route: Callable[[Records], np.ndarray]
+    answer: Callable[[Row | None, Records], Sequence[np.ndarray]]
+    parts: int = 1
+    copies: int = 1
 
     def join(
         self,
@@ -157,7 +158,7 @@ class ShardedTable:
         Askers are numbered by ``sender``. One that has no keys gets ``None``. Returns the finished
         rows, and the stored replies that can be released once those have been written.
         """
-        route, schema = self._route, arrow_schema(fields)
+        route, schema = self.route, arrow_schema(fields)
 
         def conclude(asker: pa.Table, replies: pa.Table) -> pa.Table:
             (row,), answers = asker.to_pylist(), None
@@ -171,7 +172,7 @@ class ShardedTable:
 
         stored = [
             work.store(self._replies(askers, keys_of, part), **PARQUET)
-            for part in range(self._parts)
+            for part in range(self.parts)
         ]
         replies = reduce(lambda some, more: some.union(more), stored).groupBy("sender")
         return askers.groupBy("sender").cogroup(replies).applyInArrow(conclude, fields), stored
@@ -179,7 +180,7 @@ class ShardedTable:
     def _replies(
         self, askers: DataFrame, keys_of: Callable[[Row], Records], part: int
     ) -> DataFrame:
-        route, answer, parts = self._route, self._answer, self._parts
+        route, answer, parts = self.route, self.answer, self.parts
         schema = arrow_schema(MESSAGES)
 
         def ask(row: Row) -> pa.RecordBatch:
@@ -199,16 +200,16 @@ class ShardedTable:
             payloads = list(_pack_slices(answers, bounds))
             return pa.table([questions["sender"], questions["shard"], payloads], schema=schema)
 
-        shards = self._shards.where(F.col("part") == part) if parts > 1 else self._shards
-        questions = _map(askers, ask, MESSAGES).groupBy("shard")
-        return shards.groupBy("shard").cogroup(questions).applyInArrow(reply, MESSAGES)
+        shards = self.shards.where(F.col("part") == part) if parts > 1 else self.shards
+        copied = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1))))
+        copy = F.pmod(F.hash("sender"), F.lit(self.copies))
+        questions = _map(askers, ask, MESSAGES).withColumn("copy", copy).groupBy("shard", "copy")
+        return copied.groupBy("shard", "copy").cogroup(questions).applyInArrow(reply, MESSAGES)
 
 
 def _map(rows: DataFrame, compute: Callable[[Row], pa.RecordBatch], fields: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield compute(batch[row : row + 1].to_pylist()[0])
+        return (compute(row.to_pylist()[0]) for row in in_slices(batches, 1))
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(run, fields)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, total
-from cupel.llm.documents import IDENTITY, identity, labelled_sample, without
-from cupel.llm.tasks import spread, text_function
+from cupel.llm.documents import IDENTITY, identity, labelled_sample, spread, without
+from cupel.llm.tasks import text_function
 from cupel.llm.text_statistics import MEASURES, measure
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import Workspace, materialize

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -12,17 +11,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.llm.arrays import run_bounds
+from cupel.llm.documents import MEGABYTE, utf8
 from cupel.sources.files import Files
 from cupel.sources.scratch import scratch_folder
 
-MEGABYTE = 1 << 20
-
 Columns = Mapping[str, object]
 
 _shipped_to: set[str] = set()
@@ -38,8 +36,9 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{scratch_folder(spark, 'library')}.zip"
-    Files(spark, path).create(path, content.getvalue())
-    context.addPyFile(path)
+    files = Files(spark, path)
+    files.create(path, content.getvalue())
+    context.addPyFile(files.url(path))
     _shipped_to.add(context.applicationId)
 
 
@@ -47,21 +46,6 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def utf8(text: Column | str) -> Column:
-    """The bytes of a text; none for a null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table out to the cores if it has too few small files to keep them busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if MEGABYTE < size < 8 * MEGABYTE * cores and len(rows.inputFiles()) < cores:
-        return rows.repartition(min(cores, math.ceil(size / MEGABYTE)))
-    return rows
-
-
 def text_function(
     spark: SparkSession, compute: Callable[[list[bytes]], Columns], fields: str
 ) -> Callable[[Column | str], Column]:
@@ -83,6 +67,13 @@ def text_function(
     return lambda text: function(utf8(text))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``batches``, cut so that none has more than so many ``rows``."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start : start + rows]
+
+
 def block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``block_bytes`` each. A longer text is never cut."""
     sizes = _row_bytes(texts)

@@ -15,7 +15,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from cupel.llm.tasks import spread, text_function
+from cupel.llm.documents import spread
+from cupel.llm.tasks import text_function
 
 # SentencePiece writes a space as this mark. No piece has it after another character.
 SPACE = "▁"

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
 from cupel.llm.arrays import bounds_of, lists
+from cupel.llm.documents import MEGABYTE, utf8
 from cupel.llm.json_tokenizer import worker_tokenizer
-from cupel.llm.tasks import MEGABYTE, Columns, arrow_schema, ship_library, text_blocks, utf8
+from cupel.llm.tasks import Columns, arrow_schema, in_slices, ship_library, text_blocks
 from cupel.llm.wavelet import BitPlane, WaveletMatrix
 from cupel.operators.joins import lookup
 from cupel.settings import overridden
@@ -161,12 +162,11 @@ def _per_shard(
     schema = arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                (shard,) = batch[row : row + 1].to_pylist()
-                planes = [BitPlane(stored, shard["n_tokens"]) for stored in shard["planes"]]
-                found = pa.RecordBatch.from_pydict(compute(shard, WaveletMatrix(planes)), schema)
-                yield found.append_column("shard", pa.array(np.full(len(found), shard["shard"])))
+        for row in in_slices(batches, 1):
+            (shard,) = row.to_pylist()
+            planes = [BitPlane(stored, shard["n_tokens"]) for stored in shard["planes"]]
+            found = pa.RecordBatch.from_pydict(compute(shard, WaveletMatrix(planes)), schema)
+            yield found.append_column("shard", pa.array(np.full(len(found), shard["shard"])))
 
     return shards.mapInArrow(run, f"{fields}, shard long")
 

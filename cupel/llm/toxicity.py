@@ -31,8 +31,8 @@ from cupel.llm.arrays import (
     starts_run,
     structs,
 )
-from cupel.llm.documents import labelled_sample
-from cupel.llm.tasks import MEGABYTE, ship_library, spread, text_blocks, text_function, utf8
+from cupel.llm.documents import MEGABYTE, labelled_sample, spread, utf8
+from cupel.llm.tasks import ship_library, text_blocks, text_function
 from cupel.llm.words import NOT_ALPHANUMERIC, is_any_of, leading_bytes, split_words
 from cupel.sources.scratch import Workspace
 

@@ -7,6 +7,7 @@ one step per distinct count, hence fewer than sqrt(2 * tokens) steps, and can be
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import total
 from cupel.llm import packed
 from cupel.llm.arrays import bounds_of, distinct, find, lists, pick, run_bounds
+from cupel.llm.documents import spread, utf8
 from cupel.llm.packed import Records, Row, ShardedTable, pack, unpack
-from cupel.llm.tasks import arrow_schema, ship_library, spread, text_blocks, utf8
+from cupel.llm.tasks import arrow_schema, ship_library, text_blocks
 from cupel.llm.words import WHITE_SPACE, split_words
 from cupel.sources.scratch import Workspace
 
@@ -30,7 +32,10 @@ END_KEY = 0
 
 BYTES_PER_WORD = 6
 
-BLOCKS = "doc_ids array<long>, lengths array<long>, n_distinct long, words binary, codes binary"
+BLOCKS = (
+    "doc_ids array<long>, lengths array<long>, n_tokens long, n_distinct long, words binary, "
+    "codes binary"
+)
 STEPS = "array<struct<count: long, words: long, earlier: long>>"
 TABLE = f"shard long, keys binary, steps {STEPS}"
 
@@ -57,7 +62,15 @@ class Frequencies(NamedTuple):
         return np.cumsum(self.words)[np.searchsorted(-self.counts[1:], -counts)]
 
 
-def word_blocks(work: Workspace, docs: DataFrame, block_words: int) -> DataFrame:
+class WordBlocks(NamedTuple):
+    """Stored blocks of documents, with their totals of ``tokens`` and of ``distinct`` words."""
+
+    rows: DataFrame
+    tokens: int
+    distinct: int
+
+
+def word_blocks(work: Workspace, docs: DataFrame, block_words: int) -> WordBlocks:
     """Store whole documents in blocks: the block's distinct words, and each token's place there.
 
     Words lie between ASCII white space, with A to Z lower-cased. An end token follows each text.
@@ -72,6 +85,7 @@ def word_blocks(work: Workspace, docs: DataFrame, block_words: int) -> DataFrame
             row = {
                 "doc_ids": lists(block["doc_id"], [0, len(block)]),
                 "lengths": [words.counts + 1],
+                "n_tokens": [len(keys)],
                 "n_distinct": [len(firsts)],
                 "words": [pack([keys[firsts], np.bincount(codes)])],
                 "codes": [pack([codes.astype(np.int64)])],
@@ -81,13 +95,13 @@ def word_blocks(work: Workspace, docs: DataFrame, block_words: int) -> DataFrame
     ship_library(docs.sparkSession)
     texts = spread(docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")))
     blocks = texts.mapInArrow(split, BLOCKS).withColumn("sender", F.monotonically_increasing_id())
-    return work.store(blocks, **packed.PARQUET)
+    stored = work.store(blocks, **packed.PARQUET)
+    return WordBlocks(stored, *stored.agg(total("n_tokens"), total("n_distinct")).first())
 
 
-def write_vocabulary(work: Workspace, blocks: DataFrame, folder: str, shard_records: int) -> int:
+def write_vocabulary(work: Workspace, blocks: WordBlocks, folder: str, shard_records: int) -> int:
     """Count the words of ``word_blocks`` into a new ``folder``. Returns its number of shards."""
-    (entries,) = blocks.agg(total("n_distinct")).first()
-    shards = packed.shard_count(blocks.sparkSession, entries, shard_records)
+    shards = packed.shard_count(blocks.rows.sparkSession, blocks.distinct, shard_records)
 
     def counted_words(block: Row) -> tuple[Records, np.ndarray]:
         records = unpack(block["words"])
@@ -100,7 +114,7 @@ def write_vocabulary(work: Workspace, blocks: DataFrame, folder: str, shard_reco
         return {"keys": pack(keys[:, order]), "steps": [(*step, 0) for step in steps]}
 
     summed = packed.sum_by_key(
-        blocks.select("words"),
+        blocks.rows.select("words"),
         counted_words,
         lambda keys: packed.shard_of(keys[0], shards),
         by_frequency,
@@ -140,12 +154,13 @@ class Vocabulary:
             places = find(unpack(shard["keys"])[0].view(np.uint64), keys[0].view(np.uint64))
             return [pick(ids, places, UNKNOWN)]
 
+        self._shards = shards
         self._table = ShardedTable(stored, lambda keys: packed.shard_of(keys[0], shards), ids_of)
 
     def encode(
         self,
         work: Workspace,
-        blocks: DataFrame,
+        blocks: WordBlocks,
         finish: Callable[[Row, np.ndarray], Row],
         fields: str,
     ) -> DataFrame:
@@ -154,9 +169,10 @@ class Vocabulary:
         def translate(block: Row, ids: Records) -> Row:
             return finish(block, ids[0][unpack(block["codes"])[0]])
 
-        encoded, replies = self._table.join(
-            work, blocks, lambda block: unpack(block["words"])[:1], translate, fields
+        copies = max(blocks.distinct // (self._shards * packed.SHARD_RECORDS), 1)
+        encoded, replies = replace(self._table, copies=copies).join(
+            work, blocks.rows, lambda block: unpack(block["words"])[:1], translate, fields
         )
         encoded = work.store(encoded, **packed.PARQUET)
-        work.release(blocks, *replies)
+        work.release(blocks.rows, *replies)
         return encoded
