@@ -23,6 +23,7 @@ from cupel.sources.table import MissingTableError, SchemaConflictError
 REFUSALS = (
     AlreadyLoadedError,
     AnalysisException,
+    FileExistsError,
     ForeignTableError,
     LateLoadError,
     MalformedCsvError,

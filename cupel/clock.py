@@ -25,3 +25,11 @@ class RunClock:
         return cls(
             datetime.now(timezone.utc), today or spark.sql("SELECT current_date()").first()[0]
         )
+
+    @classmethod
+    def from_note(cls, note: dict) -> RunClock:
+        return cls(datetime.fromisoformat(note["started"]), date.fromisoformat(note["today"]))
+
+    def as_note(self) -> dict:
+        """The clock as a table's note can keep it, for a restart to go on under the same one."""
+        return {"started": self.started.isoformat(), "today": self.today.isoformat()}

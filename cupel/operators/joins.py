@@ -42,22 +42,28 @@ def lookup(
     return salted_join(rows, stored, keys, hot_keys(rows, keys), how)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
+def fits_broadcast(stored: DataFrame, rows: int | None = None) -> bool:
     """Whether the uncompressed values of ``stored`` are within ``MAX_BROADCAST_BYTES``.
 
-    File sizes would not prove that, as repeated values compress to almost nothing. Values are read
-    only if the number of rows doesn't settle it.
+    File sizes would not prove that, as repeated values compress to almost nothing. The values of a
+    large table are read only if its number of ``rows`` doesn't settle it.
     """
+    limit = MAX_BROADCAST_BYTES.of(stored.sparkSession)
     row_bytes = ROW_BYTES + VALUE_BYTES * len(stored.columns)
-    bytes_left = MAX_BROADCAST_BYTES.of(stored.sparkSession) - stored.count() * row_bytes
     lengths = [
         total(F.octet_length(column(field.name).cast("string")))
         for field in stored.schema
         if not isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
     ]
-    if lengths and bytes_left >= 0:
-        bytes_left -= sum(stored.agg(*lengths).first())
-    return bytes_left >= 0
+    if not lengths or estimated_bytes(stored) > limit:
+        if (stored.count() if rows is None else rows) * row_bytes > limit:
+            return False
+    return not lengths or sum(stored.agg(F.count("*") * row_bytes, *lengths).first()) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of ``rows``, which runs no job and proves nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

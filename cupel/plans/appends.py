@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.duplicates import new_rows
+from cupel.operators.duplicates import deduplicate, new_rows
 from cupel.operators.joins import fits_broadcast
-from cupel.sources.table import Table
+from cupel.operators.validation import REASON
+from cupel.plans.stamps import stamp_literal, stamp_of
+from cupel.sources.table import Table, month_key
+from cupel.transactions import LOAD_TS, SILVER_TS
 
 
 class ForeignTableError(RuntimeError):
@@ -34,11 +38,32 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def unseen_rows(
-    rows: DataFrame, known: DataFrame, key: str, ignore: Sequence[str] = ()
+    rows: DataFrame, tables: Sequence[Table], dated_by: str, key: str, ignore: Sequence[str] = ()
 ) -> DataFrame:
-    """``new_rows``. Unless they are many, only known rows that share their ``key`` are shuffled."""
+    """The distinct ``rows`` that none of ``tables`` holds, however long ago it was written.
+
+    Copies agree in the date or stamp ``dated_by``, so of a table partitioned by it only the months
+    of ``rows`` are read. They also agree in ``key``, and unless ``rows`` are too many to broadcast
+    its hashes, only stored rows that share one are shuffled.
+    """
+    tables = [table for table in tables if table.exists()]
+    is_by_load = dated_by == LOAD_TS
+    ends = [F.min(LOAD_TS).alias("first"), F.max(LOAD_TS).alias("last")] if is_by_load else []
+    by_month = rows.groupBy(month_key(rows, dated_by).alias("key"))
+    months = by_month.agg(F.count("*").alias("rows"), *ends).collect() if tables else []
+    if not months:
+        return deduplicate(rows, ignore)
+    keys = [month.key for month in months]
+    stored = (table.read(table.parts_for(dated_by, keys)) for table in tables)
+    known = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), stored)
+    known = known.drop(SILVER_TS, REASON)
+    if is_by_load:
+        # Within a month, Parquet's statistics let Spark skip the files of other loads.
+        span = min(month.first for month in months), max(month.last for month in months)
+        first, last = (stamp_literal(stamp_of(end, rows), rows) for end in span)
+        known = known.where(F.col(LOAD_TS).between(first, last))
     wanted = rows.select(F.xxhash64(key).alias("_wanted"))
-    if fits_broadcast(wanted):
+    if fits_broadcast(wanted, sum(month.rows for month in months)):
         known = known.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "semi")
     return new_rows(rows, known, ignore)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
-from cupel.operators.duplicates import deduplicate, latest_versions
+from cupel.operators.duplicates import latest_versions
 from cupel.operators.joins import lookup
 from cupel.operators.metrics import quality_metrics
 from cupel.operators.revenue import daily_revenue, restated_days
@@ -27,7 +27,7 @@ from cupel.plans.silver import add_metrics, stamped
 from cupel.plans.stamps import stamp_literal, stamp_of
 from cupel.sources.scratch import materialize
 from cupel.sources.table import Table, month_key
-from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT, SILVER_TS
+from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT
 
 PROCESSED_THROUGH = "processed_through"
 PROCESSED_ROWS = "processed_rows"
@@ -94,7 +94,8 @@ def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) ->
         rows, contested = offered, []
         if table.exists():
             listed = lookup(months.read(), entries.select("key"), ["key"], "left_semi")
-            contested = table.months(listed.select("month"))
+            keys = [month for (month,) in listed.select("month").distinct().collect()]
+            contested = table.parts_for(LOAD_TS, keys)
         if contested:
             both = offered.unionByName(table.read(contested), allowMissingColumns=True)
             rows = latest_versions(both, [ID], LOAD_TS)
@@ -119,9 +120,7 @@ def refresh_daily_revenue(report: Table, bronze: DataFrame, rules: Sequence[Rule
 def new_records(rows: DataFrame, silver: Table, policy: Policy) -> DataFrame:
     """The first arrival of each record of ``rows`` that ``silver`` lacks."""
     ignore = [*ARRIVAL, SENTIMENT, *policy.ignore]
-    if not silver.exists():
-        return deduplicate(rows, ignore)
-    return unseen_rows(rows, silver.read(silver.parts_for(rows)).drop(SILVER_TS), ID, ignore)
+    return unseen_rows(rows, [silver], DATE, ID, ignore)
 
 
 def merged_through(table: Table) -> str | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,16 +67,8 @@ class Policy:
         A job that finishes what another has ``begun`` passes that one's terms. Judged as of another
         day, or with a label that has come in since, a row could end up in two layers or in none.
         """
-        if begun:
-            clock = RunClock(
-                datetime.fromisoformat(begun["started"]), date.fromisoformat(begun["today"])
-            )
-        terms = {
-            "started": clock.started.isoformat(),
-            "today": clock.today.isoformat(),
-            "policy": self.describe(clock.today),
-            "labels": None,
-        }
+        clock = RunClock.from_note(begun) if begun else clock
+        terms = clock.as_note() | {"policy": self.describe(clock.today), "labels": None}
         if begun and begun["policy"] != terms["policy"]:
             raise PolicyChangedError(f"finish the last run under its own policy: {begun['policy']}")
         if self.scorer and not self.scorer.repeatable and REVIEW in rows.columns:

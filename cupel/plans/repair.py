@@ -26,7 +26,8 @@ from cupel.transactions import LOAD_TS, SILVER_TS
 def roll_back_replays(lake: Lake, clock: RunClock, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
     """Take out of bronze every load that only repeats earlier records, then rebuild the rest.
 
-    The loads are recorded in ``removed_loads`` first. Only the files holding them are rewritten.
+    The loads are recorded in ``removed_loads`` first. Only the files holding them are rewritten. A
+    rollback that stopped is completed by running it again.
     """
     require_mode(lake, Mode.FULL_RUNS, Mode.MERGES)
     replays = materialize(replayed_loads(lake.bronze.read()).where("is_full_replay"), "replays")

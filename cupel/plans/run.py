@@ -45,6 +45,7 @@ class RunOutputs(NamedTuple):
 
 
 class IncrementOutputs(NamedTuple):
+    clock: RunClock
     bronze: Intake
     gold: GoldOutputs
 
@@ -87,17 +88,20 @@ def run_increment(
     """The recurring job: load ``deliveries``, merge just their rows, and add them to the reports.
 
     ``name``, such as the day, tells a restart from the next run. Under the last run's name nothing
-    is loaded again, and whatever that run left undone is finished.
+    is loaded again, and whatever that run left undone is finished under its own clock.
     """
     require_mode(lake, Mode.MERGES)
-    intake = Intake([], {})
-    if lake.bronze.note.get(LAST_INCREMENT) != name:
+    clock, last = clock or RunClock.now(lake.spark), lake.bronze.note.get(LAST_INCREMENT)
+    if last and last["name"] == name:
+        intake, clock = Intake([], {}), RunClock.from_note(last)
+    else:
         for delivery in deliveries:
             if isinstance(delivery, DataFrame) and LOAD_TS in delivery.columns:
                 require_later(delivery, lake.silver)
-        intake = ingest_all(lake, deliveries, note={LAST_INCREMENT: name})
-    merge_new_records(lake, clock or RunClock.now(lake.spark), policy, bronze_or_empty(lake))
-    return IncrementOutputs(intake, refresh_gold(lake))
+        note = {LAST_INCREMENT: {"name": name, **clock.as_note()}}
+        intake = ingest_all(lake, deliveries, note=note)
+    merge_new_records(lake, clock, policy, bronze_or_empty(lake))
+    return IncrementOutputs(clock, intake, refresh_gold(lake))
 
 
 def resume(lake: Lake, today: date | None = None, policy: Policy = DEFAULT_POLICY) -> GoldOutputs:
@@ -137,7 +141,7 @@ def require_mode(lake: Lake, *allowed: Mode) -> Mode:
     """The lake's mode, which must be ``allowed``. A lake without silver takes the first."""
     notes = [layer.note for layer in _validated_layers(lake) if layer.exists()]
     mode = allowed[0]
-    if any(PROCESSED_THROUGH in note for note in notes):
+    if LAST_INCREMENT in lake.bronze.note or any(PROCESSED_THROUGH in note for note in notes):
         mode = Mode.MERGES
     if any(key.startswith("stream:") for note in notes for key in note):
         mode = Mode.STREAM

@@ -31,9 +31,8 @@ def incremental_run_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     is_first, is_last = shop.loaded_before(shop.YEAR_START), ~shop.loaded_before(shop.MONTH_START)
     increments = [[bronze.where(is_new)] for is_new in (is_first, ~is_first & ~is_last, is_last)]
     for number, deliveries in enumerate([*increments, []], start=1):
-        clock = shop.clock(spark)
-        run_increment(lake, f"run {number}", deliveries, clock)
-        log.add(increment_totals(lake, clock))
+        run = run_increment(lake, f"run {number}", deliveries, shop.clock(spark))
+        log.add(increment_totals(lake, run.clock))
     return log.table()
 
 

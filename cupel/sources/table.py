@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,15 +143,11 @@ class Table:
             return None
         return self.read(pathGlobFilter=f"{_prefix(self._state.version, number)}*")
 
-    def parts_for(self, rows: DataFrame) -> list[str]:
-        """The stored parts that could hold copies of ``rows``: their months, if it has months."""
-        if not self.state.by_month_of:
+    def parts_for(self, dated_by: str, months: Iterable[int]) -> list[str]:
+        """The stored parts that can hold rows whose ``month_key`` of a column is in ``months``."""
+        if self.state.by_month_of != dated_by:
             return [WHOLE]
-        return self.months(rows.select(month_key(rows, self._state.by_month_of)))
-
-    def months(self, keys: DataFrame) -> list[str]:
-        """The stored folders of the months in a column of ``month_key`` values."""
-        wanted = {f"{MONTH}={month}" for (month,) in keys.distinct().collect()}
+        wanted = {f"{MONTH}={month}" for month in months}
         return sorted(wanted.intersection(self._files.names(self.path)))
 
     def files_with(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -166,9 +162,8 @@ class Table:
 
     def append_staged(self, staged: Sequence[Staged], note: dict | None = None) -> None:
         """Add all the ``staged`` rows in one write."""
-        self._publish(
-            self._widened(*(rows.schema for rows in staged)), staged, self.note | (note or {})
-        )
+        schema = self._widened(*(rows.schema for rows in staged))
+        self._publish(schema, staged, self.note | (note or {}), [], self._state.by_month_of)
 
     def append(
         self, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
@@ -191,9 +186,7 @@ class Table:
         schema = self._widened(rows.schema)
         by_month_of = self._state.by_month_of if self.exists() else by_month_of
         staged = [self._stage(rows, schema, by_month_of)]
-        self._publish(
-            schema, staged, self.note | (note or {}), replaced=parts, by_month_of=by_month_of
-        )
+        self._publish(schema, staged, self.note | (note or {}), parts, by_month_of)
 
     def overwrite(
         self, rows: DataFrame, note: dict | None = None, keep_schema: bool = False
@@ -204,19 +197,13 @@ class Table:
             schema = self.schema
             if added := self._widened(rows.schema).names[len(schema) :]:
                 raise SchemaConflictError(f"{self.path} has no column {', '.join(added)}")
-        self._publish(
-            schema,
-            [self._stage(rows, schema, None)],
-            note or {},
-            replaced=[WHOLE],
-            by_month_of=None,
-        )
+        self._publish(schema, [self._stage(rows, schema, None)], note or {}, replaced=[WHOLE])
         return self.read()
 
     def clear(self) -> None:
         """Make the table count as never written. Its folder is gone afterwards."""
         if self.exists():
-            self._publish(None, [], {}, replaced=[WHOLE], by_month_of=None)
+            self._publish(None, [], {}, replaced=[WHOLE])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or unfinished writes, for the owner's retention job."""
@@ -263,14 +250,19 @@ class Table:
         return schema.add(MONTH, IntegerType()) if self._state.by_month_of else schema
 
     def _publish(
-        self, schema: StructType | None, staged: Sequence[Staged], note: dict, **changes: object
+        self,
+        schema: StructType | None,
+        staged: Sequence[Staged],
+        note: dict,
+        replaced: Sequence[str],
+        by_month_of: str | None = None,
     ) -> None:
+        if not self.exists() and self._files.names(self.path):
+            raise FileExistsError(f"{self.path} holds files that are not this table's")
         columns = None if schema is None else schema.jsonValue()
         names = [rows.name for rows in staged]
-        state = State(
-            self.file_format, self.version + 1, columns, self._state.by_month_of, note, names
-        )
-        state = replace(state, **changes)
+        version = self.version + 1
+        state = State(self.file_format, version, columns, by_month_of, note, names, replaced)
         self._files.create_json(self._state_file(state.version), asdict(state))
         self._settle(state)
         for name in names:

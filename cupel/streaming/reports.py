@@ -19,10 +19,9 @@ from cupel.operators.metrics import RULE_NAME, metrics_of_arrivals
 from cupel.operators.revenue import daily_revenue
 from cupel.operators.rules import Rule, applicable
 from cupel.operators.validation import passing_rows
-from cupel.plans.appends import add_to_totals, persisted
+from cupel.plans.appends import add_to_totals, persisted, unseen_rows
 from cupel.sources.table import Table
 from cupel.streaming.runner import Batch, StreamSettings, start
-from cupel.streaming.state import first_sightings
 from cupel.transactions import AMOUNT, DATE, LOAD_TS, load_day
 
 
@@ -70,5 +69,5 @@ def _record(bronze: DataFrame) -> Column:
 def _remember(batch: Batch, report: Table, rows: DataFrame) -> DataFrame:
     """Those distinct fingerprinted ``rows`` that are new to ``report``."""
     seen = Table(report.spark, f"{report.path}_seen/{batch.stream_id}", report.file_format)
-    batch.append_once(seen, first_sightings(rows, [seen], "record"), by_month_of=LOAD_TS)
+    batch.append_once(seen, unseen_rows(rows, [seen], LOAD_TS, "record"), by_month_of=LOAD_TS)
     return seen.last_appended()

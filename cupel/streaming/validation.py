@@ -1,4 +1,7 @@
-"""Validate bronze rows as they arrive."""
+"""Validate bronze rows as they arrive.
+
+Copies are found in the stored tables, without stream state or watermarks, so no row is too late.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from cupel.clock import RunClock
 from cupel.operators.metrics import metrics_of_arrivals
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
-from cupel.plans.appends import persisted
+from cupel.plans.appends import persisted, unseen_rows
 from cupel.plans.incremental import new_records
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
@@ -21,8 +24,7 @@ from cupel.plans.policy import DEFAULT_POLICY, JUDGED, Policy
 from cupel.plans.silver import add_metrics, stamped
 from cupel.sources.table import Table
 from cupel.streaming.runner import Batch, StreamSettings, start
-from cupel.streaming.state import first_sightings
-from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS
+from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT
 
 
 def start_routing(
@@ -55,7 +57,7 @@ def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
     rows, rules, clock, terms = policy.judge(
         lake, batch.rows, RunClock.now(lake.spark, today), begun
     )
-    with persisted(rows), persisted(first_sightings(rows, layers, ID)) as new:
+    with persisted(rows), persisted(unseen_rows(rows, layers, LOAD_TS, ID, [SENTIMENT])) as new:
         if begun is None:
             # The counts go first, while the batch's own rows are not yet among the known ones.
             add_metrics(

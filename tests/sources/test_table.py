@@ -110,9 +110,9 @@ def test_only_the_months_of_some_rows_are_read(spark, table):
 
     table.append(dated(date(2024, 3, 1), date(2025, 3, 1), None), by_month_of="day")
     table.append(dated(date(2025, 3, 31)))
-    near = table.read(table.parts_for(dated(date(2025, 3, 9), date(2030, 1, 1), None)))
+    near = table.read(table.parts_for("day", [202503, 203001, 0]))
     assert values(near, "day") == [None, date(2025, 3, 1), date(2025, 3, 31)]
-    assert table.read(table.parts_for(dated())).isEmpty()
+    assert table.read(table.parts_for("day", [])).isEmpty()
     assert table.read().columns == ["n", "day"]
 
 
@@ -174,3 +174,10 @@ def test_a_state_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_json(path, {"writer": "second"})
     assert files.read_json(path) == {"writer": "first"}
+
+
+def test_a_folder_of_other_files_is_not_taken_over(table, numbers):
+    numbers(1).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.overwrite(numbers(2))
+    assert plainly_read(table) == [1]

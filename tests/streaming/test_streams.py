@@ -10,10 +10,10 @@ from cupel import Policy, split
 from cupel.operators.duplicates import deduplicate
 from cupel.operators.metrics import FAILED, RULE_NAME, quality_metrics
 from cupel.operators.revenue import daily_revenue
+from cupel.plans.appends import unseen_rows
 from cupel.plans.bronze import append_load
 from cupel.streaming.reports import start_daily_metrics, start_daily_revenue
 from cupel.streaming.runner import StreamSettings
-from cupel.streaming.state import first_sightings
 from cupel.streaming.validation import start_deduplication, start_routing
 from cupel.transactions import ID, LOAD_TS, SEMANTIC_RULE, SENTIMENT, SILVER_TS, field_rules
 from tests.support.faults import stopping_at
@@ -70,7 +70,8 @@ def test_routing_equals_the_batch_split(spark, lake, feed, rules, layer):
 def test_one_old_stamp_reads_back_its_own_month_only(spark, lake):
     year = [sale(loaded=f"2025-{month:02d}-01") for month in range(1, 13)]
     lake.silver.append(frame(spark, year), by_month_of=LOAD_TS)
-    new = first_sightings(frame(spark, [year[0], sale(loaded="2025-12-02")]), [lake.silver], ID)
+    batch = frame(spark, [year[0], sale(loaded="2025-12-02")])
+    new = unseen_rows(batch, [lake.silver], LOAD_TS, ID)
     assert (len(new.inputFiles()), new.count()) == (2, 1)
 
 
