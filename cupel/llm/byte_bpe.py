@@ -93,7 +93,7 @@ class Codec:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        # Making such a token can enable a merge of lower rank, which then goes before its others.
+        # The tokens that are part of one with a lower rank.
         self.enables_earlier = {part for *parts, rank in merges for part in parts if rank < part}
         left, right, self._ranks = np.array([*merges, (self.size + 1, 0, NO_MERGE)]).T.copy()
         self._pairs = left << 32 | right
@@ -154,12 +154,13 @@ class _Replay:
             at = listed[starts_run(listed) & (self.rank_at[listed] == rank)]
             if not len(at):
                 continue
-            if rank in self.codec.enables_earlier:
+            apart = self._without_overlaps(at)
+            if rank in self.codec.enables_earlier and self._enables_earlier(apart, rank):
                 is_leftmost = starts_run(self.word_at[at])
                 self._index(at[~is_leftmost])
                 self._merge(at[is_leftmost], rank)
             else:
-                self._merge(self._without_overlaps(at), rank)
+                self._merge(apart, rank)
         left = self.symbols[self.symbols != self.gone]
         walls = np.flatnonzero(left == self.wall)
         return lists(left[left != self.wall], walls - np.arange(len(walls)))
@@ -199,6 +200,20 @@ class _Replay:
         chain_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, numbers))
         return at[(numbers - chain_start) % 2 == 0]
 
+    def _enables_earlier(self, at: np.ndarray, rank: int) -> bool:
+        """Whether merging these pairs from left to right ever makes a pair of lower rank.
+
+        That pair must go first, so words then advance one merge at a time. Ranks that come straight
+        from training never lead to this.
+        """
+        following, merged = self.after[self.after[at]], np.full(len(at), rank)
+        follows_merge = np.append(False, following[:-1] == at[1:])
+        left = np.where(follows_merge, rank, self.symbols[self.before[at]])
+        made = self.codec.merge_ranks(
+            np.append(left, merged), np.append(merged, self.symbols[following])
+        )
+        return bool(((made != NO_MERGE) & (made < rank)).any())
+
     def _merge(self, at: np.ndarray, rank: int) -> None:
         right = self.after[at]
         following = self.after[right]

@@ -4,6 +4,7 @@ import base64
 import random
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -66,6 +67,15 @@ def test_replay_is_exact_when_merges_enable_others_of_lower_rank(tmp_path, seed)
     assert ids.to_pylist() == list(map(tiktoken_encoding(path, pattern).encode_ordinary, texts))
 
 
+def test_a_very_long_word_takes_few_steps():
+    path, text = tokenizer_path(RANKS), "ab" * 50_000 + "日本語" * 10_000 + "e" * 50_000
+    codec = Codec(Path(path).read_bytes())
+    with patch.object(codec, "merge_ranks", wraps=codec.merge_ranks) as lookups:
+        (ids,) = codec.encode([text.encode()]).to_pylist()
+    assert ids == tiktoken_encoding(path).encode_ordinary(text)
+    assert lookups.call_count < 100
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
     rows = frame(
         spark,
