@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
-from cupel.operators.joins import lookup
+from cupel.operators.joins import estimated_bytes, lookup
 from cupel.sources.scratch import materialize
 
 IDENTITY = ["doc_id", "text_hash"]
@@ -29,7 +29,7 @@ def utf8(text: Column | str) -> Column:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table out to the cores if it has too few small files to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     if MEGABYTE < size < 8 * MEGABYTE * cores and len(rows.inputFiles()) < cores:
         return rows.repartition(min(cores, math.ceil(size / MEGABYTE)))
     return rows

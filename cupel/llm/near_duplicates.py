@@ -183,6 +183,10 @@ def _fair_slice_weight(members: DataFrame, limit: int) -> int:
     return min(limit, max(weight // tasks, limit // MAX_SLICE_SHRINKAGE, 1))
 
 
+def _slices(weight: Column, nodes: Column, slice_weight: int) -> Column:
+    return F.least(F.ceil(weight / slice_weight), nodes)
+
+
 def _first_tiles(
     work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int
 ) -> DataFrame:
@@ -190,7 +194,8 @@ def _first_tiles(
     least = homes.groupBy("node").agg(F.min("home").alias("home"), F.lit(0).alias("trip"))
     scouts = homes.where(F.xxhash64("node") % SCOUT_RATE == 0).withColumn("trip", F.lit(1))
     visits = work.store(least.unionByName(scouts).join(labels, "node"))
-    sizes = visits.groupBy("home").agg(F.ceil(F.sum("weight") / slice_weight).alias("slices"))
+    slices = _slices(F.sum("weight"), F.count("*"), slice_weight)
+    sizes = visits.groupBy("home").agg(slices.alias("slices"))
     number = F.pmod(F.xxhash64("node", "trip"), "slices")
     return lookup(visits, work.store(sizes), ["home"]).select(
         "home", number.alias("low"), number.alias("high"), "node", "component"
@@ -205,15 +210,16 @@ def _all_tiles(
     The other nodes fill the home's first slices, and a tile pairs one of those with a later one.
     """
     visits = work.store(homes.join(labels, "node"))
-    heaviest = F.max(F.struct("weight", "component"))
+    main = F.max(F.struct("weight", "nodes", "component"))
+    other_weight, other_nodes = F.sum("weight") - main.weight, F.sum("nodes") - main.nodes
     sizes = (
         visits.groupBy("home", "component")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
         .groupBy("home")
         .agg(
-            heaviest["component"].alias("main"),
-            F.ceil(heaviest["weight"] / slice_weight).alias("main_slices"),
-            F.ceil((F.sum("weight") - heaviest["weight"]) / slice_weight).alias("other_slices"),
+            main.component.alias("main"),
+            _slices(main.weight, main.nodes, slice_weight).alias("main_slices"),
+            _slices(other_weight, other_nodes, slice_weight).alias("other_slices"),
         )
     )
     is_main, draw = F.col("component") == F.col("main"), F.xxhash64("node")
