@@ -8,6 +8,8 @@ as an empty one, and the deduplication keeps one copy of a repeated row.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from cupel.llm.queries import (
     training_labels,
 )
 from cupel.llm.toxicity import ToxicityModel
+from cupel.settings import session_builder
 from cupel.sources.scratch import Workspace, materialize
 
 
@@ -74,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, work.store(stage(spark, docs, sf_dir))
             work.release(previous)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter a corpus and write its token ids as Parquet.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

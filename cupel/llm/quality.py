@@ -22,6 +22,7 @@ from cupel.llm.documents import IDENTITY, identity, labelled_sample, spread, wit
 from cupel.llm.tasks import text_function
 from cupel.llm.text_statistics import MEASURES, measure
 from cupel.operators.joins import lookup
+from cupel.sources.files import Files
 from cupel.sources.scratch import Workspace, materialize
 
 # The classifier is linear in each measure between these values.
@@ -71,6 +72,16 @@ class QualityModel:
         good_share = (outcomes.sum() + 1) / (len(outcomes) + 2)
         return cls(_regress(_features(measures), outcomes), good_share)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        saved = Files(spark, path).read_json(path)
+        return cls(np.array(saved["weights"]), saved["good_share"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new JSON file. Priors come from the corpus that is scored."""
+        saved = {"weights": self.weights.tolist(), "good_share": self.good_share}
+        Files(spark, path).create_json(path, saved)
+
     def score(
         self, docs: DataFrame, levels: Levels = (), threshold: float = THRESHOLD
     ) -> DataFrame:

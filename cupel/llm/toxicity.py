@@ -34,6 +34,7 @@ from cupel.llm.arrays import (
 from cupel.llm.documents import MEGABYTE, labelled_sample, spread, utf8
 from cupel.llm.tasks import ship_library, text_blocks, text_function
 from cupel.llm.words import NOT_ALPHANUMERIC, is_any_of, leading_bytes, split_words
+from cupel.sources.files import Files
 from cupel.sources.scratch import Workspace
 
 SENTENCE_ENDS = b".!?\n"
@@ -83,6 +84,16 @@ class ToxicityModel:
             weights, leak = _train(bags.toArrow().sort_by("order").flatten(), len(cues))
         return cls(cues[weights > 0], weights[weights > 0], leak)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        saved = Files(spark, path).read_json(path)
+        return cls(np.array(saved["cues"], np.uint64), np.array(saved["weights"]), saved["leak"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new JSON file."""
+        saved = {"cues": self.cues.tolist(), "weights": self.weights.tolist(), "leak": self.leak}
+        Files(spark, path).create_json(path, saved)
+
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Per row: ``doc_id``, ``score``, whether it is ``toxic``, and the offending ``sentences``.
 

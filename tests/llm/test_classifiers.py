@@ -19,6 +19,11 @@ def labels(spark, name, marks):
     return frame(spark, list(enumerate(map(int, marks))), f"doc_id long, {name} int")
 
 
+def saved_and_loaded(spark, model, folder):
+    model.save(spark, f"{folder}/model.json")
+    return type(model).load(spark, f"{folder}/model.json")
+
+
 def forum(seed, count):
     """Texts, each with its one insulting sentence or with None."""
     chance, posts = random.Random(seed), []
@@ -49,15 +54,17 @@ def crawl(seed, count):
 
 
 @pytest.fixture(scope="module")
-def toxicity(spark):
+def toxicity(spark, tmp_path_factory):
     texts, insults = zip(*forum(0, 400))
-    return ToxicityModel.fit(documents(spark, texts), labels(spark, "toxic", map(bool, insults)))
+    model = ToxicityModel.fit(documents(spark, texts), labels(spark, "toxic", map(bool, insults)))
+    return saved_and_loaded(spark, model, tmp_path_factory.mktemp("toxicity"))
 
 
 @pytest.fixture(scope="module")
-def quality(spark):
+def quality(spark, tmp_path_factory):
     texts, is_good = zip(*crawl(0, 400))
-    return QualityModel.fit(documents(spark, texts), labels(spark, "quality", is_good))
+    model = QualityModel.fit(documents(spark, texts), labels(spark, "quality", is_good))
+    return saved_and_loaded(spark, model, tmp_path_factory.mktemp("quality"))
 
 
 def test_document_labels_suffice_to_locate_sentences(spark, toxicity):
