@@ -27,6 +27,9 @@ def local_session(shared_folder: Path) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
+    # A checksum file beside every tiny file would cost a quarter of each write.
+    file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    file_system.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
     if spark.conf.get(SHARED_FOLDER_SETTING, None) is None:
         spark.sparkContext.setCheckpointDir(str(shared_folder))
     return spark
