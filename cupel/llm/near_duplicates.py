@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
 from cupel.llm import packed
-from cupel.llm.arrays import bounds_of, find_sorted, segment_sums, sort_keys, starts_run
+from cupel.llm.arrays import bounds_of, find_sorted, mix, segment_sums, sort_keys, starts_run
 from cupel.llm.documents import IDENTITY, identity, one_row_each, spread
 from cupel.llm.minhash import MultiIndex, shingle_sets
 from cupel.llm.tasks import in_slices, text_function
@@ -120,14 +120,13 @@ def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, max(2 * packed.SHARD_RECORDS // per_node, 1)):
             keys, order = sort_keys(index.keys(_signatures(batch, index)).ravel())
-            holders, is_first = batch["node"].to_numpy()[order // per_node], starts_run(keys)
-            yield packed.deal(
-                [keys[is_first], holders[is_first]], packed.shard_of(keys[is_first], shards)
-            )
+            holders = batch["node"].to_numpy()[order // per_node]
+            firsts, shared = np.flatnonzero(starts_run(keys)), np.flatnonzero(_is_repeated(keys))
+            receivers = packed.shard_of(keys[firsts], shards)
+            yield packed.deal([keys[firsts], holders[firsts]], receivers)
             # Keys repeated here are known to be shared, so any shard can pass them on.
-            is_shared = _is_repeated(keys)
-            anywhere = np.repeat(keys[:1] % shards, is_shared.sum()).astype(np.int64)
-            yield packed.deal([keys[is_shared], holders[is_shared]], anywhere)
+            anywhere = packed.shard_of(mix(holders[:1]), shards).repeat(len(shared))
+            yield packed.deal([keys[shared], holders[shared]], anywhere)
 
     def keep_shared(messages: pa.Table) -> pa.Table:
         keys, holders = packed.received(messages)
