@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import bounds_of, lists, run_bounds, starts_run
 from cupel.llm.chunks import GPT2_PATTERN, decoded, encode_in_chunks, encode_parts
 from cupel.llm.documents import MEGABYTE, spread, utf8
-from cupel.llm.tasks import block_bounds, ship_library, text_blocks
+from cupel.llm.tasks import block_bounds, release_memory, ship_library, text_blocks
 
-# The text whose words are replayed together. A task needs about ten times as much memory.
-REPLAY_BYTES = 12 * MEGABYTE
+# The text whose words are replayed together. A task needs about fifteen times as much memory.
+REPLAY_BYTES = 6 * MEGABYTE
 
 NO_MERGE = -1
 
@@ -128,6 +128,7 @@ class Codec:
         return pc.if_else(ids.is_valid(), pc.binary_join(lists(tokens, bounds), b""), None)
 
     def _replay(self, words: pa.Array) -> pa.ListArray:
+        release_memory()
         return _Replay(self, words).run()
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -46,6 +48,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they once needed, so a reused worker would otherwise hold the sum
+    of their peaks over all the tasks that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[list[bytes]], Columns], fields: str
 ) -> Callable[[Column | str], Column]:
@@ -58,6 +71,7 @@ def text_function(
     schema = arrow_schema(fields)
 
     def apply(texts):
+        release_memory()
         nothing = pa.RecordBatch.from_pylist([], schema)
         blocks = (texts[start:end].to_pylist() for start, end in block_bounds(texts, MEGABYTE))
         batches = [pa.RecordBatch.from_pydict(compute(block), schema) for block in blocks]
@@ -88,10 +102,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             held.append(batch[start:end])
             size += _row_bytes(held[-1]["text"]).sum()
             if size >= block_bytes:
-                yield pa.concat_batches(held)
-                held, size = [], 0
+                block, held, size = pa.concat_batches(held), [], 0
+                yield block
+                release_memory()
     if held:
         yield pa.concat_batches(held)
+        release_memory()
 
 
 def _row_bytes(texts: pa.Array) -> np.ndarray:
