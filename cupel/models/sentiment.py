@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Callable
@@ -32,23 +33,36 @@ def learned_scorer(model: TextClassifier, name: str = "learned") -> Scorer:
 def portable_sentiment_model(examples: DataFrame, margin: float = 1.0) -> Callable[[], Model]:
     """A plain Python model for ``batch_model_scorer``, where no language model can be reached.
 
-    It learns from the positive and negative ``labelled_examples``. Every word is hashed to one of
-    ``WEIGHTS`` weights, and a text is ``neutral`` unless its weights exceed ``margin`` either way.
+    It is naive Bayes on the positive and negative ``labelled_examples``. Every word is hashed to
+    one of ``WEIGHTS`` weights, and a text is ``neutral`` unless its log odds exceed ``margin``
+    either way.
     """
 
     def slots(text: Column) -> Column:
         return F.transform(words(text), lambda word: F.crc32(word.cast("binary")) % WEIGHTS)
 
-    learned = word_weights(examples, min_reviews=1, terms=slots).select("word", "weight").toArrow()
-    weights = dict(zip(*learned.to_pydict().values()))
+    sizes = (F.count_if(F.col(TRUE_LABEL) == label) + 1 for label in ("positive", "negative"))
+    praising, blaming = examples.agg(*sizes).first()
+    counts = word_weights(examples, min_reviews=1, terms=slots)
+    learned = counts.select("word", _shrunk_weight(praising, blaming)).toArrow()
+    weights, prior = dict(zip(*learned.to_pydict().values())), math.log(praising / blaming)
     find_words, width = re.compile(r"(?:[^\W\d_]+|')+").findall, WEIGHTS
 
     def label(text: str) -> str:
         held = sorted({zlib.crc32(word.encode()) % width for word in find_words(text.lower())})
-        score = sum(weights.get(slot, 0.0) for slot in held)
+        score = prior + sum(weights.get(slot, 0.0) for slot in held)
         return "positive" if score > margin else "negative" if score < -margin else "neutral"
 
     def load_model() -> Model:
         return lambda texts: [label(text) for text in texts]
 
     return load_model
+
+
+def _shrunk_weight(praising: int, blaming: int) -> Column:
+    """A word's log frequency ratio, less a standard error, so that chance doesn't add up."""
+    positive, negative = F.col("positive_reviews"), F.col("negative_reviews")
+    smoothing, share = 2 / (praising + blaming), praising / (praising + blaming)
+    ratio = F.log((positive / praising + smoothing) / (negative / blaming + smoothing))
+    error = 1 / F.sqrt((positive + negative) * share * (1 - share) + 1)
+    return (F.signum(ratio) * F.greatest(F.abs(ratio) - error, F.lit(0))).alias("weight")
