@@ -5,18 +5,18 @@ The job is started afresh for each wave and stops when it has caught up, as unde
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cupel.functions.hashing import draw, row_hash
 from cupel.plans.stamps import stamp_literal, stamp_span, stamp_text
 from cupel.sources.csv_files import export
-from cupel.sources.csv_lines import FILE, write_files
+from cupel.sources.csv_lines import write_files
 from cupel.sources.files import Files
 from cupel.sources.scratch import Workspace
 from cupel.streaming.runner import StreamSettings
@@ -30,14 +30,20 @@ def replay_loads(
 ) -> None:
     """Stream all of ``bronze`` through a job in the order of its loads, in equal spans of time."""
     spark = bronze.sparkSession
+
+    def run(inbox: str, settings: StreamSettings) -> StreamingQuery:
+        reader = spark.readStream.schema(bronze.schema)
+        return start(reader.parquet(inbox, recursiveFileLookup=True), settings)
+
     with Workspace(spark, "replay") as workspace:
         work = workspace.folder()
-        inbox, wave_of_row, settings = f"{work}/inbox", _wave_by_stamp(bronze, waves), None
-        for wave in range(waves):
-            bronze.where(wave_of_row == wave).write.parquet(f"{inbox}/{wave}")
-            settings = settings or _settings(bronze, work, Files(spark, work).size(inbox) * waves)
-            stream = spark.readStream.schema(bronze.schema).parquet(inbox, recursiveFileLookup=True)
-            start(stream, settings).awaitTermination()
+        if span := stamp_span(bronze):
+            dealt = bronze.withColumn("wave", _wave_by_stamp(bronze, span, waves))
+            dealt.write.parquet(f"{work}/waiting", partitionBy="wave")
+        else:
+            # A file without rows makes the job run, so that its tables exist afterwards.
+            bronze.write.parquet(f"{work}/waiting/wave=0")
+        _deliver(spark, work, [[f"wave={wave}"] for wave in range(waves)], run)
 
 
 def replay_files(
@@ -50,25 +56,38 @@ def replay_files(
     spark = lines.sparkSession
     with Workspace(spark, "replay") as workspace:
         work = workspace.folder()
-        inbox, wave_of_file = f"{work}/inbox", draw(row_hash(FILE), 0, "wave", 0, waves - 1)
-        for wave in range(waves):
-            if not write_files(lines.where(wave_of_file == wave), f"{inbox}/{wave}", schema):
-                # A file with only a header makes the job run, so that its tables exist afterwards.
-                export(spark.createDataFrame([], schema), f"{inbox}/{wave}/empty")
-            start(inbox, _settings(lines, work, Files(spark, work).size(inbox))).awaitTermination()
-
-
-def _wave_by_stamp(bronze: DataFrame, waves: int) -> Column:
-    wave = F.lit(0)
-    if span := stamp_span(bronze):
-        first, last = map(datetime.fromisoformat, span)
-        for number in range(1, waves):
-            cut = stamp_literal(stamp_text(first + (last - first) * number / waves), bronze)
-            wave = F.when(F.col(LOAD_TS) > cut, number).otherwise(wave)
-    return wave
+        parts: list[list[str]] = [[] for _ in range(waves)]
+        for path in write_files(lines, f"{work}/waiting", schema):
+            folder = path.rpartition("/")[2]
+            for part in Files(spark, path).names(path):
+                file = f"{folder}/{part.partition('-')[2]}"
+                parts[zlib.crc32(file.encode()) % waves].append(f"{folder}/{part}")
+        if not any(parts):
+            # A file with only a header makes the job run, so that its tables exist afterwards.
+            export(spark.createDataFrame([], schema), f"{work}/waiting/empty")
+            parts = [["empty"]]
+        _deliver(spark, work, parts, start)
+
 
+def _deliver(
+    spark: SparkSession,
+    work: str,
+    waves: Sequence[Sequence[str]],
+    start: Callable[[str, StreamSettings], StreamingQuery],
+) -> None:
+    """Move each wave's folders from ``waiting`` to ``inbox``, and let the job catch up."""
+    files, cores = Files(spark, work), spark.sparkContext.defaultParallelism
+    partitions = max(cores, files.size(work) // BYTES_PER_PARTITION)
+    settings = StreamSettings(f"{work}/checkpoint", partitions=partitions)
+    for folders in waves:
+        moved = [files.move(f"{work}/waiting/{name}", f"{work}/inbox/{name}") for name in folders]
+        if any(moved):
+            start(f"{work}/inbox", settings).awaitTermination()
 
-def _settings(rows: DataFrame, work: str, expected_bytes: int) -> StreamSettings:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, expected_bytes // BYTES_PER_PARTITION)
-    return StreamSettings(f"{work}/checkpoint", partitions=partitions)
+
+def _wave_by_stamp(bronze: DataFrame, span: tuple[str, str], waves: int) -> Column:
+    (first, last), wave = map(datetime.fromisoformat, span), F.lit(0)
+    for number in range(1, waves):
+        cut = stamp_literal(stamp_text(first + (last - first) * number / waves), bronze)
+        wave = F.when(F.col(LOAD_TS) > cut, number).otherwise(wave)
+    return wave
