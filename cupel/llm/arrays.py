@@ -11,21 +11,18 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# So many keys stay in the processor's cache over several passes.
+CACHED_KEYS = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that all their bits look random."""
-    values = values.view(np.uint64)
-    values = values ^ (values >> 30)
-    values *= MIXERS[0]
-    values ^= values >> 27
-    values *= MIXERS[1]
-    values ^= values >> 31
-    return values
+    return _mix_in_place(values.view(np.uint64).copy())
 
 
 def extend_keys(keys: np.ndarray, column: np.ndarray) -> np.ndarray:
     """The ``row_keys`` of rows that have one more ``column``."""
-    return mix(keys + column.view(np.uint64))
+    return _mix_in_place(keys + column.view(np.uint64))
 
 
 def row_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -43,7 +40,7 @@ def window_keys(keys: np.ndarray, width: int) -> np.ndarray:
     for offset in range(1, width):
         combined *= GOLDEN
         combined += keys[offset : offset + count]
-    return mix(combined)
+    return _mix_in_place(combined)
 
 
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +48,13 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Sorting values is far quicker than ``argsort``, so positions travel in the keys' lowest bits.
     """
-    bits = len(keys).bit_length()
-    tagged = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint32)
     tagged.sort()
-    order = (tagged & ((1 << bits) - 1)).view(np.int64)
-    ordered = keys[order]
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         repair = np.argsort(ordered, kind="stable")
         return ordered[repair], order[repair]
@@ -64,7 +63,14 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sort_groups(groups: np.ndarray) -> np.ndarray:
     """The stable permutation that sorts non-negative integers below 2**31."""
-    return np.sort(groups.astype(np.int64) << 32 | np.arange(len(groups))) & 0xFFFFFFFF
+    bits = len(groups).bit_length()
+    kind = np.uint32 if int(groups.max(initial=0)).bit_length() + bits <= 32 else np.uint64
+    tagged = groups.astype(kind)
+    tagged <<= bits
+    tagged |= np.arange(len(groups), dtype=np.uint32)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    return tagged.astype(np.int64)
 
 
 def starts_run(ordered: np.ndarray) -> np.ndarray:
@@ -82,14 +88,14 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending positions at which hashes first occur, and which of them each hash repeats."""
     ordered, order = sort_keys(keys)
-    bounds = run_bounds(ordered)
-    firsts = order[bounds[:-1]]
-    by_position = sort_groups(firsts)
-    numbers = np.empty(len(firsts), np.int32)
-    numbers[by_position] = np.arange(len(firsts), dtype=np.int32)
-    codes = np.empty(len(keys), np.int32)
-    codes[order] = np.repeat(numbers, np.diff(bounds))
-    return firsts[by_position], codes
+    is_repeat = ~starts_run(ordered)
+    repeats = np.flatnonzero(is_repeat)
+    originals = np.maximum.accumulate(np.where(is_repeat[repeats - 1], 0, repeats - 1))
+    is_first = np.ones(len(keys), bool)
+    is_first[order[repeats]] = False
+    codes = np.cumsum(is_first, dtype=np.int32) - 1
+    codes[order[repeats]] = codes[order[originals]]
+    return np.flatnonzero(is_first), codes
 
 
 def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -139,3 +145,15 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def structs(**fields: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _mix_in_place(values: np.ndarray) -> np.ndarray:
+    flat = values.reshape(-1)
+    for start in range(0, len(flat), CACHED_KEYS):
+        some = flat[start : start + CACHED_KEYS]
+        some ^= some >> 30
+        some *= MIXERS[0]
+        some ^= some >> 27
+        some *= MIXERS[1]
+        some ^= some >> 31
+    return values

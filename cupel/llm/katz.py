@@ -240,8 +240,8 @@ class KatzModel:
             sums = (*shard.masses(discounts), segment_sums(lower_probabilities, shard.bounds))
             weights, keys = backoff_weights(*sums), row_keys(shard.contexts)
             firsts, codes = distinct(mix(weights))
-            is_hot = layout.hot_places(keys) >= 0
-            hot_sums = (values[is_hot].tolist() for values in (keys.view(np.int64), *sums))
+            hot, _ = layout.find_hot(keys)
+            hot_sums = (values[hot].tolist() for values in (keys.view(np.int64), *sums))
             return row | {
                 "shard": row["sender"],
                 "weights": pack([weights[firsts]]),
@@ -287,8 +287,11 @@ def _parts(size: int) -> int:
 def _open_grams(block: Row, size: int) -> tuple[Records, np.ndarray]:
     """The n-gram that ends at each open token of a block, and the number of its document."""
     ids, documents = unpack(block["tokens"])
-    ends = np.flatnonzero(documents)
-    return np.array([ids[ends - back] for back in reversed(range(size))]), documents[ends]
+    starts = np.flatnonzero(documents[size - 1 :] > 0)
+    grams = np.empty((size, len(starts)), np.int64)
+    for offset, words in enumerate(grams):
+        ids[offset:].take(starts, out=words, mode="clip")
+    return grams, documents[size - 1 :].take(starts)
 
 
 def _count(blocks: DataFrame, size: int, layout: Layout, hot_count: int) -> DataFrame:

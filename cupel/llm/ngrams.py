@@ -74,12 +74,17 @@ class Layout(NamedTuple):
 
     def route(self, grams: Records) -> np.ndarray:
         keys = row_keys(grams[:-1])
-        hot = np.flatnonzero(self.hot_places(keys) >= 0)
+        hot, _ = self.find_hot(keys)
         keys[hot] = extend_keys(keys[hot], grams[-1][hot])
         return shard_of(keys, self.shards)
 
-    def hot_places(self, context_keys: np.ndarray) -> np.ndarray:
-        return find_sorted(self.hot_contexts, context_keys)
+    def find_hot(self, context_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are hot, and their places in ``hot_contexts``. Low bits rule most out."""
+        is_possible = np.zeros(1 << 16, bool)
+        is_possible[self.hot_contexts.astype(np.uint16)] = True
+        possible = np.flatnonzero(is_possible[context_keys.astype(np.uint16)])
+        places = find_sorted(self.hot_contexts, context_keys[possible])
+        return possible[places >= 0], places[places >= 0]
 
 
 class Shard:
@@ -125,7 +130,7 @@ class Order(NamedTuple):
     def answer(self, row: Row | None, grams: Records) -> list[np.ndarray]:
         """For a seen n-gram its count and denominator; for any other, its context's weight."""
         asked = row_keys(grams[:-1])
-        counts, divisors, weights = np.zeros(len(asked), np.int64), 0, np.ones(len(asked))
+        (counts, divisors), weights = np.zeros((2, len(asked)), np.int64), np.ones(len(asked))
         if row is not None:
             shard = Shard(row)
             context_keys, context_of = row_keys(shard.contexts), owners(shard.bounds)
@@ -136,10 +141,9 @@ class Order(NamedTuple):
             stored = unpack(row["weights"])[0].view(np.float64)[unpack(row["weight_codes"])[0]]
             unseen = np.flatnonzero(places < 0)
             weights[unseen] = pick(stored, find(context_keys, asked[unseen]), 1)
-        hot, is_seen = self.layout.hot_places(asked), counts > 0
-        divisors = np.where(hot < 0, divisors, pick(self.hot_denominators, hot, 0))
-        weights = np.where(hot < 0, weights, pick(self.hot_weights, hot, 0))
-        return [counts, divisors * is_seen, weights * ~is_seen]
+        hot, places = self.layout.find_hot(asked)
+        divisors[hot], weights[hot] = self.hot_denominators[places], self.hot_weights[places]
+        return [counts, divisors * (counts > 0), weights * (counts == 0)]
 
     def factors(self, answers: Records) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen, and its probability if so, or else its backoff weight."""

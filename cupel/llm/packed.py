@@ -88,7 +88,7 @@ def deal(records: Sequence[np.ndarray], shards: np.ndarray, sender: int = 0) ->
     """One of the ``MESSAGES`` for each shard that gets records. They keep their order within it."""
     order = sort_groups(shards)
     bounds = run_bounds(shards[order])
-    payloads = list(_pack_slices([field[order] for field in records], bounds.tolist()))
+    payloads = list(_pack_slices([field.take(order) for field in records], bounds.tolist()))
     senders, receivers = np.full(len(payloads), sender), shards[order[bounds[:-1]]]
     columns = [senders, receivers, pa.array(payloads, pa.binary())]
     return pa.record_batch(columns, names=["sender", "shard", "payload"])
@@ -226,7 +226,10 @@ def _pack_slices(records: Sequence[np.ndarray], bounds: Sequence[int]) -> Iterat
             for byte in range(width)
         ]
     )
-    header, compressor = bytes([len(widths), *widths]), zstandard.ZstdCompressor(level=1)
+    # Planes hold few repeated strings. Nearly all is gained by entropy coding, so search little.
+    tuning = zstandard.ZstdCompressionParameters.from_level(1, hash_log=8, min_match=7)
+    header = bytes([len(widths), *widths])
+    compressor = zstandard.ZstdCompressor(compression_params=tuning)
     for start, end in pairwise(bounds):
         if end - start < MIN_PLANE_BYTES:
             yield header + compressor.compress(planes[:, start:end].tobytes())
