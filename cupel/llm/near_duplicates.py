@@ -28,7 +28,7 @@ from cupel.llm import packed
 from cupel.llm.arrays import bounds_of, find_sorted, mix, segment_sums, sort_keys, starts_run
 from cupel.llm.documents import IDENTITY, identity, one_row_each, spread
 from cupel.llm.minhash import MultiIndex, shingle_sets
-from cupel.llm.tasks import in_slices, text_function
+from cupel.llm.tasks import in_slices, release_memory, text_function
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import Workspace, materialize
@@ -118,7 +118,7 @@ def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     shards = packed.shard_count(nodes.sparkSession, nodes.count() * per_node, packed.SHARD_RECORDS)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, max(2 * packed.SHARD_RECORDS // per_node, 1)):
+        for batch in in_slices(batches, max(packed.SHARD_RECORDS // per_node, 1)):
             keys, order = sort_keys(index.keys(_signatures(batch, index)).ravel())
             holders = batch["node"].to_numpy()[order // per_node]
             firsts, shared = np.flatnonzero(starts_run(keys)), np.flatnonzero(_is_repeated(keys))
@@ -127,9 +127,11 @@ def _shared_postings(nodes: DataFrame, index: MultiIndex) -> DataFrame:
             # Keys repeated here are known to be shared, so any shard can pass them on.
             anywhere = packed.shard_of(mix(holders[:1]), shards).repeat(len(shared))
             yield packed.deal([keys[shared], holders[shared]], anywhere)
+        release_memory()
 
     def keep_shared(messages: pa.Table) -> pa.Table:
         keys, holders = packed.received(messages)
+        release_memory()
         ordered, order = sort_keys(keys.view(np.uint64))
         shared = order[_is_repeated(ordered)]
         return pa.table({"key": keys[shared], "node": holders[shared]})
