@@ -51,16 +51,18 @@ def metrics_of_split(
     quarantine: DataFrame,
     rule_names: Sequence[str],
     ignore: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """What ``quality_metrics`` gives for ``rows``, worked out from their stored split.
 
     Surplus copies are all rows, less the clean rows, less the distinct rows of quarantine. So only
-    quarantine is shuffled, and no column of the other two is read.
+    quarantine is shuffled, and no column of the other two is read. If ``rows`` were counted before,
+    pass those counts in their place, and name their column as ``weight``.
     """
     failures = {name: F.array_contains(failed_rule_names(), name) for name in rule_names}
     distinct_failing = _per_distinct_row(quarantine, failures, [*ignore, REASON])
     parts = stack_layers(
-        given=rows.select(F.lit(1).alias("_surplus")),
+        given=rows.select((F.col(weight) if weight else F.lit(1)).alias("_surplus")),
         clean=clean.select(F.lit(-1).alias("_surplus")),
         failing=distinct_failing.withColumn("_surplus", F.lit(-1)),
     )

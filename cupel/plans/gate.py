@@ -20,14 +20,25 @@ from cupel.transactions import LOAD_TS
 def hold_bad_loads(
     lake: Lake, rows: DataFrame, rules: Sequence[Rule], max_invalid_share: float
 ) -> DataFrame:
-    """Store the loads with too many invalid rows in ``held_loads``, and return the other loads."""
+    """Store the loads with too many invalid rows in ``held_loads``, and return the other loads.
+
+    If no load is held, as on most days, the gate costs one scan of the columns that the rules read.
+    """
     verdicts = lake.load_verdicts.overwrite(load_verdicts(rows, rules, max_invalid_share))
     held = verdicts.where(F.col("status") == "held").select(LOAD_TS, F.lit(True).alias("_held"))
+    if held.isEmpty():
+        lake.held_loads.overwrite(rows.limit(0))
+        return rows
     marked = lookup(rows, held, [LOAD_TS], "left")
     lake.held_loads.overwrite(marked.where("_held").drop("_held"))
     return marked.where(F.isnull("_held")).drop("_held")
 
 
+def admitted_counts(lake: Lake) -> DataFrame:
+    """The ``row_count`` of each load that ``hold_bad_loads`` has let through."""
+    return lake.load_verdicts.read().where(F.col("status") != "held").select("row_count")
+
+
 def gate_report(lake: Lake) -> DataFrame:
     """After a silver stage that held back loads: each load's verdict, and its rows in silver."""
     published = lake.silver.read().groupBy(LOAD_TS).agg(F.count("*").alias("published_rows"))

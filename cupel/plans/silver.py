@@ -13,7 +13,7 @@ from cupel.operators.metrics import RULE_NAME, metrics_of_split
 from cupel.operators.rules import applicable
 from cupel.operators.validation import failing_rows, passing_rows
 from cupel.plans.appends import with_totals_of
-from cupel.plans.gate import hold_bad_loads
+from cupel.plans.gate import admitted_counts, hold_bad_loads
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
 from cupel.plans.policy import DEFAULT_POLICY, Policy
@@ -95,12 +95,14 @@ class SilverRun:
         rows, rules, clock, terms = policy.judge(
             lake, bronze, clock or RunClock.now(lake.spark), begun
         )
+        self._counted, self._weight = bronze, None
         if policy.max_invalid_share is not None:
-            rows = bronze = hold_bad_loads(lake, rows, rules, policy.max_invalid_share)
+            rows = hold_bad_loads(lake, rows, rules, policy.max_invalid_share)
+            self._counted, self._weight = admitted_counts(lake), "row_count"
         self.lake, self.rows, self.clock, self.policy = lake, rows, clock, policy
         self.rules = applicable(rules, rows)
         self.description = terms | {"bronze_version": version}
-        self._counted, self._note = bronze, {"run": self.description}
+        self._note = {"run": self.description}
 
     def run(self, skip_written: bool = False) -> SilverOutputs:
         """Write the three tables; with ``skip_written``, only those this run has yet to write."""
@@ -131,6 +133,6 @@ class SilverRun:
     def write_metrics(self) -> None:
         """Count from the stored silver and quarantine, so the three tables cannot disagree."""
         silver, quarantine = self.lake.silver.read(), self.lake.quarantine.read()
-        names = [rule.name for rule in self.rules]
-        metrics = metrics_of_split(self._counted, silver, quarantine, names, self.policy.ignore)
+        names, ignore = [rule.name for rule in self.rules], self.policy.ignore
+        metrics = metrics_of_split(self._counted, silver, quarantine, names, ignore, self._weight)
         log_metrics(self.lake, metrics, self.clock, self._note)
