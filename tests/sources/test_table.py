@@ -45,7 +45,9 @@ def test_append_matches_columns_by_name_and_adds_new_ones(spark, tmp_path, numbe
     later_reader = Table(spark, table.path)
     assert later_reader.file_format == file_format
     assert set(bag(later_reader.read())) == {(1, None), (2, "two"), (3, None)}
-    assert bag(spark.read.load(table.path, file_format)) == bag(later_reader.read())
+    # Unless told to merge, Spark takes ORC columns from whichever file happens to be listed first.
+    by_path = spark.read.load(table.path, file_format, mergeSchema=file_format == "orc")
+    assert bag(by_path) == bag(later_reader.read())
 
 
 def test_append_with_a_conflicting_type_writes_nothing(spark, table, numbers):
