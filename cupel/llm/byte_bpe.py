@@ -12,7 +12,7 @@ import base64
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import bounds_of, lists, run_bounds, starts_run
-from cupel.llm.chunks import GPT2_PATTERN, decoded, encode_in_chunks, encode_parts
+from cupel.llm.chunks import GPT2_PATTERN, decoded, encode_in_chunks, encode_parts, numbered
 from cupel.llm.documents import MEGABYTE, spread, utf8
 from cupel.llm.tasks import block_bounds, release_memory, ship_library, text_blocks
 
 # The text whose words are replayed together. A task needs about fifteen times as much memory.
 REPLAY_BYTES = 6 * MEGABYTE
 
+# So many chunks at a time become Python strings, which take several times their size.
+SPLIT_AT_ONCE = 1024
+
 NO_MERGE = -1
 
 Batches = Iterable[pa.RecordBatch]
@@ -110,12 +113,7 @@ class Codec:
             raise ValueError("the split pattern must not have capturing groups")
 
         def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-            words, counts = [pa.array([], pa.binary())], []
-            for some in batched(decoded(chunks), 256):
-                matches = list(map(splitter.findall, some))
-                words.append(pa.array(list(chain.from_iterable(matches)), pa.binary()))
-                counts += map(len, matches)
-            return encode_parts(pa.concat_arrays(words), bounds_of(counts), self._replay)
+            return encode_parts(*_matches(splitter, chunks), self._replay)
 
         if pattern == GPT2_PATTERN:
             return encode_in_chunks(texts, encode_chunks)
@@ -223,6 +221,16 @@ class _Replay:
         self._index(np.concatenate([self.before[at], at]))
 
 
+def _matches(splitter: regex.Pattern, chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all ``chunks`` in order, and the bounds of each chunk among them."""
+    words, counts = [pa.array([], pa.binary())], []
+    for start in range(0, len(chunks), SPLIT_AT_ONCE):
+        matches = list(map(splitter.findall, decoded(chunks[start : start + SPLIT_AT_ONCE])))
+        words.append(pa.array(list(chain.from_iterable(matches)), pa.binary()))
+        counts += map(len, matches)
+    return numbered(pa.concat_arrays(words)), bounds_of(counts)
+
+
 def _map_with_codec(
     rows: DataFrame, ranks_path: str, run: Callable[[Codec, Batches], Batches], schema: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cupel.llm.arrays import bounds_of, lists
 from cupel.llm.words import is_any_of
@@ -22,27 +23,43 @@ def encode_in_chunks(texts: list[bytes], encode: Encoder) -> pa.ListArray:
     No match of that pattern runs from a visible character into white space, or looks across such a
     place. So texts are cut there, and ``encode`` sees each distinct chunk once.
     """
-    joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-    data = np.frombuffer(joined, np.uint8)
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # Two-byte characters from U+00C0 on are never white space.
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & is_any_of(joined, b" \n")[1:]
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return encode_parts(chunks, np.searchsorted(cuts, text_bounds), encode)
+    return encode_parts(*_chunks(texts), encode)
 
 
-def encode_parts(parts: pa.Array, bounds: np.ndarray, encode: Encoder) -> pa.ListArray:
+def encode_parts(parts: pa.DictionaryArray, bounds: np.ndarray, encode: Encoder) -> pa.ListArray:
     """Encode the distinct ``parts``, and chain the ids of each segment of them."""
-    coded = parts.dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
+    ids = pc.take(encode(parts.dictionary), parts.indices, memory_pool=pa.system_memory_pool())
     return lists(ids.values, ids.offsets.to_numpy()[bounds])
 
 
+def numbered(parts: pa.Array) -> pa.DictionaryArray:
+    """``parts`` as places among the distinct ones.
+
+    The work is done on the heap that NumPy uses too, so each reuses what the other has freed.
+    """
+    return pc.dictionary_encode(parts, memory_pool=pa.system_memory_pool())
+
+
 def decoded(chunks: pa.Array) -> list[str]:
     """Chunks as strings. Bytes that are not UTF-8 become the replacement character."""
     return [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+
+
+def _chunks(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all ``texts`` in order, and the bounds of each text among them."""
+    joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+    cuts = _cuts(joined, text_bounds)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return numbered(chunks), np.searchsorted(cuts, text_bounds)
+
+
+def _cuts(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    data = np.frombuffer(joined, np.uint8)
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # Two-byte characters from U+00C0 on are never white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & is_any_of(joined, b" \n")[1:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
