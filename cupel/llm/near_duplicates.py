@@ -4,10 +4,11 @@ Documents with equal shingle sets become one node. Nodes whose signatures lie wi
 distance share a bucket, and are linked if their full sets confirm it. Only connectivity matters, so
 pairs are never listed:
 
-1. A first pass sends each node to one of its buckets. It costs linear time, and unites nearly all
-   of any large family of copies.
+1. A first pass sends each node to the most typical nodes of its buckets. It costs linear time, and
+   unites nearly all of any large family of copies.
 2. The second pass is exhaustive. It brings together any two nodes that share a bucket and are not
-   yet connected, which after the first pass leaves out the pairs within those families.
+   yet connected, which after the first pass leaves out the pairs within those families. Where
+   boilerplate or distant copies crowd a bucket, an exact prefix filter breaks it up first.
 
 Both passes work in tiles of bounded size, however large a bucket is, and emit only spanning links.
 """
@@ -20,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
@@ -28,6 +29,7 @@ from cupel.llm import packed
 from cupel.llm.arrays import bounds_of, find_sorted, mix, segment_sums, sort_keys, starts_run
 from cupel.llm.documents import IDENTITY, identity, one_row_each, spread
 from cupel.llm.minhash import MultiIndex, shingle_sets
+from cupel.llm.prefixes import prefix_postings, within_reach
 from cupel.llm.tasks import in_slices, release_memory, text_function
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
@@ -43,6 +45,9 @@ MAX_SLICE_SHRINKAGE = 32
 # In the first pass one node in so many visits all its buckets, to tie their slices together.
 SCOUT_RATE = 16
 
+# The most typical nodes of a home that join each of its slices in the first pass.
+MAX_HOSTS = 8
+
 # The sets that are compared with a node before checking which others they have connected it to.
 CONFIRMED_AT_ONCE = 64
 
@@ -69,15 +74,16 @@ def group_near_duplicates(
     with Workspace(docs.sparkSession, "duplicates") as work:
         described = work.store(_describe(texts, shingle_words, join.index))
         nodes = work.store(_distinct_sets(described))
-        postings = work.store(_shared_postings(nodes, join.index))
-        homes = work.store(_homes(work, postings.withColumn("component", F.col("node"))))
+        postings = _with_homes(work, _shared_postings(nodes, join.index))
+        homes = work.store(postings.groupBy("home", "node").agg(F.count("*").alias("keys")))
         members = work.store(_with_sets(work, texts, nodes, homes, shingle_words))
         slice_weight = _fair_slice_weight(members, slice_weight)
 
         alone = members.select("node", "weight", F.col("node").alias("component"))
         rough = join.connect(work, _first_tiles(work, homes, alone, slice_weight), members, alone)
-        homes = work.store(_homes(work, lookup(postings, rough.drop("weight"), ["node"])))
-        final = join.connect(work, _all_tiles(work, homes, rough, slice_weight), members, rough)
+        visits = _open_visits(work, lookup(postings, rough, ["node"]))
+        visits = _break_up_crowds(work, visits, members, join.similarity, slice_weight)
+        final = join.connect(work, _all_tiles(work, visits, slice_weight), members, rough)
         return materialize(_verdicts(work, described, nodes, final), "duplicates")
 
 
@@ -150,16 +156,54 @@ def _signatures(rows: pa.Table | pa.RecordBatch, index: MultiIndex) -> np.ndarra
     return np.frombuffer(joined, np.uint8).reshape(-1, index.symbols)
 
 
-def _homes(work: Workspace, postings: DataFrame) -> DataFrame:
-    """The nodes of the buckets that span several components, by the least of those: their ``home``.
+def _with_homes(work: Workspace, postings: DataFrame) -> DataFrame:
+    """The distinct postings, each with its bucket's ``home``: the node that has the most company.
 
-    Near copies share most of their keys. Pooling buckets by home sends each copy to few places.
+    Near copies share most of their keys, and the copy that is closest to the original is in most of
+    their large buckets. Pooling buckets by home sends each copy to few places.
     """
-    ends = postings.groupBy("key").agg(
-        F.min("component").alias("home"), F.max("component").alias("last")
+    postings = work.store(postings.distinct())
+    sizes = work.store(postings.groupBy("key").count())
+    company = lookup(postings, sizes, ["key"]).groupBy("node").agg(F.sum("count").alias("company"))
+    ranked = lookup(postings, work.store(company), ["node"])
+    home = F.max(F.struct("company", "node")).node.alias("home")
+    homes = work.store(ranked.groupBy("key").agg(home))
+    housed = work.store(lookup(postings, homes, ["key"]))
+    work.release(postings, sizes, homes)
+    return housed
+
+
+def _open_visits(work: Workspace, postings: DataFrame) -> DataFrame:
+    """The labelled nodes of the buckets that span several components, by the buckets' ``home``."""
+    buckets = postings.groupBy("key").agg(
+        F.min("home").alias("home"), (F.min("component") != F.max("component")).alias("is_mixed")
     )
-    mixed = work.store(ends.where(F.col("home") != F.col("last")).drop("last"))
-    return lookup(postings, mixed, ["key"]).select("home", "node").distinct()
+    mixed = work.store(buckets.where("is_mixed").drop("is_mixed"))
+    visits = lookup(postings.drop("home"), mixed, ["key"])
+    return work.store(visits.select("home", "node", "weight", "component").distinct())
+
+
+def _break_up_crowds(
+    work: Workspace, visits: DataFrame, members: DataFrame, similarity: Fraction, slice_weight: int
+) -> DataFrame:
+    """``visits``, with the nodes of crowded homes regrouped by their rarest shingles.
+
+    A home is crowded if the nodes outside its heaviest component fill several slices, as its tiles
+    then grow with the square of its size. Any two such nodes that can be linked get a new home in
+    common, so an old one is kept only for the nodes that are in no crowd.
+    """
+    crowds = work.store(_home_sizes(visits, slice_weight).where("other_slices > 1").select("home"))
+    if crowds.isEmpty():
+        return visits
+    crowded = work.store(lookup(visits, crowds, ["home"]).drop("home").distinct())
+    needed = lookup(visits, crowded.select("node"), ["node"], "left_anti").select("home").distinct()
+    kept = lookup(visits, work.store(needed), ["home"])
+
+    sets = lookup(members.drop("signature"), crowded.select("node"), ["node"])
+    postings = lookup(prefix_postings(work, sets, similarity), crowded, ["node"])
+    # Nodes are not negative, so their complements name no old home.
+    postings = within_reach(work, postings).withColumn("home", F.bitwise_not("node"))
+    return work.store(kept.unionByName(_open_visits(work, postings)))
 
 
 def _with_sets(
@@ -191,29 +235,38 @@ def _slices(weight: Column, nodes: Column, slice_weight: int) -> Column:
 def _first_tiles(
     work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int
 ) -> DataFrame:
-    """Each node goes to a slice of its least home, and scouts to another slice of every home."""
-    least = homes.groupBy("node").agg(F.min("home").alias("home"), F.lit(0).alias("trip"))
-    scouts = homes.where(F.xxhash64("node") % SCOUT_RATE == 0).withColumn("trip", F.lit(1))
-    visits = work.store(least.unionByName(scouts).join(labels, "node"))
+    """Each node goes to a slice of the home that has most of its keys.
+
+    Scouts go to another slice of every home, and a home's hosts are in all of its slices.
+    """
+    away = homes.where(F.col("node") != F.col("home"))
+    closest = F.max(F.struct("keys", "home")).home.alias("home")
+    chosen = away.groupBy("node").agg(closest, F.lit(0).alias("trip"))
+    scouts = away.where(F.xxhash64("node") % SCOUT_RATE == 0).withColumn("trip", F.lit(1))
+    visits = work.store(chosen.unionByName(scouts.drop("keys")).join(labels, "node"))
     slices = _slices(F.sum("weight"), F.count("*"), slice_weight)
-    sizes = visits.groupBy("home").agg(slices.alias("slices"))
+    sizes = work.store(visits.groupBy("home").agg(slices.alias("slices")))
     number = F.pmod(F.xxhash64("node", "trip"), "slices")
-    return lookup(visits, work.store(sizes), ["home"]).select(
-        "home", number.alias("low"), number.alias("high"), "node", "component"
-    )
+    guests = lookup(visits, sizes, ["home"]).select("home", number.alias("low"), "node")
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    hosts = _hosts(homes, sizes, labels, slice_weight).select("home", numbers.alias("low"), "node")
+    return guests.unionByName(hosts).withColumns({"high": F.col("low"), "component": F.col("node")})
 
 
-def _all_tiles(
-    work: Workspace, homes: DataFrame, labels: DataFrame, slice_weight: int
-) -> DataFrame:
-    """Tiles in which any two nodes of a home meet, unless both are in its heaviest component.
+def _hosts(homes: DataFrame, sizes: DataFrame, labels: DataFrame, slice_weight: int) -> DataFrame:
+    """The nodes with the most keys in each home: one for each slice, as far as one slice holds."""
+    is_guest, place = F.col("node") != F.col("home"), F.col("place")
+    by_keys = Window.partitionBy("home").orderBy(F.desc("keys"), is_guest, "node")
+    typical = homes.withColumn("place", F.row_number().over(by_keys)).where(place <= MAX_HOSTS)
+    fits = (place <= F.col("slices")) & (place * F.col("weight") <= slice_weight)
+    return typical.join(sizes, "home").join(labels, "node").where((place == 1) | fits)
 
-    The other nodes fill the home's first slices, and a tile pairs one of those with a later one.
-    """
-    visits = work.store(homes.join(labels, "node"))
+
+def _home_sizes(visits: DataFrame, slice_weight: int) -> DataFrame:
+    """Per home: its heaviest component ``main``, and the slices that it and the others fill."""
     main = F.max(F.struct("weight", "nodes", "component"))
     other_weight, other_nodes = F.sum("weight") - main.weight, F.sum("nodes") - main.nodes
-    sizes = (
+    return (
         visits.groupBy("home", "component")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
         .groupBy("home")
@@ -223,6 +276,14 @@ def _all_tiles(
             _slices(other_weight, other_nodes, slice_weight).alias("other_slices"),
         )
     )
+
+
+def _all_tiles(work: Workspace, visits: DataFrame, slice_weight: int) -> DataFrame:
+    """Tiles in which any two nodes of a home meet, unless both are in its heaviest component.
+
+    The other nodes fill the home's first slices, and a tile pairs one of those with a later one.
+    """
+    sizes = _home_sizes(visits, slice_weight)
     is_main, draw = F.col("component") == F.col("main"), F.xxhash64("node")
     others, mains = F.col("other_slices"), F.col("main_slices")
     own = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))

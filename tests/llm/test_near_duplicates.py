@@ -1,12 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from cupel.llm.minhash import MultiIndex, shingle_sets
-from cupel.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from cupel.llm.near_duplicates import _HammingJoin, drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.rows import bag, keyed
@@ -32,6 +33,21 @@ def families(edits):
     return texts
 
 
+def tile_rows(spark, texts, shingle_words):
+    """The number of sets that are sent to tiles, on the way to the right groups."""
+    connect, counts = _HammingJoin.connect, []
+
+    def counted(join, work, tiles, *tables):
+        counts.append(tiles.count())
+        return connect(join, work, tiles, *tables)
+
+    with patch.object(_HammingJoin, "connect", counted):
+        groups = group_near_duplicates(documents(spark, texts), shingle_words, slice_weight=6_000)
+    expected = brute_force.near_duplicates(dict(enumerate(texts)), shingle_words)
+    assert keyed(groups, "doc_id", "n_shingles", "component_id") == expected
+    return sum(counts)
+
+
 @pytest.mark.parametrize(
     ("shingle_words", "percent", "edits", "slice_weight"), [(2, 80, 8, 3_000), (5, 70, 5, 10**6)]
 )
@@ -47,6 +63,16 @@ def test_groups_equal_those_from_all_pairs(
     assert groups.where("kept != (doc_id = component_id)").isEmpty()
 
 
+def test_a_large_family_with_distant_copies_sends_each_set_to_few_tiles(spark):
+    chance, texts = random.Random(0), []
+    for _ in range(800):
+        words = numbered(0, 150).split()
+        for place in chance.sample(range(150), chance.randint(0, 6)):
+            words[place] = f"edit{chance.randrange(50)}"
+        texts.append(" ".join(words))
+    assert tile_rows(spark, texts, shingle_words=5) <= 4 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     texts = [numbered(0, 100), numbered(0, 80), numbered(200, 300), numbered(200, 279)]
     groups = group_near_duplicates(documents(spark, texts), shingle_words=1)
