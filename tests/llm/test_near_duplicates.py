@@ -73,6 +73,12 @@ def test_a_large_family_with_distant_copies_sends_each_set_to_few_tiles(spark):
     assert tile_rows(spark, texts, shingle_words=5) <= 4 * len(texts)
 
 
+def test_a_passage_that_all_texts_share_sends_each_set_to_few_tiles(spark):
+    starts = [*range(1_000, 61_000, 100), *range(1_005, 4_005, 100)]
+    texts = [f"{numbered(0, 100)} {numbered(start, start + 30)}" for start in starts]
+    assert tile_rows(spark, texts, shingle_words=2) <= 4 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     texts = [numbered(0, 100), numbered(0, 80), numbered(200, 300), numbered(200, 279)]
     groups = group_near_duplicates(documents(spark, texts), shingle_words=1)
