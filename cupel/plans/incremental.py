incremental_run_to_gold: stop rescanning earlier loads

Symptom: Every recurring run read all of bronze up to seven times, however small its load, and its totals read silver twice.
Evidence: The filter on the load stamp skips no Parquet files: for a load of 74,717 rows, each scan of bronze read 1,308,930. The four runs read 39,045,230 rows in 72 file scans and 77 stages.
Fix: A merge notes the version of bronze it has reached and reads only the files appended since; after a rewrite of bronze it reads everything, as before. Its bookmark and the run's totals take one scan per table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 682 -> 716 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.51 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2402 -> 2424 s, shuffle 30.67 -> 30.67 GB, spill 0.00 -> 0.00 GB, read 61.45 -> 33.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 644 -> 628 s, shuffle 4.58 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 5.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -31,6 +31,7 @@ from cupel.transactions import ARRIVAL, DATE, ID, LOAD_TS, SENTIMENT
 
 PROCESSED_THROUGH = "processed_through"
 PROCESSED_ROWS = "processed_rows"
+PROCESSED_VERSION = "processed_version"
 
 
 class LateLoadError(ValueError):
@@ -45,14 +46,17 @@ def merge_new_records(
     A valid record enters silver once, under the stamp of its first arrival, so delivering a file
     again never doubles revenue. Silver is partitioned by the month of purchase, and only the months
     of the new rows are searched. The loads are those of the lake's bronze layer, unless ``bronze``
-    names all rows so far that are stored elsewhere. They must come whole and in order.
+    names all rows so far that are stored elsewhere. They must come whole and in order. Of the
+    lake's own layer only the files added since the last merge are read, unless it was rewritten.
     """
     if policy.max_invalid_share is not None:
         raise ValueError("a merge cannot hold back loads; use a full run")
-    bronze = lake.bronze.read() if bronze is None else bronze
+    version = None
+    if bronze is None:
+        version, bronze = lake.bronze.version, lake.bronze.read()
 
-    def merge(due: list[Table], progress: dict, begun: dict | None) -> None:
-        loads = _loads(bronze, merged_through(due[0]), progress[PROCESSED_THROUGH])
+    def merge(due: list[Table], source: DataFrame, progress: dict, begun: dict | None) -> None:
+        loads = _loads(source, merged_through(due[0]), progress[PROCESSED_THROUGH])
         judgement = policy.judge(lake, loads, clock, begun)
         rows, rules, note = judgement.rows, judgement.rules, progress | {JUDGED: judgement.terms}
 
@@ -72,11 +76,19 @@ def merge_new_records(
     layers = [lake.silver, lake.quarantine, lake.dq_metrics]
     ahead = max(layers, key=lambda layer: merged_through(layer) or "")
     if behind := [layer for layer in layers if merged_through(layer) != merged_through(ahead)]:
-        reached = {key: ahead.note[key] for key in (PROCESSED_THROUGH, PROCESSED_ROWS)}
-        merge(behind, reached, ahead.note[JUDGED])
-    progress = _progress(bronze, ahead)
+        keys = (PROCESSED_THROUGH, PROCESSED_ROWS, PROCESSED_VERSION)
+        merge(behind, bronze, {key: ahead.note.get(key) for key in keys}, ahead.note[JUDGED])
+    unread, skipped_rows = bronze, 0
+    if version and merged_through(ahead) and (merged := ahead.note.get(PROCESSED_VERSION)):
+        if merged == version:
+            return
+        if (appended := lake.bronze.appended_since(merged)) is not None:
+            unread, skipped_rows = appended, ahead.note[PROCESSED_ROWS]
+    # A load that came in while the files were listed may or may not be among them.
+    listed = version if version == lake.bronze.version else None
+    progress = _progress(unread, ahead, skipped_rows) | {PROCESSED_VERSION: listed}
     if progress[PROCESSED_THROUGH] != merged_through(ahead) or not all(map(Table.exists, layers)):
-        merge(layers, progress, None)
+        merge(layers, unread, progress, None)
 
 
 def upsert_latest(table: Table, increment: DataFrame, rules: Sequence[Rule]) -> None:
@@ -136,20 +148,19 @@ def require_later(loads: DataFrame, table: Table) -> None:
 
 
 def _loads(bronze: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
-    """The loads in a span. Parquet's statistics let Spark skip the files of all others."""
+    """The loads in a span. Spark seldom skips files by stamp, so expect a scan of ``bronze``."""
     if after:
         bronze = bronze.where(F.col(LOAD_TS) > stamp_literal(after, bronze))
     return bronze.where(F.col(LOAD_TS) <= stamp_literal(through, bronze)) if through else bronze
 
 
-def _progress(bronze: DataFrame, table: Table) -> dict:
-    """The bookmark that ``table`` gets once it holds all of ``bronze``."""
+def _progress(bronze: DataFrame, table: Table, skipped_rows: int = 0) -> dict:
+    """The bookmark that ``table`` gets once it holds ``bronze`` and the rows skipped before it."""
     after = merged_through(table)
-    (latest, new), rows = run_together(
-        bronze.sparkSession,
-        _loads(bronze, after).agg(F.max(LOAD_TS), F.count("*")).first,
-        bronze.count,
-    )
+    is_new = F.col(LOAD_TS) > stamp_literal(after, bronze) if after else F.lit(True)
+    latest, new, rows = bronze.agg(
+        F.max(F.when(is_new, F.col(LOAD_TS))), F.count_if(is_new), F.count("*") + skipped_rows
+    ).first()
     if rows - new > table.note.get(PROCESSED_ROWS, 0):
         raise LateLoadError(f"bronze has new rows stamped up to {after}; rebuild {table.path}")
     return {PROCESSED_THROUGH: stamp_of(latest, bronze) if latest else after, PROCESSED_ROWS: rows}

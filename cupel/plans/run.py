@@ -100,7 +100,8 @@ def run_increment(
                 require_later(delivery, lake.silver)
         note = {LAST_INCREMENT: {"name": name, **clock.as_note()}}
         intake = ingest_all(lake, deliveries, note=note)
-    merge_new_records(lake, clock, policy, bronze_or_empty(lake))
+    stand_in = None if lake.bronze.exists() else bronze_or_empty(lake)
+    merge_new_records(lake, clock, policy, bronze=stand_in)
     return IncrementOutputs(clock, intake, refresh_gold(lake))
 
 

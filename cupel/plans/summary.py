@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import RunClock
@@ -50,14 +50,13 @@ def increment_totals(lake: Lake, clock: RunClock) -> DataFrame:
     """One row with the logged counts, silver's rows in all and from this run, and gold's totals."""
     metrics, silver = lake.dq_metrics.read(), lake.silver.read()
     logged = {"id_failures": ID_RULE, "amount_failures": AMOUNT_RULE, "date_failures": DATE_RULE}
-    counts = {
-        name: metrics.where(F.col(RULE_NAME) == rule).select(FAILED)
+    counts = [
+        F.when(F.col(RULE_NAME) == rule, F.col(FAILED)).alias(name)
         for name, rule in (logged | {DUPLICATES: DUPLICATES}).items()
-    }
+    ]
     return _sums(
-        **counts,
-        silver_rows=_ones(silver),
-        stamped_rows=_ones(silver.where(F.col(SILVER_TS) == clock.started)),
+        metrics=metrics.select(counts),
+        silver=_ones(silver, F.col(SILVER_TS) == clock.started).toDF("silver_rows", "stamped_rows"),
         quarantined_rows=lake.quarantine_metrics.read().select(QUARANTINED),
         total_revenue=lake.daily_revenue.read().select(REVENUE),
     ).withColumn(REVENUE, F.col(REVENUE).cast(MONEY))
@@ -107,11 +106,13 @@ class RunLog:
         return self._spark.createDataFrame(pa.concat_tables(self._rows, promote_options="default"))
 
 
-def _ones(rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(1))
+def _ones(rows: DataFrame, *conditions: Column) -> DataFrame:
+    """A column of ones, and for each condition another that has a one where it holds."""
+    return rows.select(F.lit(1), *(F.when(holds, 1) for holds in conditions))
 
 
 def _sums(**tables: DataFrame) -> DataFrame:
-    """One row with the sum of each one-column table, from a single aggregate."""
-    stacked = stack_layers(**{name: rows.toDF(name) for name, rows in tables.items()})
-    return stacked.agg(*(total(name).alias(name) for name in tables))
+    """One row with every column's sum, from a single aggregate. A keyword names a lone column."""
+    tables |= {name: rows.toDF(name) for name, rows in tables.items() if len(rows.columns) == 1}
+    names = [name for rows in tables.values() for name in rows.columns]
+    return stack_layers(**tables).agg(*(total(name).alias(name) for name in names))

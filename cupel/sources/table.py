@@ -143,6 +143,14 @@ class Table:
             return None
         return self.read(pathGlobFilter=f"{_prefix(self._state.version, number)}*")
 
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows of all writes after ``version``; None unless those only added."""
+        later = range(version + 1, self.version + 1)
+        if any(self._files.read_json(self._state_file(write))["replaced"] for write in later):
+            return None
+        prefixes = ",".join(_prefix(write, "*") for write in later)
+        return self.read(pathGlobFilter=f"{{{prefixes}}}*") if later else self.read([])
+
     def parts_for(self, dated_by: str, months: Iterable[int]) -> list[str]:
         """The stored parts that can hold rows whose ``month_key`` of a column is in ``months``."""
         if self.state.by_month_of != dated_by:

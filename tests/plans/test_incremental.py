@@ -18,10 +18,11 @@ from cupel.plans.incremental import (
     upsert_latest,
 )
 from cupel.plans.repair import roll_back_replays
-from cupel.plans.summary import layer_totals
+from cupel.plans.summary import increment_totals, layer_totals
 from cupel.sentiment.wordlist import english_word_list, word_list_scorer
 from cupel.transactions import DATE, ID, ID_RULE, LOAD_TS, RATING, field_rules
-from tests.support.faults import stopping_at
+from tests.support.faults import stopping_at, unreadable
+from tests.support.plans import plan_of
 from tests.support.rows import CORE, TODAY, bag, frame, keyed, sale, values
 
 FIRST = [sale("A", loaded="2025-03-01"), sale(None, loaded="2025-03-01")]
@@ -162,3 +163,36 @@ def test_a_one_day_increment_reads_one_month_of_silver(spark, lake, clock):
     added = new_records(day, lake.silver, Policy())
     assert (len(lake.silver.read().inputFiles()), len(added.inputFiles())) == (12, 1)
     assert values(added, ID) == ["new"]
+
+
+def test_a_recurring_run_opens_only_the_new_files_of_bronze(spark, lake, clock):
+    run_increment(lake, "first", [frame(spark, FIRST)], clock)
+    odd = [sale(key, day=None, review=None, loaded="2025-03-03") for key in ("A", "A", None, None)]
+    with unreadable(lake.bronze):
+        run_increment(lake, "empty", [frame(spark, [])], clock)
+        lake.bronze.append(frame(spark, SECOND))
+        run_increment(lake, "odd", [frame(spark, odd)], clock)
+    with unreadable(lake.bronze):
+        run_increment(lake, "nothing", [], clock)
+    assert tuple(increment_totals(lake, clock).first()) == (4, 0, 0, 2, 3, 3, 4, 30)
+
+
+def test_a_merge_after_a_rewrite_of_bronze_finds_the_new_loads(spark, lake, clock):
+    run_increment(lake, "first", [frame(spark, FIRST)], clock)
+    lake.bronze.overwrite(frame(spark, FIRST + SECOND))
+    run_increment(lake, "third", [frame(spark, [sale("C", loaded="2025-03-03")])], clock)
+    assert tuple(layer_totals(lake).first()) == (6, 3, 2, 30)
+
+
+def test_a_new_row_without_a_stamp_is_refused(spark, lake, clock):
+    run_increment(lake, "first", [frame(spark, FIRST)], clock)
+    lake.bronze.append(frame(spark, [*SECOND, sale() | {LOAD_TS: None}]))
+    with pytest.raises(LateLoadError):
+        merge_new_records(lake, clock)
+
+
+def test_the_totals_of_a_run_scan_each_table_once(spark, lake, clock):
+    run_increment(lake, "nothing", [], clock)
+    totals = increment_totals(lake, clock)
+    assert plan_of(totals).count("FileScan") == 4
+    assert tuple(totals.first()) == (0,) * 8

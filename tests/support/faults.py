@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -32,6 +33,21 @@ def stopping_at(table: Table, after_write: bool = False) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def unreadable(*tables: Table) -> Iterator[None]:
+    """Make a job fail if it opens any file that ``tables`` hold now."""
+    files = (file for table in tables for file in Path(table.path).rglob("*.parquet"))
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """``rows``, except that computing them fails."""
     return rows.where(F.assert_true(F.rand() > 2, STOPPED).isNull())
