@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,26 @@ from cupel.plans.stamps import stamp_literal, stamp_of
 from cupel.sources.table import Table, month_key
 from cupel.transactions import LOAD_TS, SILVER_TS
 
+STAMPED_THROUGH = "stamped_through"
+
 
 class ForeignTableError(RuntimeError):
     """A job was asked to work on a table that another job has filled, which would repeat rows."""
 
 
+class Extent(NamedTuple):
+    """The months and number of some rows, and their first and last stamp. A missing one is ""."""
+
+    months: list[int]
+    rows: int
+    first: str
+    last: str
+
+    def follows(self, tables: Sequence[Table]) -> bool:
+        """Whether the notes of ``tables`` show that all their rows were loaded before these."""
+        return all(last is not None and last < self.first for last in map(_noted_stamp, tables))
+
+
 def bookmark(table: Table, key: str) -> str | int | None:
     """How far the job that keeps ``key`` in the note of ``table`` has got; None at the start."""
     if table.exists() and key not in table.note:
@@ -37,33 +53,59 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def extent_of(rows: DataFrame, dated_by: str) -> Extent:
+    """Measure ``rows`` in one scan. Stamps are taken only if they are ``dated_by`` their load."""
+    ends = [F.min(LOAD_TS), F.max(LOAD_TS)] if dated_by == LOAD_TS else []
+    by_month = rows.groupBy(month_key(rows, dated_by).alias("key"))
+    months = by_month.agg(F.count("*").alias("rows"), *ends).collect()
+    stamps = [stamp_of(end, rows) if end else "" for month in months for end in month[2:]]
+    return Extent(
+        months=[month.key for month in months],
+        rows=sum(month.rows for month in months),
+        first=min(stamps, default=""),
+        last=max(stamps, default=""),
+    )
+
+
+def stamp_note(table: Table, added: Extent) -> dict:
+    """The note for the next append to ``table`` that spares later loads a search of it."""
+    last = _noted_stamp(table)
+    if last is None:
+        last = extent_of(table.read(), LOAD_TS).last
+    return {STAMPED_THROUGH: {"version": table.version + 1, "stamp": max(last, added.last)}}
+
+
 def unseen_rows(
-    rows: DataFrame, tables: Sequence[Table], dated_by: str, key: str, ignore: Sequence[str] = ()
+    rows: DataFrame,
+    tables: Sequence[Table],
+    dated_by: str,
+    key: str,
+    ignore: Sequence[str] = (),
+    extent: Extent | None = None,
 ) -> DataFrame:
     """The distinct ``rows`` that none of ``tables`` holds, however long ago it was written.
 
     Copies agree in the date or stamp ``dated_by``, so of a table partitioned by it only the months
     of ``rows`` are read. They also agree in ``key``, and unless ``rows`` are too many to broadcast
-    its hashes, only stored rows that share one are shuffled.
+    its hashes, only stored rows that share one are shuffled. Nothing is read for rows that follow
+    every table's ``stamp_note``. A caller that has measured their ``extent`` can pass it.
     """
     tables = [table for table in tables if table.exists()]
-    is_by_load = dated_by == LOAD_TS
-    ends = [F.min(LOAD_TS).alias("first"), F.max(LOAD_TS).alias("last")] if is_by_load else []
-    by_month = rows.groupBy(month_key(rows, dated_by).alias("key"))
-    months = by_month.agg(F.count("*").alias("rows"), *ends).collect() if tables else []
-    if not months:
+    if tables and extent is None:
+        extent = extent_of(rows, dated_by)
+    if not tables or not extent.rows:
         return deduplicate(rows, ignore)
-    keys = [month.key for month in months]
-    stored = (table.read(table.parts_for(dated_by, keys)) for table in tables)
+    stored = (table.read(table.parts_for(dated_by, extent.months)) for table in tables)
     known = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), stored)
     known = known.drop(SILVER_TS, REASON)
-    if is_by_load:
-        # Within a month, Parquet's statistics let Spark skip the files of other loads.
-        span = min(month.first for month in months), max(month.last for month in months)
-        first, last = (stamp_literal(stamp_of(end, rows), rows) for end in span)
+    if extent.follows(tables):
+        # Spark then drops the scans, and the join below with its broadcast.
+        known = known.limit(0)
+    elif extent.first:
+        first, last = (stamp_literal(end, rows) for end in (extent.first, extent.last))
         known = known.where(F.col(LOAD_TS).between(first, last))
     wanted = rows.select(F.xxhash64(key).alias("_wanted"))
-    if fits_broadcast(wanted, sum(month.rows for month in months)):
+    if fits_broadcast(wanted, extent.rows):
         known = known.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "semi")
     return new_rows(rows, known, ignore)
 
@@ -82,3 +124,11 @@ def with_totals_of(totals: Table, added: DataFrame, keys: Sequence[str]) -> Data
 def add_to_totals(totals: Table, added: DataFrame, keys: Sequence[str], note: dict) -> DataFrame:
     """Store ``with_totals_of``, and return it."""
     return totals.overwrite(with_totals_of(totals, added, keys), note)
+
+
+def _noted_stamp(table: Table) -> str | None:
+    """A stamp that no row of ``table`` exceeds; None unless its latest write has noted one."""
+    if not table.exists():
+        return ""
+    noted = table.note.get(STAMPED_THROUGH, {})
+    return noted["stamp"] if noted.get("version") == table.version else None

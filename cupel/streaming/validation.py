@@ -16,7 +16,7 @@ from cupel.clock import RunClock
 from cupel.operators.metrics import metrics_of_arrivals
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
-from cupel.plans.appends import persisted, unseen_rows
+from cupel.plans.appends import extent_of, persisted, stamp_note, unseen_rows
 from cupel.plans.incremental import new_records
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
@@ -48,7 +48,8 @@ def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
     """Add a batch's failing rows to quarantine, its new valid ones to silver, and its counts.
 
     Without ``today``, a batch is judged as of the day of its first write, even if a restart
-    finishes it on the next. It is read and labelled once.
+    finishes it on the next. It is read and labelled once, and the layers are searched for its
+    copies only if its stamps reach back to those of earlier batches.
     """
     layers = [lake.silver, lake.quarantine]
     if all([batch.is_in(layer) for layer in layers]):
@@ -57,18 +58,26 @@ def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
     rows, rules, clock, terms = policy.judge(
         lake, batch.rows, RunClock.now(lake.spark, today), begun
     )
-    with persisted(rows), persisted(unseen_rows(rows, layers, LOAD_TS, ID, [SENTIMENT])) as new:
-        if begun is None:
-            # The counts go first, while the batch's own rows are not yet among the known ones.
-            add_metrics(
-                lake, metrics_of_arrivals(rows, new, rules), clock, batch.note | {JUDGED: terms}
+    with persisted(rows):
+        # This also fills the cache, which the two branches of the counts would each do at once.
+        extent = extent_of(rows, LOAD_TS)
+        # Copies that were labelled together agree in their label, and ignoring it costs a sort.
+        labels_agree = extent.follows(layers) and SENTIMENT not in batch.rows.columns
+        ignore = [] if labels_agree else [SENTIMENT]
+
+        def append(layer: Table, side: DataFrame) -> None:
+            batch.append_once(layer, side, stamp_note(layer, extent), by_month_of=LOAD_TS)
+
+        with persisted(unseen_rows(rows, layers, LOAD_TS, ID, ignore, extent)) as new:
+            if begun is None:
+                # The counts go first, while the batch's own rows are not yet among the known ones.
+                counts = metrics_of_arrivals(rows, new, rules)
+                add_metrics(lake, counts, clock, batch.note | {JUDGED: terms})
+            run_together(
+                lake.spark,
+                partial(append, lake.silver, stamped(passing_rows(new, rules), clock)),
+                partial(append, lake.quarantine, failing_rows(rows, rules)),
             )
-        sides = {
-            lake.silver: stamped(passing_rows(new, rules), clock),
-            lake.quarantine: failing_rows(rows, rules),
-        }
-        writes = (partial(batch.append_once, *side, by_month_of=LOAD_TS) for side in sides.items())
-        run_together(lake.spark, *writes)
 
 
 def start_deduplication(

@@ -5,19 +5,22 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel import Policy, split
 from cupel.operators.duplicates import deduplicate
-from cupel.operators.metrics import FAILED, RULE_NAME, quality_metrics
+from cupel.operators.metrics import DUPLICATES, FAILED, RULE_NAME, quality_metrics
 from cupel.operators.revenue import daily_revenue
-from cupel.plans.appends import unseen_rows
+from cupel.plans.appends import extent_of, stamp_note, unseen_rows
 from cupel.plans.bronze import append_load
+from cupel.sentiment.wordlist import english_word_list, word_list_scorer
 from cupel.streaming.reports import start_daily_metrics, start_daily_revenue
-from cupel.streaming.runner import StreamSettings
-from cupel.streaming.validation import start_deduplication, start_routing
+from cupel.streaming.runner import Batch, StreamSettings
+from cupel.streaming.validation import route, start_deduplication, start_routing
 from cupel.transactions import ID, LOAD_TS, SEMANTIC_RULE, SENTIMENT, SILVER_TS, field_rules
-from tests.support.faults import stopping_at
+from tests.support.faults import stopping_at, unreadable
 from tests.support.odd_shop import odd_sales
+from tests.support.plans import plan_of
 from tests.support.rows import BRONZE, CORE, TODAY, bag, frame, keyed, sale, values
 
 # Stamps are in no order, so copies of a row, and rows of a load, come in different batches.
@@ -75,6 +78,53 @@ def test_one_old_stamp_reads_back_its_own_month_only(spark, lake):
     assert (len(new.inputFiles()), new.count()) == (2, 1)
 
 
+def test_later_loads_are_routed_without_opening_the_layers(spark, lake, feed, rules):
+    job = partial(start_routing, lake, today=TODAY)
+    first, second = (
+        [sale(key, day=None, review=None, loaded=day) for key in ("A", "A", None, None)]
+        for day in ("2025-03-01", "2025-03-02")
+    )
+    feed(job, first)
+    with unreadable(lake.silver, lake.quarantine):
+        feed(job, [])
+        feed(job, second)
+    feed(job, second)
+    clean, quarantine = split(frame(spark, first + second * 2), rules)
+    assert bag(lake.silver.read().drop(SENTIMENT, SILVER_TS)) == bag(clean)
+    assert bag(lake.quarantine.read().drop(SENTIMENT)) == bag(quarantine)
+    assert keyed(lake.dq_metrics.read(), RULE_NAME, FAILED)[DUPLICATES] == 8
+
+
+def test_a_noted_stamp_spares_the_search_until_another_job_writes(spark, lake):
+    first, second, third = (frame(spark, [sale(loaded=f"2025-03-0{day}")]) for day in (1, 2, 3))
+
+    def append_noted(rows):
+        lake.silver.append(rows, stamp_note(lake.silver, extent_of(rows, LOAD_TS)), LOAD_TS)
+
+    append_noted(first)
+    plan = plan_of(unseen_rows(third, [lake.silver], LOAD_TS, ID))
+    assert "FileScan" not in plan and "Broadcast" not in plan
+    lake.silver.append(third)
+    assert unseen_rows(third, [lake.silver], LOAD_TS, ID).isEmpty()
+    append_noted(second)
+    assert unseen_rows(third, [lake.silver], LOAD_TS, ID).isEmpty()
+
+
+def test_an_unstamped_copy_is_found_among_later_loads(spark, lake):
+    unstamped = sale("A") | {LOAD_TS: None}
+    for number, rows in enumerate(([unstamped], [unstamped, sale("B")])):
+        route(lake, Batch(frame(spark, rows), number, "stream"), Policy(), TODAY)
+    assert values(lake.silver.read(), ID) == ["A", "B"]
+
+
+def test_copies_are_routed_once_whatever_their_labels(spark, lake):
+    row = frame(spark, [sale(review="Great.")])
+    labelled = row.withColumn(SENTIMENT, F.explode(F.lit(["neutral", "mixed"])))
+    route(lake, Batch(labelled, 0, "stream"), Policy(keeps_labels=True), TODAY)
+    route(lake, Batch(row, 1, "stream"), Policy(word_list_scorer(english_word_list(spark))), TODAY)
+    assert values(lake.silver.read(), SENTIMENT) == ["mixed"]
+
+
 def test_a_batch_finished_on_the_next_day_is_judged_as_it_was_begun(lake, feed):
     with stopping_at(lake.silver):
         feed(partial(start_routing, lake, today=TODAY), [sale(day="2026-01-01")])
