stream_csv_to_gold_run: shuffle a load once on its way to silver

Symptom: Each batch's clean rows went through a second shuffle and stage to group them by load month, although all rows of a streamed load share one stamp.
Evidence: On 411,534 lines, the three silver writes shuffled 37 of the query's 132 MB, each under a single key.
Fix: A batch of one month is written as it leaves the deduplication, with small partitions merged. This can leave more files per batch than regrouping did. Batches of several months, and sessions with partition coalescing off, are regrouped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 693 s, shuffle 1.38 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 5.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 2406 -> 1612 s, shuffle 8.25 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 35.21 -> 32.99 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 823 -> 335 s, shuffle 1.38 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 5.54 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -7,18 +7,22 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.duplicates import deduplicate, new_rows
 from cupel.operators.joins import fits_broadcast
 from cupel.operators.validation import REASON
 from cupel.plans.stamps import stamp_literal, stamp_of
+from cupel.settings import overridden
 from cupel.sources.table import Table, month_key
 from cupel.transactions import LOAD_TS, SILVER_TS
 
 STAMPED_THROUGH = "stamped_through"
 
+# Spark otherwise caches the result of a shuffle in all its partitions, however small they are.
+COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class ForeignTableError(RuntimeError):
     """A job was asked to work on a table that another job has filled, which would repeat rows."""
@@ -45,14 +49,24 @@ def bookmark(table: Table, key: str) -> str | int | None:
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows``, computed once for all the actions of a ``with`` block."""
+def persisted(rows: DataFrame, coalesce: bool = False) -> Iterator[DataFrame]:
+    """``rows``, computed once for all the actions of a ``with`` block.
+
+    With ``coalesce``, small shuffle partitions are merged as they would be without the cache.
+    """
+    with overridden(rows.sparkSession, COALESCE_CACHED if coalesce else {}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+def can_coalesce(spark: SparkSession) -> bool:
+    """Whether the session lets Spark merge small shuffle partitions."""
+    return spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+
+
 def extent_of(rows: DataFrame, dated_by: str) -> Extent:
     """Measure ``rows`` in one scan. Stamps are taken only if they are ``dated_by`` their load."""
     ends = [F.min(LOAD_TS), F.max(LOAD_TS)] if dated_by == LOAD_TS else []

@@ -174,14 +174,19 @@ class Table:
         self._publish(schema, staged, self.note | (note or {}), [], self._state.by_month_of)
 
     def append(
-        self, rows: DataFrame, note: dict | None = None, by_month_of: str | None = None
+        self,
+        rows: DataFrame,
+        note: dict | None = None,
+        by_month_of: str | None = None,
+        regroup: bool = True,
     ) -> None:
         """Add ``rows``. A new table is partitioned ``by_month_of`` a date or time column, if given.
 
         Columns match by name. New ones are added, and older rows read null for them. A conflicting
-        type is refused before anything is written.
+        type is refused before anything is written. To keep its files few, a partitioned table has
+        to ``regroup`` the rows by month; well-sized partitions of one month can skip that shuffle.
         """
-        self.replace([], rows, note, by_month_of)
+        self.replace([], rows, note, by_month_of, regroup)
 
     def replace(
         self,
@@ -189,11 +194,12 @@ class Table:
         rows: DataFrame,
         note: dict | None = None,
         by_month_of: str | None = None,
+        regroup: bool = True,
     ) -> None:
         """``append``, and in the same write take ``parts`` out. All other files stay untouched."""
         schema = self._widened(rows.schema)
         by_month_of = self._state.by_month_of if self.exists() else by_month_of
-        staged = [self._stage(rows, schema, by_month_of)]
+        staged = [self._stage(rows, schema, by_month_of, regroup)]
         self._publish(schema, staged, self.note | (note or {}), parts, by_month_of)
 
     def overwrite(
@@ -230,13 +236,16 @@ class Table:
                 others.append(folder)
         return others
 
-    def _stage(self, rows: DataFrame, schema: StructType, by_month_of: str | None) -> Staged:
+    def _stage(
+        self, rows: DataFrame, schema: StructType, by_month_of: str | None, regroup: bool = True
+    ) -> Staged:
         if MONTH in rows.columns:
             raise SchemaConflictError(f"the column name {MONTH} is reserved")
         if rows.columns != schema.names:
             rows = rows.to(schema.toNullable())
         if by_month_of:
-            rows = rows.withColumn(MONTH, month_key(rows, by_month_of)).hint("rebalance", MONTH)
+            rows = rows.withColumn(MONTH, month_key(rows, by_month_of))
+            rows = rows.hint("rebalance", MONTH) if regroup else rows
         name = uuid.uuid4().hex
         folder = f"{self._beside}/staged/{name}"
         writer = rows.write.option("mapreduce.output.basename", OWN_FILES)

@@ -51,10 +51,11 @@ class Batch:
         rows: DataFrame,
         note: dict | None = None,
         by_month_of: str | None = None,
+        regroup: bool = True,
     ) -> None:
         """Append ``rows`` unless an earlier attempt did."""
         if not self.is_in(table):
-            table.append(rows, self.note | (note or {}), by_month_of)
+            table.append(rows, self.note | (note or {}), by_month_of, regroup)
 
 
 def start(

@@ -16,7 +16,7 @@ from cupel.clock import RunClock
 from cupel.operators.metrics import metrics_of_arrivals
 from cupel.operators.rules import Rule
 from cupel.operators.validation import failing_rows, passing_rows
-from cupel.plans.appends import extent_of, persisted, stamp_note, unseen_rows
+from cupel.plans.appends import can_coalesce, extent_of, persisted, stamp_note, unseen_rows
 from cupel.plans.incremental import new_records
 from cupel.plans.lake import Lake
 from cupel.plans.parallel import run_together
@@ -64,18 +64,22 @@ def route(lake: Lake, batch: Batch, policy: Policy, today: date | None) -> None:
         # Copies that were labelled together agree in their label, and ignoring it costs a sort.
         labels_agree = extent.follows(layers) and SENTIMENT not in batch.rows.columns
         ignore = [] if labels_agree else [SENTIMENT]
+        unseen = unseen_rows(rows, layers, LOAD_TS, ID, ignore, extent)
+        # Rows of one month need no second shuffle, if the first leaves no tiny partitions.
+        is_grouped = len(extent.months) == 1 and can_coalesce(rows.sparkSession)
 
-        def append(layer: Table, side: DataFrame) -> None:
-            batch.append_once(layer, side, stamp_note(layer, extent), by_month_of=LOAD_TS)
+        def append(layer: Table, side: DataFrame, regroup: bool = True) -> None:
+            batch.append_once(layer, side, stamp_note(layer, extent), LOAD_TS, regroup)
 
-        with persisted(unseen_rows(rows, layers, LOAD_TS, ID, ignore, extent)) as new:
+        with persisted(unseen, coalesce=is_grouped) as new:
             if begun is None:
                 # The counts go first, while the batch's own rows are not yet among the known ones.
                 counts = metrics_of_arrivals(rows, new, rules)
                 add_metrics(lake, counts, clock, batch.note | {JUDGED: terms})
+            clean = stamped(passing_rows(new, rules), clock)
             run_together(
                 lake.spark,
-                partial(append, lake.silver, stamped(passing_rows(new, rules), clock)),
+                partial(append, lake.silver, clean, regroup=not is_grouped),
                 partial(append, lake.quarantine, failing_rows(rows, rules)),
             )
 

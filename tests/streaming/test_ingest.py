@@ -7,7 +7,8 @@ from cupel.sources.csv_lines import write_files
 from cupel.streaming.ingest import start_all_stages, start_ingest
 from cupel.streaming.runner import StreamSettings
 from cupel.transactions import ID, RECORD_SCHEMA
-from tests.support.faults import stopping_at
+from tests.support.faults import stopping_at, unreadable
+from tests.support.plans import write_plans
 from tests.support.rows import bag, csv_line, frame, values, write_csv
 
 
@@ -72,3 +73,20 @@ def test_all_stages_agree_across_a_stop(lake, inbox, tmp_path, layer):
     run()
     assert tuple(layer_totals(lake).first()) == (4, 2, 1, 20)
     assert values(lake.dq_metrics.read(), "failed_record_count") == [0, 0, 0, 1, 1]
+
+
+def test_a_load_reaches_silver_without_a_search_or_a_second_shuffle(lake, inbox, tmp_path):
+    odd = [csv_line("A", day="", review=""), csv_line(key="")] * 2
+    lines = [*odd, "", *(csv_line(f"T{number}") for number in range(40))]
+
+    def deliver(name):
+        write_csv(inbox / name, *lines)
+        start_all_stages(lake, inbox, StreamSettings(str(tmp_path / "all"))).awaitTermination()
+
+    deliver("a.csv")
+    with unreadable(lake.bronze, lake.silver, lake.quarantine), write_plans(lake.silver) as plans:
+        deliver("b.csv")
+    assert ["REBALANCE" in plan for plan in plans] == [False]
+    assert len(lake.silver.read().inputFiles()) == 2
+    assert tuple(layer_totals(lake).first()) == (88, 82, 4, 820)
+    assert values(lake.dq_metrics.read(), "failed_record_count") == [0, 0, 0, 4, 4]

@@ -125,6 +125,14 @@ def test_copies_are_routed_once_whatever_their_labels(spark, lake):
     assert values(lake.silver.read(), SENTIMENT) == ["mixed"]
 
 
+@pytest.mark.parametrize("months, coalescing", [(1, True), (1, False), (3, True)])
+def test_a_small_batch_makes_one_file_a_month(lake, feed, configure, months, coalescing):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalescing})
+    rows = [sale(f"T{number}", loaded=f"2025-0{number % months + 1}-01") for number in range(60)]
+    feed(partial(start_routing, lake, today=TODAY), rows)
+    assert len(lake.silver.read().inputFiles()) == months
+
+
 def test_a_batch_finished_on_the_next_day_is_judged_as_it_was_begun(lake, feed):
     with stopping_at(lake.silver):
         feed(partial(start_routing, lake, today=TODAY), [sale(day="2026-01-01")])

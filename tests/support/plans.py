@@ -1,8 +1,29 @@
 """Reading physical plans."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from cupel.sources.table import Table
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """What ``rows.explain(mode)`` would print."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def write_plans(table: Table) -> Iterator[list[str]]:
+    """A list that gathers the plan of each write to ``table``."""
+    plans, save = [], DataFrameWriter.save
+
+    def note_and_save(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        if Path(path).is_relative_to(Path(table.state_folder).parent):
+            plans.append(plan_of(writer._df))
+        save(writer, path, *args, **options)
+
+    with patch.object(DataFrameWriter, "save", note_and_save):
+        yield plans
